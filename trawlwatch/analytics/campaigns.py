@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trawlwatch.functions.paths import visit_token
 from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.graphs import connected_components
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.scratch import materialize
 
 SPREAD_STEPS = 10
@@ -33,7 +34,7 @@ def campaign_components(requests: DataFrame) -> DataFrame:
     tokens = uses.groupBy("token").agg(
         F.min("src_ip").alias("neighbour"), F.sum("requests").alias("token_requests")
     )
-    edges = uses.join(tokens, "token").select(F.col("src_ip").alias("node"), "neighbour")
+    edges = skew_join(uses, tokens, ["token"]).select(F.col("src_ip").alias("node"), "neighbour")
     members = connected_components(edges.where(F.col("node") != F.col("neighbour")))
     owned = tokens.groupBy(F.col("neighbour").alias("node")).agg(
         F.count("*").alias("tokens"), F.sum("token_requests").alias("requests")
@@ -47,7 +48,7 @@ def campaign_components(requests: DataFrame) -> DataFrame:
             F.sum("requests").alias("campaign_requests"),
         )
     )
-    return members.join(campaigns, "component").select(
+    return skew_join(members, campaigns, ["component"]).select(
         F.col("node").alias("src_ip"), F.col("component").alias("campaign_id"), *campaigns.columns[1:]
     )
 
@@ -64,19 +65,19 @@ def reputation_spread(
     uses = token_uses(requests).drop("requests")
     listings = reputation.groupBy("src_ip").agg((F.max("confidence") / 100).alias("listed_score"))
     addresses = materialize(
-        uses.join(uses.groupBy("token").count(), "token")
+        skew_join(uses, uses.groupBy("token").count(), ["token"])
         .groupBy("src_ip")
         .agg(F.count("*").alias("token_count"), (F.max("count") > 1).alias("shares"))
         .join(listings, "src_ip", "left")
         .fillna({"listed_score": 0.0})
     )
     sharing = addresses.where("shares").select("src_ip", "listed_score")
-    edges = materialize(uses.join(sharing, "src_ip"))
+    edges = materialize(skew_join(uses, sharing, ["src_ip"]))
     scores = sharing.withColumnRenamed("listed_score", "score")
     for step in range(1, steps + 1):
-        token_scores = edges.join(scores, "src_ip").groupBy("token").agg(F.avg("score").alias("score"))
+        token_scores = skew_join(edges, scores, ["src_ip"]).groupBy("token").agg(F.avg("score").alias("score"))
         blended = (F.max("listed_score") + F.avg("score")) / 2
-        scores = edges.join(token_scores, "token").groupBy("src_ip").agg(blended.alias("score"))
+        scores = skew_join(edges, token_scores, ["token"]).groupBy("src_ip").agg(blended.alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return addresses.join(scores, "src_ip", "left").select(

@@ -17,7 +17,9 @@ from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.enrich import clean_lookup, with_hostname
 from trawlwatch.operators.intervals import BLOCK, with_enclosing_blocks, with_tiles
 from trawlwatch.operators.ordering import throughout, with_previous
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.inputs import known_bots, setting_rows
+from trawlwatch.sources.scratch import materialize
 
 IPV4_ADDRESSES = 2**32
 # An epoch second beyond any timestamp, for listings without end and lookups without a date.
@@ -90,9 +92,9 @@ def network_enrichment(requests: DataFrame, ranges: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("request_count"))
         .withColumn("ip_number", ipv4_number(F.col("src_ip")))
     )
+    probes = with_enclosing_blocks(addresses, "ip_number", F.lit(IPV4_ADDRESSES))
     return (
-        with_enclosing_blocks(addresses, "ip_number", F.lit(IPV4_ADDRESSES))
-        .join(blocks, BLOCK, "left")
+        skew_join(probes, blocks, BLOCK, "left")
         .where(F.col("network").isNotNull() | (F.col("block_level") == 0))
         .groupBy(addresses.columns)
         .agg(narrowest)
@@ -111,7 +113,7 @@ def hostname_as_of(requests: DataFrame, lookup: DataFrame, updates: DataFrame) -
     changes = updates.groupBy(
         F.col("client").alias("src_ip"), second_at_or_after("resolved_at").alias("second")
     ).agg(F.max_by(update, F.struct("resolved_at", "update_id")).alias("state"))
-    return _state_at_request(requests, initial.unionByName(changes))
+    return _state_at_request(requests, materialize(initial.unionByName(changes).dropna()))
 
 
 def reputation_matches(requests: DataFrame, reputation: DataFrame) -> DataFrame:
@@ -120,8 +122,9 @@ def reputation_matches(requests: DataFrame, reputation: DataFrame) -> DataFrame:
     Listings are first flattened into a timeline per address, so a request meets one row however
     many listings overlap.
     """
-    listed = requests.join(reputation.select("src_ip").distinct(), "src_ip", "left_semi")
-    return _state_at_request(listed, _listing_timeline(reputation)).where(F.col("active_reports") > 0)
+    listed = skew_join(requests, reputation.select("src_ip").distinct(), ["src_ip"], "left_semi")
+    timeline = materialize(_listing_timeline(reputation))
+    return _state_at_request(listed, timeline).where(F.col("active_reports") > 0)
 
 
 def _listing_timeline(reputation: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ def _listing_timeline(reputation: DataFrame) -> DataFrame:
         {"change": F.row_number().over(in_time), "changes": F.count("*").over(throughout(in_time))}
     )
     listings = (
-        endpoints.join(changes, ["src_ip", "second"])
+        skew_join(endpoints, changes, ["src_ip", "second"])
         .groupBy("src_ip", "feed", "report")
         .agg(F.min("change").alias("opens"), F.max("change").alias("closes"))
     )
@@ -154,9 +157,9 @@ def _listing_timeline(reputation: DataFrame) -> DataFrame:
         F.count_distinct("feed").alias("active_feeds"),
         *[top[name].alias(f"top_{name}") for name in ("report_id", "confidence", "category")],
     )
+    probes = with_enclosing_blocks(changes, "change", F.col("changes"))
     return (
-        with_enclosing_blocks(changes, "change", F.col("changes"))
-        .join(blocks, ["src_ip", *BLOCK], "left")
+        skew_join(probes, blocks, ["src_ip", *BLOCK], "left")
         .groupBy("src_ip", "second")
         .agg(state.alias("state"))
     )
@@ -164,11 +167,11 @@ def _listing_timeline(reputation: DataFrame) -> DataFrame:
 
 def _state_at_request(requests: DataFrame, timeline: DataFrame) -> DataFrame:
     """As-of join: each request with the fields of its address's latest ``state`` by that second."""
-    timed = unique_requests(
-        requests.where(is_attributable()), "src_ip", F.unix_seconds("event_time").alias("second")
+    timed = requests.where(is_attributable()).select(
+        "event_id", "src_ip", F.unix_seconds("event_time").alias("second")
     )
     # A change has no event id, so it sorts before the requests of its own second.
-    merged = timed.unionByName(timeline.where(F.col("src_ip").isNotNull()), allowMissingColumns=True)
+    merged = timed.unionByName(timeline, allowMissingColumns=True)
     return (
         with_previous(merged, ["src_ip"], ["event_id"], "state")
         .where(F.col("event_id").isNotNull())

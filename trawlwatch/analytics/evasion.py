@@ -22,14 +22,16 @@ from trawlwatch.functions.text import contains_any, equals_any
 from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.ordering import SLICE_SECONDS, before_here, up_to_here, with_previous
 from trawlwatch.operators.sessions import TIMEOUT, VISITOR
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.inputs import setting_rows
+from trawlwatch.sources.scratch import materialize
 
 
 def user_agent_rotation(requests: DataFrame, min_agents: int = 5) -> DataFrame:
     """Addresses with many user agents in a day, and how often they switch between them."""
     group = ["src_ip", "event_date"]
-    timed = unique_requests(
-        requests.where(is_attributable()),
+    timed = requests.where(is_attributable()).select(
+        "event_id",
         "src_ip",
         utc_date("event_time").alias("event_date"),
         F.unix_seconds("event_time").alias("second"),
@@ -184,7 +186,7 @@ def robots_violations(requests: DataFrame, robots_rules: DataFrame) -> DataFrame
     usable = requests.where(is_attributable() & F.col("path").isNotNull())
     visits = usable.withColumn("agent_key", agent_key())
     is_robots_file = equals_any(F.col("path"), ["/robots.txt"])
-    readers = (
+    readers = materialize(
         visits.where(is_robots_file)
         .groupBy(VISITOR)
         .agg(F.min("event_time").alias("first_read_time"))
@@ -192,7 +194,7 @@ def robots_violations(requests: DataFrame, robots_rules: DataFrame) -> DataFrame
     )
     is_later = (F.col("event_time") > F.col("first_read_time")) & ~is_robots_file
     judged = unique_requests(
-        visits.join(readers, VISITOR),
+        skew_join(visits, readers, VISITOR),
         *VISITOR,
         "first_read_time",
         is_later.alias("is_later"),

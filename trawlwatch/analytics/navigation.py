@@ -37,8 +37,8 @@ def navigation_chains(requests: DataFrame, origin: str, max_age: int = TIMEOUT)
     A request appears twice in its visitor's timelines: as a view of its own path, and as a question
     to the page it cites, which the latest earlier view of that page answers.
     """
-    facts = unique_requests(
-        requests.where(is_attributable()),
+    facts = requests.where(is_attributable()).select(
+        "event_id",
         "src_ip",
         agent_key().alias("agent_key"),
         F.unix_seconds("event_time").alias("second"),

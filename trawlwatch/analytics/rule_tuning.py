@@ -15,6 +15,7 @@ from trawlwatch.operators.copies import unique_sessions
 from trawlwatch.operators.labels import is_recent, session_labels
 from trawlwatch.operators.ordering import running_totals
 from trawlwatch.operators.sessions import SESSION_KEY
+from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.inputs import setting_rows
 from trawlwatch.sources.scratch import materialize_counting
 
@@ -152,7 +153,8 @@ def feature_drift(sessions: DataFrame) -> DataFrame:
         for period in ("baseline", "recent")
     )
     comparable = (F.col("all_baseline") > 0) & (F.col("all_recent") > 0)
-    catalogue = sessions.sparkSession.range(1).select(F.explode(F.lit(FEATURE_NAMES)).alias("feature"))
+    every_feature = [{"feature": name} for name in FEATURE_NAMES]
+    catalogue = small_frame(sessions.sparkSession, "feature string", every_feature)
     return (
         bins.unionByName(catalogue, allowMissingColumns=True)
         .groupBy("feature")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawlwatch.operators.ordering import before_here
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.scratch import materialize, materialize_counting
 
 MAX_UNSPLIT_GROUP = 32
@@ -61,7 +62,7 @@ def _fold_equal_sets(fetched: DataFrame, min_paths: int) -> DataFrame:
     folded = sets.groupBy(fingerprint).agg(
         F.min("src_ip").alias("set_id"), F.count("*").alias("addresses")
     )
-    return sets.join(folded, fingerprint).select("src_ip", "size", "set_id", "addresses")
+    return skew_join(sets, folded, fingerprint).select("src_ip", "size", "set_id", "addresses")
 
 
 def _rare_paths(elements: DataFrame, min_jaccard: Fraction) -> DataFrame:
@@ -71,14 +72,14 @@ def _rare_paths(elements: DataFrame, min_jaccard: Fraction) -> DataFrame:
     popular as the last needed one are all kept.
     """
     popularity = elements.groupBy("path").agg(F.count("*").alias("popularity"))
-    rated = elements.join(popularity, "path")
+    rated = materialize(skew_join(elements, popularity, ["path"]))
     rarer = before_here(Window.partitionBy("set_id").orderBy("popularity"))
     needed = (
         rated.groupBy("set_id", "size", "popularity")
         .agg((F.col("size") - F.zeroifnull(F.sum(F.count("*")).over(rarer))).alias("rest"))
         .where((F.col("popularity") > 1) & _reaches(F.col("rest"), F.col("size"), min_jaccard))
     )
-    return rated.join(needed, ["set_id", "size", "popularity"]).drop("popularity")
+    return skew_join(rated, needed, ["set_id", "size", "popularity"]).drop("popularity")
 
 
 def _band_hashes(elements: DataFrame) -> DataFrame:
@@ -102,8 +103,8 @@ def _candidates(elements: DataFrame, min_jaccard: Fraction, max_unsplit_group: i
     keyed = rare.join(crowded, "path", "left_anti").withColumn("bucket", F.lit(0).cast("bigint"))
     if crowded_count:
         to_split = rare.join(crowded, "path", "left_semi")
-        involved = elements.join(to_split.select("set_id").distinct(), "set_id", "left_semi")
-        keyed = keyed.unionByName(to_split.join(_band_hashes(involved), "set_id"))
+        involved = skew_join(elements, to_split.select("set_id").distinct(), ["set_id"], "left_semi")
+        keyed = keyed.unionByName(skew_join(to_split, _band_hashes(involved), ["set_id"]))
     a, b = (
         keyed.selectExpr("path", "bucket", f"set_id AS set_{x}", f"size AS size_{x}", f"rest AS rest_{x}")
         for x in "ab"

@@ -18,6 +18,7 @@ from trawlwatch.functions.rules import is_elevated
 from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.ordering import exact_quantile
 from trawlwatch.operators.sessions import SESSION_KEY
+from trawlwatch.operators.skew import skew_join
 
 SPIKE_BUCKET_SECONDS = 5 * MINUTE
 
@@ -129,7 +130,7 @@ def endpoint_exposure(sessionized: DataFrame, scored: DataFrame) -> DataFrame:
         for amount in ("requests", "bytes")
     )
     return (
-        visits.join(flagged, SESSION_KEY, "left")
+        skew_join(visits, flagged, SESSION_KEY, "left")
         .groupBy("path_template")
         .agg(
             F.sum("requests").alias("request_count"),

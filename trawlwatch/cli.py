@@ -1,0 +1,195 @@
+"""The command line: ``python -m trawlwatch <command> --help`` describes each job."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from inspect import getdoc
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trawlwatch.analytics import reports
+from trawlwatch.config import load_config
+from trawlwatch.dates import requested_dates
+from trawlwatch.plans import daily_run, monitoring, replay, stages
+from trawlwatch.queries.catalogue import QUERIES
+from trawlwatch.runtime import open_session
+from trawlwatch.sources import layers
+from trawlwatch.sources.inputs import SCHEMAS, read_hostname_csv, read_log_files
+from trawlwatch.sources.warehouse import Warehouse
+from trawlwatch.streaming.catalogue import STREAM_JOBS
+from trawlwatch.streaming.feed import Feed
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+SHOWN_ROWS = 100
+STAGES = ("parse", "failures", "sessions", "features", "enrich", "score", "summary")
+
+
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the raw layers from log files, split by UTC date."""
+    stages.ingest(Warehouse(spark, args.warehouse), _log_lines(spark, args.logs))
+
+
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Run one date or a range from raw lines to verdicts, checks and manifests."""
+    warehouse, lookup = Warehouse(spark, args.warehouse), _lookup(spark, args.hostnames)
+    daily_run.raise_failures(daily_run.run_dates(warehouse, lookup, args.dates, args.settings))
+
+
+def stage(spark: SparkSession, args: Arguments) -> None:
+    """Run a single stage again for one date or a range."""
+    warehouse, dates, config = Warehouse(spark, args.warehouse), args.dates, args.settings
+    match args.stage:
+        case "parse":
+            stages.parse(warehouse, dates)
+        case "failures":
+            stages.summarize_failures(warehouse, dates)
+        case "sessions":
+            stages.sessionize(warehouse, dates, config)
+        case "features":
+            stages.measure(warehouse, dates)
+        case "enrich":
+            stages.enrich(warehouse, _lookup(spark, args.hostnames), dates, config)
+        case "score":
+            stages.score(warehouse, dates, config)
+        case "summary":
+            stages.summarize_abuse(warehouse, dates)
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Add late log lines and run again only the dates that they affect."""
+    warehouse, lookup = Warehouse(spark, args.warehouse), _lookup(spark, args.hostnames)
+    lines = _log_lines(spark, args.logs)
+    daily_run.raise_failures(replay.replay_lines(warehouse, lookup, lines, args.settings))
+
+
+def inspect(spark: SparkSession, args: Arguments) -> None:
+    """Print an overview of what is stored, for all dates or the given ones."""
+    warehouse, dates = Warehouse(spark, args.warehouse), args.dates
+    scored = warehouse.read(layers.SUSPICIOUS_SESSIONS, dates)
+    undated = warehouse.read(layers.QUARANTINED_RAW_LINES).groupBy("error_type").count()
+    worst = reports.top_suspicious_sessions(scored, include_benign=args.include_benign)
+    sections = {
+        "Layers": monitoring.inspect_layers(warehouse, dates).sort("process_date", "layer"),
+        "Undated lines": undated.sort(F.desc("count")),
+        "Parse failures": warehouse.read(layers.PARSE_FAILURE_SUMMARY, dates).sort("process_date"),
+        "Risk bands": reports.risk_band_distribution(scored).sort("session_date", "severity_rank"),
+        "Context": reports.context_tag_distribution(scored).sort("session_date", "context_tag"),
+        "Most suspicious sessions": worst.sort("session_date", "session_rank"),
+        "Daily summary": warehouse.read(layers.DAILY_ABUSE_SUMMARY, dates).sort("event_date"),
+    }
+    for title, table in sections.items():
+        print(title)
+        table.show(SHOWN_ROWS, truncate=False)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL statement in which the stored layers are tables."""
+    Warehouse(spark, args.warehouse).register_views()
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    _deliver(QUERIES[args.name](spark, args.data), args.output)
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job over folders into which Parquet files arrive."""
+    define_job, tables = STREAM_JOBS[args.name]
+    feeds = [Feed(spark, f"{args.feeds}/{table}", SCHEMAS[table]) for table in tables]
+    job = define_job(*[feed.stream() for feed in feeds], args.folder)
+    if args.every is None:
+        job.catch_up()
+    else:
+        job.start(args.every)
+        spark.streams.awaitAnyTermination()
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command and return its exit status, which is 1 if any process date failed."""
+    args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.command(spark or open_session(f"trawlwatch-{args.command.__name__}"), args)
+    except daily_run.RunFailed as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
+
+
+def parse_arguments(argv: Sequence[str] | None) -> Arguments:
+    """Read and check the arguments, before any Spark session is opened."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    given = [getattr(args, name, None) for name in ("process_date", "start_date", "end_date")]
+    try:
+        needs_dates = args.command in (run, stage) or any(given)
+        args.dates = requested_dates(*given) if needs_dates else None
+        args.settings = load_config(*getattr(args, "config", []))
+    except (ValueError, OSError) as error:
+        parser.error(str(error))
+    if args.command is stage and args.stage == "enrich" and not args.hostnames:
+        parser.error("the enrich stage needs --hostnames")
+    return args
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="trawlwatch", description="Find scrapers in access logs.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    parsers: dict[Callable, argparse.ArgumentParser] = {}
+    for command in (ingest, run, stage, repair, inspect, sql, query, stream):
+        about = getdoc(command)
+        parsers[command] = commands.add_parser(command.__name__, help=about, description=about)
+        parsers[command].set_defaults(command=command)
+
+    def argument(name: str, about: str, *users: Callable, **details) -> None:
+        for user in users:
+            parsers[user].add_argument(name, help=about, **details)
+
+    argument("stage", "the stage to run", stage, choices=STAGES)
+    argument("statement", "the SQL text", sql)
+    argument("name", "one of: %(choices)s", query, choices=sorted(QUERIES), metavar="name")
+    argument("name", "the job", stream, choices=sorted(STREAM_JOBS))
+    on_warehouse = (ingest, run, stage, repair, inspect, sql)
+    argument("--warehouse", "the folder of the stored layers", *on_warehouse, required=True)
+    argument("--logs", "text log files, or a .parquet table of lines", ingest, repair, required=True)
+    argument("--hostnames", "reverse lookups, as CSV or .parquet", run, repair, required=True)
+    argument("--hostnames", "reverse lookups, for the enrich stage", stage)
+    argument("--process-date", "one date, as YYYY-MM-DD", run, stage, inspect)
+    argument("--start-date", "the first date of a range", run, stage, inspect)
+    argument("--end-date", "the last date of a range", run, stage, inspect)
+    argument("--config", "TOML settings; repeatable", run, stage, repair, action="append", default=[])
+    argument("--include-benign", "also list benign sessions", inspect, action="store_true")
+    argument("--data", "the folder of input tables", query, required=True)
+    argument("--output", "a new Parquet folder for the result, instead of a preview", sql, query)
+    argument("--feeds", "the folder with a sub-folder per input table", stream, required=True)
+    argument("--folder", "the folder for the job's tables and checkpoints", stream, required=True)
+    argument("--every", "keep running at this interval, such as '1 minute'", stream)
+    return parser
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _log_lines(spark: SparkSession, path: str) -> DataFrame:
+    if _is_parquet(path):
+        return spark.read.schema(SCHEMAS["access_log"]).parquet(path)
+    return read_log_files(spark, path)
+
+
+def _lookup(spark: SparkSession, path: str) -> DataFrame:
+    if _is_parquet(path):
+        return spark.read.schema(SCHEMAS["hostname_lookup"]).parquet(path)
+    return read_hostname_csv(spark, path)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(SHOWN_ROWS, truncate=False)
+    else:
+        result.write.parquet(output)

@@ -1,6 +1,6 @@
 """IPv4 addresses and the hostnames that reverse lookups give them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,12 +40,12 @@ def hostname_after_update() -> Column:
     return F.when(F.col("action") == "upsert", usable_hostname())
 
 
-def resembles_domain(hostname: Column, domains: Iterable[str]) -> Column:
+def resembles_domain(hostname: Column, domains: Collection[str]) -> Column:
     """Whether a hostname ends with a domain that starts at a word boundary: a hint, not proof."""
     return hostname.rlike(rf"(?i)(?<![a-z0-9_]){any_of(domains)}\z")
 
 
-def is_within_domain(hostname: Column, domains: Iterable[str]) -> Column:
+def is_within_domain(hostname: Column, domains: Collection[str]) -> Column:
     """Whether a hostname is a domain or one of its subdomains, which only its owner can arrange."""
     without_root_dot = F.regexp_replace(hostname, r"\.\z", "")
     return without_root_dot.rlike(rf"(?i)(?:^|\.){any_of(domains)}\z")

@@ -8,9 +8,9 @@ from trawlwatch.functions.text import regex_groups
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _TIMESTAMP_SHAPE = r"^\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 
-_BARE = r"(\S++)"
-_BRACKETED = r"\[([^\]]++)\]"
-_QUOTED = r'"([^"]*+)"'
+_BARE = r"(\S+)"
+_BRACKETED = r"\[([^\]]+)\]"
+_QUOTED = r'"([^"]*)"'
 
 # The fields of the combined log format, in line order, with how each is written.
 _LAYOUT = {
@@ -25,20 +25,32 @@ _LAYOUT = {
     "user_agent": _QUOTED,
 }
 # The optional last field keeps its opening quote, which tells an empty one from an absent one.
-_LINE_PATTERN = r"^\s*+" + r"\s++".join(_LAYOUT.values()) + r'(?:\s++("[^"]*+)")?\s*+\z'
+_LINE_PATTERN = r"^\s*" + r"\s+".join(_LAYOUT.values()) + r'(?:\s+("[^"]*)")?\s*\z'
 _LINE_GROUPS = len(_LAYOUT) + 1
 
 # The generic URI split of RFC 3986. Spark's parse_url rejects targets that servers do log.
 _TARGET_PATTERN = (
-    r"(?:[A-Za-z][A-Za-z0-9+.\-]*+:)?+"  # scheme
-    r"(?://([^/?#\s]*+))?+"  # host
-    r"([^?#\s]*+)"  # path
-    r"(?:\?([^#\s]*+))?+"  # query
-    r"\S*+"  # fragment
+    r"(?:[A-Za-z][A-Za-z0-9+.\-]*:)?"  # scheme
+    r"(?://([^/?#\s]*))?"  # host
+    r"([^?#\s]*)"  # path
+    r"(?:\?([^#\s]*))?"  # query
+    r"\S*"  # fragment
 )
-_REQUEST_PATTERN = rf"(?s)^\s*+([A-Z]++)\s++(?=\S)({_TARGET_PATTERN})(?:\s++(HTTP/\d.\d))?\s*+\z"
+# The target is matched atomically, so a long malformed request cannot make the regex backtrack.
+_REQUEST_PATTERN = rf"(?s)^\s*([A-Z]+)\s+(?=\S)((?>{_TARGET_PATTERN}))(?:\s+(HTTP/\d.\d))?\s*\z"
 _REQUEST_GROUPS = 6
 
+# The way nearly all lines are written: a strict subset of what the patterns above accept.
+_TEXTBOOK_LINE = (
+    r'^[\w.:]+ - - \[[^\]]+\] "[A-Z]+ /(?!/)[!#-~]* HTTP/\d\.\d" \d{3} (?:\d{1,18}|-)'
+    r' "[^"]*" "[^"]*"(?: "[^"]*")?\z'
+)
+
+
+def is_textbook_line(line: Column) -> Column:
+    """A cheap test that a line cannot fail parsing, given that its first bracket is a timestamp."""
+    return line.rlike(_TEXTBOOK_LINE)
+
 
 def first_bracket_token(line: Column) -> Column:
     """The text in a line's first square brackets, or ``''`` without any."""

@@ -59,10 +59,10 @@ def product_number(path: Column) -> Column:
 
 def referring_page(referer: Column, origin: str) -> Column:
     """The page of the site at ``origin`` that a referer names; null for outside referers."""
-    page = F.regexp_extract(referer, f"^{re.escape(origin)}(/[^?#]*+)", 1)
+    page = F.regexp_extract(referer, f"^{re.escape(origin)}(/[^?#]*)", 1)
     return F.when(referer.startswith(f"{origin}/"), page)
 
 
 def visit_token(query_string: Column) -> Column:
     """The value of the first ``sid`` parameter; null if it is absent or empty."""
-    return F.nullif(F.regexp_extract(query_string, "(?:^|&)sid=([^&]*+)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(query_string, "(?:^|&)sid=([^&]*)", 1), F.lit(""))

@@ -5,32 +5,36 @@
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(literals: Iterable[str]) -> str:
+def any_of(literals: Collection[str]) -> str:
     """A regex for any one of the literals. With none, it matches nothing."""
     escaped = [re.escape(literal) for literal in literals]
     return f"(?:{'|'.join(escaped)})" if escaped else "(?!)"
 
 
-def equals_any(text: Column, literals: Iterable[str]) -> Column:
+def equals_any(text: Column, literals: Collection[str]) -> Column:
     return text.rlike(rf"(?i)^{any_of(literals)}\z")
 
 
-def starts_with_any(text: Column, literals: Iterable[str]) -> Column:
+def starts_with_any(text: Column, literals: Collection[str]) -> Column:
     return text.rlike(f"(?i)^{any_of(literals)}")
 
 
-def ends_with_any(text: Column, literals: Iterable[str]) -> Column:
-    return text.rlike(rf"(?i){any_of(literals)}\z")
+def ends_with_any(text: Column, literals: Collection[str]) -> Column:
+    longest = max(map(len, literals), default=0)
+    return F.substring(text, -longest, longest).rlike(rf"(?i){any_of(literals)}\z")
 
 
-def contains_any(text: Column, literals: Iterable[str]) -> Column:
-    return text.rlike(f"(?i){any_of(literals)}")
+def contains_any(text: Column, literals: Collection[str]) -> Column:
+    # Looking ahead for a first letter spares trying every literal at every position.
+    first_letters = "".join(sorted({re.escape(literal[:1]) for literal in literals}))
+    look_ahead = f"(?=[{first_letters}])" if literals and all(literals) else ""
+    return text.rlike(f"(?i){look_ahead}{any_of(literals)}")
 
 
 def looked_up(texts: Mapping[str, str], key: Column) -> Column:

@@ -5,7 +5,7 @@ one that loads no assets is not. The model is one aggregate over all sessions: m
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.models.inputs import BEHAVIOUR, double, log_scaled
@@ -23,9 +23,17 @@ def _with_logs(sessions: DataFrame) -> DataFrame:
 
 def train_anomaly_model(sessions: DataFrame, path: str) -> None:
     """Save what is usual among the sessions at ``path``, as a table of one row."""
-    means = F.array(*[F.expr(f"zeroifnull(avg({log}))") for log in _LOGS])
-    rows = [F.array(*[F.expr(f"zeroifnull(covar_pop({a}, {b}))") for b in _LOGS]) for a in _LOGS]
-    model = _with_logs(sessions).agg(means.alias("means"), F.array(*rows).alias("covariances"))
+
+    def mean(term: str) -> str:
+        return f"zeroifnull(try_divide(sum({term}), count(*)))"
+
+    # Plain sums stay in generated code, which the buffers of 81 covar_pop aggregates do not.
+    def covariance(a: str, b: str) -> Column:
+        return F.expr(f"{mean(' * '.join(sorted((a, b))))} - {mean(a)} * {mean(b)}")
+
+    means = F.array(*[F.expr(mean(log)) for log in _LOGS])
+    covariances = F.array(*[F.array(*[covariance(a, b) for b in _LOGS]) for a in _LOGS])
+    model = _with_logs(sessions).agg(means.alias("means"), covariances.alias("covariances"))
     model.write.parquet(path)
 
 

@@ -21,6 +21,7 @@ from trawlwatch.operators.sessions import SESSION_KEY
 from trawlwatch.sources.scratch import materialize
 
 REGULARIZATION = 0.005
+TRAINING_STEPS = 20
 # Each class starts with one featureless session of this weight, so that one without labels exists.
 PRIOR_WEIGHT = 1e-3
 
@@ -151,6 +152,6 @@ def _train(examples: DataFrame, classes: int, path: str, balanced: bool) -> None
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
-        LogisticRegression(labelCol="target", weightCol="weight", regParam=REGULARIZATION, tol=1e-4),
+        LogisticRegression(labelCol="target", weightCol="weight", regParam=REGULARIZATION, maxIter=TRAINING_STEPS),
     ]
     Pipeline(stages=stages).fit(weighted.fillna(False)).save(path)

@@ -5,16 +5,9 @@ from pyspark.sql import functions as F
 
 from trawlwatch.functions.paths import site_section
 from trawlwatch.functions.requests import agent_of_key
-from trawlwatch.operators.copies import unique_requests
-from trawlwatch.operators.ordering import with_previous
-from trawlwatch.operators.sessions import (
-    TIMEOUT,
-    VISITOR,
-    VISITOR_SLICE,
-    in_slices,
-    link_slices,
-    slice_width,
-)
+from trawlwatch.operators.ordering import PIECE, with_previous
+from trawlwatch.operators.sessions import TIMEOUT, VISITOR, VISITOR_SLICE, in_slices, link_slices
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.scratch import materialize, stored
 
 MOVE = ["from_section", "to_section"]
@@ -33,9 +26,9 @@ def navigation_surprise(requests: DataFrame, model_path: str, timeout: int = TIM
     sections = arrivals.select(F.count_distinct("to_section")).scalar()
     departures = moves.groupBy("from_section").agg(F.sum("move_count").alias("departures"))
     cost = F.ln((F.col("departures") + sections) / (F.col("move_count") + 1))
-    costs = moves.join(departures, "from_section").select(*MOVE, cost.alias("cost"))
+    costs = skew_join(moves, departures, ["from_section"]).select(*MOVE, cost.alias("cost"))
     slices = (
-        arrivals.join(costs, MOVE, "left")
+        skew_join(arrivals, costs, MOVE, "left")
         .groupBy(VISITOR_SLICE)
         .agg(
             F.sum("times").alias("slice_rows"),
@@ -61,20 +54,22 @@ def navigation_surprise(requests: DataFrame, model_path: str, timeout: int = TIM
 
 def _arrivals_per_slice(requests: DataFrame, timeout: int) -> DataFrame:
     """Requests counted by the move that led to them. A session's first comes from no section."""
-    steps = unique_requests(
-        in_slices(requests.where(F.col("path").isNotNull()), timeout),
-        *VISITOR,
+    steps = in_slices(requests.where(F.col("path").isNotNull()), timeout).select(
+        *VISITOR_SLICE,
         "second",
-        site_section(F.col("path")).alias("to_section"),
-    ).withColumn("step", F.struct("second", "to_section"))
+        "event_id",
+        F.struct("second", site_section(F.col("path")).alias("section")).alias("step"),
+    )
     before = F.col("previous")
-    came_from = F.when(F.col("second") - before.second <= timeout, before.to_section)
+    came_from = F.when(F.col("second") - before.second <= timeout, before.section)
     return (
-        with_previous(steps, VISITOR, ["event_id"], "step", slice_width(timeout))
-        .groupBy(*VISITOR_SLICE, came_from.alias("from_section"), "to_section")
+        with_previous(steps, VISITOR, ["event_id"], "step")
+        .withColumns({"from_section": came_from, "to_section": F.col("step.section")})
+        .groupBy(*PIECE, *VISITOR_SLICE, *MOVE)
         .agg(
             F.count("*").alias("times"),
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),
         )
+        .drop(*PIECE)
     )

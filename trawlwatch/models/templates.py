@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.paths import path_template
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.scratch import materialize_counting
 
 
@@ -62,7 +63,8 @@ def _descend(branches: DataFrame, min_values: int, literal_share: float) -> Data
     is_masked = F.col("varies") & (F.col("value_requests") < F.col("literal_from"))
     shown = F.when(is_masked, _placeholder(F.col("segment"))).otherwise(F.col("segment"))
     goes_on = F.col("can_vary_below")
-    return steps.join(values.join(parents, "template"), ["template", "segment"]).select(
+    judged = skew_join(values, parents, ["template"])
+    return skew_join(steps, judged, ["template", "segment"]).select(
         "fixed_template",
         "requests",
         F.concat_ws("/", "template", F.when(goes_on, shown).otherwise(F.col("rest"))).alias("template"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trawlwatch.config import DEFAULTS, KnownBots
 from trawlwatch.functions.addresses import resembles_domain, usable_hostname
 from trawlwatch.functions.text import contains_any
+from trawlwatch.operators.skew import skew_join
 
 
 def clean_lookup(lookup: DataFrame) -> DataFrame:
@@ -31,11 +32,10 @@ def clean_lookup(lookup: DataFrame) -> DataFrame:
 def with_hostname(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the hostname of ``src_ip`` as the last column, keeping every row exactly once.
 
-    The lookup grows with the addresses seen, so it is not hinted for broadcast. Adaptive execution
-    broadcasts it while its measured size allows, and otherwise splits the partitions of hot addresses.
+    The lookup grows with the addresses seen, so it is broadcast only while its size allows.
     """
     hostnames = clean_lookup(lookup).select("src_ip", "hostname")
-    return rows.join(hostnames, "src_ip", "left").select(*rows.columns, "hostname")
+    return skew_join(rows, hostnames, ["src_ip"], "left").select(*rows.columns, "hostname")
 
 
 def enrich_sessions(

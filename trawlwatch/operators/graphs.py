@@ -10,6 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trawlwatch.operators.skew import skew_join
+from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.scratch import materialize, materialize_counting, scratch_folder, stored
 
 
@@ -44,13 +46,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its smallest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    handed_on = F.coalesce("lowest", "low").alias("low")
+    return skew_join(edges, lowest, ["low"], "left").select("high", handed_on)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node keeps its smallest neighbour and hands its other smaller ones to it."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges), "high").select(
+    return skew_join(edges, _lowest_neighbours(edges), ["high"]).select(
         moved.alias("high"), F.col("lowest").alias("low")
     )
 
@@ -96,7 +99,7 @@ def hop_distances(links: DataFrame, start: str) -> DataFrame:
     spark = links.sparkSession
     links = materialize(links.distinct())
     folder = scratch_folder(spark, "hops")
-    found = spark.range(1, numPartitions=1).select(F.lit(start).alias("node"))
+    found = small_frame(spark, "node string", [{"node": start}])
     for hops in count():
         written = Observation()
         frontier = stored(found.observe(written, F.count("*").alias("nodes")), f"{folder}/hops={hops}")

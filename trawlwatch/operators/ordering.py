@@ -11,11 +11,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trawlwatch.functions.clock import time_slice
+from trawlwatch.functions.clock import MINUTE, time_slice
+from trawlwatch.operators.skew import MAX_KEY_ROWS, find_hot_keys, skew_join
 from trawlwatch.sources.scratch import materialize, materialize_counting
 
 SLICE_SECONDS = 300
 MAX_SLICE_ROWS = 1_000_000
+PIECE = ["piece_hash", "minute"]
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -87,8 +89,8 @@ def order_within_slices(
     if not crowded_count:
         return rows.join(slices, key).withColumns(places)
     crowded = materialize(slices.where(is_crowded))
-    ordinary = rows.join(crowded, key, "left_anti").join(slices, key).withColumns(places)
-    return ordinary.unionByName(_order_flood(rows.join(crowded, key), key, tiebreak))
+    ordinary = skew_join(rows, crowded, key, "left_anti").join(slices, key).withColumns(places)
+    return ordinary.unionByName(_order_flood(skew_join(rows, crowded, key), key, tiebreak))
 
 
 def _order_flood(rows: DataFrame, key: list[str], tiebreak: str) -> DataFrame:
@@ -101,9 +103,10 @@ def _order_flood(rows: DataFrame, key: list[str], tiebreak: str) -> DataFrame:
     )
     opens_second = F.col("slice_position") == F.col("earlier_rows") + 1
     second_before = F.when(opens_second, F.col("second_before")).otherwise(F.col("second"))
+    order = ["second", tiebreak, "serial"]
+    numbered = running_totals(flood, key, order, {"slice_position": F.lit(1)})
     return (
-        running_totals(flood, key, ["second", tiebreak, "serial"], {"slice_position": F.lit(1)})
-        .join(seconds, [*key, "second"])
+        skew_join(numbered, seconds, [*key, "second"])
         .withColumn("second_before", second_before)
         .drop("serial", "earlier_rows", "totals")
     )
@@ -114,28 +117,35 @@ def with_previous(
     keys: Sequence[str],
     tiebreak: Sequence[str],
     value: str,
-    slice_seconds: int = SLICE_SECONDS,
+    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
-    """Add ``previous``: the last non-null ``value`` among the same key's earlier rows.
+    """The distinct rows with ``previous``: the last non-null ``value`` in their key's earlier rows.
 
     Rows are ordered by their column ``second``, then by ``tiebreak``. Where every row has a value
     this is ``lag``; over the union of two tables, only one of which has values, it is an as-of join.
-    Each time slice hands its last value to the key's later slices as one extra row. The column
-    ``slice`` stays in the result, which is partitioned by it and the keys.
+    A hot key is cut into minutes, each of which is handed the last value before it as an extra row.
+    The result can be grouped by the keys and the added ``PIECE`` columns without a shuffle.
     """
     order = ["second", *tiebreak]
-    sliced = rows.withColumn("slice", time_slice(F.col("second"), slice_seconds))
-    last_in_slice = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value)))[value]
-    earlier_slices = before_here(Window.partitionBy(*keys).orderBy("slice"))
-    handed_over = (
-        sliced.groupBy("slice", *keys)
-        .agg(F.last(last_in_slice, ignorenulls=True).over(earlier_slices).alias(value))
-        .where(F.col(value).isNotNull())
-    )
-    # A handed-over row has no second, so it sorts first in its slice.
-    earlier_rows = before_here(Window.partitionBy("slice", *keys).orderBy(*order))
+    is_hot = find_hot_keys(rows, keys, max_key_rows)
+    pieces = rows.distinct().withColumn("minute", F.lit(None))
+    if is_hot is not None:
+        minute = time_slice(F.col("second"), MINUTE)
+        last_value = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value)))[value]
+        earlier_minutes = before_here(Window.partitionBy(*keys).orderBy("minute"))
+        handed_over = (
+            rows.where(is_hot)
+            .withColumn("minute", minute)
+            .groupBy("minute", *keys)
+            .agg(F.last(last_value, ignorenulls=True).over(earlier_minutes).alias(value))
+        )
+        pieces = pieces.withColumn("minute", F.when(is_hot, minute))
+        pieces = pieces.unionByName(handed_over, allowMissingColumns=True)
+    # A leading hash spares the sort most text comparisons. A handed-over row, having no second,
+    # comes first in its minute.
+    earlier_rows = before_here(Window.partitionBy(*PIECE, *keys).orderBy(*order))
     return (
-        sliced.unionByName(handed_over, allowMissingColumns=True)
+        pieces.withColumn("piece_hash", F.xxhash64("minute", *keys))
         .withColumn("previous", F.last(value, ignorenulls=True).over(earlier_rows))
         .where(F.col("second").isNotNull())
     )

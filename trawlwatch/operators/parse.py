@@ -75,10 +75,11 @@ def check_lines(dated: DataFrame) -> DataFrame:
     )
 
 
-def parsed_events(checked: DataFrame) -> DataFrame:
-    """The requests among the rows of ``check_lines``."""
+def parsed_events(dated: DataFrame) -> DataFrame:
+    """The dated lines that parse, as typed requests."""
     line = log_format.line_fields(F.col("line_match"))
-    typed = checked.where(F.col("outcome") == PARSED).withColumns(
+    parsed = check_lines(dated).where(F.col("outcome") == PARSED)
+    typed = parsed.withColumns(
         {
             "event_date": F.col("dt"),
             "src_ip": line["src_ip"],
@@ -92,8 +93,12 @@ def parsed_events(checked: DataFrame) -> DataFrame:
     return with_path_classes(typed).select(NORMALIZED_EVENTS.columns)
 
 
-def parse_failures(checked: DataFrame) -> DataFrame:
-    """The failed rows of ``check_lines``, each with a message that quotes the offending field."""
+def parse_failures(dated: DataFrame) -> DataFrame:
+    """The dated lines that fail, each with a message that quotes the offending field.
+
+    Only unusual lines are taken apart, so this second pass costs less than caching the first would.
+    """
+    checked = check_lines(dated.where(~log_format.is_textbook_line(F.col("raw_line"))))
     line = log_format.line_fields(F.col("line_match"))
     code = F.col("outcome")
     offending_field = (

@@ -11,8 +11,9 @@ from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import DateLike, as_dates, requested_dates
 from trawlwatch.plans import stages
 from trawlwatch.plans.manifests import build_manifests
-from trawlwatch.plans.monitoring import calendar, run_metrics
+from trawlwatch.plans.monitoring import run_metrics
 from trawlwatch.runtime import run_together
+from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import MANIFESTS, SUSPICIOUS_SESSIONS
 from trawlwatch.sources.warehouse import Warehouse
 
@@ -118,5 +119,5 @@ def _record_failure(warehouse: Warehouse, day: date, started: datetime, error: E
         _record(warehouse, run_metrics(warehouse, day), [day], started, message)
     except Exception:
         log.warning("the layers of %s cannot be measured", day, exc_info=True)
-        unmeasured = calendar(warehouse.spark, [day])
+        unmeasured = small_frame(warehouse.spark, "process_date date", [{"process_date": day}])
         _record(warehouse, unmeasured, [day], started, f"{message} (layers not measured)")

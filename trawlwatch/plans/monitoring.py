@@ -1,17 +1,19 @@
 """Measuring and inspecting what a run has stored. Nothing here changes a layer."""
 
 from datetime import date
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trawlwatch.dates import ProcessDates, as_dates
 from trawlwatch.functions.clock import date_literal
 from trawlwatch.functions.features import FEATURES
 from trawlwatch.functions.rules import CONTEXT_TAGS, RISK_BANDS
+from trawlwatch.runtime import run_together
 from trawlwatch.sources import layers
-from trawlwatch.sources.layers import RUN_METRICS, Layer
+from trawlwatch.sources.frames import small_frame
+from trawlwatch.sources.layers import METRICS_SCHEMA, RUN_METRICS, Layer
 from trawlwatch.sources.warehouse import Warehouse
 
 SESSION_LAYERS = (
@@ -26,6 +28,9 @@ INSPECTED_LAYERS = (
     *SESSION_LAYERS,
     layers.DAILY_ABUSE_SUMMARY,
 )
+_INSPECTION_SCHEMA = (
+    "process_date date, layer string, is_stored boolean, row_count bigint, distinct_sessions bigint"
+)
 
 
 def _measures_by_layer() -> dict[Layer, dict[str, Column]]:
@@ -88,24 +93,23 @@ def run_metrics(warehouse: Warehouse, dates: ProcessDates = None) -> DataFrame:
     empty. Undated lines belong to no date, so every date reports all of them.
     """
     days = _process_dates(warehouse, dates)
-    measured = [
-        warehouse.read(layer, days)
-        .groupBy(F.col(layer.date_column).alias("process_date"))
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        for layer, measures in _measures_by_layer().items()
-    ]
-    undated = warehouse.read(layers.QUARANTINED_RAW_LINES).select(F.count("*")).scalar()
-    every_date = calendar(warehouse.spark, days).withColumn("quarantined_raw_lines", undated)
-    parts = _stacked([every_date, *measured])
-    totals = [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in parts.columns[1:]]
+    undated, measured = run_together(
+        warehouse.spark,
+        warehouse.read(layers.QUARANTINED_RAW_LINES).count,
+        lambda: _measure(warehouse, days, _measures_by_layer()),
+    )
+    nothing = {**dict.fromkeys(RUN_METRICS, 0), "quarantined_raw_lines": undated}
+    metrics = {day: {"process_date": day, **nothing} for day in days}
+    for (_, day), values in measured.items():
+        metrics[day].update(values)
     derived = {
         "other_date_rows": F.expr("raw_partition_rows - normalized_rows - parse_error_raw_events"),
         "non_benign_ratio_pct": F.expr(
             "bround(100 * flagged_session_rows / greatest(suspicious_session_rows, 1), 2)"
         ),
     }
-    metrics = parts.groupBy("process_date").agg(*totals).withColumns(derived)
-    return metrics.select("process_date", *RUN_METRICS)
+    schema = f"process_date date, {METRICS_SCHEMA}"
+    return small_frame(warehouse.spark, schema, metrics.values()).withColumns(derived)
 
 
 def inspect_layers(warehouse: Warehouse, dates: ProcessDates = None) -> DataFrame:
@@ -114,42 +118,42 @@ def inspect_layers(warehouse: Warehouse, dates: ProcessDates = None) -> DataFram
     ``is_stored`` is false for a layer that was never written, which counts as empty.
     """
     days = _process_dates(warehouse, dates)
-    one_per_session = [layer.name for layer in SESSION_LAYERS]
-    with_sessions = [layers.SESSIONIZED_EVENTS.name, *one_per_session]
-    stored = [layer.name for layer in INSPECTED_LAYERS if warehouse.folder(layer).exists()]
-
-    def counted(layer: Layer) -> DataFrame:
-        counts = [F.count("*").alias("rows")]
-        if layer.name in with_sessions:
-            counts.append(F.count_distinct("session_id").alias("sessions"))
-        by_date = warehouse.read(layer, days).groupBy(F.col(layer.date_column).alias("process_date"))
-        return by_date.agg(*counts).withColumn("layer", F.lit(layer.name))
-
-    names = F.explode(F.lit([layer.name for layer in INSPECTED_LAYERS]))
-    expected = calendar(warehouse.spark, days).withColumn("layer", names)
-    name = F.col("layer")
-    rows, sessions = F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("sessions"))
-    return (
-        _stacked([expected, *map(counted, INSPECTED_LAYERS)])
-        .groupBy("process_date", "layer")
-        .agg(
-            rows.alias("row_count"),
-            F.when(name.isin(with_sessions), sessions).alias("distinct_sessions"),
-            F.when(name.isin(one_per_session), rows == sessions).alias("grain_ok"),
-            name.isin(stored).alias("is_stored"),
-        )
-    )
+    measures = {layer: {"row_count": F.count("*")} for layer in INSPECTED_LAYERS}
+    for layer in (layers.SESSIONIZED_EVENTS, *SESSION_LAYERS):
+        measures[layer]["distinct_sessions"] = F.count_distinct("session_id")
+    measured = _measure(warehouse, days, measures)
+    stored = {layer for layer in INSPECTED_LAYERS if warehouse.folder(layer).exists()}
+    findings = [
+        {
+            "process_date": day,
+            "layer": layer.name,
+            "is_stored": layer in stored,
+            **measured.get((layer, day), dict.fromkeys(measures[layer], 0)),
+        }
+        for day in days
+        for layer in INSPECTED_LAYERS
+    ]
+    has_grain = F.col("layer").isin([layer.name for layer in SESSION_LAYERS])
+    grain_ok = F.when(has_grain, F.col("row_count") == F.col("distinct_sessions"))
+    return small_frame(warehouse.spark, _INSPECTION_SCHEMA, findings).withColumn("grain_ok", grain_ok)
 
 
 def _process_dates(warehouse: Warehouse, dates: ProcessDates) -> list[date]:
     return warehouse.stored_dates(layers.RAW_LOGS) if dates is None else as_dates(dates)
 
 
-def calendar(spark: SparkSession, days: list[date]) -> DataFrame:
-    """One row per date, as ``process_date``."""
-    listed = F.array(*map(date_literal, days)).cast("array<date>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("process_date"))
+def _measure(
+    warehouse: Warehouse, days: list[date], measures: dict[Layer, dict[str, Column]]
+) -> dict[tuple[Layer, date], dict]:
+    """Aggregate all the layers at once, fetching one row of totals per layer and date with rows."""
 
+    def totals(layer: Layer) -> list[Row]:
+        by_date = warehouse.read(layer, days).groupBy(F.col(layer.date_column).alias("process_date"))
+        return by_date.agg(*[total.alias(name) for name, total in measures[layer].items()]).collect()
 
-def _stacked(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    results = run_together(warehouse.spark, *[partial(totals, layer) for layer in measures])
+    return {
+        (layer, row.process_date): row.asDict()
+        for layer, rows in zip(measures, results)
+        for row in rows
+    }

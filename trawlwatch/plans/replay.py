@@ -28,7 +28,7 @@ def replay_lines(
     """Add log lines to the raw layers, run just the dates they affect, and return those manifests.
 
     A line affects its own date. A request just before midnight also affects the next date, whose
-    look-back sees it. Lines are recognized by ``line_id``, so giving them again adds nothing but
+    look-back sees it. Lines are recognized by id and file, so giving them again adds nothing but
     still runs their dates, which finishes a replay that was stopped half way.
     """
     lines = materialize(lines)
@@ -48,4 +48,7 @@ def replay_lines(
 
 
 def _append_new(warehouse: Warehouse, layer: Layer, rows: DataFrame, dates: list[date] | None) -> None:
-    warehouse.append(layer, rows.join(warehouse.read(layer, dates), "line_id", "left_anti"))
+    # The stored lines far outnumber the new ones, so they are narrowed down before any shuffle.
+    identity = ["line_id", "source_file"]
+    known = warehouse.read(layer, dates).join(rows, identity, "left_semi")
+    warehouse.append(layer, rows.join(known, identity, "left_anti"))

@@ -14,7 +14,7 @@ from trawlwatch.operators import summaries
 from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.features import session_features
 from trawlwatch.operators.ingest import dated_lines, undated_lines
-from trawlwatch.operators.parse import check_lines, parse_failures, parsed_events
+from trawlwatch.operators.parse import parse_failures, parsed_events
 from trawlwatch.operators.sampling import first_requests_of_day
 from trawlwatch.operators.scoring import score_sessions
 from trawlwatch.operators.sessions import sessionize_daily
@@ -34,11 +34,11 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def parse(warehouse: Warehouse, dates: ProcessDates = None) -> None:
     """Turn raw lines into ``normalized_events``, and quarantine those that fail."""
-    checked = check_lines(warehouse.read(layers.RAW_LOGS, dates))
+    dated = warehouse.read(layers.RAW_LOGS, dates)
     run_together(
         warehouse.spark,
-        lambda: warehouse.write(layers.NORMALIZED_EVENTS, parsed_events(checked), dates),
-        lambda: warehouse.write(layers.QUARANTINED_RAW_EVENTS, parse_failures(checked), dates),
+        lambda: warehouse.write(layers.NORMALIZED_EVENTS, parsed_events(dated), dates),
+        lambda: warehouse.write(layers.QUARANTINED_RAW_EVENTS, parse_failures(dated), dates),
     )
 
 
@@ -68,7 +68,7 @@ def _requests_of_days_before(warehouse: Warehouse, dates: list[date]) -> DataFra
     )
     if not unparsed:
         return requests
-    return requests.unionByName(parsed_events(check_lines(warehouse.read(layers.RAW_LOGS, unparsed))))
+    return requests.unionByName(parsed_events(warehouse.read(layers.RAW_LOGS, unparsed)))
 
 
 def measure(warehouse: Warehouse, dates: ProcessDates = None) -> None:

@@ -13,8 +13,8 @@ from trawlwatch.operators.copies import unique_sessions
 from trawlwatch.operators.labels import is_recent, session_labels
 from trawlwatch.operators.sessions import SESSION_KEY
 from trawlwatch.queries.shared import archive, enriched_archive, requests, reviews
+from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.scratch import materialize, materialize_counting, scratch_folder, stored
-from trawlwatch.sources.warehouse import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the archived sessions into eight behavioural types."""
     sessions, count = materialize_counting(unique_sessions(archive(spark, data_dir), *BEHAVIOUR))
     if not count:
-        return empty_frame(spark, clusters.ASSIGNMENT_SCHEMA)
+        return small_frame(spark, clusters.ASSIGNMENT_SCHEMA)
     model = f"{scratch_folder(spark, 'clusters')}/model"
     clusters.train_clusters(sessions, model)
     return clusters.assign_clusters(sessions, model)

@@ -75,7 +75,7 @@ def quarantine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.parse_failures(parse.check_lines(dated_lines(lines(spark, data_dir))))
+    return parse.parse_failures(dated_lines(lines(spark, data_dir)))
 
 
 def _classified_paths(spark: SparkSession, data_dir: str) -> DataFrame:

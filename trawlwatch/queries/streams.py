@@ -3,15 +3,12 @@
 The job is stopped and resumed from its checkpoint between deliveries. The result is its final table.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trawlwatch.sources.inputs import SCHEMAS, read_table
 from trawlwatch.sources.scratch import scratch_folder
-from trawlwatch.streaming import alerts, landing, profiles, reputation, sessions
+from trawlwatch.streaming.catalogue import STREAM_JOBS
 from trawlwatch.streaming.feed import Feed
-from trawlwatch.streaming.job import StreamJob
 from trawlwatch.streaming.playback import in_deliveries, play
 
 _ARRIVAL_COLUMNS = {
@@ -23,48 +20,46 @@ _ARRIVAL_COLUMNS = {
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse log lines as they arrive, routing each to the event table or a quarantine."""
-    return _played(spark, data_dir, landing.log_ingest_job, "access_log")
+    return _played(spark, data_dir, "log_ingest")
 
 
 def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each request once, although the shipper delivers some again."""
-    return _played(spark, data_dir, landing.request_dedup_job, "request_events")
+    return _played(spark, data_dir, "request_dedup")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain sessions from requests that arrive out of order."""
-    return _played(spark, data_dir, sessions.sessions_job, "request_events")
+    return _played(spark, data_dir, "sessions")
 
 
 def stream_session_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each session as it finishes."""
-    return _played(spark, data_dir, sessions.session_verdicts_job, "request_events")
+    return _played(spark, data_dir, "session_verdicts")
 
 
 def stream_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every sliding minute with 30 or more requests from one address."""
-    return _played(spark, data_dir, alerts.rate_alerts_job, "request_events")
+    return _played(spark, data_dir, "rate_alerts")
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on bursts at most once per address in 15 minutes."""
-    return _played(spark, data_dir, alerts.alert_cooldown_job, "request_events")
+    return _played(spark, data_dir, "alert_cooldown")
 
 
 def stream_ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running profile of every address."""
-    return _played(spark, data_dir, profiles.ip_profiles_job, "request_events")
+    return _played(spark, data_dir, "ip_profiles")
 
 
 def stream_reputation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the requests of each newly blocklisted address around the time of its listing."""
-    job = reputation.reputation_alerts_job
-    return _played(spark, data_dir, job, "request_events", "ip_reputation")
+    return _played(spark, data_dir, "reputation_alerts")
 
 
-def _played(
-    spark: SparkSession, data_dir: str, define_job: Callable[..., StreamJob], *tables: str
-) -> DataFrame:
+def _played(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
+    define_job, tables = STREAM_JOBS[job_name]
     folder = scratch_folder(spark, "stream")
     feeds = [Feed(spark, f"{folder}/feeds/{table}", SCHEMAS[table]) for table in tables]
     deliveries = [

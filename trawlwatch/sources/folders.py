@@ -35,6 +35,11 @@ class Folder:
         file_system, location = self._resolved()
         file_system.mkdirs(location)
 
+    def move_to(self, target: "Folder") -> None:
+        file_system, location = self._resolved()
+        if not file_system.rename(location, target._resolved()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         file_system, location = self._resolved()

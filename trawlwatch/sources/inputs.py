@@ -44,12 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain-text log files, compressed or not, as numbered lines that know their file."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("raw_line"),
-    )
+    """Plain-text log files, compressed or not, as lines that know their file.
+
+    Text has no line numbers that would survive being read in splits. ``line_id`` is a hash of the
+    file and the text instead, so it is the same on every read, and equal lines of a file share it.
+    """
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
+    return lines.select(F.xxhash64("source_file", "raw_line").alias("line_id"), "*")
 
 
 def read_hostname_csv(spark: SparkSession, path: str) -> DataFrame:

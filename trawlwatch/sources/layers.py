@@ -1,6 +1,7 @@
 """The datasets that a detection run stores, from raw lines to manifests."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -14,7 +15,7 @@ class Layer:
     date_column: str | None
     file_format: str = "parquet"
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
@@ -137,12 +138,15 @@ RUN_METRICS = (
     "summary_rows",
 )
 
+METRICS_SCHEMA = ", ".join(
+    f"{name} {'double' if name.endswith('_pct') else 'bigint'}" for name in RUN_METRICS
+)
+
 MANIFESTS = Layer(
     "manifests",
-    """process_date date, run_id string, status string, failure string, started_at string,
+    f"""process_date date, run_id string, status string, failure string, started_at string,
     completed_at string, duration_sec bigint, dq_passed boolean, validation_errors string,
-    validation_warnings string, error_message string, """
-    + ", ".join(f"{name} {'double' if name.endswith('_pct') else 'bigint'}" for name in RUN_METRICS),
+    validation_warnings string, error_message string, {METRICS_SCHEMA}""",
     "process_date",
     file_format="json",
 )

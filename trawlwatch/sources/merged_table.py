@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trawlwatch.sources.folders import Folder
-from trawlwatch.sources.warehouse import empty_frame
+from trawlwatch.sources.frames import small_frame
 
 
 @dataclass(frozen=True)
@@ -58,5 +58,5 @@ class MergedTable:
     def _rows(self, parts: dict[int, str]) -> DataFrame:
         spark = self.folder.spark
         if not parts:
-            return empty_frame(spark, self.schema)
+            return small_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*parts.values())

@@ -6,18 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trawlwatch.dates import ProcessDates, as_dates
+from trawlwatch.dates import DateLike, ProcessDates, as_dates
 from trawlwatch.functions.clock import date_literal
 from trawlwatch.sources.folders import Folder
+from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import LAYERS, Layer
 
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame with the columns of a DDL schema that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(0).select(columns).limit(0)
+# The folder name that Spark gives a null partition value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,12 +33,12 @@ class Warehouse:
         return Folder(self.spark, self.root) / layer.name
 
     def stored_dates(self, layer: Layer) -> list[date]:
-        return as_dates(self.folder(layer).partition_values(layer.date_column))
+        return as_dates(set(self.folder(layer).partition_values(layer.date_column)) - {_NO_DATE})
 
-    def read(self, layer: Layer, dates: ProcessDates = None) -> DataFrame:
+    def read(self, layer: Layer, dates: ProcessDates = None, with_undated: bool = False) -> DataFrame:
         """A layer's rows of the given dates, without listing or opening any other date's files.
 
-        A missing layer or date reads as empty.
+        A missing layer or date reads as empty. ``with_undated`` adds the rows whose date is null.
         """
         if layer in self.external:
             return _of_dates(self.external[layer], layer, dates)
@@ -49,9 +46,11 @@ class Warehouse:
         if dates is None:
             paths = [folder.path] if folder.exists() else []
         else:
-            paths = [self._partition(layer, day) for day in self._stored_among(layer, dates)]
+            wanted = {*map(str, as_dates(dates)), *([_NO_DATE] if with_undated else [])}
+            stored = folder.partition_values(layer.date_column)
+            paths = [self._partition(layer, day) for day in stored if day in wanted]
         if not paths:
-            return empty_frame(self.spark, layer.schema)
+            return small_frame(self.spark, layer.schema)
         reader = self.spark.read.format(layer.file_format).schema(layer.schema)
         return reader.option("basePath", folder.path).load(paths).select(layer.columns)
 
@@ -90,14 +89,14 @@ class Warehouse:
         for layer in LAYERS:
             self.read(layer).createOrReplaceTempView(layer.name)
 
-    def _partition(self, layer: Layer, day: date) -> str:
+    def _partition(self, layer: Layer, day: DateLike) -> str:
         return (self.folder(layer) / f"{layer.date_column}={day}").path
 
     def _stored_among(self, layer: Layer, dates: ProcessDates) -> list[date]:
         return sorted(set(self.stored_dates(layer)) & set(as_dates(dates)))
 
     def _empty_partition(self, layer: Layer, day: date) -> None:
-        nothing = empty_frame(self.spark, layer.schema).drop(layer.date_column)
+        nothing = small_frame(self.spark, layer.schema).drop(layer.date_column)
         nothing.write.format(layer.file_format).mode("overwrite").save(self._partition(layer, day))
 
 

@@ -104,6 +104,7 @@ def _cooldown(cooldown_seconds: int) -> Callable[..., Iterator[pd.DataFrame]]:
             last_silenced_minute = still_open[0] + cooldown_seconds - MINUTE
             state.setTimeoutTimestamp(last_silenced_minute * 1000 - 1)
         if alerts:
-            yield pd.DataFrame([(src_ip, *alert) for alert in alerts])
+            closed = pd.DataFrame(alerts, columns=["second", "request_count", "suppressed_breaches"])
+            yield closed.assign(src_ip=src_ip)
 
     return advance

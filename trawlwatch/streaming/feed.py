@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from trawlwatch.functions.clock import HOUR, MICROS
 from trawlwatch.functions.requests import is_attributable
 from trawlwatch.sources.folders import Folder
+from trawlwatch.sources.frames import small_frame
 
 ALLOWED_LATENESS_SECONDS = 2 * HOUR
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder that a shipper fills in order of arrival."""
+    """A folder that a shipper fills with files, or sub-folders of them, in order of arrival."""
 
     spark: SparkSession
     path: str
@@ -22,15 +23,13 @@ class Feed:
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
 
 
 def heartbeats(spark: SparkSession, *epoch_seconds: int) -> DataFrame:
     """Rows for a request feed that tell only the time, so that windows close while it is quiet."""
-    ticks = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(epoch_seconds))).alias("at"))
+    ticks = small_frame(spark, "at bigint", [{"at": second} for second in epoch_seconds]).coalesce(1)
     at = F.timestamp_seconds("at")
     return ticks.select(at.alias("event_time"), at.alias("ingested_at"))
 

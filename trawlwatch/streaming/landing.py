@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.clock import utc_date
+from trawlwatch.functions.log_format import is_textbook_line
 from trawlwatch.operators.ingest import undated_lines, with_line_date
 from trawlwatch.operators.parse import OTHER_DATE, PARSED, check_lines, parse_failures, parsed_events
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.runtime import run_together
 from trawlwatch.sources import layers
 from trawlwatch.sources.layers import Layer
@@ -17,10 +19,17 @@ from trawlwatch.streaming.job import Sink, StreamJob, batch_writer
 
 # Sound lines whose first bracket names another date than their timestamp field.
 OTHER_DATE_LINES = Layer("other_date_lines", layers.RAW_LOGS.schema, "dt")
+LANDED_REQUESTS = Layer(
+    "requests",
+    """event_id bigint, event_date date, event_time timestamp, src_ip string, method string,
+    path string, query_string string, protocol string, status_code int, bytes_sent bigint,
+    referer string, user_agent string, ingested_at timestamp, source_file string, batch_id bigint""",
+    "event_date",
+)
 
 
 def log_ingest_job(lines: DataFrame, folder: str) -> StreamJob:
-    """Parse each arriving line once and route it to the event table or a quarantine.
+    """Parse each arriving line and route it to the event table or a quarantine.
 
     ``folder`` becomes a warehouse on which the daily stages can run from sessionization onwards.
     The result tells what became of every line.
@@ -28,20 +37,21 @@ def log_ingest_job(lines: DataFrame, folder: str) -> StreamJob:
     warehouse = Warehouse(lines.sparkSession, folder)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.persist()
+        is_dated = F.col("dt").isNotNull()
+        unusual = batch.where(~is_dated | ~is_textbook_line(F.col("raw_line"))).persist()
         routes = {
-            layers.NORMALIZED_EVENTS: parsed_events(checked.where(F.col("dt").isNotNull())),
-            layers.QUARANTINED_RAW_EVENTS: parse_failures(checked.where(F.col("dt").isNotNull())),
-            layers.QUARANTINED_RAW_LINES: undated_lines(checked.where(F.col("dt").isNull())),
-            OTHER_DATE_LINES: checked.where(F.col("outcome") == OTHER_DATE),
+            layers.NORMALIZED_EVENTS: parsed_events(batch.where(is_dated)),
+            layers.QUARANTINED_RAW_EVENTS: parse_failures(unusual.where(is_dated)),
+            layers.QUARANTINED_RAW_LINES: undated_lines(unusual),
+            OTHER_DATE_LINES: check_lines(unusual).where(F.col("outcome") == OTHER_DATE),
         }
         writes = [partial(warehouse.append_batch, *route, batch_id) for route in routes.items()]
         try:
             run_together(batch.sparkSession, *writes)
         finally:
-            checked.unpersist()
+            unusual.unpersist()
 
-    writer = batch_writer(check_lines(with_line_date(lines)), folder, "lines", route)
+    writer = batch_writer(with_line_date(lines), folder, "lines", route)
     return StreamJob(warehouse.spark, [[writer]], lambda: _line_outcomes(warehouse))
 
 
@@ -61,18 +71,26 @@ def _line_outcomes(warehouse: Warehouse) -> DataFrame:
     return outcomes.select("line_id", "outcome", "reason", "dt", *request_fields)
 
 
-def request_dedup_job(requests: DataFrame, folder: str, disorder: str = "1 day") -> StreamJob:
-    """Land each request once, however often it is delivered and however late or incomplete it is.
+def request_dedup_job(requests: DataFrame, folder: str) -> StreamJob:
+    """Land each request once in ``requests``, however often, late or incomplete it is delivered.
 
-    The watermark follows ``ingested_at``, the order of the feed, and not the request's own time.
-    A copy keeps its ``ingested_at``, so it is either still remembered or behind the watermark, and
-    state stays bounded. ``disorder`` is how far files may arrive out of that order.
+    Deduplication state would either grow for ever or, under a watermark, lose late requests. The
+    table itself is the memory instead. A copy has its original's date and ``ingested_at``, so a
+    batch is checked only against the ids that landed on its dates within its span of arrival.
     """
-    unique = (
-        requests.withWatermark("ingested_at", disorder)
-        .where(~is_heartbeat())
-        .dropDuplicates(["event_id", "ingested_at"])
-        .select("event_id", utc_date("event_time").alias("event_date"), *requests.drop("event_id").columns)
-    )
-    table = Sink(unique, folder, "requests", partition_by=("event_date",))
-    return StreamJob(requests.sparkSession, [[table.writer()]], table.read)
+    warehouse = Warehouse(requests.sparkSession, folder)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        days, first, last = batch.selectExpr(
+            "collect_set(event_date)", "unix_micros(min(ingested_at))", "unix_micros(max(ingested_at))"
+        ).first()
+        span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
+        landed = warehouse.read(LANDED_REQUESTS, days, with_undated=True).where(
+            F.col("ingested_at").between(*span) & (F.col("batch_id") < batch_id)
+        )
+        unseen = skew_join(batch, landed.select("event_id"), ["event_id"], "left_anti")
+        warehouse.append_batch(LANDED_REQUESTS, unseen.distinct(), batch_id)
+
+    dated = requests.where(~is_heartbeat()).withColumn("event_date", utc_date("event_time"))
+    writer = batch_writer(dated, folder, "requests", land)
+    return StreamJob(warehouse.spark, [[writer]], lambda: warehouse.read(LANDED_REQUESTS).drop("batch_id"))

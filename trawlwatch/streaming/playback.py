@@ -1,12 +1,18 @@
 """Playing stored history through a streaming job in order of arrival, to backfill its tables."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.clock import DAY, MICROS
+from trawlwatch.runtime import run_together
+from trawlwatch.sources.folders import Folder
+from trawlwatch.sources.scratch import scratch_folder
 from trawlwatch.streaming.feed import Feed, heartbeats
 from trawlwatch.streaming.job import StreamJob
 
@@ -33,10 +39,21 @@ def in_deliveries(
 
 
 def play(job: StreamJob, *schedules: tuple[Feed, Sequence[DataFrame]]) -> DataFrame:
-    """Make each feed's deliveries in turn, resuming the job after each, and return its result."""
-    feeds, deliveries = zip(*schedules)
-    for arrivals in zip(*deliveries, strict=True):
-        for feed, rows in zip(feeds, arrivals):
-            feed.deliver(rows)
+    """Make each feed's deliveries in turn, resuming the job after each, and return its result.
+
+    All deliveries are written out side by side first, and each is moved into its feed as a whole.
+    """
+    spark = job.spark
+    staging = Folder(spark, scratch_folder(spark, "deliveries"))
+    turns, writes = defaultdict(list), []
+    for feed, deliveries in schedules:
+        for turn, rows in enumerate(deliveries):
+            name = f"delivery-{uuid.uuid4().hex}"
+            writes.append(partial(rows.write.parquet, (staging / name).path))
+            turns[turn].append((staging / name, Folder(spark, feed.path) / name))
+    run_together(spark, *writes)
+    for moves in turns.values():
+        for staged, delivered in moves:
+            staged.move_to(delivered)
         job.catch_up()
     return job.result()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trawlwatch.dates import ONE_DAY
 from trawlwatch.functions.clock import DAY, HOUR, second_at_or_after, utc_date
 from trawlwatch.operators.intervals import BLOCK, with_enclosing_blocks, with_tiles
+from trawlwatch.operators.skew import skew_join
 from trawlwatch.runtime import run_together
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.layers import Layer
@@ -73,7 +74,7 @@ def _with_neighbours(days: list[date]) -> set[date]:
 def _matches(reports: DataFrame, request_counts: DataFrame) -> DataFrame:
     """Partial findings. A report meets sums over a few blocks of time, never single requests."""
     second = F.col("second")
-    listed = request_counts.join(reports.select("src_ip").distinct(), "src_ip", "left_semi")
+    listed = skew_join(request_counts, reports.select("src_ip").distinct(), ["src_ip"], "left_semi")
     blocks = (
         with_enclosing_blocks(listed.withColumn("second", F.unix_seconds("at")), "second", F.lit(DAY))
         .groupBy("src_ip", *BLOCK)
@@ -85,18 +86,15 @@ def _matches(reports: DataFrame, request_counts: DataFrame) -> DataFrame:
             AS (is_before, period_start, period_end)""",
     )
     is_before = F.col("is_before")
-    return (
-        with_tiles(periods, "period_start", "period_end")
-        .join(blocks, ["src_ip", *BLOCK])
-        .select(
-            "report_id",
-            "src_ip",
-            F.col("at").alias("listed_at"),
-            F.when(is_before, F.col("count")).otherwise(0).alias("requests_before"),
-            F.when(~is_before, F.col("count")).otherwise(0).alias("requests_after"),
-            F.timestamp_seconds("first").alias("first_request_time"),
-            F.timestamp_seconds("last").alias("last_request_time"),
-        )
+    tiles = with_tiles(periods, "period_start", "period_end")
+    return skew_join(tiles, blocks, ["src_ip", *BLOCK]).select(
+        "report_id",
+        "src_ip",
+        F.col("at").alias("listed_at"),
+        F.when(is_before, F.col("count")).otherwise(0).alias("requests_before"),
+        F.when(~is_before, F.col("count")).otherwise(0).alias("requests_after"),
+        F.timestamp_seconds("first").alias("first_request_time"),
+        F.timestamp_seconds("last").alias("last_request_time"),
     )
 
 
