@@ -95,14 +95,17 @@ def _overridden(section, values: dict):
     unknown = values.keys() - {field.name for field in fields(section)}
     if unknown:
         raise ValueError(f"unknown {type(section).__name__} settings: {sorted(unknown)}")
-    changes = {}
-    for name, value in values.items():
-        current = getattr(section, name)
-        if is_dataclass(current):
-            value = _overridden(current, value)
-        elif isinstance(value, list):
-            value = tuple(value)
-        elif isinstance(section, Thresholds) and value == "off":
-            value = None
-        changes[name] = value
-    return replace(section, **changes)
+    return replace(section, **{name: _setting(section, name, values[name]) for name in values})
+
+
+def _setting(section, name: str, value):
+    current = getattr(section, name)
+    if isinstance(section, Thresholds) and (value == "off" or type(value) in (int, float)):
+        return None if value == "off" else value
+    if is_dataclass(current) and isinstance(value, dict):
+        return _overridden(current, value)
+    if isinstance(current, tuple) and isinstance(value, list):
+        return tuple(value)
+    if type(value) is type(current):
+        return value
+    raise ValueError(f"{value!r} is not a valid value for {name}")

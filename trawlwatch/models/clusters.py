@@ -32,7 +32,8 @@ def train_clusters(sessions: DataFrame, path: str, clusters: int = CLUSTERS, see
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         VectorAssembler(inputCols=_AXES, outputCol="features"),
-        KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id"),
+        # The default block solver fails when there are fewer distinct sessions than clusters.
+        KMeans(k=clusters, seed=seed, tol=0.01, solver="row", predictionCol="cluster_id"),
     ]
     Pipeline(stages=stages).fit(sessions).save(path)
 

@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trawlwatch.sources.inputs import SCHEMAS, read_table
 from trawlwatch.sources.scratch import scratch_folder
-from trawlwatch.streaming.catalogue import STREAM_JOBS
+from trawlwatch.streaming.catalogue import ARRIVAL_COLUMNS, STREAM_JOBS
 from trawlwatch.streaming.feed import Feed
 from trawlwatch.streaming.playback import in_deliveries, play
 
-_ARRIVAL_COLUMNS = {
-    "access_log": "received_at",
-    "request_events": "ingested_at",
-    "ip_reputation": "listed_at",
-}
-
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse log lines as they arrive, routing each to the event table or a quarantine."""
@@ -65,7 +59,7 @@ def _played(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
     deliveries = [
         in_deliveries(
             read_table(spark, data_dir, table),
-            _ARRIVAL_COLUMNS[table],
+            ARRIVAL_COLUMNS[table],
             run_out_clock=table == "request_events",
         )
         for table in tables

@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning these jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of dates generates several hundred classes, which the next batch can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,3 +12,10 @@ STREAM_JOBS = {
     "ip_profiles": (profiles.ip_profiles_job, ["request_events"]),
     "reputation_alerts": (reputation.reputation_alerts_job, ["request_events", "ip_reputation"]),
 }
+
+# The column by which the rows of each table arrive.
+ARRIVAL_COLUMNS = {
+    "access_log": "received_at",
+    "request_events": "ingested_at",
+    "ip_reputation": "listed_at",
+}
