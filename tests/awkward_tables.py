@@ -11,14 +11,19 @@ from trawlwatch.functions.clock import DAY, HOUR
 
 ADDRESSES = [
     *[f"192.0.2.{n}" for n in range(1, 9)],
-    *["0.0.0.0", "255.255.255.255", "192.0.2.01", "192.0.2.256", " 192.0.2.1", "2001:db8::1", "", "é"],
+    *["0.0.0.0", "255.255.255.255", "192.0.2.01", "192.0.2.256", " 192.0.2.1"],
+    *["2001:db8::1", "", "é"],
 ]
-AGENTS = [None, "", "=", "Browser/1", "browser/1", "x KITEBOT/2", "Kitebot", "a.b+bot kitebot"]
+AGENTS = [None, "", "=", "Browser/1", "browser/1", "x KITEBOT/2", "\u212aitebot", "a.b+bot kitebot"]
 PATHS = [
-    *[None, "", "/", "//", "/a", "/a/", "/b", "/c", "a/b", "/a//7/", "/٣", "/7 ", "/x/DEADBEEF/1234567a"],
-    *["/filter", "/filter/", "/filter/x", "/m/filter/x/y", "//product/5", "/product/007/x", "/product/1a"],
-    *["/robots.txt", "/ROBOTS.txt", "/sitemap.xml", "/api/x.js", "/API/", "/İmg/x", "/img/x", "/fonts/x"],
-    *["/x.JPEG", "/x.js ", "/x.css", "/x.woff2", ".js", "/private/x", "/private/open/x", "/tie"],
+    *[None, "", "/", "//", "/a", "/a/", "/b", "/c", "a/b"],
+    *["/a//7/", "/٣", "/7\u2028", "/x/DEADBEEF/1234567a"],
+    *["/filter", "/filter/", "/filter/x", "/m/filter/x/y"],
+    *["//product/5", "/product/007/x", "/product/1a"],
+    *["/robots.txt", "/ROBOTS.txt", "/sitemap.xml"],
+    *["/api/x.js", "/API/", "/İmg/x", "/img/x", "/fonts/x"],
+    *["/x.JPEG", "/x.js ", "/x.css", "/x.woff2", ".js"],
+    *["/private/x", "/private/open/x", "/tie"],
 ]
 REFERERS = [
     *[None, None, "", ORIGIN, f"{ORIGIN}.test/a", "https://shopxexample/a"],
@@ -28,18 +33,22 @@ QUERIES = [None, None, None, "", "sid=", "sid=&sid=t1", "xsid=t1", "SID=t1", "q=
 GAPS = [0, 0, 0, 1, 1, 2, 29, 59, 60, 299, 300, 301, 900, 1799, 1800, 1801, 3600, 7201]
 LAGS = [0, 1, 1, 2.5, 30, 3000, 7200, 7200.000001, -0.000001, DAY]
 TARGETS = [
-    *["/a;p?x", "/a;p/b;q;r#f?g", "?a=1", "/a?", "#", "*", "//host/p", "//host", "//[::1]/p", "/x|y"],
+    *["/a;p?x", "/a;p/b;q;r#f?g", "?a=1", "/a?", "#", "*"],
+    *["//host/p", "//host", "//[::1]/p", "/x|y"],
     *["http://h/p?q", "http://h]/p", "foo:80/x", "1a:b", "ssh://h/p;q", "/é", "/image/12/200x200"],
 ]
+REQUEST_LINES = ["", "-", "get /", " GET  /a ", "GET /a b", "GET / HTTP/1 1", "\\x15\\x03"]
 STAMPS = [
     *["03/mAR/2025:10:00:00 -1800", "03/Mar/2025:10:00:00 +1801", "03/Mar/2025:10:00:00 +0060"],
     *["29/Feb/2025:10:00:00 +0000", "3/Mar/2025:10:00:00 +0000", "03/Mar/2025:24:00:00 +0000"],
     *["03/Mar/2025:10:00:60 +0000", "03/Mar/2025:10:00:00 +03:30", "03/Mar/0000:10:00:00 +0000"],
-    *["03/March/2025:10:00:00 +0000", "03/Mar/2025:10:00:00 +0000 ", "٠٣/Mar/2025:10:00:00 +0000", ""],
+    *["03/March/2025:10:00:00 +0000", "03/Mar/2025:10:00:00 +0000 "],
+    *["٠٣/Mar/2025:10:00:00 +0000", ""],
 ]
 HOSTNAMES = [
     *[None, "", " ", "kite.example", " Crawl.KITE.example ", "x-kite.example", "notkite.example"],
-    *["a_kite.example", "a.kite.example.", "a.kite.example..", "a.Kite.example", "ékite.example"],
+    *["a_kite.example", "a.kite.example.", "a.kite.example.."],
+    *["a.\N{KELVIN SIGN}ite.example", "ékite.example"],
 ]
 ALIASES = ["[]", "[]", "[]", None, "[Errno 1] Unknown host"]
 
@@ -73,7 +82,8 @@ def _requests(random: Random) -> list[dict]:
 
     rows = [odd_request(None), odd_request(None, src_ip=None), odd_request(5, src_ip=None)]
     for _ in range(50):
-        visitor = {"src_ip": random.choice(ADDRESSES[:2] * 6 + ADDRESSES), "user_agent": random.choice(AGENTS)}
+        address = random.choice(ADDRESSES[:2] * 6 + ADDRESSES)
+        visitor = {"src_ip": address, "user_agent": random.choice(AGENTS)}
         second = random.choice([1, 2, 4]) * DAY - random.choice([0, 1, 30, 1800, 1801, 5000, 40000])
         for _ in range(random.choice([1, 2, 12, 25])):
             rows.append(odd_request(second, **visitor))
@@ -81,18 +91,21 @@ def _requests(random: Random) -> list[dict]:
     for minute in (0, 1, 14, 15, 16, 29, 31, 200):
         size = random.choice([29, 30, 30, 31])
         burst = [DAY - 600 + minute * 60 + random.choice([0, 29, 30, 59]) for _ in range(size)]
-        rows += [odd_request(second, src_ip="192.0.2.3", lag=random.choice([0, 7200])) for second in burst]
+        for second in burst:
+            rows.append(odd_request(second, src_ip="192.0.2.3", lag=random.choice([0, 7200])))
     second, product = DAY - 4000, 1
     for _ in range(250):
         rows.append(odd_request(second, src_ip="192.0.2.4", path=f"/m/product/0{product}"))
         second += random.choice([0, 0, 1, 2, 5, 10] * 8 + [300, 1800, 1801])
         product += random.choice([1] * 25 + [0, 2, -30])
-    rows += [odd_request(HOUR + n, src_ip=ip, user_agent=None) for n, ip in enumerate(ADDRESSES * 2)]
+    for second, ip in enumerate(ADDRESSES * 2, HOUR):
+        rows.append(odd_request(second, src_ip=ip, user_agent=None))
     rows += [odd_request(n * 20, user_agent=random.choice(AGENTS)) for n in (*range(30), 3, 3)]
     chain = random.sample([*ADDRESSES, *[f"198.51.100.{n}" for n in range(20)]], 30)
     for link, ip in enumerate(chain):
         tokens = [f"t{link}", f"t{link + 1}" if link % 13 else f"own{link}"]
-        rows += [odd_request(link, src_ip=ip, query_string=f"a=1&sid={token}&sid=x") for token in tokens]
+        for token in tokens:
+            rows.append(odd_request(link, src_ip=ip, query_string=f"a=1&sid={token}&sid=x"))
     random.shuffle(rows)
     rows = [{"event_id": number - 3, **row} for number, row in enumerate(rows)]
     return rows + random.choices(rows[:60], k=80)
@@ -102,22 +115,24 @@ def _lines(random: Random) -> list[dict]:
     sound = log_text(HOUR)
     stamp = sound[sound.index("[") + 1 : sound.index("]")]
     texts = [
-        *["", " ", "no clock here", "[] [x", f"[warn] {sound}", f" \t{sound}\x0b ", f"{sound} "],
+        *["", " ", "no clock here", "[] [x"],
+        *[f"[warn] {sound}", f" \t{sound}\x0b ", f"{sound} "],
         *[sound, sound, sound + sound, sound[:-4], sound[:-2] + '"', sound[:60], f"{sound} 0.5"],
-        *[sound.replace(" ", "  ", 3), sound.replace(" 200 ", " 20 "), sound.replace("- -", 'a"b -')],
+        *[sound.replace(old, new, 3) for old, new in [(" ", "  "), (" 200", " 20"), ("- ", 'a" ')]],
         *[sound.replace(stamp, other) for other in STAMPS],
-        *[sound.replace("- -", f"[{stamp}]").replace(f"] [{stamp}", f"] [{other}") for other in STAMPS],
-        *[log_text(size=size) for size in ("-", "+5", "-5", "1.0", "1_0", "x", str(2**63 - 1), str(2**63))],
+        *[sound.replace(stamp, other).replace("- -", f"[{stamp}]") for other in STAMPS],
+        *[log_text(size=str(size)) for size in ("-", "+5", -5, 1.0, "1_0", "x", 2**63 - 1, 2**63)],
         *[log_text(target=target) for target in TARGETS],
-        *[log_text(request_line=text) for text in ("", "-", "get /", " GET  /a ", "GET /a b", "GET / HTTP/1 1")],
-        *[log_text(request_line="\\x15\\x03"), log_text(referer="", agent=""), log_text(agent='a \\"b\\"')],
+        *[log_text(request_line=text) for text in REQUEST_LINES],
+        *[log_text(referer="", agent=""), log_text(agent='a \\"b\\"')],
     ]
     rows = [line(text) for text in texts]
     for _ in range(40):
         visitor = {"ip": random.choice(ADDRESSES[:8]), "agent": random.choice(["-", "", "KiteBot"])}
         second = random.choice([1, 2]) * DAY - random.choice([1, 1800, 1801, 5000, 40000])
         for _ in range(random.choice([1, 3, 10])):
-            text = log_text(second, f"/p{random.randrange(30)}", referer=random.choice("-x"), **visitor)
+            target, referer = f"/p{random.randrange(30)}", random.choice("-x")
+            text = log_text(second, target, referer=referer, **visitor)
             is_late = second < DAY and random.random() < 0.2
             rows.append(line(text, second + DAY * is_late, source_file=random.choice("ab")))
             second += random.choice(GAPS)
@@ -166,11 +181,16 @@ def _address_tables(random: Random) -> dict[str, list[dict]]:
         return random.choice([None, *ADDRESSES[:1] * 8, *ADDRESSES[:7], ""])
 
     def moment():
-        offset = random.choice([0, 1, 30, 1800, 1801, 3600, 5000, DAY]) + random.choice([0, 0, 0.5, -0.5])
+        offset = random.choice([0, 1, 30, 1800, 1801, 3600, 5000, DAY])
+        offset += random.choice([0, 0, 0.5, -0.5])
         return at(random.choice([1, 2, 4]) * DAY - offset)
 
     def lookup():
-        return {"client": address(), "hostname": random.choice(HOSTNAMES), "alias_list": random.choice(ALIASES)}
+        return {
+            "client": address(),
+            "hostname": random.choice(HOSTNAMES),
+            "alias_list": random.choice(ALIASES),
+        }
 
     updates = [
         {
@@ -193,8 +213,8 @@ def _address_tables(random: Random) -> dict[str, list[dict]]:
         for _ in range(90)
     ]
     base = int.from_bytes(bytes([192, 0, 2, 0]))
-    spans = [(-5, 0), (1, 2**33), (base, base + 255), (base + 2, base + 3), (base + 3, base + 4)]
-    spans += [(base + 6, base + 5), (base + 7, base + 7), (base + 7, base + 7), (base - 99, base + 1)]
+    nearby = [(0, 255), (2, 3), (3, 4), (6, 5), (7, 7), (7, 7), (-99, 1)]
+    spans = [(-5, 0), (1, 2**33), *[(base + first, base + last) for first, last in nearby]]
     return {
         "hostname_lookup": [lookup() for _ in range(25)],
         "hostname_updates": updates + updates[:5],
@@ -227,7 +247,9 @@ def _settings() -> dict[str, list[dict]]:
     ]
     bands = {"high_min_score": 4, "medium_min_score": 2, "low_min_score": 1}
     return {
-        "bot_signatures": [dict(zip(("pattern", "kind", "crawler_name"), row)) for row in signatures],
+        "bot_signatures": [
+            dict(zip(("pattern", "kind", "crawler_name"), row)) for row in signatures
+        ],
         "robots_rules": [dict(zip(("agent", "directive", "path_prefix"), row)) for row in rules],
         "rule_sets": [
             {"rule_set": "all off", **bands},

@@ -39,7 +39,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual_rows, expected_rows = rows(actual), rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    found, wanted = len(actual_rows), len(expected_rows)
+    assert found == wanted, f"{found} rows instead of {wanted}"
 
 
 def assert_matches_definition(spark, name: str, data_dir) -> pa.Table:

@@ -53,7 +53,7 @@ def log_text(
 
 
 def line(text: str, received: float = 0, **changes) -> dict:
-    return {"raw_line": text, "received_at": at(received), "source_file": "web1/access.log", **changes}
+    return {"raw_line": text, "received_at": at(received), "source_file": "web1/a.log", **changes}
 
 
 def session(session_id: str = "s1", day: date = DAY_1, **changes) -> dict:

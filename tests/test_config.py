@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from trawlwatch import Config, load_config
+from trawlwatch import Config, Thresholds, load_config
 from trawlwatch.dates import requested_dates
 
 EXAMPLES = Path(__file__).parents[1] / "config"
@@ -17,8 +17,7 @@ def test_later_files_override_single_settings_of_earlier_ones(tmp_path):
     trial.write_text('session_timeout_seconds = 60\n[thresholds]\nstatus_4xx_ratio = "off"')
     config = load_config(base, trial)
     assert (config.session_timeout_seconds, config.known_bots.domains) == (60, ("a.example",))
-    limits = config.thresholds
-    assert (limits.unique_paths, limits.status_4xx_ratio, limits.requests_per_minute) == (5, None, 30)
+    assert config.thresholds == Thresholds(unique_paths=5, status_4xx_ratio=None)
 
 
 def test_the_example_files_load_and_state_the_defaults():

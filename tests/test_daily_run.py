@@ -71,7 +71,8 @@ def test_a_date_has_one_json_manifest_with_all_metrics(finished_run):
     (path,) = Path(finished_run.root).glob(f"manifests/process_date={DAY_1}/*.json")
     manifest = json.loads(path.read_text())
     assert manifest.keys() >= set(layers.RUN_METRICS)
-    assert (manifest["status"], manifest["error_message"], manifest["dq_passed"]) == ("success", "", True)
+    assert (manifest["status"], manifest["error_message"]) == ("success", "")
+    assert manifest["dq_passed"]
     assert (manifest["raw_partition_rows"], manifest["normalized_rows"]) == (3, 2)
     assert manifest["validation_warnings"] == (
         "quarantined_raw_lines > 0,parse_error_rows > 0,flagged_ratio > 0.9,benign_rows == 0"
@@ -100,8 +101,8 @@ def test_a_date_run_alone_and_first_equals_that_date_in_a_range(finished_run, wa
 
 
 def test_rerunning_a_date_that_now_only_fails_leaves_nothing_stale(copied_run, lookup):
-    only_failures = copied_run.read(layers.QUARANTINED_RAW_EVENTS).withColumnRenamed("process_date", "dt")
-    copied_run.write(layers.RAW_LOGS, only_failures, DAY_1)
+    failures = copied_run.read(layers.QUARANTINED_RAW_EVENTS)
+    copied_run.write(layers.RAW_LOGS, failures.withColumnRenamed("process_date", "dt"), DAY_1)
     other_date = files_of(copied_run, DAY_2)
     assert run_day(copied_run, lookup, DAY_1).isEmpty()
     inspected = monitoring.inspect_layers(copied_run, DAY_1).where("row_count > 0")
@@ -131,7 +132,8 @@ def test_a_late_line_before_midnight_repairs_two_dates_once(copied_run, lookup):
     assert verdict_counts(copied_run) == {DAY_1: 2, DAY_2: 2, DAY_3: 1}
     for _ in range(2):
         manifests = replay_lines(copied_run, lookup, late)
-        assert rows(manifests.select("process_date", "raw_partition_rows")) == [(DAY_1, 4), (DAY_2, 3)]
+        line_counts = rows(manifests.select("process_date", "raw_partition_rows"))
+        assert line_counts == [(DAY_1, 4), (DAY_2, 3)]
         assert verdict_counts(copied_run) == {DAY_1: 3, DAY_2: 1, DAY_3: 1}
     assert files_of(copied_run, DAY_3) == untouched
 
@@ -153,7 +155,8 @@ def test_a_sampled_run_still_looks_back_at_the_whole_day_before(copied_run):
 def test_metrics_find_damage_in_the_stored_layers(finished_run, copied_run):
     verdicts = finished_run.read(layers.SUSPICIOUS_SESSIONS, DAY_3)
     copied_run.append(layers.SUSPICIOUS_SESSIONS, verdicts.withColumn("risk_band", F.lit("dire")))
-    copied_run.write(layers.SESSION_FEATURES, verdicts.withColumn("status_4xx_ratio", F.lit(2.0)), DAY_3)
+    out_of_range = verdicts.withColumn("status_4xx_ratio", F.lit(2.0))
+    copied_run.write(layers.SESSION_FEATURES, out_of_range, DAY_3)
     (judged,) = records(with_validation(monitoring.run_metrics(copied_run, DAY_3)))
     assert not judged["dq_passed"]
     assert judged["errors"] == [
@@ -181,10 +184,12 @@ def test_inspection_reports_missing_layers(warehouse):
 def test_a_manifest_records_timing_and_failed_validation(spark, tmp_path):
     write_tables(tmp_path, access_log=[line(log_text()), line(""), line("")])
     (manifest,) = records(run_manifests(spark, str(tmp_path)))
-    started, completed = (datetime.fromisoformat(manifest[end]) for end in ("started_at", "completed_at"))
+    started = datetime.fromisoformat(manifest["started_at"])
+    completed = datetime.fromisoformat(manifest["completed_at"])
     assert manifest["run_id"] == f"{DAY_1}__{manifest['started_at']}"
     assert manifest["duration_sec"] == (completed - started).seconds
-    assert (manifest["status"], manifest["error_message"]) == ("failed", "run-level validation failed")
+    assert manifest["status"] == "failed"
+    assert manifest["error_message"] == "run-level validation failed"
     assert manifest["validation_errors"] == "quarantined_raw_lines > raw_partition_rows"
 
 

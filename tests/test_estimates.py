@@ -1,7 +1,6 @@
 """Sketches stay within their error bounds of exact counts."""
 
 from collections import defaultdict
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -24,8 +23,9 @@ def exact(tables, name, statement):
     return rows(run_sql(tables, f"FROM ({definition(name)}) {statement}"))
 
 
-def is_close(estimates_, counts) -> bool:
-    return all(abs(found - count) <= max(2, 0.05 * count) for found, count in zip(estimates_, counts))
+def is_close(estimated, counts) -> bool:
+    pairs = zip(estimated, counts, strict=True)
+    return all(abs(estimate - count) <= max(2, 0.05 * count) for estimate, count in pairs)
 
 
 def test_daily_uniques(spark, tables):
@@ -43,7 +43,10 @@ def test_daily_uniques(spark, tables):
 
 def test_repeats_and_row_order_do_not_change_estimated_uniques(spark):
     requests = spark.range(60_000, numPartitions=1).selectExpr(
-        "timestamp_seconds(0) AS event_time", "string(id % 9000) AS src_ip", "'' AS user_agent", "string(id) AS path"
+        "timestamp_seconds(0) AS event_time",
+        "string(id % 9000) AS src_ip",
+        "'' AS user_agent",
+        "string(id) AS path",
     )
     once, twice = (
         rows(sketches.daily_uniques(rows_in).drop("request_count"))
@@ -57,10 +60,8 @@ def test_rolling_flagged_ips(spark, tables):
     found = rows(estimates.approx_rolling_flagged_ips(spark, tables))
     assert [row[0] for row in found] == sorted({day for day, _, _ in sessions})
     for today, *estimated in found:
-        counts = [
-            len({ip for day, ip, flagged in sessions if flagged and today - timedelta(span) < day <= today})
-            for span in (1, 7, 9999)
-        ]
+        ages = [((today - day).days, ip) for day, ip, flagged in sessions if flagged]
+        counts = [len({ip for age, ip in ages if 0 <= age < span}) for span in (1, 7, 9999)]
         assert is_close(estimated, counts)
 
 
@@ -77,10 +78,11 @@ def test_replacing_one_dates_sketch_keeps_the_others(spark, warehouse):
 
 def test_feature_quantiles(spark, tables):
     groups = defaultdict(list)
-    for day, feature, value in exact(tables, "feature_values", "SELECT session_date, feature, value"):
+    cells = exact(tables, "feature_values", "SELECT session_date, feature, value")
+    for day, feature, value in cells:
         groups[day, feature] += [] if value is None else [value]
     found = rows(estimates.approx_feature_quantiles(spark, tables))
-    assert [row[:3] for row in found] == sorted((*key, len(values)) for key, values in groups.items())
+    assert [row[:3] for row in found] == sorted((*key, len(groups[key])) for key in groups)
     for day, feature, count, *quantiles in found:
         values = groups[day, feature]
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -111,7 +113,8 @@ def test_new_ips(spark, tables):
     expected = exact(
         tables,
         "distinct_requests",
-        "ANTI JOIN session_archive USING (src_ip) SELECT src_ip, min(event_time), count(*) GROUP BY ALL",
+        """ANTI JOIN session_archive USING (src_ip)
+        SELECT src_ip, min(event_time), count(*) GROUP BY ALL""",
     )
     found = rows(estimates.approx_new_ips(spark, tables))
     assert set(found) <= set(expected)

@@ -50,14 +50,15 @@ def test_similar_addresses_are_found_with_exact_overlaps(spark, max_unsplit_grou
     sets |= {"seven": set(range(21)), "tenths": set(range(30)), "twin": set(range(30))}
     for family in range(25):
         pool = [*range(10), *random.sample(range(30, 600), 25)]
-        sets |= {f"{family}.{n}": set(random.sample(pool, random.randint(27, 33))) for n in range(6)}
+        for member in range(6):
+            sets[f"{family}.{member}"] = set(random.sample(pool, random.randint(27, 33)))
     expected = {
         (a, b, len(sets[a]), len(sets[b]), len(shared), len(shared) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
         if 10 * len(shared := sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
         and min(len(sets[a]), len(sets[b])) >= 20
     }
-    fetches = [request(0, src_ip=ip, path=f"/{path}") for ip, paths in sets.items() for path in paths]
+    fetches = [request(0, src_ip=ip, path=f"/{path}") for ip in sets for path in sets[ip]]
     odd = [request(0, src_ip=None), request(0, src_ip="small", path=None), *fetches[:30]]
     requests = frame(spark, "request_events", fetches + odd)
     found = rows(similar_addresses(requests, max_unsplit_group=max_unsplit_group))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, rows, run_sql
-from tests.rows import DAY_1, frame, request, session, write_tables
+from tests.rows import frame, request, session, write_tables
 from trawlwatch.functions.features import FEATURE_NAMES
 from trawlwatch.models import classifiers
 from trawlwatch.models.inputs import BEHAVIOUR
@@ -59,28 +59,35 @@ def test_automation_is_recognized_in_the_held_out_week(spark, automation_scores,
     quality = area_under_roc(score[~is_human], score[is_human])
     assert quality > 0.9
     labels = spark.createDataFrame(labelled[[*SESSION_KEY, "label"]])
-    assert classifiers.automation_quality(automation_scores, labels).first().roc_auc == pytest.approx(quality)
+    report = classifiers.automation_quality(automation_scores, labels).first()
+    assert report.roc_auc == pytest.approx(quality)
 
 
 def test_labels_of_the_held_out_week_do_not_reach_the_model(
     spark, automation_scores, tables, archive, tmp_path
 ):
-    first_held_out = latest_week(archive).session_date.min()
-    for table, condition in {"session_archive": "true", "session_reviews": f"session_date < '{first_held_out}'"}.items():
-        pq.write_table(run_sql(tables, f"FROM {table} WHERE {condition}"), tmp_path / f"{table}.parquet")
+    cut_off = latest_week(archive).session_date.min()
+    earlier_reviews = run_sql(tables, f"FROM session_reviews WHERE session_date < '{cut_off}'")
+    pq.write_table(earlier_reviews, tmp_path / "session_reviews.parquet")
+    pq.write_table(run_sql(tables, "FROM session_archive"), tmp_path / "session_archive.parquet")
     assert_same_rows(learning.automation_classifier(spark, str(tmp_path)), automation_scores)
 
 
-def test_explanations_list_the_strongest_features_of_the_same_scores(spark, automation_scores, tables):
+def test_explanations_list_the_strongest_features_of_each_score(spark, automation_scores, tables):
     explained = learning.explain_model_scores(spark, tables)
-    assert_same_rows(explained.where("reason_rank = 1").select(automation_scores.columns), automation_scores)
-    reasons = explained.toPandas().pivot(index=SESSION_KEY, columns="reason_rank", values="contribution").abs()
+    scores = explained.where("reason_rank = 1").select(automation_scores.columns)
+    assert_same_rows(scores, automation_scores)
+    by_rank = explained.toPandas().pivot(index=SESSION_KEY, columns="reason_rank")
+    reasons = by_rank.contribution.abs()
     assert list(reasons.columns) == [1, 2, 3]
     assert ((reasons[1] >= reasons[2]) & (reasons[2] >= reasons[3])).all()
 
 
 def test_all_contributions_add_up_to_the_score(spark, tmp_path):
-    sessions = [session(f"s{n}", missing_referer_ratio=n / 20, unique_paths=n % 3 or None) for n in range(20)]
+    sessions = [
+        session(f"s{n}", missing_referer_ratio=n / 20, unique_paths=n % 3 or None)
+        for n in range(20)
+    ]
     labelled = frame(spark, "session_archive", sessions).selectExpr(
         "*", "if(missing_referer_ratio > 0.5, 'scraper', 'human') AS label"
     )
@@ -106,8 +113,10 @@ def test_clusters_are_tight_and_report_true_distances(spark, tables, archive):
     vectors = (logs - logs.mean()) / logs.std(ddof=0)
     centres = vectors.groupby(clustered.cluster_id).transform("mean")
     assert set(clustered.cluster_id) == set(range(8))
-    assert (clustered.cluster_size == clustered.groupby("cluster_id").cluster_id.transform("size")).all()
-    assert np.allclose(clustered.distance, np.linalg.norm(vectors - centres, axis=1), rtol=0, atol=1e-9)
+    sizes = clustered.groupby("cluster_id").cluster_id.transform("size")
+    assert (clustered.cluster_size == sizes).all()
+    distances = np.linalg.norm(vectors - centres, axis=1)
+    assert np.allclose(clustered.distance, distances, rtol=0, atol=1e-9)
     assert (clustered.distance**2).sum() < 0.4 * (vectors**2).values.sum()
 
 
@@ -117,7 +126,8 @@ def test_anomalies_rank_scrapers_above_humans_without_seeing_labels(spark, table
     assert np.isfinite(score).all()
     assert area_under_roc(score[scored.label == "scraper"], score[scored.label == "human"]) > 0.8
     ranked = scored.sort_values(["anomaly_score", *SESSION_KEY], ascending=[False, True, True])
-    assert list(ranked.is_outlier) == [place < math.ceil(len(ranked) / 100) for place in range(len(ranked))]
+    outliers = math.ceil(len(ranked) / 100)
+    assert list(ranked.is_outlier) == [place < outliers for place in range(len(ranked))]
 
 
 @pytest.mark.parametrize("size", [0, 3])
@@ -132,7 +142,7 @@ def test_anomalies_rank_scrapers_above_humans_without_seeing_labels(spark, table
 )
 def test_models_cope_with_no_labels_and_no_variation(spark, tmp_path, query, size):
     odd = {**dict.fromkeys(FEATURE_NAMES), "unique_paths": -4, "status_4xx_ratio": 1e300}
-    write_tables(tmp_path, session_archive=[session(f"s{n}", DAY_1, **odd) for n in range(size)] * 2)
+    write_tables(tmp_path, session_archive=[session(f"s{n}", **odd) for n in range(size)] * 2)
     result = query(spark, str(tmp_path)).toPandas()
     assert len(result) == size and not result.isna().values.any()
     assert result.iloc[:, 2].nunique() <= 1
@@ -144,7 +154,8 @@ def test_variable_segments_are_learned_and_popular_literals_kept(spark):
     paths += [f"/user/{word}x9/{page}" for word in words for page in ("orders", "orders/12")]
     paths += [f"/{word}" for word in words] + [f"/product/1/{word}" for word in words]
     paths += ["/help/a", "/help/b", "/deep" * 500, "", None]
-    learned = learn_path_templates(frame(spark, "request_events", [request(0, path=p) for p in paths]))
+    requests = frame(spark, "request_events", [request(0, path=path) for path in paths])
+    learned = learn_path_templates(requests)
     assert rows(learned) == [
         ("/blog/{slug}", 25, 25, "/blog/ba"),
         ("/user/{token}/orders", 25, 25, "/user/bax9/orders"),

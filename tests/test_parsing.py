@@ -39,7 +39,7 @@ def test_a_sound_line_becomes_a_typed_request(spark):
         "is_asset": True,
         "asset_type": "image",
         "is_robots_request": False,
-        "source_file": "web1/access.log",
+        "source_file": "web1/a.log",
         "line_hash": hashlib.sha256(text.encode()).hexdigest(),
     }
 
@@ -62,9 +62,9 @@ def test_a_failed_line_names_its_first_failed_check(spark):
         log_text(size="x"),
     ]
     failures = parse.parse_failures(dated_lines(log(spark, texts)))
+    codes = ["line_pattern", "timestamp", "request_line", "url", "bytes"]
     assert rows(failures.select("line_id", "error_type", "error_code")) == [
-        (number, "ValueError", code)
-        for number, code in enumerate(["line_pattern", "timestamp", "request_line", "url", "bytes"], 1)
+        (number, "ValueError", code) for number, code in enumerate(codes, 1)
     ]
     assert failures.where("line_id = 3").first().error_message == "Invalid request line: \\x16\\x03"
 
@@ -74,7 +74,8 @@ def test_randomly_damaged_lines_each_end_up_in_exactly_one_place(spark):
     texts = []
     for _ in range(3000):
         cut = random.randrange(len(sound))
-        texts.append(sound[:cut] + random.choice([*'"[]/ \t-9aé', ""]) + sound[cut + random.randrange(2) :])
+        inserted = random.choice([*'"[]/ \t-9aé', ""])
+        texts.append(sound[:cut] + inserted + sound[cut + random.randrange(2) :])
     lines = log(spark, texts)
     dated = dated_lines(lines)
     outputs = [undated_lines(lines), parse.parse_failures(dated), parse.parsed_events(dated)]
@@ -87,7 +88,8 @@ def test_randomly_damaged_lines_each_end_up_in_exactly_one_place(spark):
 
 def test_huge_lines_are_parsed_whole(spark):
     long = "x/" * 100_000
-    texts = [log_text(target=f"/{long}z", agent=long), log_text(request_line=f"GET /{long}?{long} a b")]
+    malformed = log_text(request_line=f"GET /{long}?{long} a b")
+    texts = [log_text(target=f"/{long}z", agent=long), malformed]
     dated = dated_lines(log(spark, texts))
     assert rows(parse.parsed_events(dated).select("path", "user_agent")) == [(f"/{long}z", long)]
     assert rows(parse.parse_failures(dated).select("error_code")) == [("request_line",)]
@@ -96,7 +98,8 @@ def test_huge_lines_are_parsed_whole(spark):
 def test_targets_split_as_the_standard_library_splits_web_addresses(spark):
     random = Random(2)
     starts = ["/", "//", "http://", "https://h", "?", "#", ";"]
-    targets = [random.choice(starts) + "".join(random.choices("ab/;?#|%=", k=6)) for _ in range(500)]
+    tails = ["".join(random.choices("ab/;?#|%=", k=6)) for _ in range(500)]
+    targets = [random.choice(starts) + tail for tail in tails]
     split = parse.split_requests(log(spark, [log_text(target=target) for target in targets]))
     assert rows(split.select("line_id", "path", "query_string")) == [
         (number, parts.path or "/", parts.query or None)
@@ -122,4 +125,5 @@ def test_paths_get_their_template_and_kind(spark):
     ]
     requests = frame(spark, "request_events", [request(0, path=row[0]) for row in expected])
     classified = parse.with_path_classes(requests).sort("event_id")
-    assert classified.select("path", "path_template", "asset_type", "is_asset").collect() == expected
+    found = classified.select("path", "path_template", "asset_type", "is_asset").collect()
+    assert found == expected

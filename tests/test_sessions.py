@@ -60,10 +60,8 @@ def test_daily_sessions_drop_what_continues_past_midnight_and_continuous_ones_ke
 @pytest.mark.parametrize("timeout", [1, 7, 301, 5000])
 def test_any_timeout_gives_what_a_loop_over_each_day_gives(spark, timeout):
     random = Random(timeout)
-    events = [
-        (random.choice("abc"), random.choice([1, 2]) * DAY + random.randint(-9 * timeout, 9 * timeout))
-        for _ in range(150)
-    ]
+    offsets = [random.randint(-9 * timeout, 9 * timeout) for _ in range(150)]
+    events = [(random.choice("abc"), random.choice([1, 2]) * DAY + offset) for offset in offsets]
     expected = []
     for midnight in (0, DAY, 2 * DAY):
         visits = defaultdict(list)
@@ -109,12 +107,20 @@ def test_features_of_an_ordinary_session(spark):
 
 
 def test_features_of_single_requests(spark):
-    first, second = features_of(spark, request(0, path=None, status_code=None), request(5000, referer=""))
-    assert (first["requests_per_minute"], first["unique_paths"], first["status_4xx_ratio"]) == (1, 0, 0)
+    bare, later = request(0, path=None, status_code=None), request(5000, referer="")
+    first, second = features_of(spark, bare, later)
+    assert first["requests_per_minute"] == 1
+    assert first["unique_paths"] == first["status_4xx_ratio"] == 0
     assert (first["html_to_asset_ratio"], first["mean_inter_request_gap"]) == (None, None)
     assert (second["missing_referer_ratio"], second["mean_inter_request_gap"]) == (0, 5000)
 
 
+def test_large_sessions_get_the_same_features_without_gathering_their_paths(spark, awkward_data):
+    requests = read_table(spark, str(awkward_data), "request_events")
+    sessionized = sessionize_daily(with_path_classes(requests))
+    assert_same_rows(session_features(sessionized, max_gathered=3), session_features(sessionized))
+
+
 def test_the_sample_is_the_start_of_each_day_with_ties_broken_by_id(spark):
     requests = requests_at(spark, 900, 50, 50, 3, 50, None, DAY + 1)
     sample = first_requests_of_day(requests, rows_per_day=3)

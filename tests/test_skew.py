@@ -60,7 +60,8 @@ def test_previous_values_of_a_hot_key_equal_a_plain_window(lopsided, set_conf, v
     valued = lopsided.withColumn("value", F.col(value))
     earlier = before_here(Window.partitionBy("src_ip").orderBy("second", "event_id"))
     plain = valued.select("event_id", F.last("value", ignorenulls=True).over(earlier))
-    spread = with_previous(valued.union(valued), ["src_ip"], ["event_id"], "value", max_key_rows=100)
+    twice = valued.union(valued)
+    spread = with_previous(twice, ["src_ip"], ["event_id"], "value", max_key_rows=100)
     assert_same_rows(spread.select("event_id", "previous"), plain)
     assert largest_task_share(spread) < 0.2
 
@@ -73,7 +74,7 @@ def test_a_hot_visitor_is_sessionized_by_all_tasks(lopsided, set_conf):
 def test_a_flood_of_copies_is_sessionized_by_many_tasks(lopsided, set_conf):
     set_conf(AS_ON_A_CLUSTER)
     copies = lopsided.selectExpr(
-        "7L AS event_id", "'hot' AS src_ip", "user_agent", "timestamp_seconds(second * 0) AS event_time"
+        "7L AS event_id", "'hot' AS src_ip", "user_agent", "timestamp_seconds(0) AS event_time"
     )
     sessionized = sessionize_daily(copies, max_slice_rows=1000)
     assert rows(sessionized.select("event_order_in_session")) == [(n,) for n in range(1, 20_001)]
@@ -97,12 +98,13 @@ def test_running_totals_equal_a_plain_window(lopsided, set_conf):
     assert_same_rows(spread.selectExpr("event_id", "running", "totals.running AS total"), plain)
 
 
-@pytest.mark.parametrize("share", [Fraction(1, 1000), Fraction(1, 2), Fraction(95, 100), Fraction(1)])
+@pytest.mark.parametrize("share", [Fraction(n, 1000) for n in (1, 500, 950, 1000)])
 def test_quantiles_are_exact(spark, share):
     random = Random(1)
     groups = {size: [random.randint(-40, 40) for _ in range(size)] for size in (1, 2, 20, 21, 300)}
     cells = [{"key": key, "value": value} for key, values in groups.items() for value in values]
-    found = exact_quantile(small_frame(spark, "key int, value int", cells), ["key"], "value", share, 7)
+    table = small_frame(spark, "key int, value int", cells)
+    found = exact_quantile(table, ["key"], "value", share, bin_width=7)
     assert rows(found) == [
         (key, min(v for v in values if sum(other <= v for other in values) >= share * len(values)))
         for key, values in groups.items()
@@ -111,11 +113,13 @@ def test_quantiles_are_exact(spark, share):
 
 def test_blocks_match_each_point_with_each_interval_around_it_once(spark):
     random = Random(1)
-    marks = sorted({sign * 16**power + step for sign in (-1, 1) for power in range(9) for step in (-1, 0, 1)})
+    edges = [sign * 16**power for sign in (-1, 1) for power in range(9)]
+    marks = sorted({edge + step for edge in edges for step in (-1, 0, 1)})
     marks += [random.randint(-5000, 5000) for _ in range(20)]
     spans = {(random.choice(marks), random.choice(marks)) for _ in range(200)}
     intervals = small_frame(spark, "a bigint, b bigint", [{"a": a, "b": b} for a, b in spans])
     points = small_frame(spark, "x bigint", [{"x": x} for x in marks])
-    joined = with_tiles(intervals, "a", "b").join(with_enclosing_blocks(points, "x", F.lit(2**34)), BLOCK)
+    probes = with_enclosing_blocks(points, "x", F.lit(2**34))
+    joined = with_tiles(intervals, "a", "b").join(probes, BLOCK)
     inside = [(a, b, x) for a, b in spans for x in marks if a <= x < b]
     assert rows(joined.select("a", "b", "x")) == sorted(inside)

@@ -10,12 +10,13 @@ from trawlwatch.plans.hostnames import HostnameTable
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import SESSION_FEATURES
-from trawlwatch.sources.merged_table import MergedTable
+from trawlwatch.sources.merged_table import MARK_COMPLETION, MergedTable
 from trawlwatch.sources.scratch import checkpoint_root, materialize
 
 
 def store(warehouse, sessions, dates):
-    return warehouse.write(SESSION_FEATURES, frame(warehouse.spark, "session_archive", sessions), dates)
+    features = frame(warehouse.spark, "session_archive", sessions)
+    return warehouse.write(SESSION_FEATURES, features, dates)
 
 
 def stored(warehouse, dates=None):
@@ -60,8 +61,8 @@ def test_a_merged_table_counts_each_batch_once_across_snapshots(spark, tmp_path)
 def test_a_half_written_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     table, one = counters(spark, tmp_path)
     table.upsert(one, 0)
-    unfinished = one.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "changes=1"))
+    unfinished = one.write.option(MARK_COMPLETION, False)
+    unfinished.parquet(str(tmp_path / "changes=1-stopped"))
     assert rows(table.read()) == [("a", 1)]
     table.upsert(one, 1)
     assert rows(table.read()) == [("a", 2)]

@@ -30,7 +30,7 @@ class Deployment:
         arrivals.coalesce(1).write.mode("append").parquet(str(self.folder / table))
 
     def job(self):
-        feeds = [Feed(self.spark, str(self.folder / table), SCHEMAS[table]) for table in self.tables]
+        feeds = [Feed(self.spark, str(self.folder / name), SCHEMAS[name]) for name in self.tables]
         return self.define_job(*[feed.stream() for feed in feeds], str(self.folder / "job"))
 
     def run(self):
@@ -78,7 +78,8 @@ def test_copies_are_dropped_and_originals_kept_in_any_order_of_arrival(spark, tm
 @pytest.mark.parametrize("step", [1, -1])
 def test_either_reputation_stream_may_run_far_ahead(spark, tmp_path, step):
     findings = Deployment(spark, tmp_path, "reputation_alerts")
-    requests = [request(DAY + offset) for offset in (-DAY - 1, -DAY, -1, 0, HOUR, HOUR + 1, 9 * DAY)]
+    offsets = (-DAY - 1, -DAY, -1, 0, HOUR, HOUR + 1, 9 * DAY)
+    requests = [request(DAY + offset) for offset in offsets]
     reports = [{"src_ip": "192.0.2.1", "listed_at": at(day * DAY)} for day in (1, 20)]
     for arrivals, table in [(requests, "request_events"), (reports, "ip_reputation")][::step]:
         findings.deliver(arrivals, table)
@@ -99,7 +100,8 @@ def test_either_reputation_stream_may_run_far_ahead(spark, tmp_path, step):
 def test_a_crash_between_writing_and_committing_a_batch_counts_nothing_twice(
     spark, tmp_path, awkward_data, monkeypatch, name, owner, write
 ):
-    deployment, real_write, calls = Deployment(spark, tmp_path, name), getattr(owner, write), count()
+    deployment = Deployment(spark, tmp_path, name)
+    real_write, calls = getattr(owner, write), count()
 
     def write_then_crash_once(*arguments):
         real_write(*arguments)
@@ -108,7 +110,10 @@ def test_a_crash_between_writing_and_committing_a_batch_counts_nothing_twice(
 
     halves = {
         table: in_deliveries(
-            read_table(spark, str(awkward_data), table), ARRIVAL_COLUMNS[table], 2, table == "request_events"
+            read_table(spark, str(awkward_data), table),
+            ARRIVAL_COLUMNS[table],
+            deliveries=2,
+            run_out_clock=table == "request_events",
         )
         for table in deployment.tables
     }

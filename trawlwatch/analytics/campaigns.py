@@ -49,7 +49,11 @@ def campaign_components(requests: DataFrame) -> DataFrame:
         )
     )
     return skew_join(members, campaigns, ["component"]).select(
-        F.col("node").alias("src_ip"), F.col("component").alias("campaign_id"), *campaigns.columns[1:]
+        F.col("node").alias("src_ip"),
+        F.col("component").alias("campaign_id"),
+        "campaign_ips",
+        "campaign_tokens",
+        "campaign_requests",
     )
 
 
@@ -75,9 +79,10 @@ def reputation_spread(
     edges = materialize(skew_join(uses, sharing, ["src_ip"]))
     scores = sharing.withColumnRenamed("listed_score", "score")
     for step in range(1, steps + 1):
-        token_scores = skew_join(edges, scores, ["src_ip"]).groupBy("token").agg(F.avg("score").alias("score"))
-        blended = (F.max("listed_score") + F.avg("score")) / 2
-        scores = skew_join(edges, token_scores, ["token"]).groupBy("src_ip").agg(blended.alias("score"))
+        senders = skew_join(edges, scores, ["src_ip"])
+        token_scores = senders.groupBy("token").agg(F.avg("score").alias("score"))
+        blended = ((F.max("listed_score") + F.avg("score")) / 2).alias("score")
+        scores = skew_join(edges, token_scores, ["token"]).groupBy("src_ip").agg(blended)
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return addresses.join(scores, "src_ip", "left").select(

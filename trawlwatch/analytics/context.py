@@ -11,12 +11,12 @@ from trawlwatch.functions.addresses import (
 )
 from trawlwatch.functions.clock import second_at_or_after, utc_date
 from trawlwatch.functions.requests import is_attributable
-from trawlwatch.functions.rules import names_that_hold
+from trawlwatch.functions.rules import is_elevated, names_that_hold
 from trawlwatch.functions.text import contains_any
-from trawlwatch.operators.copies import unique_requests
+from trawlwatch.operators.copies import unique_requests, unique_sessions
 from trawlwatch.operators.enrich import clean_lookup, with_hostname
 from trawlwatch.operators.intervals import BLOCK, with_enclosing_blocks, with_tiles
-from trawlwatch.operators.ordering import throughout, with_previous
+from trawlwatch.operators.ordering import running_totals, with_previous
 from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.inputs import known_bots, setting_rows
 from trawlwatch.sources.scratch import materialize
@@ -47,7 +47,9 @@ def lookup_coverage(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def crawler_verification(requests: DataFrame, lookup: DataFrame, signatures: DataFrame) -> DataFrame:
+def crawler_verification(
+    requests: DataFrame, lookup: DataFrame, signatures: DataFrame
+) -> DataFrame:
     """Each address that claims to be a known crawler, and whether its hostname bears that out."""
     rows = setting_rows(signatures)
     crawlers = {
@@ -55,8 +57,12 @@ def crawler_verification(requests: DataFrame, lookup: DataFrame, signatures: Dat
         for name in sorted({row.crawler_name for row in rows})
     }
     agent, hostname, claimed = F.col("user_agent"), F.col("hostname"), F.col("crawler_name")
-    claims = names_that_hold({name: contains_any(agent, c.user_agents) for name, c in crawlers.items()})
-    owners = names_that_hold({name: is_within_domain(hostname, c.domains) for name, c in crawlers.items()})
+    claims = names_that_hold(
+        {name: contains_any(agent, crawler.user_agents) for name, crawler in crawlers.items()}
+    )
+    owners = names_that_hold(
+        {name: is_within_domain(hostname, crawler.domains) for name, crawler in crawlers.items()}
+    )
     verdict = (
         F.when(~claimed.isin([name for name, c in crawlers.items() if c.domains]), "unverifiable")
         .when(hostname.isNull(), "unresolved")
@@ -76,29 +82,59 @@ def crawler_verification(requests: DataFrame, lookup: DataFrame, signatures: Dat
 
 
 def network_enrichment(requests: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Every requesting address with the narrowest announced IPv4 range that holds it."""
+    """Every requesting address with its number of requests and the network that announces it."""
+    addresses = (
+        unique_requests(requests.where(F.col("src_ip").isNotNull()), "src_ip")
+        .groupBy("src_ip")
+        .agg(F.count("*").alias("request_count"))
+    )
+    return with_network(addresses, ranges)
+
+
+def network_risk(scored: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per network, its addresses and sessions and how many are of medium or high risk.
+
+    A farm that keeps each of its addresses quiet still shows here. Unannounced addresses count
+    together under a null network.
+    """
+    addresses = (
+        unique_sessions(scored, "src_ip", is_elevated().alias("is_flagged"))
+        .groupBy("src_ip")
+        .agg(F.count("*").alias("sessions"), F.count_if("is_flagged").alias("flagged"))
+    )
+    return (
+        with_network(addresses, ranges)
+        .groupBy("asn", "network_name", "network_kind")
+        .agg(
+            F.count("*").alias("ip_count"),
+            F.count_if(F.col("flagged") > 0).alias("flagged_ips"),
+            F.sum("sessions").alias("session_count"),
+            F.sum("flagged").alias("flagged_sessions"),
+            (F.sum("flagged") / F.sum("sessions")).alias("flagged_share"),
+        )
+    )
+
+
+def with_network(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Give one row per ``src_ip`` its number and the narrowest IPv4 range that holds it, if any."""
     details = ["range_id", "asn", "network_name", "network_kind"]
-    width = F.try_subtract("last_ip", "first_ip")
+    width = F.col("last_ip").cast("decimal(20, 0)") - F.col("first_ip")
     spans = ranges.select(
         F.greatest("first_ip", F.lit(0)).alias("span_start"),
         (F.least("last_ip", F.lit(IPV4_ADDRESSES - 1)) + 1).alias("span_end"),
-        F.struct(width.isNull(), width, *details).alias("network"),
+        F.struct(width, *details).alias("network"),
     )
     narrowest = F.min("network").alias("network")
     blocks = with_tiles(spans, "span_start", "span_end").groupBy(BLOCK).agg(narrowest)
-    addresses = (
-        unique_requests(requests.where(F.col("src_ip").isNotNull()), "src_ip")
-        .groupBy("src_ip")
-        .agg(F.count("*").alias("request_count"))
-        .withColumn("ip_number", ipv4_number(F.col("src_ip")))
-    )
-    probes = with_enclosing_blocks(addresses, "ip_number", F.lit(IPV4_ADDRESSES))
+    numbered = addresses.withColumn("ip_number", ipv4_number(F.col("src_ip")))
+    probes = with_enclosing_blocks(numbered, "ip_number", F.lit(IPV4_ADDRESSES))
+    # Of the probes that found nothing, one is enough to keep an address without a range.
     return (
         skew_join(probes, blocks, BLOCK, "left")
         .where(F.col("network").isNotNull() | (F.col("block_level") == 0))
-        .groupBy(addresses.columns)
+        .groupBy(numbered.columns)
         .agg(narrowest)
-        .select(*addresses.columns, *[f"network.{name}" for name in details])
+        .select(*numbered.columns, *[f"network.{name}" for name in details])
     )
 
 
@@ -137,10 +173,8 @@ def _listing_timeline(reputation: DataFrame) -> DataFrame:
         "src_ip", "feed", report.alias("report"), F.explode(F.array(begins, ends)).alias("second")
     )
     # Counting in changes instead of seconds makes most listings a single block.
-    in_time = Window.partitionBy("src_ip").orderBy("second")
-    changes = endpoints.select("src_ip", "second").distinct().withColumns(
-        {"change": F.row_number().over(in_time), "changes": F.count("*").over(throughout(in_time))}
-    )
+    moments = endpoints.select("src_ip", "second").distinct()
+    changes = running_totals(moments, ["src_ip"], ["second"], {"change": F.lit(1)})
     listings = (
         skew_join(endpoints, changes, ["src_ip", "second"])
         .groupBy("src_ip", "feed", "report")
@@ -157,7 +191,7 @@ def _listing_timeline(reputation: DataFrame) -> DataFrame:
         F.count_distinct("feed").alias("active_feeds"),
         *[top[name].alias(f"top_{name}") for name in ("report_id", "confidence", "category")],
     )
-    probes = with_enclosing_blocks(changes, "change", F.col("changes"))
+    probes = with_enclosing_blocks(changes, "change", F.col("totals.change"))
     return (
         skew_join(probes, blocks, ["src_ip", *BLOCK], "left")
         .groupBy("src_ip", "second")
@@ -175,5 +209,5 @@ def _state_at_request(requests: DataFrame, timeline: DataFrame) -> DataFrame:
     return (
         with_previous(merged, ["src_ip"], ["event_id"], "state")
         .where(F.col("event_id").isNotNull())
-        .select("event_id", "src_ip", F.timestamp_seconds("second").alias("event_time"), "previous.*")
+        .selectExpr("event_id", "src_ip", "timestamp_seconds(second) AS event_time", "previous.*")
     )

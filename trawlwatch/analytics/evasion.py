@@ -37,45 +37,56 @@ def user_agent_rotation(requests: DataFrame, min_agents: int = 5) -> DataFrame:
         F.unix_seconds("event_time").alias("second"),
         agent_key().alias("agent"),
     )
+    rotating = _in_varied_groups(timed, group, "agent", min_agents)
+    count, switches = F.count("*"), F.count_if(F.col("agent") != F.col("previous"))
     return (
-        with_previous(timed, group, ["event_id"], "agent")
+        with_previous(rotating, group, ["event_id"], "agent")
         .groupBy(group)
         .agg(
-            F.count("*").alias("request_count"),
-            F.count_distinct("agent").alias("agent_count"),
-            F.count_if(F.col("agent") != F.col("previous")).alias("agent_switches"),
+            count.alias("request_count"),
+            F.max("variety").alias("agent_count"),
+            switches.alias("agent_switches"),
+            F.try_divide(switches, count - 1).alias("switch_rate"),
         )
-        .where(F.col("agent_count") >= min_agents)
-        .withColumn("switch_rate", F.try_divide("agent_switches", F.col("request_count") - 1))
     )
 
 
 def subnet_swarms(requests: DataFrame, min_addresses: int = 5) -> DataFrame:
     """Hours in which many addresses of one /24 network sent requests with the same user agent."""
-    swarm = ["subnet", "user_agent", "hour_start"]
-    facts = unique_requests(
-        requests.where(is_attributable() & is_ipv4(F.col("src_ip"))),
+    swarm = ["subnet", "agent_key", "hour_start"]
+    facts = requests.where(is_attributable() & is_ipv4(F.col("src_ip"))).select(
+        "event_id",
         "src_ip",
-        "user_agent",
-        floor_time("event_time", HOUR).alias("hour_start"),
         "path",
-    ).withColumn("subnet", subnet_24(F.col("src_ip")))
-    per_address_and_per_path = facts.groupingSets(
-        [[*swarm, "src_ip"], [*swarm, "path"]], *swarm, "src_ip", "path"
-    ).count()
+        subnet_24(F.col("src_ip")).alias("subnet"),
+        agent_key().alias("agent_key"),
+        floor_time("event_time", HOUR).alias("hour_start"),
+    )
+    per_address_and_per_path = (
+        _in_varied_groups(facts, swarm, "src_ip", min_addresses)
+        .distinct()
+        .groupingSets([[*swarm, "src_ip"], [*swarm, "path"]], *swarm, "src_ip", "path")
+        .count()
+    )
     address_requests = F.when(F.col("src_ip").isNotNull(), F.col("count"))
-    return (
-        per_address_and_per_path.groupBy(swarm)
-        .agg(
-            F.count("src_ip").alias("ip_count"),
-            F.sum(address_requests).alias("request_count"),
-            F.count("path").alias("path_count"),
-            F.max(address_requests).alias("max_ip_requests"),
-        )
-        .where(F.col("ip_count") >= min_addresses)
+    agent = agent_of_key().alias("user_agent")
+    return per_address_and_per_path.groupBy("subnet", agent, "hour_start").agg(
+        F.count("src_ip").alias("ip_count"),
+        F.sum(address_requests).alias("request_count"),
+        F.count("path").alias("path_count"),
+        F.max(address_requests).alias("max_ip_requests"),
     )
 
 
+def _in_varied_groups(rows: DataFrame, group: list[str], value: str, least: int) -> DataFrame:
+    """The rows of groups with at least so many distinct values, with that number as ``variety``.
+
+    Few groups qualify and the count pre-aggregates well, so most rows are never shuffled.
+    """
+    varieties = rows.groupBy(group).agg(F.count_distinct(value).alias("variety"))
+    return skew_join(rows, materialize(varieties.where(F.col("variety") >= least)), group)
+
+
 def sequential_id_walks(
     requests: DataFrame, min_length: int = 10, max_pause: int = TIMEOUT
 ) -> DataFrame:
@@ -93,8 +104,8 @@ def sequential_id_walks(
         .distinct()
     )
     in_slice = Window.partitionBy("src_ip", "slice").orderBy("first")
-    singles = steps.select(
-        "src_ip", "slice", F.col("step").alias("first"), F.col("step").alias("last"), F.lit(1).alias("length")
+    singles = steps.selectExpr(
+        "src_ip", "slice", "step AS first", "step AS last", "1 AS length"
     ).withColumns(
         {
             "opens": F.lag("first").over(in_slice).isNull(),
@@ -119,9 +130,8 @@ def _joined_runs(runs: DataFrame, max_pause: int) -> DataFrame:
     ordered = Window.partitionBy("src_ip", "slice").orderBy("first")
     before, first = F.lag("last").over(ordered), F.col("first")
     adjacent = F.col("slice").isNotNull() | (F.lag("closes").over(ordered) & F.col("opens"))
-    continues = (
-        adjacent & (first.product == before.product + 1) & (first.second - before.second <= max_pause)
-    )
+    in_time = first.second - before.second <= max_pause
+    continues = adjacent & in_time & (first.product == before.product + 1)
     return (
         runs.withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("starts").over(up_to_here(ordered)))
@@ -210,7 +220,8 @@ def robots_violations(requests: DataFrame, robots_rules: DataFrame) -> DataFrame
 def _addressed_by(agents: list[str], user_agent: Column) -> Column:
     """Per agent of the rules, whether its rules apply. Those for ``*`` apply if no others do."""
     no = F.lit(False)
-    named = {name: F.coalesce(contains_any(user_agent, [name]), no) for name in agents if name != "*"}
+    names = [agent for agent in agents if agent != "*"]
+    named = {name: F.coalesce(contains_any(user_agent, [name]), no) for name in names}
     unnamed = ~reduce(or_, named.values(), no)
     return F.array(*[named.get(name, unnamed) for name in agents])
 
@@ -218,12 +229,13 @@ def _addressed_by(agents: list[str], user_agent: Column) -> Column:
 def _is_forbidden(rules: list[Row], agents: list[str]) -> Column:
     """The longest matching prefix decides, and at equal length any permission wins."""
 
+    def matches(rule: Row) -> Column:
+        applies = F.col("addressed")[agents.index(rule.agent)]
+        return applies & F.col("path").startswith(rule.path_prefix)
+
     def longest_match(disallowing: bool) -> Column:
         lengths = [
-            F.when(
-                F.col("addressed")[agents.index(rule.agent)] & F.col("path").startswith(rule.path_prefix),
-                len(rule.path_prefix),
-            )
+            F.when(matches(rule), len(rule.path_prefix))
             for rule in rules
             if (rule.directive == "disallow") == disallowing
         ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trawlwatch.functions.requests import is_attributable
 from trawlwatch.operators.copies import unique_requests
+from trawlwatch.operators.skew import skew_join
 
 WORDS = ("word_0", "word_1", "word_2", "word_3")
 # Twelve addresses per 256-bit block are under three bytes each.
@@ -31,27 +32,27 @@ def _bits(word: str) -> Column:
 
 
 def store_address_filter(history: DataFrame, path: str) -> None:
-    """Write the summary of all ``src_ip`` values in the history, sized by their number."""
+    """Write a new summary of all ``src_ip`` values in the history, sized by their number."""
     addresses = history.select("src_ip").dropna()
     estimate = addresses.select(F.approx_count_distinct("src_ip")).first()[0]
     block_count = F.lit(estimate // ADDRESSES_PER_BLOCK + 1).cast("bigint")
     blocks = addresses.groupBy(_block(block_count).alias("block")).agg(
         block_count.alias("block_count"), *[F.bit_or(_bits(word)).alias(word) for word in WORDS]
     )
-    blocks.write.mode("overwrite").parquet(path)
+    blocks.write.parquet(path)
 
 
 def new_addresses(requests: DataFrame, path: str) -> DataFrame:
     """The requesting addresses that are certainly not in the summary stored at ``path``."""
     blocks = requests.sparkSession.read.schema(_SCHEMA).parquet(path)
     block_count = blocks.select(F.max("block_count")).scalar()
-    all_bits_set = reduce(and_, [F.col(word).bitwiseAND(_bits(word)) == _bits(word) for word in WORDS])
+    bits_set = [F.col(word).bitwiseAND(_bits(word)) == _bits(word) for word in WORDS]
+    probes = requests.where(is_attributable()).withColumn("block", _block(block_count))
+    unknown = skew_join(probes, blocks, ["block"], "left").where(
+        ~reduce(and_, bits_set).eqNullSafe(True)
+    )
     return (
-        unique_requests(requests.where(is_attributable()), "src_ip", "event_time")
+        unique_requests(unknown, "src_ip", "event_time")
         .groupBy("src_ip")
         .agg(F.min("event_time").alias("first_seen"), F.count("*").alias("request_count"))
-        .withColumn("block", _block(block_count))
-        .join(blocks, "block", "left")
-        .where(~all_bits_set.eqNullSafe(True))
-        .select("src_ip", "first_seen", "request_count")
     )

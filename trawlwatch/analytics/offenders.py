@@ -7,8 +7,11 @@ by the calendar and not by its traffic.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawlwatch.config import DEFAULTS, KnownBots
+from trawlwatch.functions.addresses import is_within_domain
 from trawlwatch.functions.rules import is_elevated
 from trawlwatch.operators.copies import unique_sessions
+from trawlwatch.operators.enrich import with_hostname
 from trawlwatch.operators.labels import latest_date
 from trawlwatch.operators.ordering import before_here, running_totals, up_to_here
 
@@ -76,3 +79,33 @@ def repeat_offender_streaks(scored: DataFrame, min_days: int = 2) -> DataFrame:
         .withColumn("is_ongoing", F.col("last_date") == latest_date(scored))
         .drop("streak")
     )
+
+
+def blocklist_candidates(
+    scored: DataFrame,
+    lookup: DataFrame,
+    bots: KnownBots = DEFAULTS.known_bots,
+    min_days: int = 3,
+    min_flagged_share: float = 0.8,
+) -> DataFrame:
+    """Addresses worth blocking: high-risk on several days, with little else that a block would hit.
+
+    A shared gateway is spared by its many unflagged sessions. A known crawler is spared only if its
+    hostname lies in the crawler's domain, since anybody can send its user agent.
+    """
+    is_high = F.col("risk_band") == "high"
+    records = (
+        unique_sessions(scored, "src_ip", "risk_band", "request_count")
+        .groupBy("src_ip")
+        .agg(
+            F.count("*").alias("session_count"),
+            (F.count_if(is_elevated()) / F.count("*")).alias("flagged_share"),
+            F.count_distinct(F.when(is_high, F.col("session_date"))).alias("high_risk_days"),
+            F.sum(F.when(is_high, F.col("request_count"))).alias("high_risk_requests"),
+            F.max("session_date").alias("last_seen_date"),
+        )
+        .where(F.col("high_risk_days") >= min_days)
+        .where(F.col("flagged_share") >= min_flagged_share)
+    )
+    is_crawler = is_within_domain(F.col("hostname"), bots.domains).eqNullSafe(True)
+    return with_hostname(records, lookup).where(~is_crawler)

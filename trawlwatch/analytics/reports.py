@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trawlwatch.functions.rules import CONTEXT_TAGS, is_elevated, severity_rank
 from trawlwatch.operators.ingest import undated_reason, with_line_date
-from trawlwatch.operators.parse import PARSE_ERROR_MESSAGES, check_lines
+from trawlwatch.operators.parse import PARSE_ERROR_MESSAGES, check_lines, unusual_lines
 from trawlwatch.operators.sessions import SESSION_KEY
 
 # The features that set high-risk sessions apart most clearly, by their label in the report.
@@ -42,7 +42,7 @@ def context_tag_distribution(scored: DataFrame) -> DataFrame:
 def top_suspicious_sessions(
     scored: DataFrame, per_day: int = 10, include_benign: bool = False
 ) -> DataFrame:
-    """Each day's highest-scoring sessions, the fastest first among equals, with ``session_rank``."""
+    """Each day's highest-scoring sessions with ``session_rank``, the fastest first among equals."""
     candidates = scored if include_benign else scored.where(F.col("risk_band") != "benign")
     worst_first = Window.partitionBy("session_date").orderBy(
         F.desc("rule_score"), F.desc_nulls_last("requests_per_minute"), "session_id"
@@ -89,18 +89,23 @@ def suspicious_ip_distribution(scored: DataFrame) -> DataFrame:
         .groupBy("src_ip")
         .count()
         .groupBy(F.coalesce(*fitting, F.lit("20+")).alias("suspicious_sessions_bucket"))
-        .agg(addresses.alias("ip_count"), _percentage(addresses, in_all_buckets).alias("percentage"))
+        .agg(
+            addresses.alias("ip_count"),
+            _percentage(addresses, in_all_buckets).alias("percentage"),
+        )
     )
 
 
-def trace_sessions(sessionized: DataFrame, chosen: DataFrame, first_requests: int = 10) -> DataFrame:
+def trace_sessions(
+    sessionized: DataFrame, chosen: DataFrame, first_requests: int = 10
+) -> DataFrame:
     """The opening requests of the chosen scored sessions: the evidence behind their verdicts."""
     return (
         sessionized.where(F.col("event_order_in_session") <= first_requests)
         .join(chosen.select(*SESSION_KEY, "rule_score"), SESSION_KEY)
         .select(
             *SESSION_KEY,
-            "event_order_in_session",
+            F.col("event_order_in_session").cast("int"),
             "rule_score",
             "event_id",
             "event_time",
@@ -112,18 +117,17 @@ def trace_sessions(sessionized: DataFrame, chosen: DataFrame, first_requests: in
 
 
 def quarantine_stats(lines: DataFrame) -> DataFrame:
-    """How many log lines each quarantine reason costs, from a single pass over all lines."""
+    """How many log lines each quarantine reason costs, and from how many files they come."""
     undated, outcome = F.col("dt").isNull(), F.col("outcome")
-    stage = F.when(undated, "ingest").when(outcome.isin(*PARSE_ERROR_MESSAGES), "parse")
+    stage = F.when(undated, "ingest").otherwise("parse")
     reason = F.when(undated, undated_reason()).otherwise(outcome)
-    count = F.count("*")
     return (
-        check_lines(with_line_date(lines))
+        check_lines(unusual_lines(with_line_date(lines)))
+        .where(undated | outcome.isin(*PARSE_ERROR_MESSAGES))
         .groupBy(stage.alias("stage"), reason.alias("reason"))
         .agg(
-            count.alias("line_count"),
+            F.count("*").alias("line_count"),
             F.count_distinct("source_file").alias("source_file_count"),
-            (count / F.sum(count).over(Window.partitionBy())).alias("line_share"),
         )
-        .where(F.col("stage").isNotNull())
+        .withColumn("line_share", F.col("line_count") / lines.select(F.count("*")).scalar())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trawlwatch.config import DEFAULTS, RiskBands, Thresholds
+from trawlwatch.config import DEFAULTS, Config, RiskBands, Thresholds
 from trawlwatch.functions.features import FEATURE_NAMES, feature_rows
 from trawlwatch.functions.rules import RULES, risk_band, rule_score
 from trawlwatch.operators.copies import unique_sessions
@@ -46,7 +46,9 @@ def rule_set_comparison(scored: DataFrame, rule_sets: DataFrame) -> DataFrame:
     )
 
 
-def rule_cooccurrence(sessions: DataFrame, thresholds: Thresholds = DEFAULTS.thresholds) -> DataFrame:
+def rule_cooccurrence(
+    sessions: DataFrame, thresholds: Thresholds = DEFAULTS.thresholds
+) -> DataFrame:
     """How often each two rules fire together. A high Jaccard index means one adds little.
 
     Sessions are first reduced to the at most 128 combinations of fired rules.
@@ -68,6 +70,31 @@ def rule_cooccurrence(sessions: DataFrame, thresholds: Thresholds = DEFAULTS.thr
     return _aggregated_rows(patterns, pairs).withColumn("jaccard", jaccard)
 
 
+def rule_impact(scored: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """Per day and rule: the sessions it fires on, flags all by itself, and lifts to a higher band.
+
+    When too much traffic is flagged, this tells which rule to loosen and what that would change.
+    """
+    score, fired = F.col("rule_score"), F.col("fired")
+    band_without = risk_band(score - 1, config.risk_bands)
+    lifts = fired & (band_without != F.col("risk_band"))
+    rules = [
+        F.struct(F.lit(rule.reason).alias("reason"), rule.fires(config.thresholds).alias("fired"))
+        for rule in RULES
+    ]
+    return (
+        unique_sessions(scored, "rule_score", "risk_band", *RULE_FEATURES)
+        .select("session_date", "rule_score", "risk_band", F.inline(F.array(*rules)))
+        .groupBy("session_date", "reason")
+        .agg(
+            F.count_if(fired).alias("fired_sessions"),
+            (F.count_if(fired) / F.count("*")).alias("fired_share"),
+            F.count_if(lifts & (band_without == "benign")).alias("otherwise_benign_sessions"),
+            F.count_if(lifts).alias("lifted_sessions"),
+        )
+    )
+
+
 def rule_accuracy(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     """Precision and recall for scrapers at every score cut-off, and who else would be flagged."""
     labelled = unique_sessions(scored, "rule_score").join(session_labels(reviews), SESSION_KEY)
@@ -128,41 +155,42 @@ def fit_rule_thresholds(sessions: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def feature_drift(sessions: DataFrame) -> DataFrame:
-    """Each feature's population stability index: the latest week against the baseline's deciles.
+    """Each feature's population stability index: the latest week against the baseline's deciles."""
+    every_feature = [{"feature": name, "baseline": 0, "recent": 0} for name in FEATURE_NAMES]
+    schema = "feature string, baseline bigint, recent bigint"
+    empty_bins = small_frame(sessions.sparkSession, schema, every_feature)
+    bins = _drift_bins(sessions).unionByName(empty_bins)
+    periods = ("baseline", "recent")
+    per_feature = Window.partitionBy("feature")
+    totals = {f"{period}_sessions": F.sum(period).over(per_feature) for period in periods}
+    before, after = (
+        F.greatest(F.try_divide(period, f"{period}_sessions"), F.lit(LEAST_BIN_SHARE))
+        for period in periods
+    )
+    psi = F.when(F.least(*totals) > 0, F.sum((after - before) * F.ln(after / before)))
+    return bins.withColumns(totals).groupBy("feature", *totals).agg(psi.alias("psi"))
+
+
+def _drift_bins(sessions: DataFrame) -> DataFrame:
+    """The baseline and recent sessions in each bin of each feature; nulls have a bin of their own.
 
     The decile edges are never computed. A value's bin follows exactly from the number of baseline
     values below it, which is a running total over the distinct values.
     """
-    recent, value = F.col("is_recent"), F.col("value")
+    recent, has_value = F.col("is_recent"), F.col("value").isNotNull()
     values = (
         unique_sessions(sessions, *FEATURE_NAMES)
         .select(is_recent(sessions).alias("is_recent"), feature_rows())
         .groupBy("feature", "value")
         .agg(F.count_if(~recent).alias("baseline"), F.count_if(recent).alias("recent"))
     )
-    measured = F.when(value.isNotNull(), F.col("baseline")).otherwise(0)
-    ranked = running_totals(values, ["feature"], ["value"], {"reached": measured})
+    measured = F.when(has_value, F.col("baseline")).otherwise(0)
     decile = F.expr(f"{DRIFT_BINS} * (reached - baseline) div greatest(totals.reached, 1)")
-    per_feature = Window.partitionBy("feature")
-    bins = ranked.groupBy("feature", F.when(value.isNotNull(), F.least(decile, F.lit(DRIFT_BINS - 1)))).agg(
-        *[F.sum(period).alias(period) for period in ("baseline", "recent")],
-        *[F.sum(F.sum(period)).over(per_feature).alias(f"all_{period}") for period in ("baseline", "recent")],
-    )
-    before, after = (
-        F.greatest(F.try_divide(period, f"all_{period}"), F.lit(LEAST_BIN_SHARE))
-        for period in ("baseline", "recent")
-    )
-    comparable = (F.col("all_baseline") > 0) & (F.col("all_recent") > 0)
-    every_feature = [{"feature": name} for name in FEATURE_NAMES]
-    catalogue = small_frame(sessions.sparkSession, "feature string", every_feature)
     return (
-        bins.unionByName(catalogue, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(
-            F.zeroifnull(F.sum("baseline")).alias("baseline_sessions"),
-            F.zeroifnull(F.sum("recent")).alias("recent_sessions"),
-            F.sum(F.when(comparable, (after - before) * F.ln(after / before))).alias("psi"),
-        )
+        running_totals(values, ["feature"], ["value"], {"reached": measured})
+        .groupBy("feature", F.when(has_value, F.least(decile, F.lit(DRIFT_BINS - 1))).alias("bin"))
+        .agg(F.sum("baseline").alias("baseline"), F.sum("recent").alias("recent"))
+        .drop("bin")
     )
 
 
@@ -171,5 +199,5 @@ def _sessions_where(condition: str, name: str) -> Column:
 
 
 def _aggregated_rows(counts: DataFrame, rows: list[Column]) -> DataFrame:
-    """A fixed list of rows, each a struct of aggregates, present even if there is nothing to count."""
+    """A fixed list of rows, each a struct of aggregates, present even with nothing to count."""
     return counts.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -55,7 +55,8 @@ def _fold_equal_sets(fetched: DataFrame, min_paths: int) -> DataFrame:
         fetched.groupBy("src_ip")
         .agg(
             F.count("*").alias("size"),
-            *[F.bit_xor(F.xxhash64(F.lit(seed), "path")).alias(f"digest_{seed}") for seed in (0, 1)],
+            F.bit_xor(F.xxhash64(F.lit(0), "path")).alias("digest_0"),
+            F.bit_xor(F.xxhash64(F.lit(1), "path")).alias("digest_1"),
         )
         .where(F.col("size") >= min_paths)
     )
@@ -103,18 +104,17 @@ def _candidates(elements: DataFrame, min_jaccard: Fraction, max_unsplit_group: i
     keyed = rare.join(crowded, "path", "left_anti").withColumn("bucket", F.lit(0).cast("bigint"))
     if crowded_count:
         to_split = rare.join(crowded, "path", "left_semi")
-        involved = skew_join(elements, to_split.select("set_id").distinct(), ["set_id"], "left_semi")
-        keyed = keyed.unionByName(skew_join(to_split, _band_hashes(involved), ["set_id"]))
-    a, b = (
-        keyed.selectExpr("path", "bucket", f"set_id AS set_{x}", f"size AS size_{x}", f"rest AS rest_{x}")
-        for x in "ab"
-    )
-    most_shared = F.least("rest_a", "rest_b")
-    could_reach = _reaches(most_shared, F.col("size_a") + F.col("size_b") - most_shared, min_jaccard)
+        their_sets = to_split.select("set_id").distinct()
+        bands = _band_hashes(skew_join(elements, their_sets, ["set_id"], "left_semi"))
+        keyed = keyed.unionByName(skew_join(to_split, bands, ["set_id"]))
+    a = keyed.withColumnsRenamed({"set_id": "set_a", "size": "size_a", "rest": "rest_a"})
+    b = keyed.withColumnsRenamed({"set_id": "set_b", "size": "size_b", "rest": "rest_b"})
+    sizes, most_shared = F.col("size_a") + F.col("size_b"), F.least("rest_a", "rest_b")
+    could_reach = _reaches(most_shared, sizes - most_shared, min_jaccard)
     return (
         a.join(b, ["path", "bucket"])
         .where((F.col("set_a") < F.col("set_b")) & could_reach)
-        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .select("set_a", "set_b", sizes.alias("sizes"))
         .distinct()
     )
 
@@ -123,7 +123,7 @@ def _verified(candidates: DataFrame, elements: DataFrame, min_jaccard: Fraction)
     paths_a, paths_b = (elements.selectExpr(f"set_id AS set_{x}", "path") for x in "ab")
     shared = F.col("shared_paths")
     return (
-        candidates.join(paths_a, "set_a")
+        skew_join(paths_a, candidates, ["set_a"])
         .join(paths_b, ["set_b", "path"])
         .groupBy("set_a", "set_b", "sizes")
         .agg(F.count("*").alias("shared_paths"))
@@ -136,9 +136,9 @@ def _address_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Unfold matching sets into their addresses. Every row made here is a row of the result."""
     a, b = (members.selectExpr(f"set_id AS set_{x}", f"struct(src_ip, size) AS {x}") for x in "ab")
     first, second, shared = F.least("a", "b"), F.greatest("a", "b"), F.col("shared_paths")
+    half_unfolded = skew_join(a, set_pairs, ["set_a"])
     return (
-        set_pairs.join(a, "set_a")
-        .join(b, "set_b")
+        skew_join(half_unfolded, b, ["set_b"])
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
         .select(
             first.src_ip.alias("ip_a"),

@@ -24,7 +24,9 @@ TRACKED_VALUES = 10_000
 # Per-task sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 32
 
-FLAGGED_IP_SKETCHES = Layer("flagged_ip_sketches", "session_date date, sketch binary", "session_date")
+FLAGGED_IP_SKETCHES = Layer(
+    "flagged_ip_sketches", "session_date date, sketch binary", "session_date"
+)
 
 
 def _distinct_sketch(where: Column, *values: Column | str) -> Column:
@@ -65,12 +67,12 @@ def store_flagged_ip_sketches(
     warehouse: Warehouse, scored: DataFrame, dates: ProcessDates = None
 ) -> None:
     """Store one sketch of the medium- and high-risk addresses for each date, reading no other."""
-    sketches = scored.groupBy("session_date").agg(_distinct_sketch(is_elevated(), "src_ip").alias("sketch"))
-    warehouse.write(FLAGGED_IP_SKETCHES, sketches, dates)
+    sketch = _distinct_sketch(is_elevated(), "src_ip").alias("sketch")
+    warehouse.write(FLAGGED_IP_SKETCHES, scored.groupBy("session_date").agg(sketch), dates)
 
 
 def rolling_flagged_ips(warehouse: Warehouse) -> DataFrame:
-    """Estimated flagged addresses per day, trailing week and to date, from stored sketches alone."""
+    """Estimated flagged addresses per day, trailing week and to date, from one sketch per date."""
     days = Window.orderBy(F.unix_date("session_date"))
     merged = F.hll_union_agg("sketch")
     return warehouse.read(FLAGGED_IP_SKETCHES).select(

@@ -13,12 +13,14 @@ from trawlwatch.functions.requests import (
     is_server_error,
     lacks_referer,
     served_bytes,
+    server,
 )
 from trawlwatch.functions.rules import is_elevated
 from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.ordering import exact_quantile
 from trawlwatch.operators.sessions import SESSION_KEY
 from trawlwatch.operators.skew import skew_join
+from trawlwatch.sources.scratch import materialize
 
 SPIKE_BUCKET_SECONDS = 5 * MINUTE
 
@@ -43,15 +45,14 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
         F.sum("bytes").alias("bytes_total"),
         *[F.count_if(name).alias(name) for name in flags],
     )
-    hour, shown = F.col("hour"), F.col("shown_hour")
-    silent_until = F.coalesce(F.lead("hour").over(Window.orderBy("hour")) - 1, hour)
+    # The window is over one row per hour. Each busy hour brings along the silent ones after it.
+    silent_until = F.coalesce(F.lead("hour").over(Window.orderBy("hour")) - 1, "hour")
+    is_busy = F.col("shown_hour") == F.col("hour")
+    figures = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in busy.columns[1:]]
     return (
         busy.withColumn("silent_until", silent_until)
         .withColumn("shown_hour", F.explode(F.sequence("hour", "silent_until")))
-        .select(
-            F.timestamp_seconds(shown * HOUR).alias("hour_start"),
-            *[F.when(shown == hour, F.col(name)).otherwise(0).alias(name) for name in busy.columns[1:]],
-        )
+        .select(F.timestamp_seconds(F.col("shown_hour") * HOUR).alias("hour_start"), *figures)
     )
 
 
@@ -87,7 +88,7 @@ def peak_request_rates(requests: DataFrame, span_seconds: int = MINUTE) -> DataF
 
 
 def traffic_spikes(requests: DataFrame, min_requests: int = 20, factor: int = 4) -> DataFrame:
-    """Five-minute buckets in which a section got over ``factor`` times its rate of the hour before."""
+    """Five-minute buckets in which a section got over ``factor`` times its last hour's rate."""
     per_hour = HOUR // SPIKE_BUCKET_SECONDS
     facts = unique_requests(
         requests.where(is_attributable() & F.col("path").isNotNull()),
@@ -147,11 +148,12 @@ def ingestion_lag(requests: DataFrame, late_seconds: int = 2 * HOUR) -> DataFram
     group, lag = ["server", "event_date"], F.col("lag")
     lags = unique_requests(
         requests.where(F.col("event_time").isNotNull()),
-        F.substring_index("source_file", "/", 1).alias("server"),
+        server().alias("server"),
         utc_date("event_time").alias("event_date"),
         (F.unix_micros("ingested_at") - F.unix_micros("event_time")).alias("lag"),
         (utc_date("ingested_at") > utc_date("event_time")).alias("after_day"),
     )
+    lags = materialize(lags.drop("event_id"))
     counts = lags.groupBy(group).agg(
         F.count("*").alias("request_count"),
         F.count_if(lag < 0).alias("early_count"),
@@ -160,4 +162,27 @@ def ingestion_lag(requests: DataFrame, late_seconds: int = 2 * HOUR) -> DataFram
         (F.max(lag) / MICROS).alias("max_lag_sec"),
     )
     tail = exact_quantile(lags, group, "lag", Fraction(95, 100), bin_width=MICROS)
-    return counts.join(tail.select(*group, (F.col("quantile") / MICROS).alias("p95_lag_sec")), group)
+    tail = tail.select(*group, (F.col("quantile") / MICROS).alias("p95_lag_sec"))
+    return counts.join(tail, group)
+
+
+def server_silences(requests: DataFrame, min_minutes: int = 15) -> DataFrame:
+    """Stretches in which a server logged nothing: an outage, or log files that never arrived.
+
+    Either one cuts sessions short and hides requests from the rules. A server's window holds one
+    row per minute.
+    """
+    second, by_minute = F.unix_seconds("event_time"), Window.partitionBy("server").orderBy("minute")
+    silent_sec = F.unix_seconds("next_request_time") - F.unix_seconds("last_request_time")
+    return (
+        requests.where(F.col("event_time").isNotNull())
+        .withColumns({"server": server(), "minute": time_slice(second, MINUTE)})
+        .groupBy("server", "minute")
+        .agg(
+            F.lag(F.max("event_time")).over(by_minute).alias("last_request_time"),
+            F.min("event_time").alias("next_request_time"),
+        )
+        .withColumn("silent_sec", silent_sec)
+        .where(F.col("silent_sec") >= min_minutes * MINUTE)
+        .drop("minute")
+    )

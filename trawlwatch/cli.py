@@ -156,13 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     argument("name", "the job", stream, choices=sorted(STREAM_JOBS))
     on_warehouse = (ingest, run, stage, repair, inspect, sql)
     argument("--warehouse", "the folder of the stored layers", *on_warehouse, required=True)
-    argument("--logs", "text log files, or a .parquet table of lines", ingest, repair, required=True)
+    argument("--logs", "text log files, or lines as .parquet", ingest, repair, required=True)
     argument("--hostnames", "reverse lookups, as CSV or .parquet", run, repair, required=True)
     argument("--hostnames", "reverse lookups, for the enrich stage", stage)
     argument("--process-date", "one date, as YYYY-MM-DD", run, stage, inspect)
     argument("--start-date", "the first date of a range", run, stage, inspect)
     argument("--end-date", "the last date of a range", run, stage, inspect)
-    argument("--config", "TOML settings; repeatable", run, stage, repair, action="append", default=[])
+    argument("--config", "a TOML file; repeatable", run, stage, repair, action="append", default=[])
     argument("--include-benign", "also list benign sessions", inspect, action="store_true")
     argument("--data", "the folder of input tables", query, required=True)
     argument("--output", "a new Parquet folder for the result, instead of a preview", sql, query)

@@ -29,7 +29,7 @@ class RiskBands:
 
 @dataclass(frozen=True)
 class KnownBots:
-    """Literal patterns that mark well-known crawlers. They give context and never add to a score."""
+    """Literal patterns that mark well-known crawlers. They give context and never add points."""
 
     # Reverse-lookup domains and user-agent names of the large public crawlers.
     domains: tuple[str, ...] = (

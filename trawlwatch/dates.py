@@ -3,8 +3,6 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-ONE_DAY = timedelta(days=1)
-
 DateLike = date | str
 # One process date, several, or None for every date that the input holds.
 ProcessDates = DateLike | Iterable[DateLike] | None
@@ -21,6 +19,12 @@ def as_dates(dates: DateLike | Iterable[DateLike]) -> list[date]:
     return sorted({as_date(value) for value in dates})
 
 
+def shifted(dates: Iterable[date], *steps: int) -> set[date]:
+    """The dates moved by each number of days, as far as the calendar reaches."""
+    moved = {day.toordinal() + step for day in dates for step in steps}
+    return {date.fromordinal(day) for day in moved if 1 <= day <= date.max.toordinal()}
+
+
 def requested_dates(
     process_date: DateLike | None = None,
     start_date: DateLike | None = None,
@@ -36,4 +40,4 @@ def requested_dates(
     first, last = as_date(start_date), as_date(end_date)
     if first > last:
         raise ValueError(f"the date range {first} to {last} is reversed")
-    return [first + offset * ONE_DAY for offset in range((last - first).days + 1)]
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]

@@ -28,7 +28,7 @@ FEATURES = (
     Feature("missing_referer_ratio", "Share of requests that followed no link.", maximum=1),
     Feature(
         "html_to_asset_ratio",
-        "Other requests per static asset, which browsers load and scripts skip; null without assets.",
+        "Other requests per static asset, which scripts tend to skip; null without assets.",
         nullable=True,
     ),
     Feature("status_4xx_ratio", "Share of client errors, typical of guessed URLs.", maximum=1),

@@ -27,6 +27,11 @@ def served_bytes() -> Column:
     return F.greatest("bytes_sent", F.lit(0))
 
 
+def server() -> Column:
+    """The server that logged a request, which is the first part of its file's path."""
+    return F.substring_index("source_file", "/", 1)
+
+
 def agent_key() -> Column:
     """The user agent as a join key that is never null and keeps null apart from empty.
 

@@ -1,7 +1,7 @@
 """How unusual a session is: its Mahalanobis distance from the mean, on log features.
 
 The distance allows for features that move together, so a long session is ordinary, while a long
-one that loads no assets is not. The model is one aggregate over all sessions: means and covariances.
+one that loads no assets is not. The model is a single aggregate: means and covariances.
 """
 
 import numpy as np
@@ -18,7 +18,8 @@ _RIDGE = 1e-6
 
 
 def _with_logs(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumns({log: F.expr(log_scaled(name)) for log, name in zip(_LOGS, BEHAVIOUR)})
+    logs = {log: F.expr(log_scaled(name)) for log, name in zip(_LOGS, BEHAVIOUR)}
+    return sessions.withColumns(logs)
 
 
 def train_anomaly_model(sessions: DataFrame, path: str) -> None:

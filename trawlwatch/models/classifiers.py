@@ -70,8 +70,8 @@ def explain_automation_scores(
     preparation, assembler, regression = PipelineModel.load(path).stages
     terms = assembler.getInputCols()
     weights = dict(zip(terms, regression.coefficients.toArray().tolist()))
-    means = preparation.transform(background).select([F.zeroifnull(F.avg(t)).alias(t) for t in terms])
-    means = means.first()
+    averages = [F.zeroifnull(F.avg(term)).alias(term) for term in terms]
+    means = preparation.transform(background).select(averages).first()
     baseline = regression.intercept + sum(weights[term] * means[term] for term in terms)
     contributions = {
         feature: sum((F.col(term) - means[term]) * weights[term] for term in _terms([feature]))
@@ -105,7 +105,8 @@ def automation_quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("automated_probability")
         .agg(F.count_if(is_human).alias("humans"), F.count_if(~is_human).alias("automated"))
     )
-    ranked = running_totals(per_score, [], ["automated_probability"], {"humans_so_far": F.col("humans")})
+    running = {"humans_so_far": F.col("humans")}
+    ranked = running_totals(per_score, [], ["automated_probability"], running)
     pairs_in_order = F.sum(F.col("automated") * (F.col("humans_so_far") - F.col("humans") / 2))
     humans, automated = F.zeroifnull(F.sum("humans")), F.zeroifnull(F.sum("automated"))
     return ranked.agg(
@@ -122,14 +123,15 @@ def confusion_table(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _terms(columns: Sequence[str]) -> dict[str, str]:
-    """The model's inputs for the columns: flags as they are, and a level and a gap mark for others."""
+    """The model's inputs: a flag as it is, and a feature as its level and whether it is missing."""
     ceilings = {feature.name: feature.maximum for feature in FEATURES if feature.maximum}
     terms = {}
     for column in columns:
         if column in CONTEXT_FLAGS:
             terms[f"{column}_set"] = f"double({column})"
             continue
-        in_range = f"if({column} > {ceilings[column]}, {ceilings[column]}, {column})" if column in ceilings else column
+        most = ceilings.get(column)
+        in_range = column if most is None else f"if({column} > {most}, {most}, {column})"
         terms[f"{column}_level"] = log_scaled(in_range)
         terms[f"{column}_missing"] = f"double({column} IS NULL)"
     return terms
@@ -152,6 +154,8 @@ def _train(examples: DataFrame, classes: int, path: str, balanced: bool) -> None
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
-        LogisticRegression(labelCol="target", weightCol="weight", regParam=REGULARIZATION, maxIter=TRAINING_STEPS),
+        LogisticRegression(
+            labelCol="target", weightCol="weight", regParam=REGULARIZATION, maxIter=TRAINING_STEPS
+        ),
     ]
     Pipeline(stages=stages).fit(weighted.fillna(False)).save(path)

@@ -21,9 +21,9 @@ _LEAST_SPREAD = 1e-12
 
 
 def train_clusters(sessions: DataFrame, path: str, clusters: int = CLUSTERS, seed: int = 0) -> None:
-    """Fit the scaling and the cluster centres to one or more sessions, and save both at ``path``."""
+    """Fit the scaling and the centres to one or more sessions, and save both at ``path``."""
     logs = [log_scaled(name) for name in FEATURE_NAMES]
-    moments = sessions.selectExpr(*[f"array(avg({log}), stddev_pop({log}))" for log in logs]).first()
+    moments = sessions.selectExpr([f"array(avg({log}), stddev_pop({log}))" for log in logs]).first()
     scaled = [
         f"({log} - {double(mean)}) / {double(spread)}" if spread > _LEAST_SPREAD else "0D"
         for log, (mean, spread) in zip(logs, moments)
@@ -39,7 +39,7 @@ def train_clusters(sessions: DataFrame, path: str, clusters: int = CLUSTERS, see
 
 
 def assign_clusters(sessions: DataFrame, path: str) -> DataFrame:
-    """Each session's cluster by the saved model, its size, and the distance to its members' mean."""
+    """Each session's cluster by the saved model, its size, and the distance to its mean."""
     assigned = PipelineModel.load(path).transform(sessions)
     assigned = materialize(assigned.select(*SESSION_KEY, "cluster_id", *_AXES))
     clusters = assigned.groupBy("cluster_id").agg(

@@ -63,11 +63,12 @@ def _descend(branches: DataFrame, min_values: int, literal_share: float) -> Data
     is_masked = F.col("varies") & (F.col("value_requests") < F.col("literal_from"))
     shown = F.when(is_masked, _placeholder(F.col("segment"))).otherwise(F.col("segment"))
     goes_on = F.col("can_vary_below")
+    moved = F.when(goes_on, shown).otherwise(F.col("rest"))
     judged = skew_join(values, parents, ["template"])
     return skew_join(steps, judged, ["template", "segment"]).select(
         "fixed_template",
         "requests",
-        F.concat_ws("/", "template", F.when(goes_on, shown).otherwise(F.col("rest"))).alias("template"),
+        F.concat_ws("/", "template", moved).alias("template"),
         F.when(goes_on, F.col("deeper")).alias("rest"),
     )
 

@@ -10,4 +10,8 @@ def unique_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
 
 def unique_sessions(sessions: DataFrame, *columns: Column | str) -> DataFrame:
     """The session key and the given columns, once per session."""
-    return sessions.select("session_date", "session_id", *columns).distinct()
+    selected = sessions.select("session_date", "session_id", *columns)
+    # Text joins the key, which keeps the aggregate hashed. Numbers stay out of it, so that a later
+    # join on the session can reuse the shuffle.
+    texts = [name for name, kind in selected.dtypes if kind == "string"]
+    return selected.dropDuplicates(["session_date", *texts])

@@ -1,42 +1,54 @@
 """Measuring how each session behaves. The features are described in ``functions.features``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.clock import MINUTE
 from trawlwatch.functions.requests import is_client_error, lacks_referer
-from trawlwatch.operators.sessions import SESSION_KEY
 from trawlwatch.sources.layers import SESSION_FEATURES
 
+MAX_GATHERED_REQUESTS = 10_000
 
-def request_mix() -> list[Column]:
-    """The features that depend only on which requests a session holds, as aggregates.
 
-    Distinct paths are counted by shuffling on the path as well, never by gathering them in a set,
-    so a session of any size is spread over the cluster.
+def session_features(
+    sessionized: DataFrame, max_gathered: int = MAX_GATHERED_REQUESTS
+) -> DataFrame:
+    """One row of features per session of sessionized requests."""
+    session = ["session_id", "session_date", "src_ip", "user_agent", "session_start_ts"]
+    mean_gap = F.avg("gap_from_prev_request_sec")
+    measured = measure_sessions(sessionized, session, mean_gap, max_gathered)
+    return measured.select(SESSION_FEATURES.columns)
+
+
+def measure_sessions(
+    requests: DataFrame,
+    session: list[str],
+    mean_gap: Column,
+    max_gathered: int = MAX_GATHERED_REQUESTS,
+) -> DataFrame:
+    """The features of requests grouped by the ``session`` columns.
+
+    Each request must know its ``session_duration_sec`` and ``session_event_count``. The count picks
+    how distinct paths are found. A small session gathers them in a set, which takes one shuffle of
+    pre-aggregated rows. A large one is shuffled by path as well, so it spreads over the cluster.
     """
-    requests, is_asset = F.count("*"), F.col("is_asset")
-    return [
-        requests.alias("request_count"),
-        F.count_distinct("path").alias("unique_paths"),
-        F.count_distinct("path_template").alias("unique_path_templates"),
-        (F.count_if(lacks_referer()) / requests).alias("missing_referer_ratio"),
-        F.try_divide(F.count_if(~is_asset), F.count_if(is_asset)).alias("html_to_asset_ratio"),
-        (F.count_if(is_client_error()) / requests).alias("status_4xx_ratio"),
-    ]
-
-
-def requests_per_minute() -> Column:
+    count, is_asset = F.count("*"), F.col("is_asset")
     minutes = F.col("session_duration_sec") / MINUTE
-    return F.coalesce(F.try_divide("request_count", minutes), F.col("request_count").cast("double"))
 
-
-def session_features(sessionized: DataFrame) -> DataFrame:
-    """One row of features per session of sessionized requests."""
-    session = [*SESSION_KEY, "src_ip", "user_agent", "session_start_ts", "session_duration_sec"]
-    return (
-        sessionized.groupBy(session)
-        .agg(*request_mix(), F.avg("gap_from_prev_request_sec").alias("mean_inter_request_gap"))
-        .withColumn("requests_per_minute", requests_per_minute())
-        .select(SESSION_FEATURES.columns)
-    )
+    def measured(rows: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
+        return rows.groupBy(*session, "session_duration_sec").agg(
+            count.alias("request_count"),
+            F.coalesce(F.try_divide(count, minutes), count).alias("requests_per_minute"),
+            distinct("path").alias("unique_paths"),
+            distinct("path_template").alias("unique_path_templates"),
+            (F.count_if(lacks_referer()) / count).alias("missing_referer_ratio"),
+            F.try_divide(F.count_if(~is_asset), F.count_if(is_asset)).alias("html_to_asset_ratio"),
+            (F.count_if(is_client_error()) / count).alias("status_4xx_ratio"),
+            mean_gap.alias("mean_inter_request_gap"),
+        )
+
+    size = F.col("session_event_count")
+    small = measured(requests.where(size <= max_gathered), lambda name: F.size(F.collect_set(name)))
+    return measured(requests.where(size > max_gathered), F.count_distinct).union(small)

@@ -102,9 +102,11 @@ def hop_distances(links: DataFrame, start: str) -> DataFrame:
     found = small_frame(spark, "node string", [{"node": start}])
     for hops in count():
         written = Observation()
-        frontier = stored(found.observe(written, F.count("*").alias("nodes")), f"{folder}/hops={hops}")
+        counted = found.observe(written, F.count("*").alias("nodes"))
+        frontier = stored(counted, f"{folder}/hops={hops}")
         reached = spark.read.schema("node string, hops int").parquet(folder)
         if not written.get["nodes"]:
             return reached
         followed = links.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
-        found = followed.select(F.col("target").alias("node")).distinct().join(reached, "node", "left_anti")
+        targets = followed.select(F.col("target").alias("node")).distinct()
+        found = targets.join(reached, "node", "left_anti")

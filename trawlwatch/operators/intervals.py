@@ -35,7 +35,7 @@ def with_tiles(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def with_enclosing_blocks(points: DataFrame, point: str, longest: Column) -> DataFrame:
-    """One row per block around a point that could tile an interval of at most ``longest`` numbers."""
+    """One row per block around a point that could tile an interval no longer than ``longest``."""
     return points.withColumn("block_level", _levels(longest)).withColumn(
         "block", F.expr(f"shiftright({point}, 4 * block_level)")
     )

@@ -11,9 +11,9 @@ RECENT_DAYS = 7
 
 
 def session_labels(reviews: DataFrame) -> DataFrame:
-    """Each session's ``label``: its latest verdict, so a later "unsure" withdraws an earlier one."""
-    latest = F.max_by("verdict", F.struct("reviewed_at", "review_id"))
-    return reviews.groupBy(SESSION_KEY).agg(latest.alias("label")).where(F.col("label").isin(*LABELS))
+    """Each session's ``label``: its latest verdict, so a later "unsure" withdraws a label."""
+    latest = F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("label")
+    return reviews.groupBy(SESSION_KEY).agg(latest).where(F.col("label").isin(*LABELS))
 
 
 def latest_date(sessions: DataFrame) -> Column:

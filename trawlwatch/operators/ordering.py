@@ -55,7 +55,8 @@ def running_totals(
         return F.struct(*[F.zeroifnull(total).alias(name) for name, total in sums.items()])
 
     offsets = ranged.groupBy(piece).agg(
-        sums_over(before_here(ranges)).alias("offsets"), sums_over(throughout(ranges)).alias("totals")
+        sums_over(before_here(ranges)).alias("offsets"),
+        sums_over(throughout(ranges)).alias("totals"),
     )
     in_range = up_to_here(Window.partitionBy(piece).orderBy(*order))
     running = {
@@ -122,7 +123,7 @@ def with_previous(
     """The distinct rows with ``previous``: the last non-null ``value`` in their key's earlier rows.
 
     Rows are ordered by their column ``second``, then by ``tiebreak``. Where every row has a value
-    this is ``lag``; over the union of two tables, only one of which has values, it is an as-of join.
+    this is ``lag``. Over the union of two tables, of which one has values, it is an as-of join.
     A hot key is cut into minutes, each of which is handed the last value before it as an extra row.
     The result can be grouped by the keys and the added ``PIECE`` columns without a shuffle.
     """

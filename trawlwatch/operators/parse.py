@@ -75,6 +75,11 @@ def check_lines(dated: DataFrame) -> DataFrame:
     )
 
 
+def unusual_lines(lines: DataFrame) -> DataFrame:
+    """The few lines that might not parse. Finding them costs far less than taking all apart."""
+    return lines.where(F.col("dt").isNull() | ~log_format.is_textbook_line(F.col("raw_line")))
+
+
 def parsed_events(dated: DataFrame) -> DataFrame:
     """The dated lines that parse, as typed requests."""
     line = log_format.line_fields(F.col("line_match"))
@@ -94,14 +99,11 @@ def parsed_events(dated: DataFrame) -> DataFrame:
 
 
 def parse_failures(dated: DataFrame) -> DataFrame:
-    """The dated lines that fail, each with a message that quotes the offending field.
-
-    Only unusual lines are taken apart, so this second pass costs less than caching the first would.
-    """
-    checked = check_lines(dated.where(~log_format.is_textbook_line(F.col("raw_line"))))
+    """The dated lines that fail, each with a message that quotes the offending field."""
+    checked = check_lines(unusual_lines(dated))
     line = log_format.line_fields(F.col("line_match"))
     code = F.col("outcome")
-    offending_field = (
+    offending = (
         F.when(code == "timestamp", line["timestamp_text"])
         .when(code == "bytes", line["bytes_text"])
         .otherwise(line["request"])
@@ -111,7 +113,7 @@ def parse_failures(dated: DataFrame) -> DataFrame:
             "process_date": F.col("dt"),
             "error_type": F.lit(PARSE_ERROR_TYPE),
             "error_code": code,
-            "error_message": F.concat_ws(": ", looked_up(PARSE_ERROR_MESSAGES, code), offending_field),
+            "error_message": F.concat_ws(": ", looked_up(PARSE_ERROR_MESSAGES, code), offending),
             **_provenance(),
         }
     )
@@ -121,9 +123,9 @@ def parse_failures(dated: DataFrame) -> DataFrame:
 def with_path_classes(requests: DataFrame) -> DataFrame:
     """Add each path's endpoint template and kind of resource; all null for a null path."""
     path, kind = F.col("path"), F.col("asset_type")
-    return requests.withColumns(
-        {"path_template": path_template(path), "asset_type": asset_type(path)}
-    ).withColumns({"is_asset": ~kind.isin(*NON_ASSET_TYPES), "is_robots_request": kind == "special"})
+    classes = {"path_template": path_template(path), "asset_type": asset_type(path)}
+    flags = {"is_asset": ~kind.isin(*NON_ASSET_TYPES), "is_robots_request": kind == "special"}
+    return requests.withColumns(classes).withColumns(flags)
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:

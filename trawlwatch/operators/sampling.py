@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawlwatch.config import DEFAULTS
 from trawlwatch.functions.clock import time_slice, utc_date
 from trawlwatch.operators.ordering import before_here, order_within_slices
 
 _SLICE_SECONDS = 10
 
 
-def first_requests_of_day(
-    requests: DataFrame, rows_per_day: int = DEFAULTS.sampling.rows_per_day
-) -> DataFrame:
+def first_requests_of_day(requests: DataFrame, rows_per_day: int) -> DataFrame:
     """Each UTC date's first requests by time and id, with ``event_date`` and ``sample_rank``.
 
     Taking the start of the day, not scattered rows, keeps sessions whole. Counts per time slice

@@ -106,7 +106,8 @@ def sessionize_daily(
     history = sliced if days_before is None else in_slices(days_before, timeout)
     look_back = summarize_slices(history.where(near_midnight(F.col("second"), timeout)))
     day = time_slice(F.col("first_second"), DAY)
-    seen = summarize_slices(sliced).withColumn("day", day).union(look_back.withColumn("day", day + 1))
+    of_the_day = summarize_slices(sliced)
+    seen = of_the_day.withColumn("day", day).union(look_back.withColumn("day", day + 1))
     own = link_slices(seen, timeout, ("day",)).where(F.col("start_second") >= F.col("day") * DAY)
     return _with_sessions(sliced, own, max_slice_rows)
 
@@ -120,7 +121,7 @@ def _with_sessions(sliced: DataFrame, linked: DataFrame, max_slice_rows: int) ->
     return order_within_slices(sliced, slices, VISITOR_SLICE, "event_id", max_slice_rows).select(
         date_of_second(start).alias("session_date"),
         "session_id",
-        position.cast("int").alias("event_order_in_session"),
+        position.alias("event_order_in_session"),
         *sliced.drop("agent_key", "second", "slice").columns,
         agent_of_key().alias("user_agent"),
         F.timestamp_seconds(previous).alias("prev_event_time"),

@@ -9,7 +9,9 @@ KEY_BUCKETS = 2**16
 MAX_KEY_ROWS = 100_000
 
 
-def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot keys in ``rows`` are split over many tasks.
 
     Adaptive execution broadcasts ``table`` if its measured size allows, and otherwise splits skewed

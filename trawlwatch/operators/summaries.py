@@ -35,12 +35,13 @@ def daily_abuse_summary(scored: DataFrame, top_addresses: int = TOP_ADDRESSES) -
         F.struct(F.lit(band).alias("risk_band"), F.col(band).alias("session_count"))
         for band in FLAGGED_BANDS
     ]
+    occurring_bands = F.filter(F.array(*bands), lambda band: band.session_count > 0)
     return totals.join(leaders, "event_date").select(
         "event_date",
         F.col("session_count").alias("suspicious_session_count"),
         *[F.col(band).alias(f"{band}_risk_session_count") for band in FLAGGED_BANDS],
         "top_flagged_ips",
-        F.filter(F.array(*bands), lambda band: band.session_count > 0).alias("risk_band_distribution"),
+        occurring_bands.alias("risk_band_distribution"),
     )
 
 

@@ -46,8 +46,8 @@ def with_validation(metrics: DataFrame) -> DataFrame:
 
     A metric that is null or has no column counts as 0.
     """
-    present = set(metrics.columns)
-    filled = {name: F.expr(f"zeroifnull({name})" if name in present else "0") for name in RUN_METRICS}
+    filled = dict.fromkeys(RUN_METRICS, F.lit(0))
+    filled |= {name: F.zeroifnull(name) for name in metrics.columns if name in RUN_METRICS}
     findings = {
         column: names_that_hold({rule: F.expr(_CONDITIONS.get(rule, rule)) for rule in rules})
         for column, rules in (("errors", ERROR_RULES), ("warnings", WARNING_RULES))

@@ -1,7 +1,7 @@
-"""Running whole dates: all stages from raw lines to verdicts, then metrics, checks and a manifest."""
+"""Running whole dates: all stages from raw lines to verdicts, then checks and a manifest."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from trawlwatch.plans.manifests import build_manifests
 from trawlwatch.plans.monitoring import run_metrics
 from trawlwatch.runtime import run_together
 from trawlwatch.sources.frames import small_frame
-from trawlwatch.sources.layers import MANIFESTS, SUSPICIOUS_SESSIONS
+from trawlwatch.sources.layers import MANIFESTS, RAW_LOGS, SUSPICIOUS_SESSIONS
 from trawlwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def backfill(
     end_date: DateLike | None = None,
     config: Config = DEFAULTS,
 ) -> DataFrame:
-    """Run one date or an inclusive range, then raise ``RunFailed`` for all failed dates together."""
+    """Run one date or an inclusive range, then raise ``RunFailed`` for all failed dates at once."""
     dates = requested_dates(process_date, start_date, end_date)
     manifests = run_dates(warehouse, lookup, dates, config)
     raise_failures(manifests)
@@ -62,8 +62,8 @@ def run_dates(
     so a run that was stopped is repaired by starting it again.
     """
     days = as_dates(dates)
-    for first in range(0, len(days), config.dates_per_batch):
-        _run_batch(warehouse, lookup, days[first : first + config.dates_per_batch], config)
+    for batch in _batches(days, set(warehouse.stored_dates(RAW_LOGS)), config.dates_per_batch):
+        _run_batch(warehouse, lookup, batch, config)
     return warehouse.read(MANIFESTS, days)
 
 
@@ -74,6 +74,19 @@ def raise_failures(manifests: DataFrame) -> None:
         raise RunFailed(errors)
 
 
+def _batches(days: list[date], with_lines: set[date], size: int) -> Iterator[list[date]]:
+    """The dates in batches. Those without lines cost next to nothing, so they ride along."""
+    batch, load = [], 0
+    for day in days:
+        if day in with_lines and load == size:
+            yield batch
+            batch, load = [], 0
+        batch.append(day)
+        load += day in with_lines
+    if batch:
+        yield batch
+
+
 def _run_batch(warehouse: Warehouse, lookup: DataFrame, days: list[date], config: Config) -> None:
     log.info("running %d date(s) from %s to %s", len(days), days[0], days[-1])
     started = datetime.now(UTC)
@@ -110,7 +123,8 @@ def _record(
     started: datetime,
     stage_error: str | None = None,
 ) -> None:
-    warehouse.write(MANIFESTS, build_manifests(metrics, started, datetime.now(UTC), stage_error), days)
+    manifests = build_manifests(metrics, started, datetime.now(UTC), stage_error)
+    warehouse.write(MANIFESTS, manifests, days)
 
 
 def _record_failure(warehouse: Warehouse, day: date, started: datetime, error: Exception) -> None:

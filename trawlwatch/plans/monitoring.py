@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trawlwatch.dates import ProcessDates, as_dates
-from trawlwatch.functions.clock import date_literal
 from trawlwatch.functions.features import FEATURES
 from trawlwatch.functions.rules import CONTEXT_TAGS, RISK_BANDS
 from trawlwatch.runtime import run_together
@@ -135,7 +134,8 @@ def inspect_layers(warehouse: Warehouse, dates: ProcessDates = None) -> DataFram
     ]
     has_grain = F.col("layer").isin([layer.name for layer in SESSION_LAYERS])
     grain_ok = F.when(has_grain, F.col("row_count") == F.col("distinct_sessions"))
-    return small_frame(warehouse.spark, _INSPECTION_SCHEMA, findings).withColumn("grain_ok", grain_ok)
+    inspection = small_frame(warehouse.spark, _INSPECTION_SCHEMA, findings)
+    return inspection.withColumn("grain_ok", grain_ok)
 
 
 def _process_dates(warehouse: Warehouse, dates: ProcessDates) -> list[date]:
@@ -148,8 +148,9 @@ def _measure(
     """Aggregate all the layers at once, fetching one row of totals per layer and date with rows."""
 
     def totals(layer: Layer) -> list[Row]:
-        by_date = warehouse.read(layer, days).groupBy(F.col(layer.date_column).alias("process_date"))
-        return by_date.agg(*[total.alias(name) for name, total in measures[layer].items()]).collect()
+        day = F.col(layer.date_column).alias("process_date")
+        named = [measure.alias(name) for name, measure in measures[layer].items()]
+        return warehouse.read(layer, days).groupBy(day).agg(*named).collect()
 
     results = run_together(warehouse.spark, *[partial(totals, layer) for layer in measures])
     return {

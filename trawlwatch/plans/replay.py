@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
-from trawlwatch.dates import ONE_DAY
+from trawlwatch.dates import shifted
 from trawlwatch.functions.clock import near_midnight, utc_date
 from trawlwatch.operators.ingest import dated_lines, undated_lines
 from trawlwatch.operators.parse import PARSED, check_lines
@@ -42,12 +42,14 @@ def replay_lines(
         lambda: _append_new(warehouse, RAW_LOGS, dated, list(reaches_next)),
         lambda: _append_new(warehouse, QUARANTINED_RAW_LINES, undated_lines(lines), None),
     )
-    next_dates = {day + ONE_DAY for day, reaches in reaches_next.items() if reaches}
+    next_dates = shifted([day for day, reaches in reaches_next.items() if reaches], 1)
     affected = next_dates.intersection(warehouse.stored_dates(RAW_LOGS)).union(reaches_next)
     return run_dates(warehouse, lookup, affected, config)
 
 
-def _append_new(warehouse: Warehouse, layer: Layer, rows: DataFrame, dates: list[date] | None) -> None:
+def _append_new(
+    warehouse: Warehouse, layer: Layer, rows: DataFrame, dates: list[date] | None
+) -> None:
     # The stored lines far outnumber the new ones, so they are narrowed down before any shuffle.
     identity = ["line_id", "source_file"]
     known = warehouse.read(layer, dates).join(rows, identity, "left_semi")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from trawlwatch.config import DEFAULTS, Config
-from trawlwatch.dates import ONE_DAY, ProcessDates, as_dates
+from trawlwatch.dates import ProcessDates, as_dates, shifted
 from trawlwatch.operators import summaries
 from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.features import session_features
@@ -51,17 +51,19 @@ def summarize_failures(warehouse: Warehouse, dates: ProcessDates = None) -> None
 def sessionize(warehouse: Warehouse, dates: ProcessDates = None, config: Config = DEFAULTS) -> None:
     """Cut requests into ``sessionized_events``. A date reads only itself and the day before."""
     timeout = config.session_timeout_seconds
-    requests = warehouse.read(layers.NORMALIZED_EVENTS, dates).withColumnRenamed("line_id", "event_id")
+    normalized = warehouse.read(layers.NORMALIZED_EVENTS, dates)
+    requests = normalized.withColumnRenamed("line_id", "event_id")
     days_before = None if dates is None else _requests_of_days_before(warehouse, as_dates(dates))
     if config.sampling.enabled:
         days_before = requests if days_before is None else days_before
         requests = first_requests_of_day(requests, config.sampling.rows_per_day)
-    warehouse.write(layers.SESSIONIZED_EVENTS, sessionize_daily(requests, timeout, days_before), dates)
+    sessionized = sessionize_daily(requests, timeout, days_before)
+    warehouse.write(layers.SESSIONIZED_EVENTS, sessionized, dates)
 
 
 def _requests_of_days_before(warehouse: Warehouse, dates: list[date]) -> DataFrame:
     """A day that has not run yet is parsed on the fly, so the order of runs changes no session."""
-    wanted = {day - ONE_DAY for day in dates}
+    wanted = shifted(dates, -1)
     requests = warehouse.read(layers.NORMALIZED_EVENTS, wanted)
     unparsed = wanted.intersection(warehouse.stored_dates(layers.RAW_LOGS)).difference(
         warehouse.stored_dates(layers.NORMALIZED_EVENTS)

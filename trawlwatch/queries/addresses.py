@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trawlwatch.analytics import context
+from trawlwatch.analytics import context, offenders
 from trawlwatch.plans.hostnames import HostnameTable
-from trawlwatch.queries.shared import lookup, requests
+from trawlwatch.queries.shared import lookup, requests, scored_archive, site_config
 from trawlwatch.sources.inputs import read_table
 from trawlwatch.sources.scratch import scratch_folder
 from trawlwatch.streaming.playback import in_deliveries
@@ -18,7 +18,8 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawler_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each claim to be a known crawler against the address's hostname."""
     signatures = read_table(spark, data_dir, "bot_signatures")
-    return context.crawler_verification(requests(spark, data_dir), lookup(spark, data_dir), signatures)
+    hostnames = lookup(spark, data_dir)
+    return context.crawler_verification(requests(spark, data_dir), hostnames, signatures)
 
 
 def network_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,18 @@ def network_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.network_enrichment(requests(spark, data_dir), ranges)
 
 
+def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which networks the medium- and high-risk sessions come from."""
+    ranges = read_table(spark, data_dir, "network_ranges")
+    return context.network_risk(scored_archive(spark, data_dir), ranges)
+
+
+def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose addresses to block, sparing shared gateways and verified crawlers."""
+    scored, bots = scored_archive(spark, data_dir), site_config(spark, data_dir).known_bots
+    return offenders.blocklist_candidates(scored, lookup(spark, data_dir), bots)
+
+
 def reputation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the requests made while their address stood on a blocklist."""
     listings = read_table(spark, data_dir, "ip_reputation")

@@ -31,4 +31,5 @@ def definition(name: str) -> str:
         parts[part] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

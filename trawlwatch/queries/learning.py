@@ -25,7 +25,8 @@ def automation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = session_labels(reviews(spark, data_dir))
     history, latest_week = _split(archive(spark, data_dir), BEHAVIOUR)
     classifiers.train_automation_model(history.join(labels, SESSION_KEY), f"{folder}/model")
-    scores = stored(classifiers.automation_scores(latest_week, f"{folder}/model"), f"{folder}/scores")
+    scores = classifiers.automation_scores(latest_week, f"{folder}/model")
+    scores = stored(scores, f"{folder}/scores")
     _report(classifiers.automation_quality(scores, labels), f"{folder}/quality")
     return scores
 

@@ -10,6 +10,7 @@ from trawlwatch.operators.scoring import score_sessions, with_risk
 from trawlwatch.operators.sessions import sessionize_daily
 from trawlwatch.queries.shared import archive, enriched_archive, requests, reviews, scored_archive
 from trawlwatch.sources.inputs import read_table
+from trawlwatch.sources.scratch import materialize
 
 
 def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,11 @@ def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_tuning.rule_cooccurrence(archive(spark, data_dir))
 
 
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each rule fires each day, and how many verdicts depend on it."""
+    return rule_tuning.rule_impact(scored_archive(spark, data_dir))
+
+
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the rule score against analysts' labels at every cut-off."""
     return rule_tuning.rule_accuracy(scored_archive(spark, data_dir), reviews(spark, data_dir))
@@ -121,5 +127,8 @@ def repeat_offender_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sessionized = with_path_classes(sessionize_daily(requests(spark, data_dir)))
+    """The requests in their daily sessions, stored to be read twice, and the scored sessions."""
+    unused = ("method", "query_string", "protocol", "ingested_at", "source_file")
+    sessionized = sessionize_daily(requests(spark, data_dir).drop(*unused))
+    sessionized = materialize(with_path_classes(sessionized))
     return sessionized, with_risk(session_features(sessionized))

@@ -73,12 +73,13 @@ def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the lines that came on time, then replay the late ones, and compare each date's verdicts."""
+    """Run the lines that came on time, replay the late ones, and compare each date's verdicts."""
     dated = with_line_date(lines(spark, data_dir))
     warehouse = _completed_run(spark, data_dir, dated.where(~arrived_late()))
     before = materialize(warehouse.read(MANIFESTS))
     late = dated.where(arrived_late())
-    _require_finished(replay_lines(warehouse, lookup(spark, data_dir), late, site_config(spark, data_dir)))
+    hostnames, config = lookup(spark, data_dir), site_config(spark, data_dir)
+    _require_finished(replay_lines(warehouse, hostnames, late, config))
 
     def earlier(metric: str) -> Column:
         return F.zeroifnull(before[metric])
@@ -120,5 +121,5 @@ def _run(warehouse: Warehouse, data_dir: str, dates: list[date]) -> DataFrame:
 
 
 def _require_finished(manifests: DataFrame) -> None:
-    """A date that fails its checks is a finding. A stage that crashed would leave a partial result."""
+    """A date that fails its checks is a finding, but a crashed stage leaves a partial result."""
     raise_failures(manifests.where(F.col("failure") == STAGE_FAILURE))

@@ -1,8 +1,10 @@
 """Queries from requests to sessions, features and verdicts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trawlwatch.analytics import session_studies
+from trawlwatch.config import DEFAULTS
 from trawlwatch.operators import enrich, sampling, sessions
 from trawlwatch.operators.parse import normalize_requests
 from trawlwatch.plans import stages
@@ -28,7 +30,7 @@ def sessionize_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .read(layers.SESSIONIZED_EVENTS)
         .select(
             *sessions.SESSION_KEY,
-            "event_order_in_session",
+            F.col("event_order_in_session").cast("int"),
             *_REQUEST,
             "prev_event_time",
             "gap_from_prev_request_sec",
@@ -49,7 +51,7 @@ def sessionize_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the whole history into sessions at once, so that midnight splits none."""
     return sessions.sessionize_continuous(requests(spark, data_dir).select(_REQUEST)).select(
         "session_id",
-        "event_order_in_session",
+        F.col("event_order_in_session").cast("int"),
         *_REQUEST,
         "session_sequence",
         "session_date",
@@ -66,8 +68,10 @@ def session_input_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_request_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the replayable sample of each day's first requests that trial runs use."""
-    sampled = requests(spark, data_dir).select("event_id", "event_time", "src_ip", "user_agent", "path")
-    return sampling.first_requests_of_day(sampled).select("event_date", "sample_rank", *sampled.columns)
+    columns = ["event_id", "event_time", "src_ip", "user_agent", "path"]
+    rows_per_day = DEFAULTS.sampling.rows_per_day
+    sample = sampling.first_requests_of_day(requests(spark, data_dir), rows_per_day)
+    return sample.select("event_date", "sample_rank", *columns)
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,8 @@ def clean_hostname_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add hostnames and known-crawler signals to the archived sessions."""
-    warehouse = scratch_warehouse(spark).with_external(layers.SESSION_FEATURES, archive(spark, data_dir))
+    features = archive(spark, data_dir)
+    warehouse = scratch_warehouse(spark).with_external(layers.SESSION_FEATURES, features)
     stages.enrich(warehouse, lookup(spark, data_dir), config=site_config(spark, data_dir))
     return warehouse.read(layers.SESSION_FEATURES_ENRICHED)
 

@@ -1,6 +1,6 @@
 """Queries that play the tables through a streaming job in order of arrival.
 
-The job is stopped and resumed from its checkpoint between deliveries. The result is its final table.
+The job stops and resumes from its checkpoint between deliveries. The result is its final table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

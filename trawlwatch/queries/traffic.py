@@ -27,6 +27,11 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.ingestion_lag(requests(spark, data_dir))
 
 
+def server_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps of 15 minutes or more in each server's log, where requests may be missing."""
+    return traffic.server_silences(requests(spark, data_dir))
+
+
 def user_agent_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses that split their activity by switching user agents."""
     return evasion.user_agent_rotation(requests(spark, data_dir))

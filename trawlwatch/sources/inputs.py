@@ -49,7 +49,8 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     Text has no line numbers that would survive being read in splits. ``line_id`` is a hash of the
     file and the text instead, so it is the same on every read, and equal lines of a file share it.
     """
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
+    text = spark.read.text(path)
+    lines = text.selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
     return lines.select(F.xxhash64("source_file", "raw_line").alias("line_id"), "*")
 
 

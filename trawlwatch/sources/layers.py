@@ -54,7 +54,7 @@ PARSE_FAILURE_SUMMARY = Layer(
 
 SESSIONIZED_EVENTS = Layer(
     "sessionized_events",
-    """session_date date, session_id string, event_order_in_session int, event_id bigint,
+    """session_date date, session_id string, event_order_in_session bigint, event_id bigint,
     src_ip string, user_agent string, event_time timestamp, prev_event_time timestamp,
     gap_from_prev_request_sec bigint, is_new_session int, session_sequence bigint,
     session_event_count bigint, session_start_ts timestamp, session_end_ts timestamp,

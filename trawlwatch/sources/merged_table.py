@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for tables whose rows combine by an aggregate."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 
+MARK_COMPLETION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -16,7 +19,7 @@ class MergedTable:
     ``merge`` reduces rows of the schema to one per key, and must give the same result however they
     are grouped. An upsert costs only as much as its batch; every few batches a new snapshot folds
     them in. Each write goes to a new numbered folder and counts once Spark marks it complete, so a
-    stop at any moment leaves a readable table. Folders older than the snapshot are never read again.
+    stop at any moment leaves a readable table. Folders older than the snapshot are not read again.
     """
 
     folder: Folder
@@ -37,18 +40,18 @@ class MergedTable:
         kind = "changes"
         if len(parts) >= self.batches_per_snapshot:
             kind, rows = "snapshot", rows.unionByName(self._rows(parts))
-        writer = self.merge(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet((self.folder / f"{kind}={number}").path)
+        attempt = self.folder / f"{kind}={number}-{uuid.uuid4().hex}"
+        self.merge(rows).write.option(MARK_COMPLETION, True).parquet(attempt.path)
 
     def _current_parts(self) -> dict[int, str]:
-        written = [
-            (int(number), kind)
+        attempts = [
+            (int(attempt.partition("-")[0]), kind, attempt)
             for kind in ("changes", "snapshot")
-            for number in self.folder.partition_values(kind)
+            for attempt in self.folder.partition_values(kind)
         ]
         parts = {}
-        for number, kind in sorted(written, reverse=True):
-            part = self.folder / f"{kind}={number}"
+        for number, kind, attempt in sorted(attempts, reverse=True):
+            part = self.folder / f"{kind}={attempt}"
             if (part / "_SUCCESS").exists():
                 parts[number] = part.path
                 if kind == "snapshot":

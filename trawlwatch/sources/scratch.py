@@ -32,8 +32,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame as the Parquet table at ``path`` and read it back."""
-    frame.write.mode("overwrite").parquet(path)
+    """Write a frame as a new Parquet table at ``path`` and read it back."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -13,6 +13,8 @@ from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import LAYERS, Layer
 
+# Logs compress tenfold, so a row group of the default size would be too much work for one task.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
 # The folder name that Spark gives a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,7 +37,9 @@ class Warehouse:
     def stored_dates(self, layer: Layer) -> list[date]:
         return as_dates(set(self.folder(layer).partition_values(layer.date_column)) - {_NO_DATE})
 
-    def read(self, layer: Layer, dates: ProcessDates = None, with_undated: bool = False) -> DataFrame:
+    def read(
+        self, layer: Layer, dates: ProcessDates = None, with_undated: bool = False
+    ) -> DataFrame:
         """A layer's rows of the given dates, without listing or opening any other date's files.
 
         A missing layer or date reads as empty. ``with_undated`` adds the rows whose date is null.
@@ -79,10 +83,10 @@ class Warehouse:
     def append_batch(self, layer: Layer, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch in sub-folders of its own, which a repeat of it just replaces."""
         folders = [column for column in (layer.date_column, "batch_id") if column]
-        batch = rows.withColumn("batch_id", F.lit(batch_id))
-        writer = batch.select(*dict.fromkeys([*layer.columns, "batch_id"])).write.partitionBy(folders)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.format(layer.file_format).save(self.folder(layer).path)
+        columns = [name for name in layer.columns if name != "batch_id"]
+        batch = rows.select(*columns, F.lit(batch_id).alias("batch_id"))
+        writer = batch.write.format(layer.file_format).partitionBy(folders).mode("overwrite")
+        writer.save(self.folder(layer).path, partitionOverwriteMode="dynamic", **SMALL_ROW_GROUPS)
 
     def register_views(self) -> None:
         """Make every layer available to ``spark.sql`` under its name, as it is stored now."""
@@ -103,9 +107,9 @@ class Warehouse:
 def _of_dates(rows: DataFrame, layer: Layer, dates: ProcessDates) -> DataFrame:
     if dates is None:
         return rows
-    return rows.where(F.col(layer.date_column).isin([date_literal(day) for day in as_dates(dates)]))
+    return rows.where(F.col(layer.date_column).isin(*map(date_literal, as_dates(dates))))
 
 
 def _writer(layer: Layer, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.select(layer.columns).write.format(layer.file_format)
+    writer = rows.select(layer.columns).write.format(layer.file_format).options(**SMALL_ROW_GROUPS)
     return writer.partitionBy(layer.date_column) if layer.date_column else writer

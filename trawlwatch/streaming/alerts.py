@@ -17,8 +17,10 @@ COOLDOWN_MINUTES = 15
 _OPEN_ALERT = "second bigint, request_count bigint, suppressed_breaches int"
 
 
-def rate_alerts_job(requests: DataFrame, folder: str, min_requests: int = ALERT_REQUESTS) -> StreamJob:
-    """Append an alert for every minute, sliding by half a minute, in which an address is too fast."""
+def rate_alerts_job(
+    requests: DataFrame, folder: str, min_requests: int = ALERT_REQUESTS
+) -> StreamJob:
+    """Append an alert for each minute, sliding by 30 seconds, in which an address is too fast."""
     alerts = (
         with_request_clock(requests)
         .groupBy("src_ip", F.window("event_time", "60 seconds", "30 seconds"))
@@ -104,7 +106,7 @@ def _cooldown(cooldown_seconds: int) -> Callable[..., Iterator[pd.DataFrame]]:
             last_silenced_minute = still_open[0] + cooldown_seconds - MINUTE
             state.setTimeoutTimestamp(last_silenced_minute * 1000 - 1)
         if alerts:
-            closed = pd.DataFrame(alerts, columns=["second", "request_count", "suppressed_breaches"])
-            yield closed.assign(src_ip=src_ip)
+            columns = ["second", "request_count", "suppressed_breaches"]
+            yield pd.DataFrame(alerts, columns=columns).assign(src_ip=src_ip)
 
     return advance

@@ -29,7 +29,7 @@ class Feed:
 
 def heartbeats(spark: SparkSession, *epoch_seconds: int) -> DataFrame:
     """Rows for a request feed that tell only the time, so that windows close while it is quiet."""
-    ticks = small_frame(spark, "at bigint", [{"at": second} for second in epoch_seconds]).coalesce(1)
+    ticks = small_frame(spark, "at bigint", [{"at": second} for second in epoch_seconds])
     at = F.timestamp_seconds("at")
     return ticks.select(at.alias("event_time"), at.alias("ingested_at"))
 

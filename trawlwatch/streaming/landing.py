@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.clock import utc_date
-from trawlwatch.functions.log_format import is_textbook_line
 from trawlwatch.operators.ingest import undated_lines, with_line_date
-from trawlwatch.operators.parse import OTHER_DATE, PARSED, check_lines, parse_failures, parsed_events
+from trawlwatch.operators.parse import (
+    OTHER_DATE,
+    PARSED,
+    check_lines,
+    parse_failures,
+    parsed_events,
+    unusual_lines,
+)
 from trawlwatch.operators.skew import skew_join
 from trawlwatch.runtime import run_together
 from trawlwatch.sources import layers
 from trawlwatch.sources.layers import Layer
 from trawlwatch.sources.warehouse import Warehouse
 from trawlwatch.streaming.feed import is_heartbeat
-from trawlwatch.streaming.job import Sink, StreamJob, batch_writer
+from trawlwatch.streaming.job import StreamJob, batch_writer
 
 # Sound lines whose first bracket names another date than their timestamp field.
 OTHER_DATE_LINES = Layer("other_date_lines", layers.RAW_LOGS.schema, "dt")
@@ -23,7 +29,8 @@ LANDED_REQUESTS = Layer(
     "requests",
     """event_id bigint, event_date date, event_time timestamp, src_ip string, method string,
     path string, query_string string, protocol string, status_code int, bytes_sent bigint,
-    referer string, user_agent string, ingested_at timestamp, source_file string, batch_id bigint""",
+    referer string, user_agent string, ingested_at timestamp, source_file string,
+    batch_id bigint""",
     "event_date",
 )
 
@@ -38,7 +45,7 @@ def log_ingest_job(lines: DataFrame, folder: str) -> StreamJob:
 
     def route(batch: DataFrame, batch_id: int) -> None:
         is_dated = F.col("dt").isNotNull()
-        unusual = batch.where(~is_dated | ~is_textbook_line(F.col("raw_line"))).persist()
+        unusual = unusual_lines(batch).persist()
         routes = {
             layers.NORMALIZED_EVENTS: parsed_events(batch.where(is_dated)),
             layers.QUARANTINED_RAW_EVENTS: parse_failures(unusual.where(is_dated)),
@@ -81,9 +88,8 @@ def request_dedup_job(requests: DataFrame, folder: str) -> StreamJob:
     warehouse = Warehouse(requests.sparkSession, folder)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        days, first, last = batch.selectExpr(
-            "collect_set(event_date)", "unix_micros(min(ingested_at))", "unix_micros(max(ingested_at))"
-        ).first()
+        at = F.unix_micros("ingested_at")
+        days, first, last = batch.select(F.collect_set("event_date"), F.min(at), F.max(at)).first()
         span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
         landed = warehouse.read(LANDED_REQUESTS, days, with_undated=True).where(
             F.col("ingested_at").between(*span) & (F.col("batch_id") < batch_id)
@@ -93,4 +99,6 @@ def request_dedup_job(requests: DataFrame, folder: str) -> StreamJob:
 
     dated = requests.where(~is_heartbeat()).withColumn("event_date", utc_date("event_time"))
     writer = batch_writer(dated, folder, "requests", land)
-    return StreamJob(warehouse.spark, [[writer]], lambda: warehouse.read(LANDED_REQUESTS).drop("batch_id"))
+    return StreamJob(
+        warehouse.spark, [[writer]], lambda: warehouse.read(LANDED_REQUESTS).drop("batch_id")
+    )

@@ -13,6 +13,7 @@ from trawlwatch.functions.clock import DAY, MICROS
 from trawlwatch.runtime import run_together
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.scratch import scratch_folder
+from trawlwatch.sources.warehouse import SMALL_ROW_GROUPS
 from trawlwatch.streaming.feed import Feed, heartbeats
 from trawlwatch.streaming.job import StreamJob
 
@@ -30,7 +31,8 @@ def in_deliveries(
     at = F.unix_micros(arrival)
     first, last = rows.select(F.zeroifnull(F.min(at)), F.zeroifnull(F.max(at))).first()
     span = last + 1 - first
-    cuts = [F.timestamp_micros(F.lit(first + span * n // deliveries)) for n in range(deliveries + 1)]
+    offsets = [span * n // deliveries for n in range(deliveries + 1)]
+    cuts = [F.timestamp_micros(F.lit(first + offset)) for offset in offsets]
     parts = [rows.where((F.col(arrival) >= a) & (F.col(arrival) < b)) for a, b in pairwise(cuts)]
     if run_out_clock:
         closing = heartbeats(rows.sparkSession, last // MICROS + DAY, last // MICROS + 2 * DAY)
@@ -49,7 +51,8 @@ def play(job: StreamJob, *schedules: tuple[Feed, Sequence[DataFrame]]) -> DataFr
     for feed, deliveries in schedules:
         for turn, rows in enumerate(deliveries):
             name = f"delivery-{uuid.uuid4().hex}"
-            writes.append(partial(rows.write.parquet, (staging / name).path))
+            writer = rows.write.options(**SMALL_ROW_GROUPS)
+            writes.append(partial(writer.parquet, (staging / name).path))
             turns[turn].append((staging / name, Folder(spark, feed.path) / name))
     run_together(spark, *writes)
     for moves in turns.values():

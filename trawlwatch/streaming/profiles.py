@@ -27,7 +27,8 @@ def _merge_profiles(profiles: DataFrame) -> DataFrame:
 
 def ip_profiles_job(requests: DataFrame, folder: str) -> StreamJob:
     """Merge each batch into the table ``profiles``. No state is kept, so no request is too late."""
-    table = MergedTable(Folder(requests.sparkSession, folder) / "profiles", _SCHEMA, _merge_profiles)
+    place = Folder(requests.sparkSession, folder) / "profiles"
+    table = MergedTable(place, _SCHEMA, _merge_profiles)
     single_request_profiles = requests.where(is_attributable()).select(
         "src_ip",
         F.col("event_time").alias("first_seen"),

@@ -6,12 +6,10 @@ partitioned by date and not in join state. So either may run ahead by any distan
 reported at once and then completed as later requests arrive.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlwatch.dates import ONE_DAY
+from trawlwatch.dates import shifted
 from trawlwatch.functions.clock import DAY, HOUR, second_at_or_after, utc_date
 from trawlwatch.operators.intervals import BLOCK, with_enclosing_blocks, with_tiles
 from trawlwatch.operators.skew import skew_join
@@ -52,10 +50,10 @@ def reputation_alerts_job(requests: DataFrame, reports: DataFrame, folder: str)
         )
         of_new_reports = _matches(
             memory.read(_REPORTS, report_days).where(is_new),
-            memory.read(_REQUEST_COUNTS, _with_neighbours(report_days)),
+            memory.read(_REQUEST_COUNTS, shifted(report_days, -1, 0, 1)),
         )
         of_new_requests = _matches(
-            memory.read(_REPORTS, _with_neighbours(request_days)).where(~is_new),
+            memory.read(_REPORTS, shifted(request_days, -1, 0, 1)).where(~is_new),
             memory.read(_REQUEST_COUNTS, request_days).where(is_new),
         )
         findings.upsert(of_new_reports.union(of_new_requests), batch_id)
@@ -67,18 +65,14 @@ def reputation_alerts_job(requests: DataFrame, reports: DataFrame, folder: str)
     return StreamJob(spark, [writers], findings.read)
 
 
-def _with_neighbours(days: list[date]) -> set[date]:
-    return {day + step * ONE_DAY for day in days for step in (-1, 0, 1)}
-
-
 def _matches(reports: DataFrame, request_counts: DataFrame) -> DataFrame:
     """Partial findings. A report meets sums over a few blocks of time, never single requests."""
     second = F.col("second")
     listed = skew_join(request_counts, reports.select("src_ip").distinct(), ["src_ip"], "left_semi")
-    blocks = (
-        with_enclosing_blocks(listed.withColumn("second", F.unix_seconds("at")), "second", F.lit(DAY))
-        .groupBy("src_ip", *BLOCK)
-        .agg(F.sum("count").alias("count"), F.min(second).alias("first"), F.max(second).alias("last"))
+    timed = listed.withColumn("second", F.unix_seconds("at"))
+    in_blocks = with_enclosing_blocks(timed, "second", F.lit(DAY))
+    blocks = in_blocks.groupBy("src_ip", *BLOCK).agg(
+        F.sum("count").alias("count"), F.min(second).alias("first"), F.max(second).alias("last")
     )
     periods = reports.withColumn("listing", second_at_or_after("at")).selectExpr(
         "*",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.functions.clock import date_literal, time_slice, utc_date
 from trawlwatch.functions.requests import agent_key, agent_of_key, served_bytes
-from trawlwatch.operators.features import request_mix, requests_per_minute
+from trawlwatch.operators.features import measure_sessions
 from trawlwatch.operators.parse import with_path_classes
 from trawlwatch.operators.scoring import with_risk
 from trawlwatch.operators.sessions import TIMEOUT, VISITOR, VISITOR_SLICE, in_slices, slice_width
@@ -95,16 +95,10 @@ def _measured(sessions: DataFrame, requests: DataFrame, timeout: int) -> DataFra
         agent_key().alias("agent_key"),
         "session_start_ts",
         (end - start).alias("session_duration_sec"),
+        F.col("request_count").alias("session_event_count"),
     )
-    derived = {
-        "session_date": utc_date("session_start_ts"),
-        "user_agent": agent_of_key(),
-        "requests_per_minute": requests_per_minute(),
-        "mean_inter_request_gap": F.try_divide("session_duration_sec", F.col("request_count") - 1),
-    }
-    return (
-        with_path_classes(in_slices(requests, timeout).join(slices, VISITOR_SLICE))
-        .groupBy(*VISITOR, "session_start_ts", "session_duration_sec")
-        .agg(*request_mix())
-        .withColumns(derived)
+    members = with_path_classes(in_slices(requests, timeout).join(slices, VISITOR_SLICE))
+    mean_gap = F.try_divide("session_duration_sec", F.count("*") - 1)
+    return measure_sessions(members, [*VISITOR, "session_start_ts"], mean_gap).withColumns(
+        {"session_date": utc_date("session_start_ts"), "user_agent": agent_of_key()}
     )
