@@ -1,9 +1,6 @@
 """Scraping that slips past per-session rules: rotated agents, address farms, forged referers."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.addresses import is_ipv4, subnet_24
@@ -16,14 +13,12 @@ from trawlwatch.functions.clock import (
     time_slice,
     utc_date,
 )
-from trawlwatch.functions.paths import product_number, referring_page
+from trawlwatch.functions.paths import referring_page
 from trawlwatch.functions.requests import agent_key, agent_of_key, is_attributable
-from trawlwatch.functions.text import contains_any, equals_any
 from trawlwatch.operators.copies import unique_requests
-from trawlwatch.operators.ordering import SLICE_SECONDS, before_here, up_to_here, with_previous
-from trawlwatch.operators.sessions import TIMEOUT, VISITOR
+from trawlwatch.operators.ordering import before_here, with_previous
+from trawlwatch.operators.sessions import TIMEOUT
 from trawlwatch.operators.skew import skew_join
-from trawlwatch.sources.inputs import setting_rows
 from trawlwatch.sources.scratch import materialize
 
 
@@ -87,65 +82,6 @@ def _in_varied_groups(rows: DataFrame, group: list[str], value: str, least: int)
     return skew_join(rows, materialize(varieties.where(F.col("variety") >= least)), group)
 
 
-def sequential_id_walks(
-    requests: DataFrame, min_length: int = 10, max_pause: int = TIMEOUT
-) -> DataFrame:
-    """Runs in which an address fetched consecutive product numbers, one after the other.
-
-    Runs are found within each time slice. Only the first and the last run of a slice can continue
-    into another, so an address's window sees at most two rows per slice.
-    """
-    second = F.unix_seconds("event_time")
-    step = F.struct(second.alias("second"), product_number(F.col("path")).alias("product"))
-    steps = (
-        requests.where(is_attributable() & F.col("path").contains("/product/"))
-        .select("src_ip", time_slice(second, SLICE_SECONDS).alias("slice"), step.alias("step"))
-        .where(F.col("step.product").isNotNull())
-        .distinct()
-    )
-    in_slice = Window.partitionBy("src_ip", "slice").orderBy("first")
-    singles = steps.selectExpr(
-        "src_ip", "slice", "step AS first", "step AS last", "1 AS length"
-    ).withColumns(
-        {
-            "opens": F.lag("first").over(in_slice).isNull(),
-            "closes": F.lead("first").over(in_slice).isNull(),
-        }
-    )
-    at_edge, is_long = F.col("opens") | F.col("closes"), F.col("length") >= min_length
-    pieces = _joined_runs(singles, max_pause).where(at_edge | is_long)
-    walks = _joined_runs(pieces.withColumn("slice", F.when(~at_edge, F.col("slice"))), max_pause)
-    return walks.where(is_long).select(
-        "src_ip",
-        F.timestamp_seconds("first.second").alias("start_time"),
-        F.col("first.product").alias("first_product"),
-        F.timestamp_seconds("last.second").alias("end_time"),
-        F.col("last.product").alias("last_product"),
-        F.col("length").alias("walk_length"),
-    )
-
-
-def _joined_runs(runs: DataFrame, max_pause: int) -> DataFrame:
-    """Merge runs that continue each other within a slice. Runs without one meet only at edges."""
-    ordered = Window.partitionBy("src_ip", "slice").orderBy("first")
-    before, first = F.lag("last").over(ordered), F.col("first")
-    adjacent = F.col("slice").isNotNull() | (F.lag("closes").over(ordered) & F.col("opens"))
-    in_time = first.second - before.second <= max_pause
-    continues = adjacent & in_time & (first.product == before.product + 1)
-    return (
-        runs.withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("run", F.sum("starts").over(up_to_here(ordered)))
-        .groupBy("src_ip", "slice", "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("length").alias("length"),
-            F.bool_or("opens").alias("opens"),
-            F.bool_or("closes").alias("closes"),
-        )
-    )
-
-
 def forged_referers(requests: DataFrame, origin: str, max_age: int = TIMEOUT) -> DataFrame:
     """Per address and day, the referers that name a page of the site it had not just requested.
 
@@ -187,58 +123,3 @@ def forged_referers(requests: DataFrame, origin: str, max_age: int = TIMEOUT) ->
             (F.sum(unbacked) / F.sum("cites")).alias("unbacked_share"),
         )
     )
-
-
-def robots_violations(requests: DataFrame, robots_rules: DataFrame) -> DataFrame:
-    """For each visitor that read robots.txt, how many of its later requests the rules forbid."""
-    rules = setting_rows(robots_rules)
-    agents = sorted({rule.agent for rule in rules})
-    usable = requests.where(is_attributable() & F.col("path").isNotNull())
-    visits = usable.withColumn("agent_key", agent_key())
-    is_robots_file = equals_any(F.col("path"), ["/robots.txt"])
-    readers = materialize(
-        visits.where(is_robots_file)
-        .groupBy(VISITOR)
-        .agg(F.min("event_time").alias("first_read_time"))
-        .withColumn("addressed", _addressed_by(agents, agent_of_key()))
-    )
-    is_later = (F.col("event_time") > F.col("first_read_time")) & ~is_robots_file
-    judged = unique_requests(
-        skew_join(visits, readers, VISITOR),
-        *VISITOR,
-        "first_read_time",
-        is_later.alias("is_later"),
-        F.when(is_later & _is_forbidden(rules, agents), F.col("event_time")).alias("violation"),
-    )
-    return judged.groupBy("src_ip", agent_of_key().alias("user_agent"), "first_read_time").agg(
-        F.count_if("is_later").alias("later_requests"),
-        F.count("violation").alias("forbidden_requests"),
-        F.min("violation").alias("first_violation_time"),
-    )
-
-
-def _addressed_by(agents: list[str], user_agent: Column) -> Column:
-    """Per agent of the rules, whether its rules apply. Those for ``*`` apply if no others do."""
-    no = F.lit(False)
-    names = [agent for agent in agents if agent != "*"]
-    named = {name: F.coalesce(contains_any(user_agent, [name]), no) for name in names}
-    unnamed = ~reduce(or_, named.values(), no)
-    return F.array(*[named.get(name, unnamed) for name in agents])
-
-
-def _is_forbidden(rules: list[Row], agents: list[str]) -> Column:
-    """The longest matching prefix decides, and at equal length any permission wins."""
-
-    def matches(rule: Row) -> Column:
-        applies = F.col("addressed")[agents.index(rule.agent)]
-        return applies & F.col("path").startswith(rule.path_prefix)
-
-    def longest_match(disallowing: bool) -> Column:
-        lengths = [
-            F.when(matches(rule), len(rule.path_prefix))
-            for rule in rules
-            if (rule.directive == "disallow") == disallowing
-        ]
-        return F.array_max(F.array(F.lit(0), *lengths))
-
-    return longest_match(disallowing=True) > longest_match(disallowing=False)

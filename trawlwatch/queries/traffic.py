@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trawlwatch.analytics import evasion, traffic
+from trawlwatch.analytics import evasion, robots, traffic, walks
 from trawlwatch.queries.shared import SHOP_ORIGIN, requests
 from trawlwatch.sources.inputs import read_table
 
@@ -44,7 +44,7 @@ def subnet_swarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_id_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses that walk through consecutive product numbers."""
-    return evasion.sequential_id_walks(requests(spark, data_dir))
+    return walks.sequential_id_walks(requests(spark, data_dir))
 
 
 def forged_referers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +55,4 @@ def forged_referers(spark: SparkSession, data_dir: str) -> DataFrame:
 def robots_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every visitor that read robots.txt against the shop's crawling rules."""
     rules = read_table(spark, data_dir, "robots_rules")
-    return evasion.robots_violations(requests(spark, data_dir), rules)
+    return robots.robots_violations(requests(spark, data_dir), rules)
