@@ -126,6 +126,27 @@ def test_a_backfill_carries_on_past_failed_dates_and_reports_them_all(copied_run
     assert files_of(copied_run, DAY_1) == before[0] and files_of(copied_run, DAY_3) != before[1]
 
 
+def test_a_run_that_was_stopped_is_repaired_by_starting_it_again(
+    finished_run, warehouse, lookup, monkeypatch
+):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def run():
+        in_two_batches = Config(dates_per_batch=2)
+        return backfill(warehouse, lookup, start_date=DAY_1, end_date=DAY_3, config=in_two_batches)
+
+    stages.ingest(warehouse, frame(warehouse.spark, "access_log", list(map(line, TEXTS))))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(stages, "enrich", stop)
+        run()
+    assert warehouse.read(layers.MANIFESTS).isEmpty()
+    metrics = ["process_date", *layers.RUN_METRICS]
+    assert_same_rows(run().select(metrics), finished_run.read(layers.MANIFESTS).select(metrics))
+    verdicts = layers.SUSPICIOUS_SESSIONS
+    assert_same_rows(warehouse.read(verdicts), finished_run.read(verdicts))
+
+
 def test_a_late_line_before_midnight_repairs_two_dates_once(copied_run, lookup):
     late = frame(copied_run.spark, "access_log", [line(log_text(DAY - 300, ip="192.0.2.2"))])
     untouched = files_of(copied_run, DAY_3)

@@ -43,6 +43,13 @@ def test_hops_take_the_shortest_way_and_ignore_loops(spark):
     assert rows(found) == [("a", 0), ("b", 1), ("c", 2), ("d", 1), ("e", 2)]
 
 
+def test_hops_follow_a_long_trail_that_keeps_linking_back(spark):
+    trail = "abcdefghijklmnop"
+    links = [*pairwise(trail), *[(later, earlier) for earlier, later in combinations(trail, 2)]]
+    found = hop_distances(pairs_frame(spark, "string", ["source", "target"], links), "a")
+    assert rows(found) == [(node, hops) for hops, node in enumerate(trail)]
+
+
 @pytest.mark.parametrize(("max_unsplit_group", "least_recall"), [(1000, 1), (1, 0.95)])
 def test_similar_addresses_are_found_with_exact_overlaps(spark, max_unsplit_group, least_recall):
     random = Random(1)

@@ -2,7 +2,7 @@
 
 The summary is a blocked Bloom filter stored as a table, one row per block. It is built by an
 aggregate and probed by a join, so it never has to fit on one machine. It can mistake about one new
-address in a few thousand for a known one, and never the other way.
+address in a thousand for a known one, and never the other way.
 """
 
 from functools import reduce

@@ -16,6 +16,11 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def instant_literal(epoch_micros: int | None) -> Column:
+    """A timestamp constant. Instants travel as numbers, which no machine's time zone can shift."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
 def time_slice(second: Column, width: int) -> Column:
     """The number of the ``width``-second stretch of time that an epoch second lies in."""
     return F.floor(second / width)

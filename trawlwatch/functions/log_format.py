@@ -7,26 +7,26 @@ from trawlwatch.functions.text import regex_groups
 
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _TIMESTAMP_SHAPE = r"^\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
-
-_BARE = r"(\S+)"
 _BRACKETED = r"\[([^\]]+)\]"
-_QUOTED = r'"([^"]*)"'
-
-# The fields of the combined log format, in line order, with how each is written.
-_LAYOUT = {
-    "src_ip": _BARE,
-    "ident": _BARE,
-    "auth_user": _BARE,
-    "timestamp_text": _BRACKETED,
-    "request": _QUOTED,
-    "status_text": r"(\d{3})",
-    "bytes_text": _BARE,
-    "referer": _QUOTED,
-    "user_agent": _QUOTED,
-}
-# The optional last field keeps its opening quote, which tells an empty one from an absent one.
-_LINE_PATTERN = r"^\s*" + r"\s+".join(_LAYOUT.values()) + r'(?:\s+("[^"]*)")?\s*\z'
-_LINE_GROUPS = len(_LAYOUT) + 1
+
+# The fields of the combined log format and the pattern of a line that holds them. An optional last
+# field is captured with its opening quote, which tells an empty one from an absent one.
+_FIELDS = (
+    "src_ip",
+    "ident",
+    "auth_user",
+    "timestamp_text",
+    "request",
+    "status_text",
+    "bytes_text",
+    "referer",
+    "user_agent",
+)
+_LINE_PATTERN = (
+    r'^\s*(\S+)\s+(\S+)\s+(\S+)\s+\[([^\]]+)\]\s+"([^"]*)"\s+(\d{3})\s+(\S+)'
+    r'\s+"([^"]*)"\s+"([^"]*)"(?:\s+("[^"]*)")?\s*\z'
+)
+_LINE_GROUPS = len(_FIELDS) + 1
 
 # The generic URI split of RFC 3986. Spark's parse_url rejects targets that servers do log.
 _TARGET_PATTERN = (
@@ -70,8 +70,8 @@ def match_line(line: Column) -> Column:
 def line_fields(match: Column) -> dict[str, Column]:
     """``well_formed`` and the raw fields of a matched line, null unless it is well formed."""
     well_formed = F.size(match) == _LINE_GROUPS
-    fields = {name: F.when(well_formed, F.get(match, at)) for at, name in enumerate(_LAYOUT)}
-    extra = F.get(match, len(_LAYOUT))
+    fields = {name: F.when(well_formed, F.get(match, at)) for at, name in enumerate(_FIELDS)}
+    extra = F.get(match, len(_FIELDS))
     return {
         "well_formed": well_formed,
         **fields,

@@ -14,6 +14,8 @@ from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.scratch import materialize, materialize_counting, scratch_folder, stored
 
+_STEPS_PER_PRUNING = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for undirected ``(node, neighbour)`` edges between different nodes.
@@ -93,20 +95,22 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
 def hop_distances(links: DataFrame, start: str) -> DataFrame:
     """``(node, hops)`` for every node that directed ``(source, target)`` links lead to from start.
 
-    A breadth-first search: each step follows only the links of the nodes found last, and writes
-    only the nodes that are new.
+    A breadth-first search: each step follows the links of the nodes found last and writes only the
+    new nodes. Links into known nodes are dropped every few steps, so a long thin tail is cheap.
     """
     spark = links.sparkSession
     links = materialize(links.distinct())
     folder = scratch_folder(spark, "hops")
-    found = small_frame(spark, "node string", [{"node": start}])
+    found, since_pruning = small_frame(spark, "node string", [{"node": start}]), []
     for hops in count():
         written = Observation()
         counted = found.observe(written, F.count("*").alias("nodes"))
         frontier = stored(counted, f"{folder}/hops={hops}")
-        reached = spark.read.schema("node string, hops int").parquet(folder)
         if not written.get["nodes"]:
-            return reached
-        followed = links.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
-        targets = followed.select(F.col("target").alias("node")).distinct()
-        found = targets.join(reached, "node", "left_anti")
+            return spark.read.schema("node string, hops int").parquet(folder)
+        since_pruning.append(frontier.toDF("target"))
+        known = reduce(DataFrame.union, since_pruning)
+        followed = links.join(frontier.toDF("source"), "source", "left_semi")
+        found = followed.select("target").distinct().join(known, "target", "left_anti").toDF("node")
+        if len(since_pruning) == _STEPS_PER_PRUNING:
+            links, since_pruning = materialize(links.join(known, "target", "left_anti")), []

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_BUCKETS = 2**16
@@ -18,6 +18,8 @@ def skew_join(
     partitions. But it splits only where both sides come straight from a shuffle, which a table that
     was just aggregated by the key does not. Joining on the key's hash too makes that always so.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
     rows, table = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return rows.join(table, ["key_hash", *keys], how).drop("key_hash")
 
@@ -30,9 +32,8 @@ def find_hot_keys(
     Rows are counted in a fixed number of hash buckets, so the count shuffles next to nothing and
     its result is bounded. A bucket is hot above both ``max_key_rows`` and twice the average.
     """
-    bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
-    size = F.count("*")
-    average = F.sum(size).over(Window.partitionBy()) / KEY_BUCKETS
-    is_hot = (size > F.greatest(F.lit(max_key_rows), 2 * average)).alias("is_hot")
-    hot = rows.groupBy(bucket.alias("bucket")).agg(is_hot).where("is_hot").collect()
-    return bucket.isin([row.bucket for row in hot]) if hot else None
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})"
+    sizes = rows.groupBy(F.expr(bucket).alias("bucket")).count().toArrow().to_pandas()
+    limit = max(max_key_rows, 2 * sizes["count"].sum() / KEY_BUCKETS)
+    hot = sizes["bucket"][sizes["count"] > limit]
+    return None if hot.empty else F.expr(f"{bucket} IN ({', '.join(map(str, hot))})")

@@ -50,7 +50,7 @@ def replay_lines(
 def _append_new(
     warehouse: Warehouse, layer: Layer, rows: DataFrame, dates: list[date] | None
 ) -> None:
-    # The stored lines far outnumber the new ones, so they are narrowed down before any shuffle.
+    # Joined in this direction, a few new lines can be broadcast and the stored ones not shuffled.
     identity = ["line_id", "source_file"]
     known = warehouse.read(layer, dates).join(rows, identity, "left_semi")
     warehouse.append(layer, rows.join(known, identity, "left_anti"))

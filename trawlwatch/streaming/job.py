@@ -100,9 +100,12 @@ def _checkpointed(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    # State partitions are never coalesced, so by default there is one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**STREAM_DEFAULTS, **partitions}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

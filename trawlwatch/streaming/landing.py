@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlwatch.functions.clock import utc_date
+from trawlwatch.functions.clock import instant_literal, utc_date
 from trawlwatch.operators.ingest import undated_lines, with_line_date
 from trawlwatch.operators.parse import (
     OTHER_DATE,
@@ -90,7 +90,7 @@ def request_dedup_job(requests: DataFrame, folder: str) -> StreamJob:
     def land(batch: DataFrame, batch_id: int) -> None:
         at = F.unix_micros("ingested_at")
         days, first, last = batch.select(F.collect_set("event_date"), F.min(at), F.max(at)).first()
-        span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
+        span = instant_literal(first), instant_literal(last)
         landed = warehouse.read(LANDED_REQUESTS, days, with_undated=True).where(
             F.col("ingested_at").between(*span) & (F.col("batch_id") < batch_id)
         )

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlwatch.functions.clock import DAY, MICROS
+from trawlwatch.functions.clock import DAY, MICROS, instant_literal
 from trawlwatch.runtime import run_together
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.scratch import scratch_folder
@@ -31,8 +31,7 @@ def in_deliveries(
     at = F.unix_micros(arrival)
     first, last = rows.select(F.zeroifnull(F.min(at)), F.zeroifnull(F.max(at))).first()
     span = last + 1 - first
-    offsets = [span * n // deliveries for n in range(deliveries + 1)]
-    cuts = [F.timestamp_micros(F.lit(first + offset)) for offset in offsets]
+    cuts = [instant_literal(first + span * n // deliveries) for n in range(deliveries + 1)]
     parts = [rows.where((F.col(arrival) >= a) & (F.col(arrival) < b)) for a, b in pairwise(cuts)]
     if run_out_clock:
         closing = heartbeats(rows.sparkSession, last // MICROS + DAY, last // MICROS + 2 * DAY)

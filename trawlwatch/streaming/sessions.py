@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
-from trawlwatch.functions.clock import date_literal, time_slice, utc_date
+from trawlwatch.functions.clock import instant_literal, time_slice, utc_date
 from trawlwatch.functions.requests import agent_key, agent_of_key, served_bytes
 from trawlwatch.operators.features import measure_sessions
 from trawlwatch.operators.parse import with_path_classes
@@ -54,8 +54,8 @@ def session_verdicts_job(requests: DataFrame, folder: str, config: Config = DEFA
     """Score each finished session by the detection rules into ``session_verdicts``.
 
     Exact distinct counts would need every path of an open session in its state, without bound for
-    a crawler. So requests are landed in a table first, and a session is measured from the dates it
-    spans once it has finished.
+    a crawler. So requests are landed in a table first, and finished sessions are measured from it.
+    A batch scans back to the start of its longest session, so busy sites want a long interval.
     """
     warehouse = Warehouse(requests.sparkSession, folder)
     timeout = config.session_timeout_seconds
@@ -67,11 +67,10 @@ def session_verdicts_job(requests: DataFrame, folder: str, config: Config = DEFA
     def score(batch: DataFrame, batch_id: int) -> None:
         sessions = batch.persist()
         try:
-            span = F.min(utc_date("session_start_ts")), F.max(utc_date("session_end_ts"))
+            span = F.min(F.unix_micros("session_start_ts")), F.max(F.unix_micros("session_end_ts"))
             first, last = sessions.select(*span).first()
             if first is not None:
-                in_span = F.col("event_date").between(date_literal(first), date_literal(last))
-                measured = _measured(sessions, landed.read().where(in_span), timeout)
+                measured = _measured(sessions, _between(landed.read(), first, last), timeout)
                 warehouse.append_batch(SESSION_VERDICTS, with_risk(measured, config), batch_id)
         finally:
             sessions.unpersist()
@@ -85,6 +84,13 @@ def session_verdicts_job(requests: DataFrame, folder: str, config: Config = DEFA
     )
 
 
+def _between(landed: DataFrame, first_micros: int, last_micros: int) -> DataFrame:
+    """Landed requests in a span of time, skipping other dates' folders and other hours' files."""
+    first, last = instant_literal(first_micros), instant_literal(last_micros)
+    on_dates = F.col("event_date").between(utc_date(first), utc_date(last))
+    return landed.where(on_dates & F.col("event_time").between(first, last))
+
+
 def _measured(sessions: DataFrame, requests: DataFrame, timeout: int) -> DataFrame:
     """The features of finished sessions. A visitor's time slice belongs to one session at most."""
     start, end = F.unix_seconds("session_start_ts"), F.unix_seconds("session_end_ts")
