@@ -1,11 +1,11 @@
 """The process dates that a job is asked to work on."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 DateLike = date | str
 # One process date, several, or None for every date that the input holds.
-ProcessDates = DateLike | Iterable[DateLike] | None
+ProcessDates = DateLike | Collection[DateLike] | None
 
 
 def as_date(value: DateLike) -> date:

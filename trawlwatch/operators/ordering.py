@@ -63,7 +63,10 @@ def running_totals(
         name: F.col("offsets")[name] + F.sum(amount).over(in_range)
         for name, amount in amounts.items()
     }
-    return ranged.join(offsets, piece).withColumns(running).drop("order_range", "offsets")
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = ranged.join(offsets, piece).repartitionById(tasks, "order_range")
+    return placed.withColumns(running).drop("order_range", "offsets")
 
 
 def order_within_slices(
@@ -76,43 +79,62 @@ def order_within_slices(
     """Join rows to their time slices and order each slice by ``second``, then ``tiebreak``.
 
     Adds ``slice_position``, from 1, and ``second_before``, the second of the slice's previous row.
-    ``slices`` has one row per key, with its size in ``slice_rows``. A slice is normally sorted by
-    one task. One that is too large for that, such as a flood or a row delivered millions of times,
-    is spread over ranges instead.
+    ``slices`` has one row per key, with its size in ``slice_rows``. A slice with more than
+    ``max_slice_rows`` is cut into seconds, and a second with more than that, such as one row
+    delivered millions of times, into ranges.
     """
-    is_crowded = F.col("slice_rows") > max_slice_rows
-    slices, crowded_count = materialize_counting(slices, is_crowded)
+    ordinary, crowded = _joined_apart(rows, slices, key, F.col("slice_rows") > max_slice_rows)
     in_slice = Window.partitionBy(key).orderBy("second", tiebreak)
-    places = {
-        "slice_position": F.row_number().over(in_slice).cast("bigint"),
-        "second_before": F.lag("second").over(in_slice),
-    }
-    if not crowded_count:
-        return rows.join(slices, key).withColumns(places)
-    crowded = materialize(slices.where(is_crowded))
-    ordinary = skew_join(rows, crowded, key, "left_anti").join(slices, key).withColumns(places)
-    return ordinary.unionByName(_order_flood(skew_join(rows, crowded, key), key, tiebreak))
-
-
-def _order_flood(rows: DataFrame, key: list[str], tiebreak: str) -> DataFrame:
-    # A serial number lets a range end in the middle of a group of copies.
-    flood = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
-    seconds_in_slice = Window.partitionBy(key).orderBy("second")
-    seconds = flood.groupBy(*key, "second").agg(
-        F.zeroifnull(F.sum(F.count("*")).over(before_here(seconds_in_slice))).alias("earlier_rows"),
-        F.lag("second").over(seconds_in_slice).alias("second_before"),
+    ordered = ordinary.withColumns(
+        {
+            "slice_position": F.row_number().over(in_slice).cast("bigint"),
+            "second_before": F.lag("second").over(in_slice),
+        }
     )
-    opens_second = F.col("slice_position") == F.col("earlier_rows") + 1
-    second_before = F.when(opens_second, F.col("second_before")).otherwise(F.col("second"))
-    order = ["second", tiebreak, "serial"]
-    numbered = running_totals(flood, key, order, {"slice_position": F.lit(1)})
-    return (
-        skew_join(numbered, seconds, [*key, "second"])
-        .withColumn("second_before", second_before)
-        .drop("serial", "earlier_rows", "totals")
+    if crowded is None:
+        return ordered
+    by_second = _order_second_by_second(crowded, key, tiebreak, max_slice_rows)
+    return ordered.union(by_second.select(ordered.columns))
+
+
+def _order_second_by_second(
+    rows: DataFrame, key: list[str], tiebreak: str, max_rows: int
+) -> DataFrame:
+    second_key, size = [*key, "second"], F.count("*")
+    in_slice = Window.partitionBy(key).orderBy("second")
+    seconds = rows.groupBy(second_key).agg(
+        size.alias("second_rows"),
+        F.zeroifnull(F.sum(size).over(before_here(in_slice))).alias("earlier_rows"),
+        F.lag("second").over(in_slice).alias("earlier_second"),
+    )
+    busy, flood = _joined_apart(rows, seconds, second_key, F.col("second_rows") > max_rows)
+    in_second = Window.partitionBy(second_key).orderBy(tiebreak)
+    numbered = busy.withColumn("place", F.row_number().over(in_second))
+    if flood is not None:
+        # A serial number lets a range end in the middle of a group of copies.
+        flood = materialize(flood.withColumn("serial", F.monotonically_increasing_id()))
+        spread = running_totals(flood, second_key, [tiebreak, "serial"], {"place": F.lit(1)})
+        numbered = numbered.union(spread.select(numbered.columns))
+    place = F.col("place")
+    return numbered.withColumns(
+        {
+            "slice_position": F.col("earlier_rows") + place,
+            "second_before": F.when(place == 1, F.col("earlier_second")).otherwise(F.col("second")),
+        }
     )
 
 
+def _joined_apart(
+    rows: DataFrame, groups: DataFrame, key: list[str], is_large: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """Rows joined to their groups: those of small groups, and those of large ones if any exist."""
+    groups, large_count = materialize_counting(groups, is_large)
+    if not large_count:
+        return rows.join(groups, key), None
+    large = materialize(groups.where(is_large))
+    return skew_join(rows, large, key, "left_anti").join(groups, key), skew_join(rows, large, key)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

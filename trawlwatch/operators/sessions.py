@@ -55,7 +55,7 @@ def summarize_slices(sliced: DataFrame, *measures: Column) -> DataFrame:
 
 
 def link_slices(
-    slices: DataFrame, timeout: Column | int = TIMEOUT, apart_by: tuple[str, ...] = ()
+    slices: DataFrame, timeout: int = TIMEOUT, apart_by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Chain slice summaries into sessions, separately for each value of the ``apart_by`` columns.
 

@@ -7,9 +7,11 @@ job and give the same rows as running them singly. Any stage can be run again at
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import ProcessDates, as_dates, shifted
+from trawlwatch.functions.clock import DAY, date_literal
 from trawlwatch.operators import summaries
 from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.features import session_features
@@ -53,24 +55,25 @@ def sessionize(warehouse: Warehouse, dates: ProcessDates = None, config: Config
     timeout = config.session_timeout_seconds
     normalized = warehouse.read(layers.NORMALIZED_EVENTS, dates)
     requests = normalized.withColumnRenamed("line_id", "event_id")
-    days_before = None if dates is None else _requests_of_days_before(warehouse, as_dates(dates))
+    days_before = normalized if dates is None else _look_back(warehouse, as_dates(dates), timeout)
     if config.sampling.enabled:
-        days_before = requests if days_before is None else days_before
         requests = first_requests_of_day(requests, config.sampling.rows_per_day)
     sessionized = sessionize_daily(requests, timeout, days_before)
     warehouse.write(layers.SESSIONIZED_EVENTS, sessionized, dates)
 
 
-def _requests_of_days_before(warehouse: Warehouse, dates: list[date]) -> DataFrame:
-    """A day that has not run yet is parsed on the fly, so the order of runs changes no session."""
+def _look_back(warehouse: Warehouse, dates: list[date], timeout: int) -> DataFrame:
+    """The requests of the day before each date, skipping what lies before the first look-back.
+
+    A day that has not run yet is parsed on the fly, so the order of runs changes no session.
+    """
     wanted = shifted(dates, -1)
     requests = warehouse.read(layers.NORMALIZED_EVENTS, wanted)
-    unparsed = wanted.intersection(warehouse.stored_dates(layers.RAW_LOGS)).difference(
-        warehouse.stored_dates(layers.NORMALIZED_EVENTS)
-    )
-    if not unparsed:
-        return requests
-    return requests.unionByName(parsed_events(warehouse.read(layers.RAW_LOGS, unparsed)))
+    logged = wanted.intersection(warehouse.stored_dates(layers.RAW_LOGS))
+    if unparsed := logged.difference(warehouse.stored_dates(layers.NORMALIZED_EVENTS)):
+        requests = requests.unionByName(parsed_events(warehouse.read(layers.RAW_LOGS, unparsed)))
+    first_day = F.unix_date(date_literal(min(dates, default=date.max))).cast("bigint")
+    return requests.where(F.col("event_time") >= F.timestamp_seconds(first_day * DAY - timeout))
 
 
 def measure(warehouse: Warehouse, dates: ProcessDates = None) -> None:

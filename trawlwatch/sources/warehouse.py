@@ -64,7 +64,8 @@ class Warehouse:
         Spark's dynamic overwrite leaves a date alone if it gets no rows, which would keep stale
         results. Such a date is overwritten with an empty file instead.
         """
-        outdated = [] if dates is None else self._stored_among(layer, dates)
+        dates = None if dates is None else as_dates(dates)
+        outdated = set(dates).intersection(self.stored_dates(layer)) if dates else set()
         measures = [F.count("*").alias("rows")]
         if outdated:
             measures.append(F.collect_set(F.col(layer.date_column).cast("string")).alias("dates"))
@@ -96,9 +97,6 @@ class Warehouse:
     def _partition(self, layer: Layer, day: DateLike) -> str:
         return (self.folder(layer) / f"{layer.date_column}={day}").path
 
-    def _stored_among(self, layer: Layer, dates: ProcessDates) -> list[date]:
-        return sorted(set(self.stored_dates(layer)) & set(as_dates(dates)))
-
     def _empty_partition(self, layer: Layer, day: date) -> None:
         nothing = small_frame(self.spark, layer.schema).drop(layer.date_column)
         nothing.write.format(layer.file_format).mode("overwrite").save(self._partition(layer, day))
