@@ -1,10 +1,13 @@
+import gzip
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.rows import write_tables
+from tests.rows import DAY_1, DAY_3, THREE_DAYS, write_tables
+from trawlwatch import cli
 from trawlwatch.runtime import open_session
 from trawlwatch.sources.warehouse import Warehouse
 
@@ -49,6 +52,25 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def finished_run(spark, tmp_path_factory) -> Warehouse:
+    """Three days, taken from a compressed log file to manifests by the command line."""
+    folder = tmp_path_factory.mktemp("run")
+    (folder / "access.log.gz").write_bytes(gzip.compress("\n".join(THREE_DAYS).encode()))
+    (folder / "hosts.csv").write_text("client,hostname,alias_list\n192.0.2.9,host.example,[]\n")
+    place = ["--warehouse", str(folder / "warehouse")]
+    days = ["--start-date", str(DAY_1), "--end-date", str(DAY_3)]
+    assert cli.main(["ingest", *place, "--logs", str(folder / "access.log.gz")], spark) == 0
+    assert cli.main(["run", *place, "--hostnames", str(folder / "hosts.csv"), *days], spark) == 0
+    return Warehouse(spark, place[1])
+
+
+@pytest.fixture
+def copied_run(finished_run, warehouse) -> Warehouse:
+    shutil.copytree(finished_run.root, warehouse.root)
+    return warehouse
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change settings that the session leaves at their defaults, for the length of one test."""

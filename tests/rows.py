@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trawlwatch.functions.clock import DAY, HOUR
 from trawlwatch.sources.inputs import SCHEMAS
 
 START = datetime(2025, 3, 3)
@@ -52,6 +53,19 @@ def log_text(
     return f'{ip} - - [{stamp}] "{request_line}" 200 {size} "{referer}" "{agent}" "-"'
 
 
+# The second and third lines are one session over midnight; the last two are broken on purpose.
+THREE_DAYS = [
+    log_text(HOUR),
+    log_text(DAY - 60),
+    log_text(DAY + 60),
+    log_text(DAY + 300, ip="192.0.2.2"),
+    log_text(DAY + 9 * HOUR),
+    log_text(2 * DAY + HOUR, referer="https://shop.example/"),
+    log_text(2 * HOUR, size="many"),
+    "no timestamp",
+]
+
+
 def line(text: str, received: float = 0, **changes) -> dict:
     return {"raw_line": text, "received_at": at(received), "source_file": "web1/a.log", **changes}
 

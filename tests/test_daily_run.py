@@ -1,8 +1,6 @@
 """Whole runs: reruns, backfills, failures, replays and what they record."""
 
-import gzip
 import json
-import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -10,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, records, rows
-from tests.rows import DAY_1, DAY_2, DAY_3, DAY_4, frame, line, log_text, write_tables
-from trawlwatch import Config, Warehouse, cli
+from tests.rows import DAY_1, DAY_2, DAY_3, DAY_4, THREE_DAYS, frame, line, log_text, write_tables
+from trawlwatch import Config
 from trawlwatch.config import Sampling
-from trawlwatch.functions.clock import DAY, HOUR
+from trawlwatch.functions.clock import DAY
 from trawlwatch.operators.validation import with_validation
 from trawlwatch.plans import monitoring, stages
 from trawlwatch.plans.daily_run import RunFailed, backfill, run_day
@@ -22,37 +20,6 @@ from trawlwatch.queries.runs import run_manifests
 from trawlwatch.sources import layers
 from trawlwatch.sources.frames import small_frame
 
-# The second and third lines are one session over midnight; the last two are broken on purpose.
-TEXTS = [
-    log_text(HOUR),
-    log_text(DAY - 60),
-    log_text(DAY + 60),
-    log_text(DAY + 300, ip="192.0.2.2"),
-    log_text(DAY + 9 * HOUR),
-    log_text(2 * DAY + HOUR, referer="https://shop.example/"),
-    log_text(2 * HOUR, size="many"),
-    "no timestamp",
-]
-
-
-@pytest.fixture(scope="module")
-def finished_run(spark, tmp_path_factory) -> Warehouse:
-    """Three days, taken from a compressed log file to manifests by the command line."""
-    folder = tmp_path_factory.mktemp("run")
-    (folder / "access.log.gz").write_bytes(gzip.compress("\n".join(TEXTS).encode()))
-    (folder / "hosts.csv").write_text("client,hostname,alias_list\n192.0.2.9,host.example,[]\n")
-    place = ["--warehouse", str(folder / "warehouse")]
-    days = ["--start-date", str(DAY_1), "--end-date", str(DAY_3)]
-    assert cli.main(["ingest", *place, "--logs", str(folder / "access.log.gz")], spark) == 0
-    assert cli.main(["run", *place, "--hostnames", str(folder / "hosts.csv"), *days], spark) == 0
-    return Warehouse(spark, place[1])
-
-
-@pytest.fixture
-def copied_run(finished_run, warehouse) -> Warehouse:
-    shutil.copytree(finished_run.root, warehouse.root)
-    return warehouse
-
 
 @pytest.fixture
 def lookup(spark):
@@ -84,17 +51,8 @@ def test_text_lines_remember_their_file(finished_run):
     assert source_file.endswith("access.log.gz")
 
 
-def test_the_layers_can_be_inspected_and_queried_as_sql(spark, finished_run, capsys):
-    place = ["--warehouse", finished_run.root]
-    assert cli.main(["inspect", *place, "--process-date", str(DAY_2)], spark) == 0
-    report = capsys.readouterr().out
-    assert "192.0.2.2" in report and "timestamp_missing" in report and str(DAY_3) not in report
-    cli.main(["sql", "SELECT 'days=' || count(*) FROM daily_abuse_summary", *place], spark)
-    assert "days=2" in capsys.readouterr().out
-
-
 def test_a_date_run_alone_and_first_equals_that_date_in_a_range(finished_run, warehouse, lookup):
-    stages.ingest(warehouse, frame(warehouse.spark, "access_log", list(map(line, TEXTS))))
+    stages.ingest(warehouse, frame(warehouse.spark, "access_log", list(map(line, THREE_DAYS))))
     verdicts = run_day(warehouse, lookup, DAY_2)
     assert_same_rows(verdicts, finished_run.read(layers.SUSPICIOUS_SESSIONS, DAY_2))
     assert warehouse.stored_dates(layers.NORMALIZED_EVENTS) == [DAY_2]
@@ -136,7 +94,7 @@ def test_a_run_that_was_stopped_is_repaired_by_starting_it_again(
         in_two_batches = Config(dates_per_batch=2)
         return backfill(warehouse, lookup, start_date=DAY_1, end_date=DAY_3, config=in_two_batches)
 
-    stages.ingest(warehouse, frame(warehouse.spark, "access_log", list(map(line, TEXTS))))
+    stages.ingest(warehouse, frame(warehouse.spark, "access_log", list(map(line, THREE_DAYS))))
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(stages, "enrich", stop)
         run()
@@ -159,14 +117,6 @@ def test_a_late_line_before_midnight_repairs_two_dates_once(copied_run, lookup):
     assert files_of(copied_run, DAY_3) == untouched
 
 
-def test_a_single_stage_runs_under_other_settings(spark, copied_run, tmp_path):
-    (tmp_path / "lenient.toml").write_text('[thresholds]\nmissing_referer_ratio = "off"')
-    options = ["--warehouse", copied_run.root, "--config", str(tmp_path / "lenient.toml")]
-    assert cli.main(["stage", "score", *options, "--process-date", str(DAY_1)], spark) == 0
-    flagged = copied_run.read(layers.SUSPICIOUS_SESSIONS).where("risk_band != 'benign'")
-    assert rows(flagged.select("session_date").distinct()) == [(DAY_2,)]
-
-
 def test_a_sampled_run_still_looks_back_at_the_whole_day_before(copied_run):
     stages.sessionize(copied_run, [DAY_1, DAY_2], Config(sampling=Sampling(True, rows_per_day=1)))
     sessionized = copied_run.read(layers.SESSIONIZED_EVENTS, [DAY_1, DAY_2])
@@ -212,16 +162,3 @@ def test_a_manifest_records_timing_and_failed_validation(spark, tmp_path):
     assert manifest["status"] == "failed"
     assert manifest["error_message"] == "run-level validation failed"
     assert manifest["validation_errors"] == "quarantined_raw_lines > raw_partition_rows"
-
-
-@pytest.mark.parametrize(
-    "arguments",
-    [
-        "run --warehouse w --hostnames h",
-        "run --warehouse w --hostnames h --process-date 2025-03-03 --end-date 2025-03-04",
-        "stage enrich --warehouse w --process-date 2025-03-03",
-    ],
-)
-def test_the_command_line_refuses_unclear_arguments(arguments):
-    with pytest.raises(SystemExit):
-        cli.parse_arguments(arguments.split())

@@ -76,11 +76,12 @@ def context_signals_by_band(scored: DataFrame) -> DataFrame:
         tagged = F.count_if(F.col("context_tag") == tag)
         share = _percentage(tagged, sessions).alias(f"{tag.removesuffix('_candidate')}_pct")
         columns += [tagged.alias(tag), share]
-    return scored.groupBy("risk_band").agg(*columns)
+    return scored.groupBy("risk_band").agg(*columns).sort(severity_rank())
 
 
 def suspicious_ip_distribution(scored: DataFrame) -> DataFrame:
     """How many addresses have one, a few or many medium- and high-risk sessions."""
+    labels = [*SESSION_BUCKETS, "20+"]
     fitting = [F.when(F.col("count") <= most, label) for label, most in SESSION_BUCKETS.items()]
     addresses = F.count("*")
     in_all_buckets = F.sum(addresses).over(Window.partitionBy())
@@ -88,11 +89,12 @@ def suspicious_ip_distribution(scored: DataFrame) -> DataFrame:
         scored.where(is_elevated())
         .groupBy("src_ip")
         .count()
-        .groupBy(F.coalesce(*fitting, F.lit("20+")).alias("suspicious_sessions_bucket"))
+        .groupBy(F.coalesce(*fitting, F.lit(labels[-1])).alias("suspicious_sessions_bucket"))
         .agg(
             addresses.alias("ip_count"),
             _percentage(addresses, in_all_buckets).alias("percentage"),
         )
+        .sort(F.array_position(F.lit(labels), F.col("suspicious_sessions_bucket")))
     )
 
 
