@@ -1,7 +1,7 @@
 """Whole runs: reruns, backfills, failures, replays and what they record."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -16,7 +16,7 @@ from trawlwatch.operators.validation import with_validation
 from trawlwatch.plans import monitoring, stages
 from trawlwatch.plans.daily_run import RunFailed, backfill, run_day
 from trawlwatch.plans.replay import replay_lines
-from trawlwatch.queries.runs import run_manifests
+from trawlwatch.queries.runs import daily_detection_run, run_manifests
 from trawlwatch.sources import layers
 from trawlwatch.sources.frames import small_frame
 
@@ -152,6 +152,15 @@ def test_inspection_reports_missing_layers(warehouse):
     assert rows(inspected.select("is_stored", "row_count")) == [(False, 0)] * 7
 
 
+def test_lines_dated_at_the_ends_of_the_calendar_do_not_stop_a_run(spark, tmp_path):
+    stamps = ["01/Jan/0001:00:00:00 +0000", "01/Jan/0001:00:00:00 +0100"]
+    stamps += ["31/Dec/9999:23:59:59 +0000", "31/Dec/9999:23:59:59 -0100"]
+    texts = [f'192.0.2.1 - - [{stamp}] "GET /" 200 1 "-" "-"' for stamp in stamps]
+    write_tables(tmp_path, access_log=[line(text) for text in (*texts, log_text())])
+    verdicts = daily_detection_run(spark, str(tmp_path))
+    assert rows(verdicts.select("session_date")) == [(date.min,), (DAY_1,), (date.max,)]
+
+
 def test_a_manifest_records_timing_and_failed_validation(spark, tmp_path):
     write_tables(tmp_path, access_log=[line(log_text()), line(""), line("")])
     (manifest,) = records(run_manifests(spark, str(tmp_path)))

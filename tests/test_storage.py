@@ -1,7 +1,9 @@
 """The warehouse, merged tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import rows
@@ -42,6 +44,16 @@ def test_reading_a_date_lists_no_other(warehouse):
     assert files and all(f"session_date={DAY_2}" in path for path in files)
 
 
+def test_stored_times_have_statistics_and_the_session_keeps_its_settings(spark, warehouse):
+    before = spark.conf.getAll
+    store(warehouse, [session()], None)
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    metadata = pq.read_metadata(file)
+    column = metadata.row_group(0).column(metadata.schema.names.index("session_start_ts"))
+    assert column.physical_type == "INT64" and column.statistics.has_min_max
+    assert spark.conf.getAll == before
+
+
 def counters(spark, folder, **options):
     def summed(counts):
         return counts.groupBy("key").sum("n").toDF("key", "n")

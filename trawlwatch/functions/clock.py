@@ -11,16 +11,16 @@ HOUR = 3600
 DAY = 86400
 
 
-def date_literal(day: date) -> Column:
-    """A date constant that passes through no machine's time zone or legacy calendar."""
-    return F.expr(f"DATE '{day.isoformat()}'")
-
-
 def instant_literal(epoch_micros: int | None) -> Column:
     """A timestamp constant. Instants travel as numbers, which no machine's time zone can shift."""
     return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
 
 
+def midnight_second(day: date) -> int:
+    """The epoch second at which a UTC date begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def time_slice(second: Column, width: int) -> Column:
     """The number of the ``width``-second stretch of time that an epoch second lies in."""
     return F.floor(second / width)

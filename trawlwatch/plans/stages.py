@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import ProcessDates, as_dates, shifted
-from trawlwatch.functions.clock import DAY, date_literal
+from trawlwatch.functions.clock import midnight_second
 from trawlwatch.operators import summaries
 from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.features import session_features
@@ -72,8 +72,8 @@ def _look_back(warehouse: Warehouse, dates: list[date], timeout: int) -> DataFra
     logged = wanted.intersection(warehouse.stored_dates(layers.RAW_LOGS))
     if unparsed := logged.difference(warehouse.stored_dates(layers.NORMALIZED_EVENTS)):
         requests = requests.unionByName(parsed_events(warehouse.read(layers.RAW_LOGS, unparsed)))
-    first_day = F.unix_date(date_literal(min(dates, default=date.max))).cast("bigint")
-    return requests.where(F.col("event_time") >= F.timestamp_seconds(first_day * DAY - timeout))
+    earliest = min(map(midnight_second, dates), default=0) - timeout
+    return requests.where(F.col("event_time") >= F.timestamp_seconds(F.lit(earliest)))
 
 
 def measure(warehouse: Warehouse, dates: ProcessDates = None) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
+from trawlwatch.sources.writing import save
 
 MARK_COMPLETION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -41,7 +42,7 @@ class MergedTable:
         if len(parts) >= self.batches_per_snapshot:
             kind, rows = "snapshot", rows.unionByName(self._rows(parts))
         attempt = self.folder / f"{kind}={number}-{uuid.uuid4().hex}"
-        self.merge(rows).write.option(MARK_COMPLETION, True).parquet(attempt.path)
+        save(self.merge(rows), attempt.path, **{MARK_COMPLETION: True})
 
     def _current_parts(self) -> dict[int, str]:
         attempts = [

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trawlwatch.sources.folders import Folder
+from trawlwatch.sources.writing import save
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as a new Parquet table at ``path`` and read it back."""
-    frame.write.parquet(path)
+    save(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

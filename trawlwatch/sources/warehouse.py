@@ -4,17 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trawlwatch.dates import DateLike, ProcessDates, as_dates
-from trawlwatch.functions.clock import date_literal
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import LAYERS, Layer
+from trawlwatch.sources.writing import save
 
-# Logs compress tenfold, so a row group of the default size would be too much work for one task.
-SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
 # The folder name that Spark gives a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,7 +33,9 @@ class Warehouse:
         return Folder(self.spark, self.root) / layer.name
 
     def stored_dates(self, layer: Layer) -> list[date]:
-        return as_dates(set(self.folder(layer).partition_values(layer.date_column)) - {_NO_DATE})
+        """The dates that have a folder, leaving out the null date and any beyond the calendar."""
+        values = self.folder(layer).partition_values(layer.date_column)
+        return as_dates(value for value in values if str(date.min) <= value <= str(date.max))
 
     def read(
         self, layer: Layer, dates: ProcessDates = None, with_undated: bool = False
@@ -70,44 +70,42 @@ class Warehouse:
         if outdated:
             measures.append(F.collect_set(F.col(layer.date_column).cast("string")).alias("dates"))
         written = Observation()
-        writer = _writer(layer, _of_dates(rows, layer, dates).observe(written, *measures))
-        writer.option("partitionOverwriteMode", "static" if dates is None else "dynamic")
-        writer.mode("overwrite").save(self.folder(layer).path)
+        observed = _of_dates(rows, layer, dates).observe(written, *measures).select(layer.columns)
+        scope = "static" if dates is None else "dynamic"
+        self._save(layer, observed, mode="overwrite", partitionOverwriteMode=scope)
         for day in outdated:
             if day.isoformat() not in written.get["dates"]:
                 self._empty_partition(layer, day)
         return written.get["rows"]
 
     def append(self, layer: Layer, rows: DataFrame) -> None:
-        _writer(layer, rows).mode("append").save(self.folder(layer).path)
+        self._save(layer, rows.select(layer.columns), mode="append")
 
     def append_batch(self, layer: Layer, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch in sub-folders of its own, which a repeat of it just replaces."""
-        folders = [column for column in (layer.date_column, "batch_id") if column]
         columns = [name for name in layer.columns if name != "batch_id"]
         batch = rows.select(*columns, F.lit(batch_id).alias("batch_id"))
-        writer = batch.write.format(layer.file_format).partitionBy(folders).mode("overwrite")
-        writer.save(self.folder(layer).path, partitionOverwriteMode="dynamic", **SMALL_ROW_GROUPS)
+        self._save(layer, batch, "batch_id", mode="overwrite", partitionOverwriteMode="dynamic")
 
     def register_views(self) -> None:
         """Make every layer available to ``spark.sql`` under its name, as it is stored now."""
         for layer in LAYERS:
             self.read(layer).createOrReplaceTempView(layer.name)
 
+    def _save(self, layer: Layer, rows: DataFrame, *sub_folders: str, **options) -> None:
+        folders = [column for column in (layer.date_column, *sub_folders) if column]
+        save(rows, self.folder(layer).path, layer.file_format, partitionBy=folders, **options)
+
     def _partition(self, layer: Layer, day: DateLike) -> str:
         return (self.folder(layer) / f"{layer.date_column}={day}").path
 
     def _empty_partition(self, layer: Layer, day: date) -> None:
         nothing = small_frame(self.spark, layer.schema).drop(layer.date_column)
-        nothing.write.format(layer.file_format).mode("overwrite").save(self._partition(layer, day))
+        save(nothing, self._partition(layer, day), layer.file_format, mode="overwrite")
 
 
 def _of_dates(rows: DataFrame, layer: Layer, dates: ProcessDates) -> DataFrame:
     if dates is None:
         return rows
-    return rows.where(F.col(layer.date_column).isin(*map(date_literal, as_dates(dates))))
-
-
-def _writer(layer: Layer, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.select(layer.columns).write.format(layer.file_format).options(**SMALL_ROW_GROUPS)
-    return writer.partitionBy(layer.date_column) if layer.date_column else writer
+    listed = ", ".join(f"DATE '{day}'" for day in as_dates(dates))
+    return rows.where(f"{layer.date_column} IN ({listed})" if listed else "false")

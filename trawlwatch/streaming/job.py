@@ -1,13 +1,15 @@
 """Running the streaming queries of a job, either continuously or until they have caught up."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trawlwatch.runtime import session_defaults
 from trawlwatch.sources.folders import Folder
+from trawlwatch.sources.writing import STANDARD_TIMESTAMPS
 from trawlwatch.streaming.feed import left_out
 
 # Used where the session sets nothing else. State lives off the heap, and a heavy visitor's requests
@@ -97,17 +99,8 @@ def _checkpointed(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
     # State partitions are never coalesced, so by default there is one per core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**STREAM_DEFAULTS, **partitions}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return session_defaults(spark, {**STREAM_DEFAULTS, **STANDARD_TIMESTAMPS, **partitions})

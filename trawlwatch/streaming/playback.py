@@ -13,7 +13,7 @@ from trawlwatch.functions.clock import DAY, MICROS, instant_literal
 from trawlwatch.runtime import run_together
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.scratch import scratch_folder
-from trawlwatch.sources.warehouse import SMALL_ROW_GROUPS
+from trawlwatch.sources.writing import save
 from trawlwatch.streaming.feed import Feed, heartbeats
 from trawlwatch.streaming.job import StreamJob
 
@@ -50,8 +50,7 @@ def play(job: StreamJob, *schedules: tuple[Feed, Sequence[DataFrame]]) -> DataFr
     for feed, deliveries in schedules:
         for turn, rows in enumerate(deliveries):
             name = f"delivery-{uuid.uuid4().hex}"
-            writer = rows.write.options(**SMALL_ROW_GROUPS)
-            writes.append(partial(writer.parquet, (staging / name).path))
+            writes.append(partial(save, rows, (staging / name).path))
             turns[turn].append((staging / name, Folder(spark, feed.path) / name))
     run_together(spark, *writes)
     for moves in turns.values():
