@@ -115,6 +115,13 @@ def test_features_of_single_requests(spark):
     assert (second["missing_referer_ratio"], second["mean_inter_request_gap"]) == (0, 5000)
 
 
+def test_the_pause_before_a_session_can_be_left_out_of_its_mean_gap(spark):
+    sessionized = sessionize_daily(with_path_classes(requests_at(spark, 0, 5000, 5002)))
+    for exclude, mean_gap in ((False, 2501), (True, 2)):
+        features = session_features(sessionized, exclude_boundary_gap=exclude)
+        assert rows(features.select("mean_inter_request_gap")) == [(mean_gap,), (None,)]
+
+
 def test_large_sessions_get_the_same_features_without_gathering_their_paths(spark, awkward_data):
     requests = read_table(spark, str(awkward_data), "request_events")
     sessionized = sessionize_daily(with_path_classes(requests))

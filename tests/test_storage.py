@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import rows
-from tests.rows import DAY_1, DAY_2, DAY_3, at, frame, session
+from tests.rows import DAY_1, DAY_2, DAY_3, at, frame, line, session
+from trawlwatch.operators.ingest import undated_lines
 from trawlwatch.plans.hostnames import HostnameTable
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
-from trawlwatch.sources.layers import SESSION_FEATURES
+from trawlwatch.sources.layers import QUARANTINED_RAW_LINES, SESSION_FEATURES
 from trawlwatch.sources.merged_table import MARK_COMPLETION, MergedTable
 from trawlwatch.sources.scratch import checkpoint_root, materialize
 
@@ -54,6 +55,12 @@ def test_stored_times_have_statistics_and_the_session_keeps_its_settings(spark,
     assert spark.conf.getAll == before
 
 
+def test_a_quarantine_fed_by_many_tasks_is_one_file(spark, warehouse):
+    blank_lines = frame(spark, "access_log", [line("")] * 40).repartition(8)
+    assert warehouse.write(QUARANTINED_RAW_LINES, undated_lines(blank_lines)) == 40
+    assert len(warehouse.read(QUARANTINED_RAW_LINES).inputFiles()) == 1
+
+
 def counters(spark, folder, **options):
     def summed(counts):
         return counts.groupBy("key").sum("n").toDF("key", "n")

@@ -56,7 +56,7 @@ def stage(spark: SparkSession, args: Namespace) -> None:
         case "sessions":
             stages.sessionize(warehouse, dates, config)
         case "features":
-            stages.measure(warehouse, dates)
+            stages.measure(warehouse, dates, config)
         case "enrich":
             stages.enrich(warehouse, _lookup(spark, args.hostnames), dates, config)
         case "score":

@@ -67,6 +67,7 @@ class Config:
     """Everything that shapes a run, apart from where its data lies."""
 
     session_timeout_seconds: int = 1800
+    exclude_boundary_gap: bool = False
     dates_per_batch: int = 14
     thresholds: Thresholds = Thresholds()
     risk_bands: RiskBands = RiskBands()

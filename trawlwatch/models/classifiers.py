@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.functions.features import FEATURES
@@ -22,8 +22,10 @@ from trawlwatch.sources.scratch import materialize
 
 REGULARIZATION = 0.005
 TRAINING_STEPS = 20
-# Each class starts with one featureless session of this weight, so that one without labels exists.
+# Each class starts with one featureless session of this weight, so none is ever without examples.
 PRIOR_WEIGHT = 1e-3
+# Digits beyond these depend on the order in which training summed its rows.
+PROBABILITY_DIGITS = 9
 
 
 def train_automation_model(labelled: DataFrame, path: str) -> None:
@@ -41,7 +43,7 @@ def train_intent_model(labelled: DataFrame, path: str) -> None:
 
 def automation_scores(sessions: DataFrame, path: str) -> DataFrame:
     """Each session's probability of being automated, by the model saved at ``path``."""
-    probability = vector_to_array(F.col("probability"))[1].alias("automated_probability")
+    probability = _probability_of(F.lit(1)).alias("automated_probability")
     return PipelineModel.load(path).transform(sessions).select(*SESSION_KEY, probability)
 
 
@@ -54,7 +56,7 @@ def intent_predictions(enriched: DataFrame, path: str) -> DataFrame:
         .select(
             *SESSION_KEY,
             F.get(F.lit(list(LABELS)), chosen).alias("predicted_label"),
-            F.get(vector_to_array(F.col("probability")), chosen).alias("confidence"),
+            _probability_of(chosen).alias("confidence"),
         )
     )
 
@@ -86,9 +88,10 @@ def explain_automation_scores(
         )
         for feature, contribution in contributions.items()
     ]
+    probability = 1 / (1 + F.exp(-sum(contributions.values(), baseline)))
     explained = preparation.transform(sessions).select(
         *SESSION_KEY,
-        (1 / (1 + F.exp(-sum(contributions.values(), baseline)))).alias("automated_probability"),
+        F.round(probability, PROBABILITY_DIGITS).alias("automated_probability"),
         F.lit(baseline).alias("baseline_log_odds"),
         F.posexplode(F.slice(F.sort_array(F.array(*reasons)), 1, top)).alias("place", "reason"),
     )
@@ -122,6 +125,10 @@ def confusion_table(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.groupBy("label", "predicted_label").agg(F.count("*").alias("session_count"))
 
 
+def _probability_of(target: Column) -> Column:
+    return F.round(F.get(vector_to_array(F.col("probability")), target), PROBABILITY_DIGITS)
+
+
 def _terms(columns: Sequence[str]) -> dict[str, str]:
     """The model's inputs: a flag as it is, and a feature as its level and whether it is missing."""
     ceilings = {feature.name: feature.maximum for feature in FEATURES if feature.maximum}

@@ -13,11 +13,17 @@ MAX_GATHERED_REQUESTS = 10_000
 
 
 def session_features(
-    sessionized: DataFrame, max_gathered: int = MAX_GATHERED_REQUESTS
+    sessionized: DataFrame,
+    exclude_boundary_gap: bool = False,
+    max_gathered: int = MAX_GATHERED_REQUESTS,
 ) -> DataFrame:
-    """One row of features per session of sessionized requests."""
+    """One row of features per session of sessionized requests.
+
+    The mean gap includes the pause before a returning visitor's session, unless that is excluded.
+    """
     session = ["session_id", "session_date", "src_ip", "user_agent", "session_start_ts"]
-    mean_gap = F.avg("gap_from_prev_request_sec")
+    gap = F.col("gap_from_prev_request_sec")
+    mean_gap = F.avg(F.when(F.col("is_new_session") == 0, gap) if exclude_boundary_gap else gap)
     measured = measure_sessions(sessionized, session, mean_gap, max_gathered)
     return measured.select(SESSION_FEATURES.columns)
 

@@ -110,7 +110,7 @@ def _run_stages(warehouse: Warehouse, lookup: DataFrame, days: list[date], confi
         lambda: stages.sessionize(warehouse, days, config),
         lambda: stages.summarize_failures(warehouse, days),
     )
-    stages.measure(warehouse, days)
+    stages.measure(warehouse, days, config)
     stages.enrich(warehouse, lookup, days, config)
     stages.score(warehouse, days, config)
     stages.summarize_abuse(warehouse, days)

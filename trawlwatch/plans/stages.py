@@ -76,10 +76,11 @@ def _look_back(warehouse: Warehouse, dates: list[date], timeout: int) -> DataFra
     return requests.where(F.col("event_time") >= F.timestamp_seconds(F.lit(earliest)))
 
 
-def measure(warehouse: Warehouse, dates: ProcessDates = None) -> None:
+def measure(warehouse: Warehouse, dates: ProcessDates = None, config: Config = DEFAULTS) -> None:
     """Reduce sessionized requests to ``session_features``."""
     sessionized = warehouse.read(layers.SESSIONIZED_EVENTS, dates)
-    warehouse.write(layers.SESSION_FEATURES, session_features(sessionized), dates)
+    features = session_features(sessionized, config.exclude_boundary_gap)
+    warehouse.write(layers.SESSION_FEATURES, features, dates)
 
 
 def enrich(

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_ACTIONS = 8
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning these jobs does.
@@ -40,6 +41,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All of them end before the first failure is raised, so no write is left running.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

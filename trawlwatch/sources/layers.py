@@ -8,12 +8,16 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Layer:
-    """A stored dataset: its folder name, its columns as DDL and the date it is partitioned by."""
+    """A stored dataset: its folder name, its columns as DDL and the date it is partitioned by.
+
+    A ``sparse`` layer gets a few rows from every task, which are gathered into full-sized files.
+    """
 
     name: str
     schema: str
     date_column: str | None
     file_format: str = "parquet"
+    sparse: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -27,6 +31,7 @@ QUARANTINED_RAW_LINES = Layer(
     """line_id bigint, raw_line string, raw_timestamp string, error_type string,
     error_message string, source_file string""",
     None,
+    sparse=True,
 )
 
 NORMALIZED_EVENTS = Layer(
@@ -44,6 +49,7 @@ QUARANTINED_RAW_EVENTS = Layer(
     """line_id bigint, process_date date, raw_line string, error_type string, error_code string,
     error_message string, source_file string, line_hash string, ingested_at timestamp""",
     "process_date",
+    sparse=True,
 )
 
 PARSE_FAILURE_SUMMARY = Layer(

@@ -70,7 +70,7 @@ class Warehouse:
         if outdated:
             measures.append(F.collect_set(F.col(layer.date_column).cast("string")).alias("dates"))
         written = Observation()
-        observed = _of_dates(rows, layer, dates).observe(written, *measures).select(layer.columns)
+        observed = _laid_out(_of_dates(rows, layer, dates), layer).observe(written, *measures)
         scope = "static" if dates is None else "dynamic"
         self._save(layer, observed, mode="overwrite", partitionOverwriteMode=scope)
         for day in outdated:
@@ -79,12 +79,11 @@ class Warehouse:
         return written.get["rows"]
 
     def append(self, layer: Layer, rows: DataFrame) -> None:
-        self._save(layer, rows.select(layer.columns), mode="append")
+        self._save(layer, _laid_out(rows, layer), mode="append")
 
     def append_batch(self, layer: Layer, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch in sub-folders of its own, which a repeat of it just replaces."""
-        columns = [name for name in layer.columns if name != "batch_id"]
-        batch = rows.select(*columns, F.lit(batch_id).alias("batch_id"))
+        batch = _laid_out(rows.withColumn("batch_id", F.lit(batch_id)), layer, "batch_id")
         self._save(layer, batch, "batch_id", mode="overwrite", partitionOverwriteMode="dynamic")
 
     def register_views(self) -> None:
@@ -109,3 +108,10 @@ def _of_dates(rows: DataFrame, layer: Layer, dates: ProcessDates) -> DataFrame:
         return rows
     listed = ", ".join(f"DATE '{day}'" for day in as_dates(dates))
     return rows.where(f"{layer.date_column} IN ({listed})" if listed else "false")
+
+
+def _laid_out(rows: DataFrame, layer: Layer, *extra_columns: str) -> DataFrame:
+    selected = rows.select(*dict.fromkeys([*layer.columns, *extra_columns]))
+    by_date = [layer.date_column] if layer.date_column else []
+    # Rebalancing merges small partitions but also splits large ones, should a whole day fail.
+    return selected.hint("rebalance", *by_date) if layer.sparse else selected
