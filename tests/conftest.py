@@ -14,11 +14,14 @@ from trawlwatch.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session, far from UTC on purpose: no result may depend on the session's time zone."""
+    """A local session that retries a failed task once.
+
+    It is far from UTC on purpose: no result may depend on the session's time zone.
+    """
     session = open_session(
         "trawlwatch-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",

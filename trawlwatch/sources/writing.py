@@ -6,11 +6,13 @@ from trawlwatch.runtime import session_defaults
 
 # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# Logs compress tenfold, so a row group of the default size would be too much work for one task.
-ROW_GROUP_BYTES = 16 * 1024 * 1024
+# A row group cannot be split between tasks. Logs compress so well that one of the default size
+# would hold millions of lines.
+ROW_GROUP_ROWS = 125_000
 
 
 def save(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
     """``rows.write.save``, which refuses an existing path unless ``options`` give a mode."""
+    writer = rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
     with session_defaults(rows.sparkSession, STANDARD_TIMESTAMPS):
-        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).save(path, file_format, **options)
+        writer.save(path, file_format, **options)
