@@ -18,6 +18,11 @@ class Folder:
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return location.getFileSystem(settings), location
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, which means the same to every machine and client."""
+        file_system, location = self._resolved()
+        return file_system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         file_system, location = self._resolved()
         return file_system.exists(location)
