@@ -1,0 +1,18 @@
+"""Making this library importable in the Python workers that run its functions."""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+_LIBRARY_HOME = str(Path(__file__).resolve().parents[2])
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let workers also look for the library where this process found it.
+
+    That serves a checkout on one machine or on a shared mount. Elsewhere use ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    places = [*environment.get("PYTHONPATH", "").split(os.pathsep), _LIBRARY_HOME]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, places)))
