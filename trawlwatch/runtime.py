@@ -1,8 +1,12 @@
 """Setting up a Spark session, and running independent Spark actions side by side."""
 
+import os
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_LIBRARY_HOME = str(Path(__file__).resolve().parents[1])
+_defaults_lock = Lock()
+_default_users: Counter[tuple[object, str]] = Counter()
+
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and file systems come from spark-submit."""
@@ -23,17 +31,56 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers also look for this library where the application found it.
+
+    That serves a checkout on one machine or on a shared mount. Elsewhere use ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    places = [*environment.get("PYTHONPATH", "").split(os.pathsep), _LIBRARY_HOME]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, places)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def advisory_task_bytes(spark: SparkSession) -> int:
+    """How much shuffled data the session would like one task to get."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a while, leaving alone any that the session has chosen itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply settings for a while, leaving alone any that the session has chosen itself.
+
+    Threads share a session's settings, so a default stays until its last user is done.
+    """
+    session = spark._jsparkSession
+    with _defaults_lock:
+        held = [
+            key
+            for key in defaults
+            if _default_users[session, key] or spark.conf.get(key, None) is None
+        ]
+        for key in held:
+            spark.conf.set(key, defaults[key])
+            _default_users[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _default_users[session, key] -= 1
+                if not _default_users[session, key]:
+                    del _default_users[session, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

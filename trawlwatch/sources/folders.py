@@ -1,5 +1,6 @@
 """Folders on whichever Hadoop file system a path names: local disk, HDFS or an object store."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,14 +28,17 @@ class Folder:
         file_system, location = self._resolved()
         return file_system.exists(location)
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the ``column=value`` folders inside; none if this folder is missing."""
+    def names(self) -> list[str]:
+        """The names of the files and folders inside, in order; none if this folder is missing."""
         file_system, location = self._resolved()
         if not file_system.exists(location):
             return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders inside."""
         prefix = f"{column}="
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def create(self) -> None:
         file_system, location = self._resolved()
@@ -45,10 +49,21 @@ class Folder:
         if not file_system.rename(location, target._resolved()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Make a folder inside whose name has never been used."""
+        made = OwnFolder(self.spark, (self / f"{prefix}{uuid.uuid4().hex}").path)
+        made.create()
+        return made
+
+
+class OwnFolder(Folder):
+    """A folder that this application has made. The library removes no other kind."""
+
+    def remove(self) -> None:
+        file_system, location = self._resolved()
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
         file_system, location = self._resolved()
-        if file_system.exists(location):
-            raise FileExistsError(self.path)
-        file_system.mkdirs(location)
         file_system.deleteOnExit(location)

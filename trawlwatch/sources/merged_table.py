@@ -1,16 +1,13 @@
 """Upserts on plain Parquet, for tables whose rows combine by an aggregate."""
 
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from trawlwatch.sources.folders import Folder
+from trawlwatch.sources.folders import Folder, OwnFolder
 from trawlwatch.sources.frames import small_frame
-from trawlwatch.sources.writing import save
-
-MARK_COMPLETION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+from trawlwatch.sources.writing import MARK_COMPLETION, save
 
 
 @dataclass(frozen=True)
@@ -20,13 +17,17 @@ class MergedTable:
     ``merge`` reduces rows of the schema to one per key, and must give the same result however they
     are grouped. An upsert costs only as much as its batch; every few batches a new snapshot folds
     them in. Each write goes to a new numbered folder and counts once Spark marks it complete, so a
-    stop at any moment leaves a readable table. Folders older than the snapshot are not read again.
+    stop at any moment leaves a readable table.
+
+    A reader may still be using what the latest snapshot replaced. Anything older is never read
+    again, and a running job removes those folders if it wrote them itself.
     """
 
     folder: Folder
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     batches_per_snapshot: int = 8
+    _written: dict[int, OwnFolder] = field(default_factory=dict, init=False, compare=False)
 
     def read(self) -> DataFrame:
         return self.merge(self._rows(self._current_parts()))
@@ -41,8 +42,11 @@ class MergedTable:
         kind = "changes"
         if len(parts) >= self.batches_per_snapshot:
             kind, rows = "snapshot", rows.unionByName(self._rows(parts))
-        attempt = self.folder / f"{kind}={number}-{uuid.uuid4().hex}"
-        save(self.merge(rows), attempt.path, **{MARK_COMPLETION: True})
+        attempt = self._written[number] = self.folder.new_folder(f"{kind}={number}-")
+        save(self.merge(rows), attempt.path, mode="append", **{MARK_COMPLETION: True})
+        if kind == "snapshot":
+            for replaced in [earlier for earlier in self._written if earlier < min(parts)]:
+                self._written.pop(replaced).remove()
 
     def _current_parts(self) -> dict[int, str]:
         attempts = [

@@ -4,14 +4,17 @@ Intermediate results are written there as tables, so they outlive any executor.
 """
 
 import tempfile
-import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trawlwatch.sources.folders import Folder
+from trawlwatch.runtime import is_local
+from trawlwatch.sources.folders import Folder, OwnFolder
 from trawlwatch.sources.writing import save
 
+_step_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -19,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="trawlwatch-"))
     return context.getCheckpointDir()
@@ -27,9 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new shared folder that lasts until the application ends."""
-    folder = Folder(spark, checkpoint_root(spark)) / f"trawlwatch-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+    return _temporary_folder(spark, purpose).path
 
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
@@ -40,7 +41,10 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Later joins are planned on its true size."""
-    return stored(frame, f"{scratch_folder(frame.sparkSession, 'step')}/rows")
+    folder = _temporary_folder(frame.sparkSession, "step")
+    table = stored(frame, (folder / "rows").path)
+    _step_folders[table] = folder
+    return table
 
 
 def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -49,3 +53,15 @@ def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple
     rows = F.count("*") if where is None else F.count_if(where)
     table = materialize(frame.observe(observation, rows.alias("rows")))
     return table, observation.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _step_folders.pop(table).remove()
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = Folder(spark, checkpoint_root(spark)).new_folder(f"trawlwatch-{purpose}-")
+    folder.remove_at_exit()
+    return folder

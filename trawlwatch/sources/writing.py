@@ -9,6 +9,8 @@ STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 # A row group cannot be split between tasks. Logs compress so well that one of the default size
 # would hold millions of lines.
 ROW_GROUP_ROWS = 125_000
+# The option that makes a write leave the file _SUCCESS once it is complete.
+MARK_COMPLETION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def save(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
