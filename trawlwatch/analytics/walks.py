@@ -1,25 +1,29 @@
 """Addresses that enumerate the catalogue by fetching consecutive product numbers.
 
-Runs are first found within each time slice. Only the run that closes a slice can go on, and only
-into the run that opens the address's next one, so an address's window sees two rows per slice.
+A heavy address's requests are cut into slices of equal size, and runs are first found within each
+slice. Only the run that closes a slice can go on, and only into the run that opens the address's
+next one, so an address's window sees two rows per slice.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trawlwatch.functions.clock import time_slice
 from trawlwatch.functions.paths import product_number
 from trawlwatch.functions.requests import is_attributable
-from trawlwatch.operators.ordering import SLICE_SECONDS, up_to_here
+from trawlwatch.operators.ordering import split_hot_keys, up_to_here
 from trawlwatch.operators.sessions import TIMEOUT
+from trawlwatch.operators.skew import MAX_KEY_ROWS
 
 
 def sequential_id_walks(
-    requests: DataFrame, min_length: int = 10, max_pause: int = TIMEOUT
+    requests: DataFrame,
+    min_length: int = 10,
+    max_pause: int = TIMEOUT,
+    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """One row per run of requests in which each product number is the previous one plus one."""
     opens, closes, is_long = F.col("opens"), F.col("closes"), F.col("length") >= min_length
-    pieces = _merged(_single_steps(requests), F.lit(True), max_pause)
+    pieces = _merged(_single_steps(requests, max_key_rows), F.lit(True), max_pause)
     # Pieces at a slice's edge leave their slice, to meet the address's other edges.
     regrouped = pieces.where(opens | closes | is_long).withColumn(
         "slice", F.when(~opens & ~closes, F.col("slice"))
@@ -39,17 +43,18 @@ def _in_slice() -> WindowSpec:
     return Window.partitionBy("src_ip", "slice").orderBy("first_second", "first_product")
 
 
-def _single_steps(requests: DataFrame) -> DataFrame:
+def _single_steps(requests: DataFrame, max_key_rows: int) -> DataFrame:
     """Each distinct product request as a run of length 1."""
     second, product = F.unix_seconds("event_time"), product_number(F.col("path"))
     steps = (
         requests.where(is_attributable() & F.col("path").contains("/product/"))
         .select("src_ip", second.alias("first_second"), product.alias("first_product"))
         .dropna()
-        .distinct()
-        .withColumn("slice", time_slice(F.col("first_second"), SLICE_SECONDS))
     )
-    return steps.withColumns(
+    steps, hot = split_hot_keys(steps, ["src_ip"], ["first_second", "first_product"], max_key_rows)
+    if hot is not None:
+        steps = steps.unionByName(hot)
+    return steps.withColumnRenamed("order_range", "slice").withColumns(
         {
             "last_second": F.col("first_second"),
             "last_product": F.col("first_product"),

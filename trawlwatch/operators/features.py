@@ -20,11 +20,13 @@ def session_features(
     """One row of features per session of sessionized requests.
 
     The mean gap includes the pause before a returning visitor's session, unless that is excluded.
+    The requests should be stored, so that file statistics show whether any session is large.
     """
     session = ["session_id", "session_date", "src_ip", "user_agent", "session_start_ts"]
     gap = F.col("gap_from_prev_request_sec")
     mean_gap = F.avg(F.when(F.col("is_new_session") == 0, gap) if exclude_boundary_gap else gap)
-    measured = measure_sessions(sessionized, session, mean_gap, max_gathered)
+    has_large = sessionized.where(F.col("session_event_count") > max_gathered).count() > 0
+    measured = measure_sessions(sessionized, session, mean_gap, has_large, max_gathered)
     return measured.select(SESSION_FEATURES.columns)
 
 
@@ -32,6 +34,7 @@ def measure_sessions(
     requests: DataFrame,
     session: list[str],
     mean_gap: Column,
+    has_large: bool,
     max_gathered: int = MAX_GATHERED_REQUESTS,
 ) -> DataFrame:
     """The features of requests grouped by the ``session`` columns.
@@ -39,6 +42,7 @@ def measure_sessions(
     Each request must know its ``session_duration_sec`` and ``session_event_count``. The count picks
     how distinct paths are found. A small session gathers them in a set, which takes one shuffle of
     pre-aggregated rows. A large one is shuffled by path as well, so it spreads over the cluster.
+    That takes a second scan, which is made only if ``has_large`` says that one exists.
     """
     count, is_asset = F.count("*"), F.col("is_asset")
     minutes = F.col("session_duration_sec") / MINUTE
@@ -55,6 +59,11 @@ def measure_sessions(
             mean_gap.alias("mean_inter_request_gap"),
         )
 
-    size = F.col("session_event_count")
-    small = measured(requests.where(size <= max_gathered), lambda name: F.size(F.collect_set(name)))
-    return measured(requests.where(size > max_gathered), F.count_distinct).union(small)
+    def gathered(name: str) -> Column:
+        return F.size(F.collect_set(name)).cast("bigint")
+
+    if not has_large:
+        return measured(requests, gathered)
+    is_large = F.col("session_event_count") > max_gathered
+    large = measured(requests.where(is_large), F.count_distinct)
+    return large.union(measured(requests.where(~is_large), gathered))

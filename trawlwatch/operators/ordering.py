@@ -5,19 +5,22 @@ Each tool here cuts the order into pieces, works on the pieces in parallel, and
 row per piece to the pieces after it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trawlwatch.functions.clock import MINUTE, time_slice
-from trawlwatch.operators.skew import MAX_KEY_ROWS, find_hot_keys, skew_join
+from trawlwatch.operators.skew import MAX_KEY_ROWS, find_hot_keys, in_lanes, skew_join
+from trawlwatch.runtime import advisory_task_bytes, shuffle_tasks
 from trawlwatch.sources.scratch import materialize, materialize_counting
 
 SLICE_SECONDS = 300
 MAX_SLICE_ROWS = 1_000_000
-PIECE = ["piece_hash", "minute"]
+PIECE = ["piece_hash", "order_range"]
+# About what one request weighs in a shuffle.
+_ROW_BYTES = 200
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -41,12 +44,9 @@ def running_totals(
     """Add running sums per key, the current row included, and the key's full sums as ``totals``.
 
     The rows are cut into ranges of equal size, whatever their distribution, and each range starts
-    from the sums of the earlier ones. The cut is sampled, so it is stored before it is used twice.
-    Keys must not be null.
+    from the sums of the earlier ones. Keys must not be null.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("order_range", F.spark_partition_id())
-    )
+    ranged = _in_ranges(rows, keys, order)
     piece = [*keys, "order_range"]
     ranges = Window.partitionBy(*keys).orderBy("order_range")
 
@@ -64,16 +64,38 @@ def running_totals(
         for name, amount in amounts.items()
     }
     # Hashing the range numbers would give some tasks several ranges and others none.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     placed = ranged.join(offsets, piece).repartitionById(tasks, "order_range")
     return placed.withColumns(running).drop("order_range", "offsets")
 
 
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add a rising ``order_range``. The cut is sampled, so it is stored before it is used twice."""
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("order_range", F.spark_partition_id()))
+
+
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_key_rows: int = MAX_KEY_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of ordinary keys, and those of hot keys if there are any.
+
+    Both get an ``order_range`` that rises along the order. An ordinary key is one range, and a hot
+    one is cut into ranges of equal size, even if all its rows fall into one second.
+    """
+    is_hot = find_hot_keys(rows, keys, max_key_rows)
+    whole = rows.distinct().withColumn("order_range", F.lit(0))
+    if is_hot is None:
+        return whole, None
+    return whole.where(~is_hot), _in_ranges(rows.where(is_hot).distinct(), keys, order)
+
+
 def order_within_slices(
     rows: DataFrame,
     slices: DataFrame,
     key: list[str],
     tiebreak: str,
+    day: Column,
     max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Join rows to their time slices and order each slice by ``second``, then ``tiebreak``.
@@ -82,21 +104,34 @@ def order_within_slices(
     ``slices`` has one row per key, with its size in ``slice_rows``. A slice with more than
     ``max_slice_rows`` is cut into seconds, and a second with more than that, such as one row
     delivered millions of times, into ranges.
+
+    ``day`` follows from the key. Each day gets tasks of its own, in proportion to its rows, so the
+    result can be stored by date in few files without another shuffle.
     """
-    ordinary, crowded = _joined_apart(rows, slices, key, F.col("slice_rows") > max_slice_rows)
-    in_slice = Window.partitionBy(key).orderBy("second", tiebreak)
-    ordered = ordinary.withColumns(
+    slices, ordinary, crowded = _set_apart(rows, slices, key, F.col("slice_rows") > max_slice_rows)
+    lanes = _lanes_per_day(slices, day)
+    ordinary, slices = (in_lanes(side, day, lanes, key) for side in (ordinary, slices))
+    in_slice = Window.partitionBy(*key, "lane").orderBy("second", tiebreak)
+    ordered = ordinary.join(slices, [*key, "lane"]).withColumns(
         {
             "slice_position": F.row_number().over(in_slice).cast("bigint"),
             "second_before": F.lag("second").over(in_slice),
         }
     )
+    ordered = ordered.drop("lane")
     if crowded is None:
         return ordered
     by_second = _order_second_by_second(crowded, key, tiebreak, max_slice_rows)
     return ordered.union(by_second.select(ordered.columns))
 
 
+def _lanes_per_day(slices: DataFrame, day: Column) -> dict[int, int]:
+    spark, sizes = slices.sparkSession, dict(slices.groupBy(day).sum("slice_rows").collect())
+    even_share = sum(sizes.values()) / shuffle_tasks(spark)
+    lane_rows = max(even_share, advisory_task_bytes(spark) / _ROW_BYTES)
+    return {number: math.ceil(size / lane_rows) for number, size in sizes.items()}
+
+
 def _order_second_by_second(
     rows: DataFrame, key: list[str], tiebreak: str, max_rows: int
 ) -> DataFrame:
@@ -107,9 +142,9 @@ def _order_second_by_second(
         F.zeroifnull(F.sum(size).over(before_here(in_slice))).alias("earlier_rows"),
         F.lag("second").over(in_slice).alias("earlier_second"),
     )
-    busy, flood = _joined_apart(rows, seconds, second_key, F.col("second_rows") > max_rows)
+    seconds, busy, flood = _set_apart(rows, seconds, second_key, F.col("second_rows") > max_rows)
     in_second = Window.partitionBy(second_key).orderBy(tiebreak)
-    numbered = busy.withColumn("place", F.row_number().over(in_second))
+    numbered = busy.join(seconds, second_key).withColumn("place", F.row_number().over(in_second))
     if flood is not None:
         # A serial number lets a range end in the middle of a group of copies.
         flood = materialize(flood.withColumn("serial", F.monotonically_increasing_id()))
@@ -124,15 +159,15 @@ def _order_second_by_second(
     )
 
 
-def _joined_apart(
+def _set_apart(
     rows: DataFrame, groups: DataFrame, key: list[str], is_large: Column
-) -> tuple[DataFrame, DataFrame | None]:
-    """Rows joined to their groups: those of small groups, and those of large ones if any exist."""
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The stored groups, the rows of small groups, and the rows joined to large ones, if any."""
     groups, large_count = materialize_counting(groups, is_large)
     if not large_count:
-        return rows.join(groups, key), None
+        return groups, rows, None
     large = materialize(groups.where(is_large))
-    return skew_join(rows, large, key, "left_anti").join(groups, key), skew_join(rows, large, key)
+    return groups, skew_join(rows, large, key, "left_anti"), skew_join(rows, large, key)
 
 
 def with_previous(
@@ -146,32 +181,28 @@ def with_previous(
 
     Rows are ordered by their column ``second``, then by ``tiebreak``. Where every row has a value
     this is ``lag``. Over the union of two tables, of which one has values, it is an as-of join.
-    A hot key is cut into minutes, each of which is handed the last value before it as an extra row.
+    A hot key is cut into ranges, each of which is handed the last value before it as an extra row.
     The result can be grouped by the keys and the added ``PIECE`` columns without a shuffle.
     """
     order = ["second", *tiebreak]
-    is_hot = find_hot_keys(rows, keys, max_key_rows)
-    pieces = rows.distinct().withColumn("minute", F.lit(None))
-    if is_hot is not None:
-        minute = time_slice(F.col("second"), MINUTE)
+    pieces, hot = split_hot_keys(rows, keys, order, max_key_rows)
+    if hot is not None:
         last_value = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value)))[value]
-        earlier_minutes = before_here(Window.partitionBy(*keys).orderBy("minute"))
-        handed_over = (
-            rows.where(is_hot)
-            .withColumn("minute", minute)
-            .groupBy("minute", *keys)
-            .agg(F.last(last_value, ignorenulls=True).over(earlier_minutes).alias(value))
+        earlier_ranges = before_here(Window.partitionBy(*keys).orderBy("order_range"))
+        handed_over = hot.groupBy("order_range", *keys).agg(
+            F.last(last_value, ignorenulls=True).over(earlier_ranges).alias(value)
         )
-        pieces = pieces.withColumn("minute", F.when(is_hot, minute))
-        pieces = pieces.unionByName(handed_over, allowMissingColumns=True)
+        pieces = pieces.unionByName(hot).unionByName(handed_over, allowMissingColumns=True)
     # A leading hash spares the sort most text comparisons. A handed-over row, having no second,
-    # comes first in its minute.
+    # comes first in its range.
+    key_hash = F.hash(*keys).bitwiseAND(2**30 - 1)
+    pieces = pieces.withColumn("piece_hash", key_hash + F.col("order_range"))
+    if hot is not None:
+        # The ranges of a key have consecutive hashes, which go to different tasks.
+        pieces = pieces.repartitionById(shuffle_tasks(rows.sparkSession), "piece_hash")
     earlier_rows = before_here(Window.partitionBy(*PIECE, *keys).orderBy(*order))
-    return (
-        pieces.withColumn("piece_hash", F.xxhash64("minute", *keys))
-        .withColumn("previous", F.last(value, ignorenulls=True).over(earlier_rows))
-        .where(F.col("second").isNotNull())
-    )
+    previous = F.last(value, ignorenulls=True).over(earlier_rows)
+    return pieces.withColumn("previous", previous).where(F.col("second").isNotNull())
 
 
 def exact_quantile(

@@ -86,7 +86,8 @@ def sessionize_continuous(
 ) -> DataFrame:
     """Requests with their sessions over the whole input, so that midnight cuts nothing."""
     sliced = in_slices(requests, timeout)
-    return _with_sessions(sliced, link_slices(summarize_slices(sliced), timeout), max_slice_rows)
+    linked = link_slices(summarize_slices(sliced), timeout)
+    return _with_sessions(sliced, linked, timeout, max_slice_rows)
 
 
 def sessionize_daily(
@@ -94,31 +95,39 @@ def sessionize_daily(
     timeout: int = TIMEOUT,
     days_before: DataFrame | None = None,
     max_slice_rows: int = MAX_SLICE_ROWS,
+    is_sample: bool = False,
 ) -> DataFrame:
     """Requests with their sessions, exactly as separate runs for each UTC date would find them.
 
-    A date sees its own requests and looks back one timeout before midnight, into ``days_before``
-    or else into the requests themselves. It keeps the sessions that start on it, so a stored date
-    never changes when the next one runs. The price is that a session's continuation past midnight
-    belongs to no date.
+    A date sees its own requests and looks back one timeout before midnight, into the requests and
+    into ``days_before``, the requests of other dates. If the requests are a sample, it looks back
+    into ``days_before`` alone. It keeps the sessions that start on it, so a stored date never
+    changes when the next one runs. The price is that a session's continuation past midnight belongs
+    to no date.
     """
     sliced = in_slices(requests, timeout)
-    history = sliced if days_before is None else in_slices(days_before, timeout)
-    look_back = summarize_slices(history.where(near_midnight(F.col("second"), timeout)))
-    day = time_slice(F.col("first_second"), DAY)
-    of_the_day = summarize_slices(sliced)
-    seen = of_the_day.withColumn("day", day).union(look_back.withColumn("day", day + 1))
+    last = F.col("last_second")
+    day = time_slice(last, DAY)
+    seen_on = day if is_sample else F.explode(days_reached(last, timeout))
+    seen = summarize_slices(sliced).withColumn("day", seen_on)
+    if days_before is not None:
+        look_back = in_slices(days_before, timeout).where(near_midnight(F.col("second"), timeout))
+        seen = seen.union(summarize_slices(look_back).withColumn("day", day + 1))
     own = link_slices(seen, timeout, ("day",)).where(F.col("start_second") >= F.col("day") * DAY)
-    return _with_sessions(sliced, own, max_slice_rows)
+    return _with_sessions(sliced, own, timeout, max_slice_rows)
 
 
-def _with_sessions(sliced: DataFrame, linked: DataFrame, max_slice_rows: int) -> DataFrame:
+def _with_sessions(
+    sliced: DataFrame, linked: DataFrame, timeout: int, max_slice_rows: int
+) -> DataFrame:
     identity = F.concat_ws("||", "src_ip", agent_of_key(), F.col("session_sequence").cast("string"))
     slices = linked.withColumn("session_id", F.sha2(identity, 256))
     start, end = F.col("start_second"), F.col("end_second")
     previous = F.coalesce("second_before", "previous_second")
     position = F.col("rows_before") + F.col("slice_position")
-    return order_within_slices(sliced, slices, VISITOR_SLICE, "event_id", max_slice_rows).select(
+    day = time_slice(F.col("slice") * slice_width(timeout), DAY)
+    ordered = order_within_slices(sliced, slices, VISITOR_SLICE, "event_id", day, max_slice_rows)
+    return ordered.select(
         date_of_second(start).alias("session_date"),
         "session_id",
         position.alias("event_order_in_session"),

@@ -1,12 +1,16 @@
 """Dealing with keys that hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawlwatch.runtime import shuffle_tasks
+
 KEY_BUCKETS = 2**16
 MAX_KEY_ROWS = 100_000
+RANGE_CHUNK = 2**16
 
 
 def skew_join(
@@ -37,3 +41,32 @@ def find_hot_keys(
     limit = max(max_key_rows, 2 * sizes["count"].sum() / KEY_BUCKETS)
     hot = sizes["bucket"][sizes["count"] > limit]
     return None if hot.empty else F.expr(f"{bucket} IN ({', '.join(map(str, hot))})")
+
+
+def in_lanes(
+    rows: DataFrame, group: Column, lanes: Mapping[int, int], key: Sequence[Column | str]
+) -> DataFrame:
+    """Shuffle rows so that each value of ``group`` has tasks of its own, as many as ``lanes`` says.
+
+    The ``key`` picks among them, and the added column ``lane`` is the task's number. Rows that are
+    written by group then take one file per lane, instead of one per task and group.
+    """
+    firsts = accumulate(lanes.values(), initial=0)
+    spans = (f"{value}L, array({first}, {lanes[value]})" for value, first in zip(lanes, firsts))
+    span = F.expr(f"map({', '.join(spans)})").cast("map<bigint, array<int>>")[group]
+    lane = (span[0] + F.pmod(F.xxhash64(*key), span[1])).cast("int")
+    return rows.withColumn("lane", lane).repartitionById(max(1, sum(lanes.values())), "lane")
+
+
+def with_each_between(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Each row once for every integer from ``first`` up to ``last``, which is added as ``name``.
+
+    A long range is dealt out in chunks, so it is neither built as one array nor left to one task.
+    """
+    start = F.col("chunk_start")
+    return (
+        rows.withColumn("chunk_start", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
+        .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, start)
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + RANGE_CHUNK - 1, last))))
+        .drop("chunk_start")
+    )
