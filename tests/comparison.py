@@ -12,6 +12,8 @@ from trawlwatch.queries.catalogue import QUERIES
 from trawlwatch.queries.definitions import definition
 from trawlwatch.sources.inputs import SCHEMAS
 
+Rows = DataFrame | pa.Table | list[tuple]
+
 
 def run_sql(data_dir, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -30,12 +32,14 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
-def rows(result: DataFrame | pa.Table) -> list[tuple]:
+def rows(result: Rows) -> list[tuple]:
     """The rows as tuples in a fixed order."""
-    return sorted((tuple(row.values()) for row in records(result)), key=_order)
+    if not isinstance(result, list):
+        result = [tuple(row.values()) for row in records(result)]
+    return sorted(result, key=_order)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     actual_rows, expected_rows = rows(actual), rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} != {wanted}"

@@ -1,6 +1,9 @@
 import gzip
 import os
 import shutil
+import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +16,7 @@ from trawlwatch.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session that retries a failed task once.
 
     It is far from UTC on purpose: no result may depend on the session's time zone.
@@ -23,6 +26,7 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.enabled": "false",
@@ -37,9 +41,37 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def start_ahead(request):
+    """Start a module's selected cases on a few threads, because small Spark jobs mostly wait."""
+    pool = ThreadPoolExecutor(6)
+
+    def start(run: Callable, *parameters: str) -> dict[tuple, Future]:
+        cases = [
+            tuple(item.callspec.params[name] for name in parameters)
+            for item in request.session.items
+            if item.module is request.module
+        ]
+        return {case: pool.submit(run, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_count(spark):
+    """Tells how many Spark jobs the test has run so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -1,6 +1,7 @@
 """Whole runs: reruns, backfills, failures, replays and what they record."""
 
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,13 +13,17 @@ from tests.rows import DAY_1, DAY_2, DAY_3, DAY_4, THREE_DAYS, frame, line, log_
 from trawlwatch import Config
 from trawlwatch.config import Sampling
 from trawlwatch.functions.clock import DAY
+from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.validation import with_validation
-from trawlwatch.plans import monitoring, stages
-from trawlwatch.plans.daily_run import RunFailed, backfill, run_day
+from trawlwatch.plans import monitoring, replay, stages
+from trawlwatch.plans.daily_run import RunFailed, backfill, run_dates, run_day
+from trawlwatch.plans.manifests import INCOMPLETE_LOOK_BACK
 from trawlwatch.plans.replay import replay_lines
-from trawlwatch.queries.runs import daily_detection_run, run_manifests
+from trawlwatch.queries.runs import run_manifests
+from trawlwatch.queries.shared import completed_run, lines
 from trawlwatch.sources import layers
 from trawlwatch.sources.frames import small_frame
+from trawlwatch.sources.inputs import read_log_files
 
 
 @pytest.fixture
@@ -84,6 +89,70 @@ def test_a_backfill_carries_on_past_failed_dates_and_reports_them_all(copied_run
     assert files_of(copied_run, DAY_1) == before[0] and files_of(copied_run, DAY_3) != before[1]
 
 
+def test_a_damaged_date_in_a_new_warehouse_fails_alone(warehouse, lookup):
+    stages.ingest(warehouse, frame(warehouse.spark, "access_log", list(map(line, THREE_DAYS))))
+    Path(warehouse.root, f"raw_logs/dt={DAY_1}/damaged.parquet").write_text("not a Parquet file")
+    manifests = run_dates(warehouse, lookup, [DAY_1, DAY_2, DAY_3])
+    assert rows(manifests.select("process_date", "failure", "run_warnings", "dates_in_batch")) == [
+        (DAY_1, "stage", "", 3),
+        (DAY_2, None, INCOMPLETE_LOOK_BACK, 3),
+        (DAY_3, None, "", 3),
+    ]
+    assert verdict_counts(warehouse) == {DAY_2: 2, DAY_3: 1}
+
+
+def test_a_failed_batch_resumes_at_its_stage_and_a_wrong_grain_replaces_nothing(
+    copied_run, lookup, monkeypatch
+):
+    def doubling_one_date(sessions, *context):
+        again = sessions.where(f"session_date = '{DAY_3}'")
+        return enrich_sessions(sessions.union(again), *context)
+
+    parsed, enriched = [], layers.SESSION_FEATURES_ENRICHED
+    before = copied_run.read(enriched, DAY_3).inputFiles()
+    monkeypatch.setattr(stages, "parse", lambda _, days: parsed.append(days))
+    monkeypatch.setattr(stages, "enrich_sessions", doubling_one_date)
+    manifests = run_dates(copied_run, lookup, [DAY_2, DAY_3])
+    assert rows(manifests.select("process_date", "failure")) == [(DAY_2, None), (DAY_3, "stage")]
+    assert len(parsed) == 1 and copied_run.read(enriched, DAY_3).inputFiles() == before
+
+
+def test_dates_whose_logs_have_expired_get_a_manifest_and_no_other_write(copied_run, lookup):
+    def derived_files(day):
+        return {file for file in files_of(copied_run, day) if "manifests" not in file.parts}
+
+    shutil.rmtree(Path(copied_run.root, f"raw_logs/dt={DAY_1}"))
+    copied_run.write(layers.RAW_LOGS, small_frame(copied_run.spark, layers.RAW_LOGS.schema), DAY_3)
+    before = derived_files(DAY_1), derived_files(DAY_3)
+    manifests = run_dates(copied_run, lookup, [DAY_1, DAY_2, DAY_3])
+    assert rows(manifests.select("process_date", "failure", "suspicious_session_rows")) == [
+        (DAY_1, "missing_input", 2),
+        (DAY_2, None, 2),
+        (DAY_3, "missing_input", 1),
+    ]
+    assert (derived_files(DAY_1), derived_files(DAY_3)) == before
+
+
+def test_grown_rotated_and_repeated_text_files_are_stored_as_by_a_new_ingest(
+    spark, warehouse, lookup, tmp_path, monkeypatch
+):
+    def stored_after(name: str, *texts: str) -> list[str]:
+        (tmp_path / name).write_text("\n".join(texts))
+        replay_lines(warehouse, lookup, read_log_files(spark, str(tmp_path / name)))
+        both = (warehouse.read(layer) for layer in (layers.RAW_LOGS, layers.QUARANTINED_RAW_LINES))
+        return sorted(text for table in both for (text,) in rows(table.select("raw_line")))
+
+    monkeypatch.setattr(replay, "run_dates", lambda *_: None)
+    first, again, other = log_text(1), log_text(2), log_text(3)
+    (tmp_path / "access.log").write_text(f"header\n{first}\n{again}")
+    stages.ingest(warehouse, read_log_files(spark, str(tmp_path / "access.log")))
+    grown = ["header", first, again, again, again, "header"]
+    assert stored_after("access.log", *grown) == sorted(grown)
+    for _ in range(2):
+        assert stored_after("access.log.1", *grown, first) == sorted([*grown, first])
+    assert stored_after("other.log", other, again) == sorted([*grown, first, other, again])
+
+
 def test_a_run_that_was_stopped_is_repaired_by_starting_it_again(
     finished_run, warehouse, lookup, monkeypatch
 ):
@@ -152,13 +221,14 @@ def test_inspection_reports_missing_layers(warehouse):
     assert rows(inspected.select("is_stored", "row_count")) == [(False, 0)] * 7
 
 
-def test_lines_dated_at_the_ends_of_the_calendar_do_not_stop_a_run(spark, tmp_path):
+def test_lines_at_the_ends_of_the_calendar_are_scored_and_those_beyond_reported(spark, tmp_path):
     stamps = ["01/Jan/0001:00:00:00 +0000", "01/Jan/0001:00:00:00 +0100"]
     stamps += ["31/Dec/9999:23:59:59 +0000", "31/Dec/9999:23:59:59 -0100"]
     texts = [f'192.0.2.1 - - [{stamp}] "GET /" 200 1 "-" "-"' for stamp in stamps]
     write_tables(tmp_path, access_log=[line(text) for text in (*texts, log_text())])
-    verdicts = daily_detection_run(spark, str(tmp_path))
-    assert rows(verdicts.select("session_date")) == [(date.min,), (DAY_1,), (date.max,)]
+    warehouse = completed_run(spark, str(tmp_path), lines(spark, str(tmp_path)))
+    assert verdict_counts(warehouse) == {date.min: 1, DAY_1: 1, date.max: 1}
+    assert rows(warehouse.read(layers.MANIFESTS).select("beyond_calendar_lines")) == [(2,)] * 3
 
 
 def test_a_manifest_records_timing_and_failed_validation(spark, tmp_path):

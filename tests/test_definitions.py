@@ -1,6 +1,6 @@
 """Every query with an exact result returns what its plain SQL definition says."""
 
-from concurrent.futures import ThreadPoolExecutor
+import os
 
 import pytest
 
@@ -17,23 +17,19 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_data, sample_data, empty_data):
-    """The selected cases, started ahead on a few threads because small Spark jobs mostly wait."""
-    folders = {"awkward": awkward_data, "sample": sample_data / "sf0.001", "empty": empty_data}
-    selected = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (tables, name): pool.submit(assert_matches_definition, spark, name, folders[tables])
-        for tables, name in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def comparisons(request, spark, start_ahead, awkward_data, empty_data):
+    folders = {"awkward": awkward_data, "empty": empty_data}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("sample_data") / "sf0.001"
+
+    def compare(tables: str, name: str):
+        return assert_matches_definition(spark, name, folders[tables])
+
+    return start_ahead(compare, "tables", "name")
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query_matches_its_definition(comparisons, tables, name):
+def test_query_matches_its_definition(request, comparisons, tables, name):
+    request.getfixturevalue(f"{tables}_data")
     result = comparisons[tables, name].result()
     assert result.num_rows or tables != "awkward", "the awkward tables should exercise every query"

@@ -1,5 +1,6 @@
 """The warehouse, merged tables and scratch space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +11,13 @@ from tests.comparison import rows
 from tests.rows import DAY_1, DAY_2, DAY_3, at, frame, line, session
 from trawlwatch.operators.ingest import undated_lines
 from trawlwatch.plans.hostnames import HostnameTable
+from trawlwatch.runtime import session_defaults
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import QUARANTINED_RAW_LINES, SESSION_FEATURES
-from trawlwatch.sources.merged_table import MARK_COMPLETION, MergedTable
-from trawlwatch.sources.scratch import checkpoint_root, materialize
+from trawlwatch.sources.merged_table import MergedTable
+from trawlwatch.sources.scratch import checkpoint_root, materialize, release
+from trawlwatch.sources.writing import MARK_COMPLETION, STANDARD_TIMESTAMPS
 
 
 def store(warehouse, sessions, dates):
@@ -55,6 +58,31 @@ def test_stored_times_have_statistics_and_the_session_keeps_its_settings(spark,
     assert spark.conf.getAll == before
 
 
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    (key,) = STANDARD_TIMESTAMPS
+    with ExitStack() as first:
+        first.enter_context(session_defaults(spark, STANDARD_TIMESTAMPS))
+        with session_defaults(spark, STANDARD_TIMESTAMPS):
+            first.close()
+            assert spark.conf.get(key) == STANDARD_TIMESTAMPS[key]
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_batch_that_was_half_moved_in_is_completed_by_its_repeat(spark, warehouse, monkeypatch):
+    batch = frame(spark, "session_archive", [session(day=day) for day in (DAY_1, DAY_2)])
+    move = Folder.move_to
+
+    def move_one_file(source, target):
+        move(source, target)
+        raise OSError("lost the machine")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "move_to", move_one_file)
+        warehouse.append_batch(SESSION_FEATURES, batch, 0)
+    warehouse.append_batch(SESSION_FEATURES, batch, 0)
+    assert stored(warehouse) == [(DAY_1, "s1"), (DAY_2, "s1")]
+
+
 def test_a_quarantine_fed_by_many_tasks_is_one_file(spark, warehouse):
     blank_lines = frame(spark, "access_log", [line("")] * 40).repartition(8)
     assert warehouse.write(QUARANTINED_RAW_LINES, undated_lines(blank_lines)) == 40
@@ -75,6 +103,15 @@ def test_a_merged_table_counts_each_batch_once_across_snapshots(spark, tmp_path)
         table.upsert(one, batch_id)
     assert rows(table.read()) == [("a", 5)]
     assert all("snapshot=4" in path for path in table.read().inputFiles())
+    kept = sorted(part.name.partition("-")[0] for part in tmp_path.iterdir())
+    assert kept == ["changes=3", "snapshot=2", "snapshot=4"]
+
+
+def test_a_merged_table_removes_nothing_that_an_earlier_job_wrote(spark, tmp_path):
+    for _ in range(4):
+        table, one = counters(spark, tmp_path, batches_per_snapshot=1)
+        table.upsert(one)
+    assert len(list(tmp_path.iterdir())) == 4
 
 
 def test_a_half_written_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -105,6 +142,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_intermediate_results_can_be_released(spark):
+    step = materialize(spark.range(3))
+    file = Path(step.inputFiles()[0].removeprefix("file:"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(file.parent)))
+    assert file.exists()
+    release(step)
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
+from itertools import groupby
 
 DateLike = date | str
 # One process date, several, or None for every date that the input holds.
@@ -25,6 +26,12 @@ def shifted(dates: Iterable[date], *steps: int) -> set[date]:
     return {date.fromordinal(day) for day in moved if 1 <= day <= date.max.toordinal()}
 
 
+def date_ranges(dates: DateLike | Iterable[DateLike]) -> list[tuple[date, date]]:
+    """The first and last date of each unbroken run, so that a long calendar stays a short list."""
+    runs = groupby(enumerate(as_dates(dates)), lambda placed: placed[1].toordinal() - placed[0])
+    return [(days[0], days[-1]) for days in ([day for _, day in run] for _, run in runs)]
+
+
 def requested_dates(
     process_date: DateLike | None = None,
     start_date: DateLike | None = None,

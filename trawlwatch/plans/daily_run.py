@@ -1,8 +1,9 @@
 """Running whole dates: all stages from raw lines to verdicts, then checks and a manifest."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import DateLike, as_dates, requested_dates
 from trawlwatch.plans import stages
-from trawlwatch.plans.manifests import build_manifests
+from trawlwatch.plans.manifests import Timing, build_manifests
 from trawlwatch.plans.monitoring import run_metrics
 from trawlwatch.runtime import run_together
 from trawlwatch.sources.frames import small_frame
@@ -59,11 +60,12 @@ def run_dates(
     """Run the dates, carrying on past failed ones, and return their manifests.
 
     Dates run in batches, each stage as one Spark job per batch. Every write replaces whole dates,
-    so a run that was stopped is repaired by starting it again.
+    so a run that was stopped is repaired by starting it again. A date without raw lines gets its
+    manifest and no other write, so what was derived from logs that have since expired stays.
     """
     days = as_dates(dates)
     for batch in _batches(days, set(warehouse.stored_dates(RAW_LOGS)), config.dates_per_batch):
-        _run_batch(warehouse, lookup, batch, config)
+        _Batch(warehouse, lookup, config, len(batch)).run(batch)
     return warehouse.read(MANIFESTS, days)
 
 
@@ -87,51 +89,58 @@ def _batches(days: list[date], with_lines: set[date], size: int) -> Iterator[lis
         yield batch
 
 
-def _run_batch(warehouse: Warehouse, lookup: DataFrame, days: list[date], config: Config) -> None:
-    log.info("running %d date(s) from %s to %s", len(days), days[0], days[-1])
-    started = datetime.now(UTC)
-    try:
-        _run_stages(warehouse, lookup, days, config)
-        _record(warehouse, run_metrics(warehouse, days), days, started)
-    except Exception as error:
-        log.warning("the run of %s to %s failed", days[0], days[-1], exc_info=True)
-        if len(days) == 1:
-            _record_failure(warehouse, days[0], started, error)
-            return
-        # A failed job does not say which date is to blame, so each gets a run of its own.
-        for day in days:
-            _run_batch(warehouse, lookup, [day], config)
-
-
-def _run_stages(warehouse: Warehouse, lookup: DataFrame, days: list[date], config: Config) -> None:
-    stages.parse(warehouse, days)
-    run_together(
-        warehouse.spark,
-        lambda: stages.sessionize(warehouse, days, config),
-        lambda: stages.summarize_failures(warehouse, days),
-    )
-    stages.measure(warehouse, days, config)
-    stages.enrich(warehouse, lookup, days, config)
-    stages.score(warehouse, days, config)
-    stages.summarize_abuse(warehouse, days)
-
-
-def _record(
-    warehouse: Warehouse,
-    metrics: DataFrame,
-    days: list[date],
-    started: datetime,
-    stage_error: str | None = None,
-) -> None:
-    manifests = build_manifests(metrics, started, datetime.now(UTC), stage_error)
-    warehouse.write(MANIFESTS, manifests, days)
-
-
-def _record_failure(warehouse: Warehouse, day: date, started: datetime, error: Exception) -> None:
-    message = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
-    try:
-        _record(warehouse, run_metrics(warehouse, day), [day], started, message)
-    except Exception:
-        log.warning("the layers of %s cannot be measured", day, exc_info=True)
-        unmeasured = small_frame(warehouse.spark, "process_date date", [{"process_date": day}])
-        _record(warehouse, unmeasured, [day], started, f"{message} (layers not measured)")
+class _Batch:
+    """Dates that start together and share their Spark jobs for as long as none of them fails."""
+
+    def __init__(self, warehouse: Warehouse, lookup: DataFrame, config: Config, size: int) -> None:
+        self.warehouse, self.config, self.size = warehouse, config, size
+        self.started = datetime.now(UTC)
+        self.incomplete_look_backs: set[date] = set()
+        self.stages: list[Callable[[list[date]], None]] = [
+            partial(stages.parse, warehouse),
+            self._sessionize,
+            partial(stages.measure, warehouse, config=config),
+            partial(stages.enrich, warehouse, lookup, config=config),
+            partial(stages.score, warehouse, config=config),
+            partial(stages.summarize_abuse, warehouse),
+        ]
+
+    def run(self, days: list[date], stages_done: int = 0) -> None:
+        log.info("running %d date(s) from %s to %s", len(days), days[0], days[-1])
+        try:
+            logged = self.warehouse.read(RAW_LOGS, days).select("dt").distinct().collect()
+            while logged and stages_done < len(self.stages):
+                self.stages[stages_done]([row.dt for row in logged])
+                stages_done += 1
+            self._record(run_metrics(self.warehouse, days), days)
+        except Exception as error:
+            log.warning("the run of %s to %s failed", days[0], days[-1], exc_info=True)
+            if len(days) == 1:
+                self._record_failure(days[0], error)
+                return
+            # A failed job does not say which date is to blame, so each half goes on by itself.
+            middle = len(days) // 2
+            self.run(days[:middle], stages_done)
+            self.run(days[middle:], stages_done)
+
+    def _sessionize(self, days: list[date]) -> None:
+        incomplete, _ = run_together(
+            self.warehouse.spark,
+            lambda: stages.sessionize(self.warehouse, days, self.config),
+            lambda: stages.summarize_failures(self.warehouse, days),
+        )
+        self.incomplete_look_backs.update(incomplete)
+
+    def _record(self, metrics: DataFrame, days: list[date], stage_error: str | None = None) -> None:
+        timing = Timing(self.started, datetime.now(UTC), self.size)
+        manifests = build_manifests(metrics, timing, stage_error, self.incomplete_look_backs)
+        self.warehouse.write(MANIFESTS, manifests, days)
+
+    def _record_failure(self, day: date, error: Exception) -> None:
+        message = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
+        try:
+            self._record(run_metrics(self.warehouse, day), [day], message)
+        except Exception:
+            log.warning("the layers of %s cannot be measured", day, exc_info=True)
+            bare = small_frame(self.warehouse.spark, "process_date date", [{"process_date": day}])
+            self._record(bare, [day], f"{message} (layers not measured)")

@@ -1,6 +1,8 @@
 """The record of each date's last run: outcome, timing, validation messages and all metrics."""
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,23 @@ FAILURE_MESSAGES = {
     "missing_input": "no raw log lines for this date",
     "validation": "run-level validation failed",
 }
+INCOMPLETE_LOOK_BACK = "the look-back lacks files of the day before that could not be read"
+
+
+@dataclass(frozen=True)
+class Timing:
+    """When a batch ran, and how many dates share that time."""
+
+    started: datetime
+    completed: datetime
+    dates: int
 
 
 def build_manifests(
-    metrics: DataFrame, started: datetime, completed: datetime, stage_error: str | None = None
+    metrics: DataFrame,
+    timing: Timing,
+    stage_error: str | None = None,
+    incomplete_look_backs: Collection[date] = (),
 ) -> DataFrame:
     """One manifest per row of run metrics. ``stage_error`` is what stopped the run, if anything."""
     day = F.col("process_date").cast("string")
@@ -29,7 +44,8 @@ def build_manifests(
         .when(~F.col("dq_passed"), "validation")
     )
     # The wall clock can be set back during a run.
-    completed = max(started, completed)
+    started, completed = timing.started, max(timing.started, timing.completed)
+    lacks_look_back = day.isin([*map(str, incomplete_look_backs)])
     record = {
         "run_id": F.concat(day, F.lit(f"__{_as_text(started)}")),
         "status": F.when(failure.isNull(), "success").otherwise("failed"),
@@ -37,9 +53,11 @@ def build_manifests(
         "started_at": F.lit(_as_text(started)),
         "completed_at": F.lit(_as_text(completed)),
         "duration_sec": F.lit(int((completed - started).total_seconds())).cast("bigint"),
+        "dates_in_batch": F.lit(timing.dates),
         "dq_passed": F.col("dq_passed") & stopped_by.isNull(),
         "validation_errors": F.array_join("errors", ","),
         "validation_warnings": F.array_join("warnings", ","),
+        "run_warnings": F.when(lacks_look_back, INCOMPLETE_LOOK_BACK).otherwise(""),
         "error_message": F.coalesce(stopped_by, looked_up(FAILURE_MESSAGES, failure), F.lit("")),
     }
     return with_validation(metrics).withColumns(record).select(MANIFESTS.columns)

@@ -3,12 +3,13 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from trawlwatch.dates import ProcessDates, as_dates
+from trawlwatch.dates import ProcessDates, as_dates, date_ranges
 from trawlwatch.functions.features import FEATURES
 from trawlwatch.functions.rules import CONTEXT_TAGS, RISK_BANDS
+from trawlwatch.operators.skew import with_each_between
 from trawlwatch.runtime import run_together
 from trawlwatch.sources import layers
 from trawlwatch.sources.frames import small_frame
@@ -34,6 +35,7 @@ _INSPECTION_SCHEMA = (
 
 def _measures_by_layer() -> dict[Layer, dict[str, Column]]:
     rows, band = F.count("*"), F.col("risk_band")
+    repeated_lines = F.count("line_hash") - F.count_distinct(F.unhex("line_hash"))
     repeated_sessions = rows - F.count_distinct("session_id")
 
     def nulls(column: str) -> Column:
@@ -43,7 +45,7 @@ def _measures_by_layer() -> dict[Layer, dict[str, Column]]:
         layers.RAW_LOGS: {"raw_partition_rows": rows},
         layers.NORMALIZED_EVENTS: {
             "normalized_rows": rows,
-            "normalized_duplicate_rows": F.count("line_hash") - F.count_distinct("line_hash"),
+            "normalized_duplicate_rows": repeated_lines,
             **{
                 f"normalized_null_{column}_rows": nulls(column)
                 for column in ("event_time", "src_ip", "method", "path")
@@ -89,18 +91,19 @@ def run_metrics(warehouse: Warehouse, dates: ProcessDates = None) -> DataFrame:
     """One row of ``RUN_METRICS`` per date, by default per date with raw lines.
 
     Each layer is scanned once for all its metrics and dates. A missing layer or date counts as
-    empty. Undated lines belong to no date, so every date reports all of them.
+    empty. Lines without a date, or with one beyond the calendar, can be part of no date's run, so
+    every date reports all of them.
     """
     days = _process_dates(warehouse, dates)
-    undated, measured = run_together(
+    undated, beyond_calendar, measured = run_together(
         warehouse.spark,
         warehouse.read(layers.QUARANTINED_RAW_LINES).count,
+        warehouse.beyond_calendar(layers.RAW_LOGS).count,
         lambda: _measure(warehouse, days, _measures_by_layer()),
     )
-    nothing = {**dict.fromkeys(RUN_METRICS, 0), "quarantined_raw_lines": undated}
-    metrics = {day: {"process_date": day, **nothing} for day in days}
+    metrics = {}
     for (_, day), values in measured.items():
-        metrics[day].update(values)
+        metrics.setdefault(day, {}).update(values)
     derived = {
         "other_date_rows": F.expr("raw_partition_rows - normalized_rows - parse_error_raw_events"),
         "non_benign_ratio_pct": F.expr(
@@ -108,7 +111,11 @@ def run_metrics(warehouse: Warehouse, dates: ProcessDates = None) -> DataFrame:
         ),
     }
     schema = f"process_date date, {METRICS_SCHEMA}"
-    return small_frame(warehouse.spark, schema, metrics.values()).withColumns(derived)
+    table = small_frame(warehouse.spark, schema, metrics.values())
+    if empty_days := [day for day in days if day not in metrics]:
+        table = table.unionByName(_calendar(warehouse.spark, empty_days), allowMissingColumns=True)
+    of_no_date = {"quarantined_raw_lines": undated, "beyond_calendar_lines": beyond_calendar}
+    return table.fillna(of_no_date).fillna(0).withColumns(derived)
 
 
 def inspect_layers(warehouse: Warehouse, dates: ProcessDates = None) -> DataFrame:
@@ -142,6 +149,13 @@ def _process_dates(warehouse: Warehouse, dates: ProcessDates) -> list[date]:
     return warehouse.stored_dates(layers.RAW_LOGS) if dates is None else as_dates(dates)
 
 
+def _calendar(spark: SparkSession, days: list[date]) -> DataFrame:
+    ranges = ({"first": first, "last": last} for first, last in date_ranges(days))
+    table = small_frame(spark, "first date, last date", ranges)
+    numbered = with_each_between(table, "day", F.unix_date("first"), F.unix_date("last"))
+    return numbered.select(F.date_from_unix_date("day").alias("process_date"))
+
+
 def _measure(
     warehouse: Warehouse, days: list[date], measures: dict[Layer, dict[str, Column]]
 ) -> dict[tuple[Layer, date], dict]:

@@ -1,5 +1,6 @@
 """Repairing stored dates when log lines arrive after their day has run."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import shifted
 from trawlwatch.functions.clock import near_midnight, utc_date
-from trawlwatch.operators.ingest import dated_lines, undated_lines
+from trawlwatch.operators.ingest import dated_lines, undated_lines, with_line_date
 from trawlwatch.operators.parse import PARSED, check_lines
+from trawlwatch.operators.skew import skew_join, with_each_between
 from trawlwatch.plans.daily_run import run_dates
 from trawlwatch.runtime import run_together
+from trawlwatch.sources.inputs import text_line_id
 from trawlwatch.sources.layers import QUARANTINED_RAW_LINES, RAW_LOGS, Layer
 from trawlwatch.sources.scratch import materialize
 from trawlwatch.sources.warehouse import Warehouse
@@ -28,10 +31,13 @@ def replay_lines(
     """Add log lines to the raw layers, run just the dates they affect, and return those manifests.
 
     A line affects its own date. A request just before midnight also affects the next date, whose
-    look-back sees it. Lines are recognized by id and file, so giving them again adds nothing but
-    still runs their dates, which finishes a replay that was stopped half way.
+    look-back sees it. Lines are counted by id and file, and only the surplus over what is stored is
+    added. So giving them again adds nothing but still runs their dates, which finishes a replay
+    that was stopped half way. Text files are given whole, and may have grown or been renamed.
     """
     lines = materialize(lines)
+    if "file_position" in lines.columns:
+        lines = _under_stored_names(warehouse, lines)
     dated = dated_lines(lines)
     in_look_back = (F.col("outcome") == PARSED) & near_midnight(
         F.unix_seconds("event_time"), config.session_timeout_seconds
@@ -47,10 +53,47 @@ def replay_lines(
     return run_dates(warehouse, lookup, affected, config)
 
 
+def _under_stored_names(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Give each text file the name that it was first stored under, if it has been stored before.
+
+    Rotation renames a file and writing makes it longer, but its first dated line stays the same.
+    """
+    start = F.struct(F.col("dt").isNull(), "file_position")
+    openings = materialize(
+        with_line_date(lines)
+        .groupBy("source_file")
+        .agg(F.min_by(F.struct("raw_line", "dt"), start).alias("opening"))
+        .select("source_file", "opening.*")
+    )
+    dates = [row.dt for row in openings.select("dt").dropna().distinct().collect()]
+    dated, undated = (
+        rows.selectExpr("raw_line", "source_file AS stored_file")
+        for rows in (warehouse.read(RAW_LOGS, dates), warehouse.read(QUARANTINED_RAW_LINES))
+    )
+    own_name_first = F.struct(F.col("stored_file") != F.col("source_file"), "stored_file")
+    names = materialize(
+        skew_join(dated.union(undated), openings, ["raw_line"])
+        .groupBy("source_file")
+        .agg(F.min_by("stored_file", own_name_first).alias("stored_file"))
+    )
+    return (
+        skew_join(lines, names, ["source_file"], "left")
+        .select(F.coalesce("stored_file", "source_file").alias("source_file"), "raw_line")
+        .withColumn("line_id", text_line_id())
+    )
+
+
 def _append_new(
     warehouse: Warehouse, layer: Layer, rows: DataFrame, dates: list[date] | None
 ) -> None:
     # Joined in this direction, a few new lines can be broadcast and the stored ones not shuffled.
     identity = ["line_id", "source_file"]
-    known = warehouse.read(layer, dates).join(rows, identity, "left_semi")
-    warehouse.append(layer, rows.join(known, identity, "left_anti"))
+    known = skew_join(warehouse.read(layer, dates), rows.select(identity), identity, "left_semi")
+    counted = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("given"))
+        .join(known.groupBy(identity).agg(F.count("*").alias("stored")), identity, "left")
+    )
+    surplus = F.col("given") - F.zeroifnull("stored")
+    new = with_each_between(counted.where(surplus > 0), "copy", F.lit(1), surplus)
+    warehouse.append(replace(layer, rebalanced=True), new)

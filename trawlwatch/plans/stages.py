@@ -4,14 +4,16 @@
 job and give the same rows as running them singly. Any stage can be run again at any time.
 """
 
-from datetime import date
+import logging
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import ProcessDates, as_dates, shifted
-from trawlwatch.functions.clock import midnight_second
+from trawlwatch.functions.clock import DAY, midnight_second
 from trawlwatch.operators import summaries
 from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.features import session_features
@@ -22,8 +24,13 @@ from trawlwatch.operators.scoring import score_sessions
 from trawlwatch.operators.sessions import sessionize_daily
 from trawlwatch.runtime import run_together
 from trawlwatch.sources import layers
+from trawlwatch.sources.scratch import materialize
 from trawlwatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_LOOK_BACK_COLUMNS = ["src_ip", "user_agent", "event_time"]
+
 
 def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
     """Rebuild ``raw_logs`` by UTC date from all log lines, and quarantine those without a date."""
@@ -50,30 +57,56 @@ def summarize_failures(warehouse: Warehouse, dates: ProcessDates = None) -> None
     warehouse.write(layers.PARSE_FAILURE_SUMMARY, summaries.parse_failure_summary(failures), dates)
 
 
-def sessionize(warehouse: Warehouse, dates: ProcessDates = None, config: Config = DEFAULTS) -> None:
-    """Cut requests into ``sessionized_events``. A date reads only itself and the day before."""
-    timeout = config.session_timeout_seconds
+def sessionize(
+    warehouse: Warehouse, dates: ProcessDates = None, config: Config = DEFAULTS
+) -> list[date]:
+    """Cut requests into ``sessionized_events``. A date reads only itself and the day before.
+
+    Returns the dates that could read only a part of the day before.
+    """
+    timeout, is_sample = config.session_timeout_seconds, config.sampling.enabled
     normalized = warehouse.read(layers.NORMALIZED_EVENTS, dates)
     requests = normalized.withColumnRenamed("line_id", "event_id")
-    days_before = normalized if dates is None else _look_back(warehouse, as_dates(dates), timeout)
-    if config.sampling.enabled:
+    look_backs, incomplete = _look_backs(warehouse, as_dates(dates or []), timeout)
+    if is_sample:
+        look_backs.append(normalized.select(_LOOK_BACK_COLUMNS))
         requests = first_requests_of_day(requests, config.sampling.rows_per_day)
-    sessionized = sessionize_daily(requests, timeout, days_before)
+    days_before = reduce(DataFrame.union, look_backs) if look_backs else None
+    sessionized = sessionize_daily(requests, timeout, days_before, is_sample=is_sample)
     warehouse.write(layers.SESSIONIZED_EVENTS, sessionized, dates)
+    return incomplete
 
 
-def _look_back(warehouse: Warehouse, dates: list[date], timeout: int) -> DataFrame:
-    """The requests of the day before each date, skipping what lies before the first look-back.
+def _look_backs(
+    warehouse: Warehouse, dates: list[date], timeout: int
+) -> tuple[list[DataFrame], list[date]]:
+    """The last requests of the other days that the dates follow, and the dates that lack some.
 
-    A day that has not run yet is parsed on the fly, so the order of runs changes no session.
+    A day that has not run yet is parsed on the fly, so the order of runs changes no session. Its
+    damaged files fail its own run, but not that of the next date.
     """
-    wanted = shifted(dates, -1)
-    requests = warehouse.read(layers.NORMALIZED_EVENTS, wanted)
-    logged = wanted.intersection(warehouse.stored_dates(layers.RAW_LOGS))
-    if unparsed := logged.difference(warehouse.stored_dates(layers.NORMALIZED_EVENTS)):
-        requests = requests.unionByName(parsed_events(warehouse.read(layers.RAW_LOGS, unparsed)))
-    earliest = min(map(midnight_second, dates), default=0) - timeout
-    return requests.where(F.col("event_time") >= F.timestamp_seconds(F.lit(earliest)))
+    parsed = warehouse.stored_dates(layers.NORMALIZED_EVENTS)
+    unparsed = set(warehouse.stored_dates(layers.RAW_LOGS)).difference(parsed)
+
+    def last_requests(day: date, skip_damaged: bool) -> DataFrame:
+        layer = layers.RAW_LOGS if day in unparsed else layers.NORMALIZED_EVENTS
+        rows = warehouse.read(layer, day, skip_damaged=skip_damaged)
+        requests = parsed_events(rows) if day in unparsed else rows
+        start = F.timestamp_seconds(F.lit(midnight_second(day) + DAY - timeout))
+        return materialize(requests.where(F.col("event_time") >= start).select(_LOOK_BACK_COLUMNS))
+
+    wanted = shifted(dates, -1).difference(dates)
+    if layers.NORMALIZED_EVENTS not in warehouse.external:
+        wanted &= unparsed.union(parsed)
+    look_backs, incomplete = [], []
+    for day in sorted(wanted):
+        try:
+            look_backs.append(last_requests(day, skip_damaged=False))
+        except Exception:
+            log.warning("looking back at only the readable files of %s", day, exc_info=True)
+            look_backs.append(last_requests(day, skip_damaged=True))
+            incomplete.append(day + timedelta(days=1))
+    return look_backs, incomplete
 
 
 def measure(warehouse: Warehouse, dates: ProcessDates = None, config: Config = DEFAULTS) -> None:
@@ -89,13 +122,10 @@ def enrich(
     """Add hostnames and crawler signals into ``session_features_enriched``, checking the grain."""
     sessions = warehouse.read(layers.SESSION_FEATURES, dates)
     enriched = enrich_sessions(sessions, lookup, config.known_bots)
-    expected, written = run_together(
-        warehouse.spark,
-        sessions.count,
-        lambda: warehouse.write(layers.SESSION_FEATURES_ENRICHED, enriched, dates),
-    )
-    if written != expected:
-        raise RuntimeError(f"enrichment turned {expected} sessions into {written} rows")
+    expected, found = run_together(warehouse.spark, sessions.count, enriched.count)
+    if found != expected:
+        raise RuntimeError(f"enrichment would turn {expected} sessions into {found} rows")
+    warehouse.write(layers.SESSION_FEATURES_ENRICHED, enriched, dates)
 
 
 def score(warehouse: Warehouse, dates: ProcessDates = None, config: Config = DEFAULTS) -> None:

@@ -1,13 +1,19 @@
 """Inputs that several queries start from."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.operators.enrich import enrich_sessions
 from trawlwatch.operators.scoring import with_risk
+from trawlwatch.plans import stages
+from trawlwatch.plans.daily_run import raise_failures, run_dates
+from trawlwatch.plans.manifests import STAGE_FAILURE
 from trawlwatch.sources.inputs import known_bots, read_table, setting_rows
+from trawlwatch.sources.layers import RAW_LOGS
 from trawlwatch.sources.scratch import scratch_folder
 from trawlwatch.sources.warehouse import Warehouse
 
@@ -52,3 +58,24 @@ def scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     bots = site_config(spark, data_dir).known_bots
     return enrich_sessions(archive(spark, data_dir), lookup(spark, data_dir), bots)
+
+
+def completed_run(spark: SparkSession, data_dir: str, log_lines: DataFrame) -> Warehouse:
+    """A new warehouse in which every date of the lines has run."""
+    warehouse = scratch_warehouse(spark)
+    stages.ingest(warehouse, log_lines)
+    finished_dates(warehouse, data_dir, warehouse.stored_dates(RAW_LOGS))
+    return warehouse
+
+
+def finished_dates(warehouse: Warehouse, data_dir: str, dates: list[date]) -> DataFrame:
+    """Run the dates and return their manifests."""
+    spark = warehouse.spark
+    manifests = run_dates(warehouse, lookup(spark, data_dir), dates, site_config(spark, data_dir))
+    require_finished(manifests)
+    return manifests
+
+
+def require_finished(manifests: DataFrame) -> None:
+    """A date that fails its checks is a finding, but a crashed stage leaves a partial result."""
+    raise_failures(manifests.where(F.col("failure") == STAGE_FAILURE))

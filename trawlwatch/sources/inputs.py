@@ -1,6 +1,6 @@
 """The input tables, and the plain-text and CSV files that some of them arrive as."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trawlwatch.config import KnownBots
@@ -48,10 +48,18 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
     Text has no line numbers that would survive being read in splits. ``line_id`` is a hash of the
     file and the text instead, so it is the same on every read, and equal lines of a file share it.
+    ``file_position`` rises along a file.
     """
-    text = spark.read.text(path)
-    lines = text.selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
-    return lines.select(F.xxhash64("source_file", "raw_line").alias("line_id"), "*")
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS source_file",
+        "value AS raw_line",
+        "array(_metadata.file_block_start, monotonically_increasing_id()) AS file_position",
+    )
+    return lines.select(text_line_id().alias("line_id"), "*")
+
+
+def text_line_id() -> Column:
+    return F.xxhash64("source_file", "raw_line")
 
 
 def read_hostname_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -67,6 +75,14 @@ def setting_rows(table: DataFrame) -> list[Row]:
     return rows
 
 
+def crawlers_by_name(signatures: list[Row]) -> dict[str, KnownBots]:
+    """The patterns of each crawler on its own."""
+    return {
+        name: known_bots([row for row in signatures if row.crawler_name == name])
+        for name in sorted({row.crawler_name for row in signatures})
+    }
+
+
 def known_bots(signatures: list[Row]) -> KnownBots:
     """The crawler patterns that rows of ``bot_signatures`` configure."""
 

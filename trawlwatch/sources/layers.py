@@ -10,14 +10,15 @@ from pyspark.sql.types import StructType
 class Layer:
     """A stored dataset: its folder name, its columns as DDL and the date it is partitioned by.
 
-    A ``sparse`` layer gets a few rows from every task, which are gathered into full-sized files.
+    A ``rebalanced`` layer would get a small file per task and date. Its rows are gathered by date
+    before they are written, so that a date's number of files follows its size.
     """
 
     name: str
     schema: str
     date_column: str | None
     file_format: str = "parquet"
-    sparse: bool = False
+    rebalanced: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -31,7 +32,7 @@ QUARANTINED_RAW_LINES = Layer(
     """line_id bigint, raw_line string, raw_timestamp string, error_type string,
     error_message string, source_file string""",
     None,
-    sparse=True,
+    rebalanced=True,
 )
 
 NORMALIZED_EVENTS = Layer(
@@ -49,7 +50,7 @@ QUARANTINED_RAW_EVENTS = Layer(
     """line_id bigint, process_date date, raw_line string, error_type string, error_code string,
     error_message string, source_file string, line_hash string, ingested_at timestamp""",
     "process_date",
-    sparse=True,
+    rebalanced=True,
 )
 
 PARSE_FAILURE_SUMMARY = Layer(
@@ -79,6 +80,7 @@ SESSION_FEATURES = Layer(
     missing_referer_ratio double, html_to_asset_ratio double, status_4xx_ratio double,
     mean_inter_request_gap double""",
     "session_date",
+    rebalanced=True,
 )
 
 SESSION_FEATURES_ENRICHED = Layer(
@@ -86,6 +88,7 @@ SESSION_FEATURES_ENRICHED = Layer(
     f"""{SESSION_FEATURES.schema}, hostname string, has_hostname boolean,
     is_known_bot_domain boolean, is_known_bot_ua boolean""",
     "session_date",
+    rebalanced=True,
 )
 
 # Holds a verdict for every session, the benign ones too.
@@ -95,6 +98,7 @@ SUSPICIOUS_SESSIONS = Layer(
     is_known_bot_domain boolean, context_tag string, rule_score int, risk_band string,
     top_reasons array<string>""",
     "session_date",
+    rebalanced=True,
 )
 
 DAILY_ABUSE_SUMMARY = Layer(
@@ -114,6 +118,7 @@ RUN_METRICS = (
     "parse_error_raw_events",
     "parse_error_type_count",
     "other_date_rows",
+    "beyond_calendar_lines",
     "sessionized_rows",
     "session_feature_rows",
     "session_feature_enriched_rows",
@@ -151,8 +156,9 @@ METRICS_SCHEMA = ", ".join(
 MANIFESTS = Layer(
     "manifests",
     f"""process_date date, run_id string, status string, failure string, started_at string,
-    completed_at string, duration_sec bigint, dq_passed boolean, validation_errors string,
-    validation_warnings string, error_message string, {METRICS_SCHEMA}""",
+    completed_at string, duration_sec bigint, dates_in_batch int, dq_passed boolean,
+    validation_errors string, validation_warnings string, run_warnings string,
+    error_message string, {METRICS_SCHEMA}""",
     "process_date",
     file_format="json",
 )

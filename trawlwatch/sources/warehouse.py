@@ -1,17 +1,17 @@
 """The folder that holds all layers, read and replaced a date at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trawlwatch.dates import DateLike, ProcessDates, as_dates
+from trawlwatch.dates import DateLike, ProcessDates, as_dates, date_ranges
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import LAYERS, Layer
-from trawlwatch.sources.writing import save
+from trawlwatch.sources.writing import MARK_COMPLETION, save
 
 # The folder name that Spark gives a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -33,36 +33,50 @@ class Warehouse:
         return Folder(self.spark, self.root) / layer.name
 
     def stored_dates(self, layer: Layer) -> list[date]:
-        """The dates that have a folder, leaving out the null date and any beyond the calendar."""
-        values = self.folder(layer).partition_values(layer.date_column)
-        return as_dates(value for value in values if str(date.min) <= value <= str(date.max))
+        """The dates from year 1 to 9999 that have a folder. ``beyond_calendar`` reads the rest."""
+        return as_dates(filter(_is_date, self.folder(layer).partition_values(layer.date_column)))
 
     def read(
-        self, layer: Layer, dates: ProcessDates = None, with_undated: bool = False
+        self,
+        layer: Layer,
+        dates: ProcessDates = None,
+        with_undated: bool = False,
+        skip_damaged: bool = False,
     ) -> DataFrame:
         """A layer's rows of the given dates, without listing or opening any other date's files.
 
         A missing layer or date reads as empty. ``with_undated`` adds the rows whose date is null.
+        A file that cannot be read is an error, unless ``skip_damaged`` is set.
         """
         if layer in self.external:
             return _of_dates(self.external[layer], layer, dates)
         folder = self.folder(layer)
         if dates is None:
-            paths = [folder.path] if folder.exists() else []
-        else:
-            wanted = {*map(str, as_dates(dates)), *([_NO_DATE] if with_undated else [])}
-            stored = folder.partition_values(layer.date_column)
-            paths = [self._partition(layer, day) for day in stored if day in wanted]
+            return self._load(layer, [folder.path] if folder.exists() else [], skip_damaged)
+        wanted = {*map(str, as_dates(dates)), *([_NO_DATE] if with_undated else [])}
+        return self._load(layer, self._partitions(layer, wanted.__contains__), skip_damaged)
+
+    def beyond_calendar(self, layer: Layer) -> DataFrame:
+        """The rows that a time zone's offset moved to before year 1 or after year 9999."""
+        paths = self._partitions(layer, lambda value: value != _NO_DATE and not _is_date(value))
+        return self._load(layer, paths)
+
+    def files(self, layer: Layer, dates: Collection[date]) -> DataFrame:
+        """The date and the ``length`` in bytes of each data file of the given dates."""
+        paths = self._partitions(layer, {*map(str, dates)}.__contains__)
         if not paths:
-            return small_frame(self.spark, layer.schema)
-        reader = self.spark.read.format(layer.file_format).schema(layer.schema)
-        return reader.option("basePath", folder.path).load(paths).select(layer.columns)
+            return small_frame(self.spark, f"{layer.date_column} date, length bigint")
+        listing = self.spark.read.load(paths, "binaryFile", basePath=self.folder(layer).path)
+        return listing.select(F.col(layer.date_column).cast("date"), "length")
 
-    def write(self, layer: Layer, rows: DataFrame, dates: ProcessDates = None) -> int:
+    def write(
+        self, layer: Layer, rows: DataFrame, dates: ProcessDates = None, keep_tasks: bool = False
+    ) -> int:
         """Replace the given dates of a layer, or all of it, and return the number of rows written.
 
         Spark's dynamic overwrite leaves a date alone if it gets no rows, which would keep stale
-        results. Such a date is overwritten with an empty file instead.
+        results. Such a date is overwritten with an empty file instead. ``keep_tasks`` is for rows
+        that the caller has already laid out, and turns off the layer's rebalancing.
         """
         dates = None if dates is None else as_dates(dates)
         outdated = set(dates).intersection(self.stored_dates(layer)) if dates else set()
@@ -70,30 +84,46 @@ class Warehouse:
         if outdated:
             measures.append(F.collect_set(F.col(layer.date_column).cast("string")).alias("dates"))
         written = Observation()
-        observed = _laid_out(_of_dates(rows, layer, dates), layer).observe(written, *measures)
+        layout = replace(layer, rebalanced=False) if keep_tasks else layer
+        observed = _laid_out(_of_dates(rows, layer, dates), layout).observe(written, *measures)
         scope = "static" if dates is None else "dynamic"
-        self._save(layer, observed, mode="overwrite", partitionOverwriteMode=scope)
+        _save(layer, observed, self.folder(layer), mode="overwrite", partitionOverwriteMode=scope)
         for day in outdated:
             if day.isoformat() not in written.get["dates"]:
                 self._empty_partition(layer, day)
         return written.get["rows"]
 
     def append(self, layer: Layer, rows: DataFrame) -> None:
-        self._save(layer, _laid_out(rows, layer), mode="append")
+        _save(layer, _laid_out(rows, layer), self.folder(layer), mode="append")
 
     def append_batch(self, layer: Layer, rows: DataFrame, batch_id: int) -> None:
-        """Append a stream's batch in sub-folders of its own, which a repeat of it just replaces."""
-        batch = _laid_out(rows.withColumn("batch_id", F.lit(batch_id)), layer, "batch_id")
-        self._save(layer, batch, "batch_id", mode="overwrite", partitionOverwriteMode="dynamic")
+        """Append a stream's batch exactly once, to the same folders that a daily run writes.
+
+        The batch is written aside and its files are then moved in. A repeat of a batch that was
+        written completely only moves what is left. A column ``batch_id`` of the layer is filled in.
+        """
+        staged = Folder(self.spark, self.root) / f"_batches/{layer.name}/{batch_id}"
+        if not (staged / "_SUCCESS").exists():
+            batch = _laid_out(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), layer)
+            whole = {"partitionOverwriteMode": "static", MARK_COMPLETION: True}
+            _save(layer, batch, staged, mode="overwrite", **whole)
+        _move_files(staged, self.folder(layer))
 
     def register_views(self) -> None:
         """Make every layer available to ``spark.sql`` under its name, as it is stored now."""
         for layer in LAYERS:
             self.read(layer).createOrReplaceTempView(layer.name)
 
-    def _save(self, layer: Layer, rows: DataFrame, *sub_folders: str, **options) -> None:
-        folders = [column for column in (layer.date_column, *sub_folders) if column]
-        save(rows, self.folder(layer).path, layer.file_format, partitionBy=folders, **options)
+    def _load(self, layer: Layer, paths: list[str], skip_damaged: bool = False) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, layer.schema)
+        options = {"basePath": self.folder(layer).path, "ignoreCorruptFiles": skip_damaged}
+        rows = self.spark.read.load(paths, layer.file_format, layer.schema, **options)
+        return rows.select(layer.columns)
+
+    def _partitions(self, layer: Layer, is_wanted: Callable[[str], bool]) -> list[str]:
+        stored = self.folder(layer).partition_values(layer.date_column)
+        return [self._partition(layer, value) for value in stored if is_wanted(value)]
 
     def _partition(self, layer: Layer, day: DateLike) -> str:
         return (self.folder(layer) / f"{layer.date_column}={day}").path
@@ -103,15 +133,39 @@ class Warehouse:
         save(nothing, self._partition(layer, day), layer.file_format, mode="overwrite")
 
 
+def _is_date(folder_value: str) -> bool:
+    return str(date.min) <= folder_value <= str(date.max)
+
+
 def _of_dates(rows: DataFrame, layer: Layer, dates: ProcessDates) -> DataFrame:
     if dates is None:
         return rows
-    listed = ", ".join(f"DATE '{day}'" for day in as_dates(dates))
-    return rows.where(f"{layer.date_column} IN ({listed})" if listed else "false")
+    ranges = [
+        f"{layer.date_column} BETWEEN DATE '{first}' AND DATE '{last}'"
+        for first, last in date_ranges(dates)
+    ]
+    return rows.where(" OR ".join(ranges) or "false")
+
+
+def _laid_out(rows: DataFrame, layer: Layer) -> DataFrame:
+    selected = rows.select(layer.columns)
+    # Rebalancing merges small partitions, and also splits large ones.
+    return selected.hint("rebalance", *_date_columns(layer)) if layer.rebalanced else selected
+
+
+def _save(layer: Layer, rows: DataFrame, folder: Folder, **options) -> None:
+    save(rows, folder.path, layer.file_format, partitionBy=_date_columns(layer), **options)
+
+
+def _date_columns(layer: Layer) -> list[str]:
+    return [layer.date_column] if layer.date_column else []
 
 
-def _laid_out(rows: DataFrame, layer: Layer, *extra_columns: str) -> DataFrame:
-    selected = rows.select(*dict.fromkeys([*layer.columns, *extra_columns]))
-    by_date = [layer.date_column] if layer.date_column else []
-    # Rebalancing merges small partitions but also splits large ones, should a whole day fail.
-    return selected.hint("rebalance", *by_date) if layer.sparse else selected
+def _move_files(source: Folder, target: Folder) -> None:
+    """Move the data files of one table, with or without date folders, into another."""
+    target.create()
+    for name in source.names():
+        if "=" in name:
+            _move_files(source / name, target / name)
+        elif not name.startswith(("_", ".")):
+            (source / name).move_to(target / name)
