@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, rows, run_sql
-from tests.rows import at, frame, request
+from tests.rows import DAY_2, THREE_DAYS, at, frame, line, request
 from trawlwatch import cli
 from trawlwatch.functions.clock import DAY, HOUR, MINUTE
+from trawlwatch.plans.daily_run import run_day
 from trawlwatch.queries.definitions import definition
 from trawlwatch.sources.inputs import SCHEMAS, read_table
+from trawlwatch.sources.layers import NORMALIZED_EVENTS, SUSPICIOUS_SESSIONS
 from trawlwatch.sources.merged_table import MergedTable
 from trawlwatch.sources.warehouse import Warehouse
 from trawlwatch.streaming.catalogue import ARRIVAL_COLUMNS, STREAM_JOBS
@@ -21,8 +23,8 @@ from trawlwatch.streaming.playback import in_deliveries
 class Deployment:
     """A streaming job's folders. The job is defined anew for each run, as after a restart."""
 
-    def __init__(self, spark, folder, name):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark, folder, name, **feed_options):
+        self.spark, self.folder, self.feed_options = spark, folder, feed_options
         self.define_job, self.tables = STREAM_JOBS[name]
 
     def deliver(self, arrivals, table="request_events"):
@@ -30,7 +32,10 @@ class Deployment:
         arrivals.coalesce(1).write.mode("append").parquet(str(self.folder / table))
 
     def job(self):
-        feeds = [Feed(self.spark, str(self.folder / name), SCHEMAS[name]) for name in self.tables]
+        feeds = [
+            Feed(self.spark, str(self.folder / name), SCHEMAS[name], **self.feed_options)
+            for name in self.tables
+        ]
         return self.define_job(*[feed.stream() for feed in feeds], str(self.folder / "job"))
 
     def run(self):
@@ -58,6 +63,30 @@ def test_a_delayed_request_joins_two_open_sessions_and_the_rest_is_set_aside(spa
     assert rows(left_out.select("reason")) == [("ahead_of_arrival",), ("incomplete",), ("late",)]
 
 
+@pytest.mark.parametrize("name", ["sessions", "session_verdicts", "rate_alerts", "alert_cooldown"])
+def test_every_request_is_used_or_left_out_whenever_its_file_arrives(spark, tmp_path, name):
+    deployment = Deployment(spark, tmp_path, name, max_batch_bytes=1)
+    before_1970, late_file, live = burst(-(10**8)), burst(0) + burst(5 * 60), burst(7 * 60)
+    end_of_backfill = [heartbeat(DAY), heartbeat(2 * DAY)]
+    for arrivals in (before_1970 + burst(6 * 60), late_file, end_of_backfill, live):
+        deployment.deliver(arrivals)
+    windows_per_request = 2 if name == "rate_alerts" else 1
+    assert rows(deployment.run().select("request_count")) == [(30,)] * 2 * windows_per_request
+    left_out = spark.read.parquet(str(tmp_path / "job" / "left_out"))
+    assert rows(left_out.groupBy("reason").count()) == [("behind_watermark", 90)]
+    assert len(list((tmp_path / "job" / "admitted").iterdir())) == 4
+
+
+def test_a_daily_run_on_a_streamed_folder_equals_the_batch_run(spark, tmp_path, finished_run):
+    ingest = Deployment(spark, tmp_path, "log_ingest")
+    ingest.deliver(list(map(line, THREE_DAYS)), "access_log")
+    outcomes = rows(ingest.run())
+    streamed = Warehouse(spark, str(tmp_path / "job"))
+    verdicts = run_day(streamed, frame(spark, "hostname_lookup", []), DAY_2)
+    assert_same_rows(verdicts, finished_run.read(SUSPICIOUS_SESSIONS, DAY_2))
+    assert streamed.read(NORMALIZED_EVENTS).count() == 6 and rows(ingest.run()) == outcomes
+
+
 def test_an_alert_stays_open_across_restarts_and_closes_on_quiet_traffic(spark, tmp_path):
     cooldown = Deployment(spark, tmp_path, "alert_cooldown")
     cooldown.deliver([*burst(0), *burst(14), *burst(15), request(2 * HOUR + 5 * MINUTE)])

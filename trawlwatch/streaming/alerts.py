@@ -9,8 +9,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trawlwatch.functions.clock import MINUTE
 from trawlwatch.functions.requests import is_client_error, lacks_referer
-from trawlwatch.streaming.feed import with_request_clock
-from trawlwatch.streaming.job import Sink, StreamJob, left_out_writer
+from trawlwatch.streaming.gate import Gate
+from trawlwatch.streaming.job import Sink, StreamJob
 
 ALERT_REQUESTS = 30
 COOLDOWN_MINUTES = 15
@@ -21,22 +21,23 @@ def rate_alerts_job(
     requests: DataFrame, folder: str, min_requests: int = ALERT_REQUESTS
 ) -> StreamJob:
     """Append an alert for each minute, sliding by 30 seconds, in which an address is too fast."""
+    needed = ["event_id", "event_time", "src_ip", "status_code", lacks_referer().alias("is_direct")]
+    gate = Gate(requests, folder, lambda rows: rows.select(needed))
     alerts = (
-        with_request_clock(requests)
+        gate.stream()
         .groupBy("src_ip", F.window("event_time", "60 seconds", "30 seconds"))
         .agg(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             F.count("event_id").alias("request_count"),
             F.count_if(is_client_error()).alias("status_4xx_count"),
-            F.count_if(lacks_referer()).alias("missing_referer_count"),
+            F.count_if("is_direct").alias("missing_referer_count"),
         )
         .where(F.col("request_count") >= min_requests)
         .drop("window")
     )
     table = Sink(alerts, folder, "rate_alerts")
-    writers = [table.writer(), left_out_writer(requests, folder)]
-    return StreamJob(requests.sparkSession, [writers], table.read)
+    return StreamJob(requests.sparkSession, [[gate.writer()], [table.writer()]], table.read)
 
 
 def alert_cooldown_job(
@@ -51,8 +52,9 @@ def alert_cooldown_job(
     address and minute. Every minute also passes on a row without an address, which keeps the second
     step's clock going while nobody is in breach.
     """
+    gate = Gate(requests, folder, lambda rows: rows.select("event_time", "src_ip"))
     minutes = (
-        with_request_clock(requests)
+        gate.stream()
         .withColumn("src_ip", F.explode(F.array("src_ip", F.lit(None))))
         .groupBy("src_ip", F.window("event_time", "1 minute"))
         .agg(F.unix_seconds("window.start").alias("second"), F.count("*").alias("request_count"))
@@ -76,7 +78,7 @@ def alert_cooldown_job(
         .withColumnRenamed("second", "alert_minute")
     )
     table = Sink(alerts, folder, "alerts")
-    steps = [[breaches.writer(), left_out_writer(requests, folder)], [table.writer()]]
+    steps = [[gate.writer()], [breaches.writer()], [table.writer()]]
     return StreamJob(requests.sparkSession, steps, table.read)
 
 

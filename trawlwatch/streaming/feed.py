@@ -11,20 +11,28 @@ from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 
 ALLOWED_LATENESS_SECONDS = 2 * HOUR
+MAX_BATCH_BYTES = 2**35
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder that a shipper fills with files, or sub-folders of them, in order of arrival."""
+    """A folder that a shipper fills with files, or sub-folders of them, in order of arrival.
+
+    A backlog is read oldest file first, in batches of at most ``max_batch_bytes``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.path)
+        # By default Spark would overlook a late file that was written over a week before others.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if self.max_batch_bytes is not None:
+            options["maxBytesPerTrigger"] = self.max_batch_bytes
+        return self.spark.readStream.load(self.path, "parquet", self.schema, **options)
 
 
 def heartbeats(spark: SparkSession, *epoch_seconds: int) -> DataFrame:
@@ -48,20 +56,12 @@ def is_on_time() -> Column:
     return is_attributable() & lag.between(0, ALLOWED_LATENESS_SECONDS * MICROS)
 
 
-def admitted(requests: DataFrame) -> DataFrame:
-    return requests.where(is_on_time() | is_heartbeat())
-
-
-def with_request_clock(requests: DataFrame) -> DataFrame:
-    """On-time requests and heartbeats, under a watermark that no on-time request falls behind."""
-    return admitted(requests).withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS + 1} seconds")
-
-
-def left_out(requests: DataFrame) -> DataFrame:
-    """The requests that are not on time, with the reason."""
+def left_out(requests: DataFrame, is_current: Column | bool = True) -> DataFrame:
+    """The requests that are not on time, or whose file came too late for a job, with the reason."""
     reason = (
         F.when(~is_attributable(), "incomplete")
         .when(F.col("ingested_at") < F.col("event_time"), "ahead_of_arrival")
-        .otherwise("late")
+        .when(~is_on_time().eqNullSafe(True), "late")
+        .when(~F.lit(is_current), "behind_watermark")
     )
-    return requests.where(~is_on_time() & ~is_heartbeat()).withColumn("reason", reason)
+    return requests.where(~is_heartbeat()).withColumn("reason", reason).dropna(subset="reason")

@@ -1,13 +1,14 @@
 """Running the streaming queries of a job, either continuously or until they have caught up."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trawlwatch.runtime import session_defaults
+from trawlwatch.runtime import is_local, session_defaults
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.writing import STANDARD_TIMESTAMPS
 from trawlwatch.streaming.feed import left_out
@@ -38,22 +39,31 @@ class StreamJob:
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
         """Run until the returned queries are stopped."""
-        with _stream_defaults(self.spark):
-            return [w.trigger(processingTime=every).start() for step in self.steps for w in step]
+        return self._started({"processingTime": every}, look_every="2s")
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        for step in self.steps:
-            running = []
-            try:
-                with _stream_defaults(self.spark):
-                    for writer in step:
-                        running.append(writer.trigger(availableNow=True).start())
-                for query in running:
-                    query.awaitTermination()
-            finally:
-                for query in running:
-                    query.stop()
+        running = self._started({"availableNow": True}, look_every="50ms")
+        try:
+            for query in running[: len(self.steps[0])]:
+                query.awaitTermination()
+            for query in running[len(self.steps[0]) :]:
+                query.processAllAvailable()
+        finally:
+            for query in running:
+                query.stop()
+
+    def _started(self, trigger: dict, look_every: str) -> list[StreamingQuery]:
+        """The first step runs by the trigger, and the later ones whenever they have input."""
+        first, *later = self.steps
+        writers = [*(writer.trigger(**trigger) for writer in first), *chain(*later)]
+        running = []
+        with _stream_defaults(self.spark, look_every), ExitStack() as on_failure:
+            for writer in reversed(writers):
+                running.insert(0, writer.start())
+                on_failure.callback(running[0].stop)
+            on_failure.pop_all()
+        return running
 
 
 @dataclass(frozen=True)
@@ -63,14 +73,13 @@ class Sink:
     rows: DataFrame
     folder: str
     name: str
-    partition_by: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
     def writer(self) -> DataStreamWriter:
-        writer = _checkpointed(self.rows, self.folder, self.name).partitionBy(*self.partition_by)
+        writer = _checkpointed(self.rows, self.folder, self.name)
         return writer.format("parquet").option("path", self.path)
 
     def read(self) -> DataFrame:
@@ -95,12 +104,24 @@ def batch_writer(
     return _checkpointed(rows, folder, name).foreachBatch(handle)
 
 
+def await_later_steps(spark: SparkSession, folder: str, own_name: str) -> None:
+    """Wait for a job's other queries, so that their batches never grow beyond the caller's."""
+    for query in spark.streams.active:
+        job_folder, _, name = (query.name or "").rpartition("/")
+        if job_folder == folder and name != own_name:
+            query.processAllAvailable()
+
+
 def _checkpointed(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
+    writer = rows.writeStream.queryName(f"{folder}/{name}")
+    return writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
 
 
-def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
+def _stream_defaults(spark: SparkSession, look_every: str) -> AbstractContextManager:
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    # State partitions are never coalesced, so by default there is one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return session_defaults(spark, {**STREAM_DEFAULTS, **STANDARD_TIMESTAMPS, **partitions})
+    settings = {"spark.sql.streaming.pollingDelay": look_every}
+    # State partitions are fixed at the first start and never coalesced. One machine needs one per
+    # core. A cluster may start small and grow, so there the session's own setting stands.
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {**STREAM_DEFAULTS, **STANDARD_TIMESTAMPS, **settings})

@@ -38,7 +38,7 @@ LANDED_REQUESTS = Layer(
 def log_ingest_job(lines: DataFrame, folder: str) -> StreamJob:
     """Parse each arriving line and route it to the event table or a quarantine.
 
-    ``folder`` becomes a warehouse on which the daily stages can run from sessionization onwards.
+    ``folder`` becomes a warehouse, on which any date can be run once its lines have arrived.
     The result tells what became of every line.
     """
     warehouse = Warehouse(lines.sparkSession, folder)
@@ -47,6 +47,7 @@ def log_ingest_job(lines: DataFrame, folder: str) -> StreamJob:
         is_dated = F.col("dt").isNotNull()
         unusual = unusual_lines(batch).persist()
         routes = {
+            layers.RAW_LOGS: batch.where(is_dated),
             layers.NORMALIZED_EVENTS: parsed_events(batch.where(is_dated)),
             layers.QUARANTINED_RAW_EVENTS: parse_failures(unusual.where(is_dated)),
             layers.QUARANTINED_RAW_LINES: undated_lines(unusual),

@@ -1,16 +1,13 @@
 """Playing stored history through a streaming job in order of arrival, to backfill its tables."""
 
+import math
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawlwatch.functions.clock import DAY, MICROS, instant_literal
-from trawlwatch.runtime import run_together
+from trawlwatch.functions.clock import DAY, MICROS
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.scratch import scratch_folder
 from trawlwatch.sources.writing import save
@@ -18,43 +15,53 @@ from trawlwatch.streaming.feed import Feed, heartbeats
 from trawlwatch.streaming.job import StreamJob
 
 DELIVERIES = 3
+ROWS_PER_DELIVERY = 500_000_000
 
 
-def in_deliveries(
-    rows: DataFrame, arrival: str, deliveries: int = DELIVERIES, run_out_clock: bool = False
-) -> list[DataFrame]:
-    """All rows, cut into equal spans of the timestamp column ``arrival``, which is never null.
+def with_delivery(
+    rows: DataFrame, arrival: str, deliveries: int | None = None, run_out_clock: bool = False
+) -> DataFrame:
+    """Number each row's ``delivery``, by equal spans of the timestamp ``arrival``, never null.
 
-    ``run_out_clock`` ends a request feed with heartbeats that close whatever is still open: one to
-    close the last windows, and a later one to pass that tick on to the job's next step.
+    There are ``DELIVERIES`` by default, and more for a long history. ``run_out_clock`` ends a
+    request feed with heartbeats that close whatever is still open: one to close the last windows,
+    and a later one to pass that tick on to the job's next step. That puts the job's clock two days
+    ahead, so leave it out if live requests are to follow.
     """
     at = F.unix_micros(arrival)
-    first, last = rows.select(F.zeroifnull(F.min(at)), F.zeroifnull(F.max(at))).first()
-    span = last + 1 - first
-    cuts = [instant_literal(first + span * n // deliveries) for n in range(deliveries + 1)]
-    parts = [rows.where((F.col(arrival) >= a) & (F.col(arrival) < b)) for a, b in pairwise(cuts)]
+    extent = F.zeroifnull(F.min(at)), F.zeroifnull(F.max(at)), F.count("*")
+    first, last, count = rows.select(*extent).first()
+    deliveries = deliveries or max(DELIVERIES, math.ceil(count / ROWS_PER_DELIVERY))
     if run_out_clock:
         closing = heartbeats(rows.sparkSession, last // MICROS + DAY, last // MICROS + 2 * DAY)
-        parts[-1] = parts[-1].unionByName(closing, allowMissingColumns=True)
-    return parts
+        rows = rows.unionByName(closing, allowMissingColumns=True)
+    span = F.expr(f"(unix_micros({arrival}) - {first}) div {(last - first) // deliveries + 1}")
+    return rows.withColumn("delivery", F.least(span, F.lit(deliveries - 1)))
+
+
+def in_deliveries(
+    rows: DataFrame, arrival: str, deliveries: int = DELIVERIES, run_out_clock: bool = False
+) -> list[DataFrame]:
+    """The rows of each delivery of ``with_delivery``."""
+    numbered = with_delivery(rows, arrival, deliveries, run_out_clock)
+    return [numbered.where(F.col("delivery") == n).drop("delivery") for n in range(deliveries)]
 
 
-def play(job: StreamJob, *schedules: tuple[Feed, Sequence[DataFrame]]) -> DataFrame:
+def play(job: StreamJob, *schedules: tuple[Feed, DataFrame]) -> DataFrame:
     """Make each feed's deliveries in turn, resuming the job after each, and return its result.
 
-    All deliveries are written out side by side first, and each is moved into its feed as a whole.
+    One scan writes out all deliveries, and each is moved into its feed as a whole. Its files are in
+    no order, so the feeds must not have a limit that would cut a delivery into several batches.
     """
-    spark = job.spark
-    staging = Folder(spark, scratch_folder(spark, "deliveries"))
-    turns, writes = defaultdict(list), []
-    for feed, deliveries in schedules:
-        for turn, rows in enumerate(deliveries):
-            name = f"delivery-{uuid.uuid4().hex}"
-            writes.append(partial(save, rows, (staging / name).path))
-            turns[turn].append((staging / name, Folder(spark, feed.path) / name))
-    run_together(spark, *writes)
-    for moves in turns.values():
-        for staged, delivered in moves:
+    spark, turns = job.spark, defaultdict(list)
+    for feed, rows in schedules:
+        staging = Folder(spark, scratch_folder(spark, "deliveries")) / "rows"
+        save(rows, staging.path, partitionBy="delivery")
+        for turn in staging.partition_values("delivery"):
+            delivered = Folder(spark, feed.path) / f"delivery-{uuid.uuid4().hex}"
+            turns[int(turn)].append((staging / f"delivery={turn}", delivered))
+    for turn in sorted(turns):
+        for staged, delivered in turns[turn]:
             staged.move_to(delivered)
         job.catch_up()
     return job.result()

@@ -1,36 +1,42 @@
 """Sessions and their verdicts in near real time, each written once, when the session is over."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawlwatch.config import DEFAULTS, Config
-from trawlwatch.functions.clock import instant_literal, time_slice, utc_date
+from trawlwatch.functions.clock import MICROS, time_slice, utc_date
 from trawlwatch.functions.requests import agent_key, agent_of_key, served_bytes
-from trawlwatch.operators.features import measure_sessions
+from trawlwatch.operators.features import MAX_GATHERED_REQUESTS, measure_sessions
 from trawlwatch.operators.parse import with_path_classes
 from trawlwatch.operators.scoring import with_risk
 from trawlwatch.operators.sessions import TIMEOUT, VISITOR, VISITOR_SLICE, in_slices, slice_width
 from trawlwatch.sources.layers import Layer
 from trawlwatch.sources.warehouse import Warehouse
-from trawlwatch.streaming.feed import admitted, with_request_clock
-from trawlwatch.streaming.job import Sink, StreamJob, batch_writer, left_out_writer
+from trawlwatch.streaming.gate import Gate
+from trawlwatch.streaming.job import Sink, StreamJob, batch_writer
 
 SESSION_VERDICTS = Layer(
     "session_verdicts",
     """session_date date, src_ip string, user_agent string, session_start_ts timestamp,
     request_count bigint, requests_per_minute double, unique_paths bigint, rule_score int,
-    risk_band string""",
+    risk_band string, is_settled boolean""",
     "session_date",
+    rebalanced=True,
 )
+VISITOR_BUCKETS = 4096
+_SESSION_COLUMNS = ["event_id", "event_time", "src_ip", "user_agent", "bytes_sent"]
 
 
-def finished_sessions(requests: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
+def finished_sessions(gate: Gate, timeout: int = TIMEOUT) -> DataFrame:
     """A stream of the sessions that no on-time request can extend any more.
 
     An open session is four numbers of state, whatever its size.
     """
     return (
-        with_request_clock(requests)
+        gate.stream()
         .groupBy("src_ip", "user_agent", F.session_window("event_time", f"{timeout} seconds"))
         .agg(
             F.min("event_time").alias("session_start_ts"),
@@ -45,53 +51,76 @@ def finished_sessions(requests: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
 
 def sessions_job(requests: DataFrame, folder: str, timeout: int = TIMEOUT) -> StreamJob:
     """Append each finished session to the table ``sessions``."""
-    table = Sink(finished_sessions(requests, timeout), folder, "sessions")
-    writers = [table.writer(), left_out_writer(requests, folder)]
-    return StreamJob(requests.sparkSession, [writers], table.read)
+    gate = Gate(requests, folder, lambda rows: rows.select(_SESSION_COLUMNS))
+    table = Sink(finished_sessions(gate, timeout), folder, "sessions")
+    return StreamJob(requests.sparkSession, [[gate.writer()], [table.writer()]], table.read)
 
 
 def session_verdicts_job(requests: DataFrame, folder: str, config: Config = DEFAULTS) -> StreamJob:
     """Score each finished session by the detection rules into ``session_verdicts``.
 
     Exact distinct counts would need every path of an open session in its state, without bound for
-    a crawler. So requests are landed in a table first, and finished sessions are measured from it.
-    A batch scans back to the start of its longest session, so busy sites want a long interval.
+    a crawler. So finished sessions are measured from the requests that the gate has stored. Its
+    files are ordered by visitor bucket, so only the buckets of long sessions are read far back.
     """
     warehouse = Warehouse(requests.sparkSession, folder)
     timeout = config.session_timeout_seconds
-    needed = admitted(requests).drop("method", "query_string", "protocol", "source_file")
-    landed = Sink(
-        needed.withColumn("event_date", utc_date("event_time")), folder, "requests", ("event_date",)
-    )
+    needed = [*_SESSION_COLUMNS, "path", "status_code", "referer", _visitor_bucket()]
+    gate = Gate(requests, folder, lambda rows: rows.select(needed).sortWithinPartitions("bucket"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         sessions = batch.persist()
         try:
-            span = F.min(F.unix_micros("session_start_ts")), F.max(F.unix_micros("session_end_ts"))
-            first, last = sessions.select(*span).first()
-            if first is not None:
-                measured = _measured(sessions, _between(landed.read(), first, last), timeout)
-                warehouse.append_batch(SESSION_VERDICTS, with_risk(measured, config), batch_id)
+            if (measured := _measured_from(gate, sessions, timeout)) is not None:
+                verdicts = with_risk(measured, config).withColumn("is_settled", F.lit(False))
+                warehouse.append_batch(SESSION_VERDICTS, verdicts, batch_id)
         finally:
             sessions.unpersist()
 
-    steps = [
-        [landed.writer(), left_out_writer(requests, folder)],
-        [batch_writer(finished_sessions(landed.stream(), timeout), folder, "verdicts", score)],
-    ]
+    scoring = batch_writer(finished_sessions(gate, timeout), folder, "verdicts", score)
     return StreamJob(
-        warehouse.spark, steps, lambda: warehouse.read(SESSION_VERDICTS).drop("session_date")
+        warehouse.spark,
+        [[gate.writer()], [scoring]],
+        lambda: warehouse.read(SESSION_VERDICTS).drop("session_date", "is_settled"),
+    )
+
+
+def _visitor_bucket() -> Column:
+    return F.pmod(F.hash("src_ip", "user_agent"), F.lit(VISITOR_BUCKETS)).alias("bucket")
+
+
+def _measured_from(gate: Gate, sessions: DataFrame, timeout: int) -> DataFrame | None:
+    """The features of a batch of finished sessions, or ``None`` if the batch is empty."""
+    by_bucket = sessions.groupBy(_visitor_bucket()).agg(
+        F.min(F.unix_micros("session_start_ts")).alias("first"),
+        F.max(F.unix_micros("session_end_ts")).alias("last"),
+        F.max("request_count").alias("largest"),
     )
+    if not (spans := by_bucket.collect()):
+        return None
+    firsts, last = {span.bucket: span.first for span in spans}, max(span.last for span in spans)
+    requests = gate.read(min(firsts.values()), last).where(_in_reach(firsts, last, timeout))
+    has_large = any(span.largest > MAX_GATHERED_REQUESTS for span in spans)
+    return _measured(sessions, requests, timeout, has_large)
+
 
+def _in_reach(firsts: Mapping[int, int], last: int, timeout: int) -> Column:
+    """A filter that Parquet can skip by, for each bucket's requests since its first instant.
 
-def _between(landed: DataFrame, first_micros: int, last_micros: int) -> DataFrame:
-    """Landed requests in a span of time, skipping other dates' folders and other hours' files."""
-    first, last = instant_literal(first_micros), instant_literal(last_micros)
-    on_dates = F.col("event_date").between(utc_date(first), utc_date(last))
-    return landed.where(on_dates & F.col("event_time").between(first, last))
+    Buckets are grouped by doubling ages, which keeps it short and reads at most twice as far back.
+    """
+    by_age = defaultdict(list)
+    for bucket, first in firsts.items():
+        by_age[((last - first) // (timeout * MICROS)).bit_length()].append(bucket)
+    reaches = (
+        f"bucket IN ({', '.join(map(str, buckets))})"
+        f" AND event_time >= timestamp_micros({min(map(firsts.get, buckets))})"
+        for buckets in by_age.values()
+    )
+    return F.expr(" OR ".join(reaches))
 
 
-def _measured(sessions: DataFrame, requests: DataFrame, timeout: int) -> DataFrame:
+def _measured(sessions: DataFrame, requests: DataFrame, timeout: int, has_large: bool) -> DataFrame:
     """The features of finished sessions. A visitor's time slice belongs to one session at most."""
     start, end = F.unix_seconds("session_start_ts"), F.unix_seconds("session_end_ts")
     width = slice_width(timeout)
@@ -105,6 +134,7 @@ def _measured(sessions: DataFrame, requests: DataFrame, timeout: int) -> DataFra
     )
     members = with_path_classes(in_slices(requests, timeout).join(slices, VISITOR_SLICE))
     mean_gap = F.try_divide("session_duration_sec", F.count("*") - 1)
-    return measure_sessions(members, [*VISITOR, "session_start_ts"], mean_gap).withColumns(
+    measured = measure_sessions(members, [*VISITOR, "session_start_ts"], mean_gap, has_large)
+    return measured.withColumns(
         {"session_date": utc_date("session_start_ts"), "user_agent": agent_of_key()}
     )
