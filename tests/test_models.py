@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows, rows, run_sql
 from tests.rows import frame, request, session, write_tables
 from trawlwatch.functions.features import FEATURE_NAMES
-from trawlwatch.models import classifiers
+from trawlwatch.models import classifiers, training
 from trawlwatch.models.inputs import BEHAVIOUR
 from trawlwatch.models.templates import learn_path_templates
 from trawlwatch.operators.labels import LABELS
@@ -161,3 +161,18 @@ def test_variable_segments_are_learned_and_popular_literals_kept(spark):
         ("/user/{token}/orders", 25, 25, "/user/bax9/orders"),
         ("/user/{token}/orders/{id}", 25, 25, "/user/bax9/orders/{id}"),
     ]
+
+
+def test_deep_paths_take_few_jobs_wherever_they_part(spark, job_count):
+    paths = [f"{'/deep' * 500}/leaf{n}" for n in range(20)]
+    paths += [f"{'/comb' * depth}/tooth" for depth in range(1, 200)]
+    requests = frame(spark, "request_events", [request(0, path=path) for path in paths])
+    assert rows(learn_path_templates(requests)) == [("/deep" * 500 + "/{token}", 20, 20, paths[0])]
+    assert job_count() < 36
+
+
+@pytest.mark.parametrize("query", [learning.automation_classifier, learning.session_clusters])
+def test_a_fit_that_reaches_its_step_limit_is_refused(spark, tables, monkeypatch, query):
+    monkeypatch.setattr(training, "STEP_LIMIT", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, tables)

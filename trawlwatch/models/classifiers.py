@@ -6,7 +6,7 @@ explained exactly, as a rule verdict can.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from trawlwatch.functions.features import FEATURES
 from trawlwatch.models.inputs import BEHAVIOUR, CONTEXT_FLAGS, log_scaled
+from trawlwatch.models.training import fit_to_convergence
 from trawlwatch.operators.labels import LABELS
 from trawlwatch.operators.ordering import running_totals
 from trawlwatch.operators.sessions import SESSION_KEY
 from trawlwatch.sources.scratch import materialize
 
 REGULARIZATION = 0.005
-TRAINING_STEPS = 20
 # Each class starts with one featureless session of this weight, so none is ever without examples.
 PRIOR_WEIGHT = 1e-3
 # Digits beyond these depend on the order in which training summed its rows.
@@ -158,11 +158,9 @@ def _train(examples: DataFrame, classes: int, path: str, balanced: bool) -> None
     )
     weighted = examples.withColumn("weight", weight).unionByName(prior, allowMissingColumns=True)
     selected = ", ".join(f"{expression} AS {name}" for name, expression in terms.items())
-    stages = [
+    preparation = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
-        LogisticRegression(
-            labelCol="target", weightCol="weight", regParam=REGULARIZATION, maxIter=TRAINING_STEPS
-        ),
     ]
-    Pipeline(stages=stages).fit(weighted.fillna(False)).save(path)
+    regression = LogisticRegression(labelCol="target", weightCol="weight", regParam=REGULARIZATION)
+    fit_to_convergence(preparation, regression, weighted.fillna(False), path)

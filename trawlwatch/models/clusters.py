@@ -1,6 +1,6 @@
 """Behavioural types of session, found by k-means on standardized log features."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trawlwatch.functions.features import FEATURE_NAMES
 from trawlwatch.models.inputs import double, log_scaled
+from trawlwatch.models.training import fit_to_convergence
 from trawlwatch.operators.sessions import SESSION_KEY
 from trawlwatch.sources.scratch import materialize
 
@@ -29,13 +30,13 @@ def train_clusters(sessions: DataFrame, path: str, clusters: int = CLUSTERS, see
         for log, (mean, spread) in zip(logs, moments)
     ]
     selected = ", ".join(f"{expression} AS {axis}" for expression, axis in zip(scaled, _AXES))
-    stages = [
+    preparation = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         VectorAssembler(inputCols=_AXES, outputCol="features"),
-        # The default block solver fails when there are fewer distinct sessions than clusters.
-        KMeans(k=clusters, seed=seed, tol=0.01, solver="row", predictionCol="cluster_id"),
     ]
-    Pipeline(stages=stages).fit(sessions).save(path)
+    # The default block solver fails when there are fewer distinct sessions than clusters.
+    k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
+    fit_to_convergence(preparation, k_means, sessions, path)
 
 
 def assign_clusters(sessions: DataFrame, path: str) -> DataFrame:

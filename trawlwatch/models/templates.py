@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trawlwatch.functions.paths import path_template
 from trawlwatch.operators.skew import skew_join
-from trawlwatch.sources.scratch import materialize_counting
+from trawlwatch.sources.scratch import materialize, materialize_counting, release
 
 
 def learn_path_templates(
@@ -18,7 +18,8 @@ def learn_path_templates(
     The tree of paths is walked from the top, all branches at once. A position is variable if it
     takes at least ``min_values`` values under its parent. A value that draws ``literal_share`` of
     the parent's requests, like ``/account/login``, stays itself, and so does the first segment.
-    Masked values merge their branches, so the positions below them are judged together.
+    Masked values merge their branches, so the positions below them are judged together. Each step
+    goes straight to a branch's next position that could be variable, so mere depth costs no steps.
     """
     segments = F.split("fixed_template", "/", 3)
     branches = (
@@ -33,7 +34,9 @@ def learn_path_templates(
     )
     is_open, finished, remaining = F.col("rest").isNotNull(), [], True
     while remaining:
-        branches, remaining = materialize_counting(branches, is_open)
+        descended = materialize(branches)
+        branches, remaining = materialize_counting(_skip_fixed(descended, min_values), is_open)
+        release(descended)
         finished.append(branches.where(~is_open))
         branches = _descend(branches.where(is_open), min_values, literal_share)
     return (
@@ -48,28 +51,45 @@ def learn_path_templates(
     )
 
 
+def _skip_fixed(branches: DataFrame, min_values: int) -> DataFrame:
+    """Move segments from ``rest`` to ``template`` while the whole branch has too few values."""
+    segments = F.split("rest", "/")
+    varied = (
+        branches.select("template", F.posexplode(segments))
+        .groupBy("template", "pos")
+        .agg(F.count_distinct("col").alias("values"))
+        .where(F.col("values") >= min_values)
+        .groupBy("template")
+        .agg(F.min("pos").alias("fixed"))
+    )
+    fixed, size = F.col("fixed"), F.size(segments)
+    skipped = F.slice(segments, 1, F.coalesce(fixed, size))
+    left = F.when(fixed < size, F.array_join(F.slice(segments, fixed + 1, size), "/"))
+    return skew_join(branches, varied, ["template"], "left").select(
+        "fixed_template",
+        "requests",
+        F.concat_ws("/", "template", skipped).alias("template"),
+        left.alias("rest"),
+    )
+
+
 def _descend(branches: DataFrame, min_values: int, literal_share: float) -> DataFrame:
     """Move the next segment of each path from its ``rest`` to its ``template``."""
     parts = F.split("rest", "/", 2)
     steps = branches.withColumns({"segment": F.get(parts, 0), "deeper": F.get(parts, 1)})
-    values = steps.groupBy("template", "segment").agg(
-        F.sum("requests").alias("value_requests"), F.count("*").alias("value_paths")
-    )
+    values = steps.groupBy("template", "segment").agg(F.sum("requests").alias("value_requests"))
     parents = values.groupBy("template").agg(
         (F.count("*") >= min_values).alias("varies"),
-        (F.sum("value_paths") >= min_values).alias("can_vary_below"),
         (F.sum("value_requests") * literal_share).alias("literal_from"),
     )
     is_masked = F.col("varies") & (F.col("value_requests") < F.col("literal_from"))
     shown = F.when(is_masked, _placeholder(F.col("segment"))).otherwise(F.col("segment"))
-    goes_on = F.col("can_vary_below")
-    moved = F.when(goes_on, shown).otherwise(F.col("rest"))
     judged = skew_join(values, parents, ["template"])
     return skew_join(steps, judged, ["template", "segment"]).select(
         "fixed_template",
         "requests",
-        F.concat_ws("/", "template", moved).alias("template"),
-        F.when(goes_on, F.col("deeper")).alias("rest"),
+        F.concat_ws("/", "template", shown).alias("template"),
+        F.col("deeper").alias("rest"),
     )
 
 
