@@ -50,28 +50,60 @@ def test_hops_follow_a_long_trail_that_keeps_linking_back(spark):
     assert rows(found) == [(node, hops) for hops, node in enumerate(trail)]
 
 
-@pytest.mark.parametrize(("max_unsplit_group", "least_recall"), [(1000, 1), (1, 0.95)])
-def test_similar_addresses_are_found_with_exact_overlaps(spark, max_unsplit_group, least_recall):
+def test_a_listing_of_a_thousand_pages_takes_few_jobs(spark, job_count):
+    pages = ["/", *(f"/list/{number}" for number in range(1, 1001))]
+    both_ways = [*pairwise(pages), *pairwise(reversed(pages))]
+    links = pairs_frame(spark, "string", ["source", "target"], both_ways)
+    assert dict(rows(hop_distances(links, "/"))) == {page: hops for hops, page in enumerate(pages)}
+    assert job_count() < 30
+
+
+def test_hops_do_not_depend_on_the_blocks(spark):
     random = Random(1)
-    sets = {"small": set(range(19)), "small twin": set(range(19))}
-    sets |= {"seven": set(range(21)), "tenths": set(range(30)), "twin": set(range(30))}
-    for family in range(25):
-        pool = [*range(10), *random.sample(range(30, 600), 25)]
-        for member in range(6):
-            sets[f"{family}.{member}"] = set(random.sample(pool, random.randint(27, 33)))
-    expected = {
+    links = [(str(node), str(node + random.randint(-4, 9))) for node in range(60) for _ in range(4)]
+    expected, queue = {"0": 0}, ["0"]
+    for node in queue:
+        for target in {target for source, target in links if source == node} - expected.keys():
+            expected[target] = expected[node] + 1
+            queue.append(target)
+    found = hop_distances(pairs_frame(spark, "string", ["source", "target"], links), "0", 50)
+    assert rows(found) == sorted(expected.items()) and max(expected.values()) > 8
+
+
+def assert_finds_every_similar_pair(spark, sets, **options):
+    expected = [
         (a, b, len(sets[a]), len(sets[b]), len(shared), len(shared) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
         if 10 * len(shared := sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
         and min(len(sets[a]), len(sets[b])) >= 20
-    }
+    ]
     fetches = [request(0, src_ip=ip, path=f"/{path}") for ip in sets for path in sets[ip]]
     odd = [request(0, src_ip=None), request(0, src_ip="small", path=None), *fetches[:30]]
     requests = frame(spark, "request_events", fetches + odd)
-    found = rows(similar_addresses(requests, max_unsplit_group=max_unsplit_group))
-    assert len(found) == len(set(found)) >= least_recall * len(expected) > 200
-    assert set(found) <= expected
-    assert ("tenths", "twin", 30, 30, 30, 1.0) in found
+    assert rows(similar_addresses(requests, **options)) == expected and len(expected) > 200
+
+
+@pytest.mark.parametrize("block_sets", [1000, 7])
+def test_crowds_of_similar_addresses_and_their_clones_lose_no_pair(spark, block_sets):
+    random = Random(1)
+    sets = {
+        f"{family}.{member}": set(random.sample(range(30 * family, 30 * family + 30), 23))
+        for family in range(6)
+        for member in range(60)
+    }
+    sets |= {f"{name} clone {n}": sets[name] for name in list(sets)[:6] for n in range(30)}
+    assert_finds_every_similar_pair(spark, sets, block_sets=block_sets)
+
+
+def test_similar_addresses_are_found_with_exact_overlaps(spark):
+    random = Random(1)
+    sets = {"small": set(range(19)), "small twin": set(range(19))}
+    sets |= {"seven": set(range(21)), "tenths": set(range(30)), "twin": set(range(30))}
+    for family in range(25):
+        pool = [*range(10), *random.sample(range(30, 600), 25)]
+        for member in range(6):
+            sets[f"{family}.{member}"] = set(random.sample(pool, random.randint(27, 33)))
+    assert_finds_every_similar_pair(spark, sets)
 
 
 def test_similar_crawlers_of_the_sample_equal_a_comparison_of_all_pairs(spark, sample_data):

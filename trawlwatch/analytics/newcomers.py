@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trawlwatch.functions.requests import is_attributable
 from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.skew import skew_join
+from trawlwatch.sources.scratch import materialize
 
 WORDS = ("word_0", "word_1", "word_2", "word_3")
 # Twelve addresses per 256-bit block are under three bytes each.
@@ -43,14 +44,18 @@ def store_address_filter(history: DataFrame, path: str) -> None:
 
 
 def new_addresses(requests: DataFrame, path: str) -> DataFrame:
-    """The requesting addresses that are certainly not in the summary stored at ``path``."""
+    """The requesting addresses that are certainly not in the summary stored at ``path``.
+
+    Each address is probed once, and only the requests of the new ones are counted.
+    """
     blocks = requests.sparkSession.read.schema(_SCHEMA).parquet(path)
     block_count = blocks.select(F.max("block_count")).scalar()
     bits_set = [F.col(word).bitwiseAND(_bits(word)) == _bits(word) for word in WORDS]
-    probes = requests.where(is_attributable()).withColumn("block", _block(block_count))
-    unknown = skew_join(probes, blocks, ["block"], "left").where(
-        ~reduce(and_, bits_set).eqNullSafe(True)
-    )
+    requests = requests.where(is_attributable())
+    probes = requests.select("src_ip").distinct().withColumn("block", _block(block_count))
+    probed = skew_join(probes, blocks, ["block"], "left")
+    new = materialize(probed.where(~reduce(and_, bits_set).eqNullSafe(True)).select("src_ip"))
+    unknown = skew_join(requests, new, ["src_ip"], "left_semi")
     return (
         unique_requests(unknown, "src_ip", "event_time")
         .groupBy("src_ip")

@@ -6,8 +6,8 @@ Addresses are never compared all against all:
 2. With paths ordered from rare to common, two similar sets must share a path among the first few
    of each (prefix filtering; Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
    Only sets that share such a path are candidates, which loses no pair.
-3. Where many sets share one, the group is split again by MinHash bands. A pair at a similarity of
-   0.7 survives this with a probability above 97 percent, and closer pairs almost surely.
+3. The sets on one path meet in blocks of bounded size, where sizes and bitmaps rule out most false
+   candidates. Neither test can rule out a true one, so every qualifying pair is reported.
 4. Candidates are verified by counting their shared paths with a join, so all figures are exact
    and no set is ever gathered into one row.
 """
@@ -19,25 +19,25 @@ from pyspark.sql import functions as F
 
 from trawlwatch.operators.ordering import before_here
 from trawlwatch.operators.skew import skew_join
-from trawlwatch.sources.scratch import materialize, materialize_counting
+from trawlwatch.sources.scratch import materialize
 
-MAX_UNSPLIT_GROUP = 32
-BANDS = 20
-HASHES_PER_BAND = 5
+BLOCK_SETS = 512
+PARITY_WORDS = 4
+WITNESSES = 8
 
 
 def similar_addresses(
     requests: DataFrame,
     min_jaccard: Fraction = Fraction(7, 10),
     min_paths: int = 20,
-    max_unsplit_group: int = MAX_UNSPLIT_GROUP,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Pairs ``ip_a < ip_b`` whose path sets reach the Jaccard index, with their exact overlap."""
     fetched = materialize(requests.select("src_ip", "path").dropna().distinct())
     members = materialize(_fold_equal_sets(fetched, min_paths))
     representatives = members.where(F.col("src_ip") == F.col("set_id"))
     elements = materialize(fetched.join(representatives, "src_ip").select("set_id", "size", "path"))
-    candidates = _candidates(elements, min_jaccard, max_unsplit_group)
+    candidates = _candidates(elements, min_jaccard, block_sets)
     equal = representatives.where(F.col("addresses") > 1).selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size AS shared_paths"
     )
@@ -80,45 +80,64 @@ def _rare_paths(elements: DataFrame, min_jaccard: Fraction) -> DataFrame:
         .agg((F.col("size") - F.zeroifnull(F.sum(F.count("*")).over(rarer))).alias("rest"))
         .where((F.col("popularity") > 1) & _reaches(F.col("rest"), F.col("size"), min_jaccard))
     )
-    return skew_join(rated, needed, ["set_id", "size", "popularity"]).drop("popularity")
+    return skew_join(rated, needed, ["set_id", "size", "popularity"])
 
 
-def _band_hashes(elements: DataFrame) -> DataFrame:
-    """Each set's MinHash signature, reduced to one hash per band."""
-    minimums = [F.min(F.hash("element", "band", F.lit(at))) for at in range(HASHES_PER_BAND)]
-    bands = F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band")
-    return (
-        elements.select("set_id", F.xxhash64("path").alias("element"))
-        .select("*", bands)
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64("band", *minimums).alias("bucket"))
-        .drop("band")
-    )
+def _parities(elements: DataFrame) -> DataFrame:
+    """Each path flips one bit of its set's bitmap. Sets differ in no fewer paths than bits."""
+    bit = F.pmod(F.xxhash64("path"), F.lit(64 * PARITY_WORDS)).cast("int")
+    flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    words = [F.bit_xor(F.when(F.floor(bit / 64) == word, flip)) for word in range(PARITY_WORDS)]
+    return elements.groupBy("set_id").agg(F.array(*map(F.zeroifnull, words)).alias("parity"))
 
 
-def _candidates(elements: DataFrame, min_jaccard: Fraction, max_unsplit_group: int) -> DataFrame:
-    rare = materialize(_rare_paths(elements, min_jaccard))
-    crowded, crowded_count = materialize_counting(
-        rare.groupBy("path").count().where(F.col("count") > max_unsplit_group).select("path")
+def _candidates(elements: DataFrame, min_jaccard: Fraction, block_sets: int) -> DataFrame:
+    """The pairs of sets that could reach the index, as they look at the rarest path they share.
+
+    A set carries a few of its rarest paths as witnesses. Two sets that have a rarer witness in
+    common have met there already, so nearly every pair is made only once.
+    """
+    rank = F.struct("popularity", F.xxhash64("path").alias("path_hash"))
+    rare = materialize(_rare_paths(elements, min_jaccard).withColumn("rank", rank))
+    witnesses = (
+        rare.groupBy("set_id", F.pmod("rank.path_hash", F.lit(WITNESSES)))
+        .agg(F.min("rank").alias("witness"))
+        .groupBy("set_id")
+        .agg(F.collect_list("witness").alias("witnesses"))
     )
-    keyed = rare.join(crowded, "path", "left_anti").withColumn("bucket", F.lit(0).cast("bigint"))
-    if crowded_count:
-        to_split = rare.join(crowded, "path", "left_semi")
-        their_sets = to_split.select("set_id").distinct()
-        bands = _band_hashes(skew_join(elements, their_sets, ["set_id"], "left_semi"))
-        keyed = keyed.unionByName(skew_join(to_split, bands, ["set_id"]))
-    a = keyed.withColumnsRenamed({"set_id": "set_a", "size": "size_a", "rest": "rest_a"})
-    b = keyed.withColumnsRenamed({"set_id": "set_b", "size": "size_b", "rest": "rest_b"})
-    sizes, most_shared = F.col("size_a") + F.col("size_b"), F.least("rest_a", "rest_b")
-    could_reach = _reaches(most_shared, sizes - most_shared, min_jaccard)
+    crowds = rare.groupBy("path").count().where("count > 1")
+    rarer = F.filter("witnesses", lambda witness: witness < F.col("rank")).path_hash.alias("rarer")
+    members = skew_join(
+        skew_join(rare, crowds, ["path"]), witnesses.join(_parities(elements), "set_id"), ["set_id"]
+    ).select("path", "count", F.struct("set_id", "size", "rest", "parity", rarer).alias("member"))
+
+    a, b = F.col("a"), F.col("b")
+    sizes = a.size + b.size
+    differing = sum(F.bit_count(a.parity[n].bitwiseXOR(b.parity[n])) for n in range(PARITY_WORDS))
+    most_shared = F.least(a.rest, b.rest, F.shiftright(sizes - differing, 1))
     return (
-        a.join(b, ["path", "bucket"])
-        .where((F.col("set_a") < F.col("set_b")) & could_reach)
-        .select("set_a", "set_b", sizes.alias("sizes"))
+        _meetings(members, block_sets)
+        .where(_reaches(most_shared, sizes - most_shared, min_jaccard))
+        .where(~F.arrays_overlap(a.rarer, b.rarer))
+        .select(
+            F.least(a.set_id, b.set_id).alias("set_a"),
+            F.greatest(a.set_id, b.set_id).alias("set_b"),
+            sizes.alias("sizes"),
+        )
         .distinct()
     )
 
 
+def _meetings(members: DataFrame, block_sets: int) -> DataFrame:
+    """Members ``a`` and ``b`` of one path. A crowd is dealt into blocks, which meet in twos."""
+    last_block = F.ceil(F.col("count") / block_sets) - 1
+    block = F.pmod(F.xxhash64("member.set_id"), last_block + 1)
+    upwards, downwards = F.sequence(block, last_block), F.sequence(F.lit(0), block)
+    a = members.select("path", block, F.explode(upwards), "member").toDF("path", "low", "high", "a")
+    b = members.select("path", F.explode(downwards), block, "member").toDF(*a.columns[:3], "b")
+    return a.join(b, ["path", "low", "high"]).where("low < high OR a.set_id < b.set_id")
+
+
 def _verified(candidates: DataFrame, elements: DataFrame, min_jaccard: Fraction) -> DataFrame:
     paths_a, paths_b = (elements.selectExpr(f"set_id AS set_{x}", "path") for x in "ab")
     shared = F.col("shared_paths")

@@ -1,20 +1,26 @@
-"""Iterative graph algorithms made of joins and partial aggregates, run until they converge.
+"""Iterative graph algorithms that run until they converge.
 
-No node's neighbours are ever gathered in one place, so a hub costs no more than its edges. Each
+No step needs all neighbours of a node in one place, so a hub costs no more than its edges. Each
 step is stored in the shared checkpoint folder, which keeps plans short and survives lost executors.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from heapq import heapify, heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trawlwatch.operators.skew import skew_join
+from trawlwatch.runtime import share_library
 from trawlwatch.sources.frames import small_frame
-from trawlwatch.sources.scratch import materialize, materialize_counting, scratch_folder, stored
+from trawlwatch.sources.scratch import materialize, materialize_counting, release, scratch_folder
+from trawlwatch.sources.writing import save
 
-_STEPS_PER_PRUNING = 6
+BLOCK_LINKS = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,22 +70,26 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     """``(node, parent, root, depth)`` for a forest of ``(node, parent)`` rows, roots included.
 
     Each step replaces a node's known ancestor by that ancestor's, doubling the distance covered.
-    Nodes that have reached their root are set aside and not written again.
+    Nodes that have reached their root are set aside, and only the parents among them are read
+    again.
     """
-    unsettled = ~F.col("settled")
+    unsettled, nodes = ~F.col("settled"), materialize(nodes)
+    parents = nodes.select(F.col("parent").alias("node"), F.lit(True).alias("is_parent")).distinct()
     latest, remaining = materialize_counting(
-        nodes.select(
+        nodes.join(parents, "node", "left").select(
             "node",
             "parent",
+            "is_parent",
             F.coalesce("parent", "node").alias("root"),
             F.col("parent").isNotNull().cast("int").alias("depth"),
             F.col("parent").isNull().alias("settled"),
         ),
         unsettled,
     )
+    release(nodes)
     set_aside = []
     while remaining:
-        known = reduce(DataFrame.union, set_aside, latest)
+        known = reduce(DataFrame.union, set_aside, latest).where("is_parent")
         above = known.select(
             F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("above")
         )
@@ -87,30 +97,72 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
         jumped = latest.where(unsettled).join(above, "root")
         set_aside.append(latest.where("settled"))
         latest, remaining = materialize_counting(
-            jumped.select("node", "parent", "above.root", depth, "above.settled"), unsettled
+            jumped.select("node", "parent", "is_parent", "above.root", depth, "above.settled"),
+            unsettled,
         )
-    return reduce(DataFrame.union, set_aside, latest).drop("settled")
+    return reduce(DataFrame.union, set_aside, latest).drop("is_parent", "settled")
 
 
-def hop_distances(links: DataFrame, start: str) -> DataFrame:
+def hop_distances(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """``(node, hops)`` for every node that directed ``(source, target)`` links lead to from start.
 
-    A breadth-first search: each step follows the links of the nodes found last and writes only the
-    new nodes. Links into known nodes are dropped every few steps, so a long thin tail is cheap.
+    Links are sorted by source and cut into blocks of about ``block_links``. In each step, every
+    block follows its own links as far as they lead from the nodes that have just come closer (Tian
+    et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013). The pages of a listing sort
+    together, so a long trail costs a step per block that it enters and not a step per link. Links
+    into nodes that can come no closer are dropped, so the blocks get fewer.
     """
     spark = links.sparkSession
-    links = materialize(links.distinct())
-    folder = scratch_folder(spark, "hops")
-    found, since_pruning = small_frame(spark, "node string", [{"node": start}]), []
-    for hops in count():
-        written = Observation()
-        counted = found.observe(written, F.count("*").alias("nodes"))
-        frontier = stored(counted, f"{folder}/hops={hops}")
-        if not written.get["nodes"]:
-            return spark.read.schema("node string, hops int").parquet(folder)
-        since_pruning.append(frontier.toDF("target"))
-        known = reduce(DataFrame.union, since_pruning)
-        followed = links.join(frontier.toDF("source"), "source", "left_semi")
-        found = followed.select("target").distinct().join(known, "target", "left_anti").toDF("node")
-        if len(since_pruning) == _STEPS_PER_PRUNING:
-            links, since_pruning = materialize(links.join(known, "target", "left_anti")), []
+    share_library(spark)
+    is_useful = (F.col("target") != F.col("source")) & (F.col("target") != start)
+    links, link_count = materialize_counting(links.where(is_useful).distinct())
+    origin = [{"node": start, "hops": 0, "is_fresh": True}]
+    reached = small_frame(spark, "node string, hops int, is_fresh boolean", origin)
+    final = f"{scratch_folder(spark, 'hops')}/rows"
+    while link_count:
+        seeds = reached.where("is_fresh").selectExpr("node AS source", "hops")
+        found = (
+            skew_join(links, seeds, ["source"], "left")
+            .repartitionByRange(math.ceil(link_count / block_links), "source", "target")
+            .mapInArrow(_search_block, "node string, hops int")
+        )
+        reached, nearest = _closest(reached, found)
+        if nearest is None:
+            break
+        # Any later way passes through a fresh node, so it is longer than the nearest of them.
+        is_final = F.col("hops") <= nearest + 1
+        save(reached.where(is_final).drop("is_fresh"), final, mode="append")
+        followed, closed = links, reached.where(is_final).selectExpr("node AS target")
+        links, link_count = materialize_counting(skew_join(links, closed, ["target"], "left_anti"))
+        reached = reached.where(~is_final | F.col("is_fresh"))
+        release(followed)
+    save(reached.drop("is_fresh"), final, mode="append")
+    return spark.read.schema("node string, hops int").parquet(final).distinct()
+
+
+def _closest(reached: DataFrame, found: DataFrame) -> tuple[DataFrame, int | None]:
+    """Each node's least hops, fresh if ``found`` lowered them, and the least of the fresh hops."""
+    ways = reached.withColumn("is_fresh", F.lit(False)).union(found.select("*", F.lit(True)))
+    best = ways.groupBy("node").agg(F.min(F.struct("hops", "is_fresh")).alias("best"))
+    step, nearest = Observation(), F.min(F.when(F.col("is_fresh"), F.col("hops"))).alias("nearest")
+    return materialize(best.select("node", "best.*").observe(step, nearest)), step.get["nearest"]
+
+
+def _search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest ways over one block of links, from those of its sources that have hops."""
+    targets, hops = defaultdict(list), {}
+    for batch in batches:
+        for link in batch.to_pylist():
+            targets[link["source"]].append(link["target"])
+            if link["hops"] is not None:
+                hops[link["source"]] = link["hops"]
+    queue = [(distance, node) for node, distance in hops.items()]
+    heapify(queue)
+    while queue:
+        distance, node = heappop(queue)
+        for target in targets.pop(node, ()):
+            if distance + 1 < hops.get(target, math.inf):
+                hops[target] = distance + 1
+                heappush(queue, (distance + 1, target))
+    if hops:
+        yield pa.record_batch({"node": list(hops), "hops": pa.array(hops.values(), pa.int32())})
