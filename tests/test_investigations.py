@@ -18,9 +18,9 @@ def requests_of(spark, requests):
     return frame(spark, "request_events", list(requests))
 
 
-def walks_of(spark, steps):
+def walks_of(spark, steps, **options):
     requests = requests_of(spark, (request(second, path=f"/product/{n}") for second, n in steps))
-    walks = sequential_id_walks(requests, min_length=3)
+    walks = sequential_id_walks(requests, min_length=3, **options)
     return rows(walks.select("first_product", "last_product"))
 
 
@@ -30,6 +30,15 @@ def test_a_stray_product_splits_a_walk_wherever_it_falls(spark):
         assert walks_of(spark, ((n * pace, p) for n, p in enumerate(products))) == [(1, 3), (4, 6)]
 
 
+def test_walks_of_a_flood_are_joined_across_its_slices(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    products = [*range(1, 60), 70, 71, *range(80, 83), 90, *range(100, 130)]
+    for steps in ([(0, product) for product in products], enumerate(products)):
+        assert walks_of(spark, steps, max_key_rows=1) == [(1, 59), (80, 82), (100, 129)]
+    strays = enumerate([90, 1, 2, 3, 70, 4, 5, 6, 80])
+    assert walks_of(spark, strays, max_key_rows=1) == [(1, 3), (4, 6)]
+
+
 def test_a_walk_survives_a_pause_of_the_timeout_but_no_longer(spark):
     seconds = [0, 1800, 1801, 3602, 3602, 3603]
     assert walks_of(spark, zip(seconds, range(1, 7))) == [(1, 3), (4, 6)]
@@ -114,17 +123,18 @@ def test_gateways_and_verified_crawlers_are_not_proposed_for_blocking(spark):
         "missing_referer_ratio": 1.0,
         "status_4xx_ratio": 1.0,
     }
+    agents = {"crawler": "KiteBot", "impostor": "KiteBot", "tenant": "mothbot", "gateway": None}
     sessions = [
-        session(ip, day, src_ip=ip, **risky)
-        for ip in ("crawler", "impostor", "gateway")
+        session(ip, day, src_ip=ip, user_agent=agent, **risky)
+        for ip, agent in agents.items()
         for day in (DAY_1, DAY_2, DAY_3)
     ]
     sessions += [session("shopper", src_ip="gateway"), session("once", src_ip="once", **risky)]
-    hosts = {"crawler": "a.kite.example", "impostor": "a-kite.example"}
+    hosts = {"crawler": "a.kite.example", "impostor": "a-kite.example", "tenant": "vm.kite.example"}
     lookup = [{"client": ip, "hostname": name, "alias_list": "[]"} for ip, name in hosts.items()]
     found = offenders.blocklist_candidates(
         with_risk(frame(spark, "session_archive", sessions)),
         frame(spark, "hostname_lookup", lookup),
-        KnownBots(domains=("kite.example",)),
+        {"kite": KnownBots(("kite.example",), ("kitebot",)), "moth": KnownBots((), ("mothbot",))},
     )
-    assert rows(found) == [("impostor", 3, 1.0, 3, 30, DAY_3, "a-kite.example")]
+    assert rows(found) == [(ip, 3, 1.0, 3, 30, DAY_3, hosts[ip]) for ip in ("impostor", "tenant")]

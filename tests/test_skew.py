@@ -8,6 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows
+from tests.rows import frame, request
+from trawlwatch.analytics.traffic import hourly_traffic
+from trawlwatch.functions.clock import HOUR
 from trawlwatch.operators.enrich import with_hostname
 from trawlwatch.operators.intervals import BLOCK, with_enclosing_blocks, with_tiles
 from trawlwatch.operators.ordering import (
@@ -66,6 +69,20 @@ def test_previous_values_of_a_hot_key_equal_a_plain_window(lopsided, set_conf, v
     assert largest_task_share(spread) < 0.2
 
 
+def test_a_flood_within_one_second_is_ordered_by_many_tasks(lopsided, set_conf):
+    set_conf(AS_ON_A_CLUSTER)
+    flood = lopsided.selectExpr("event_id", "'hot' AS src_ip", "7 AS second", "event_id AS value")
+    spread = with_previous(flood, ["src_ip"], ["event_id"], "value", max_key_rows=100)
+    assert rows(spread.where("NOT previous <=> event_id - 1").select("event_id")) == [(0,)]
+    assert largest_task_share(spread) < 0.2
+
+
+def test_the_silent_hours_before_a_misdated_request_are_listed_by_many_tasks(spark):
+    requests = frame(spark, "request_events", [request(0), request(1_000_000 * HOUR)])
+    sizes = rows(hourly_traffic(requests).groupBy(F.spark_partition_id()).count().select("count"))
+    assert sum(size for (size,) in sizes) == 1_000_001 and len(sizes) > 4
+
+
 def test_a_hot_visitor_is_sessionized_by_all_tasks(lopsided, set_conf):
     set_conf(AS_ON_A_CLUSTER)
     assert largest_task_share(sessionize_daily(lopsided)) < 0.2

@@ -18,7 +18,7 @@ from trawlwatch.operators.enrich import clean_lookup, with_hostname
 from trawlwatch.operators.intervals import BLOCK, with_enclosing_blocks, with_tiles
 from trawlwatch.operators.ordering import running_totals, with_previous
 from trawlwatch.operators.skew import skew_join
-from trawlwatch.sources.inputs import known_bots, setting_rows
+from trawlwatch.sources.inputs import crawlers_by_name, known_bots, setting_rows
 from trawlwatch.sources.scratch import materialize
 
 IPV4_ADDRESSES = 2**32
@@ -52,10 +52,7 @@ def crawler_verification(
 ) -> DataFrame:
     """Each address that claims to be a known crawler, and whether its hostname bears that out."""
     rows = setting_rows(signatures)
-    crawlers = {
-        name: known_bots([row for row in rows if row.crawler_name == name])
-        for name in sorted({row.crawler_name for row in rows})
-    }
+    crawlers = crawlers_by_name(rows)
     agent, hostname, claimed = F.col("user_agent"), F.col("hostname"), F.col("crawler_name")
     claims = names_that_hold(
         {name: contains_any(agent, crawler.user_agents) for name, crawler in crawlers.items()}

@@ -4,12 +4,15 @@ Sessions are first reduced to one row per address and day, so a window over an a
 by the calendar and not by its traffic.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawlwatch.config import DEFAULTS, KnownBots
+from trawlwatch.config import KnownBots
 from trawlwatch.functions.addresses import is_within_domain
-from trawlwatch.functions.rules import is_elevated
+from trawlwatch.functions.rules import is_elevated, names_that_hold
+from trawlwatch.functions.text import contains_any
 from trawlwatch.operators.copies import unique_sessions
 from trawlwatch.operators.enrich import with_hostname
 from trawlwatch.operators.labels import latest_date
@@ -84,18 +87,24 @@ def repeat_offender_streaks(scored: DataFrame, min_days: int = 2) -> DataFrame:
 def blocklist_candidates(
     scored: DataFrame,
     lookup: DataFrame,
-    bots: KnownBots = DEFAULTS.known_bots,
+    crawlers: Mapping[str, KnownBots],
     min_days: int = 3,
     min_flagged_share: float = 0.8,
 ) -> DataFrame:
     """Addresses worth blocking: high-risk on several days, with little else that a block would hit.
 
-    A shared gateway is spared by its many unflagged sessions. A known crawler is spared only if its
-    hostname lies in the crawler's domain, since anybody can send its user agent.
+    A shared gateway is spared by its many unflagged sessions. A known crawler is spared only if
+    its high-risk sessions all carry its user agent and its hostname lies in its own domain. Anybody
+    can send the agent, and a crawler's owner may rent out machines under the same domain.
     """
-    is_high = F.col("risk_band") == "high"
+    is_high, agent, hostname = F.col("risk_band") == "high", F.col("user_agent"), F.col("hostname")
+    always_claimed = {
+        name: F.bool_and(~is_high | contains_any(agent, crawler.user_agents).eqNullSafe(True))
+        for name, crawler in crawlers.items()
+    }
+    owners = {name: is_within_domain(hostname, bots.domains) for name, bots in crawlers.items()}
     records = (
-        unique_sessions(scored, "src_ip", "risk_band", "request_count")
+        unique_sessions(scored, "src_ip", "user_agent", "risk_band", "request_count")
         .groupBy("src_ip")
         .agg(
             F.count("*").alias("session_count"),
@@ -103,9 +112,10 @@ def blocklist_candidates(
             F.count_distinct(F.when(is_high, F.col("session_date"))).alias("high_risk_days"),
             F.sum(F.when(is_high, F.col("request_count"))).alias("high_risk_requests"),
             F.max("session_date").alias("last_seen_date"),
+            names_that_hold(always_claimed).alias("claims"),
         )
         .where(F.col("high_risk_days") >= min_days)
         .where(F.col("flagged_share") >= min_flagged_share)
     )
-    is_crawler = is_within_domain(F.col("hostname"), bots.domains).eqNullSafe(True)
-    return with_hostname(records, lookup).where(~is_crawler)
+    is_verified = F.arrays_overlap("claims", names_that_hold(owners))
+    return with_hostname(records, lookup).where(~is_verified).drop("claims")

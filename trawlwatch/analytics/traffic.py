@@ -19,7 +19,7 @@ from trawlwatch.functions.rules import is_elevated
 from trawlwatch.operators.copies import unique_requests
 from trawlwatch.operators.ordering import exact_quantile
 from trawlwatch.operators.sessions import SESSION_KEY
-from trawlwatch.operators.skew import skew_join
+from trawlwatch.operators.skew import skew_join, with_each_between
 from trawlwatch.sources.scratch import materialize
 
 SPIKE_BUCKET_SECONDS = 5 * MINUTE
@@ -45,14 +45,12 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
         F.sum("bytes").alias("bytes_total"),
         *[F.count_if(name).alias(name) for name in flags],
     )
-    # The window is over one row per hour. Each busy hour brings along the silent ones after it.
-    silent_until = F.coalesce(F.lead("hour").over(Window.orderBy("hour")) - 1, "hour")
-    is_busy = F.col("shown_hour") == F.col("hour")
-    figures = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in busy.columns[1:]]
-    return (
-        busy.withColumn("silent_until", silent_until)
-        .withColumn("shown_hour", F.explode(F.sequence("hour", "silent_until")))
-        .select(F.timestamp_seconds(F.col("shown_hour") * HOUR).alias("hour_start"), *figures)
+    busy = materialize(busy)
+    extent = busy.select(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    hours = with_each_between(extent, "hour", F.col("first"), F.col("last"))
+    return hours.join(busy, "hour", "left").select(
+        F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+        *[F.zeroifnull(name).alias(name) for name in busy.columns[1:]],
     )
 
 
@@ -169,20 +167,24 @@ def ingestion_lag(requests: DataFrame, late_seconds: int = 2 * HOUR) -> DataFram
 def server_silences(requests: DataFrame, min_minutes: int = 15) -> DataFrame:
     """Stretches in which a server logged nothing: an outage, or log files that never arrived.
 
-    Either one cuts sessions short and hides requests from the rules. A server's window holds one
+    Either one cuts sessions short and hides requests from the rules. A server that starts late has
+    a silence without a last request, and one that never comes back has one without a next request.
+    Those are measured against the first and last request of any server. A server's window holds one
     row per minute.
     """
     second, by_minute = F.unix_seconds("event_time"), Window.partitionBy("server").orderBy("minute")
-    silent_sec = F.unix_seconds("next_request_time") - F.unix_seconds("last_request_time")
-    return (
+    minutes = materialize(
         requests.where(F.col("event_time").isNotNull())
-        .withColumns({"server": server(), "minute": time_slice(second, MINUTE)})
-        .groupBy("server", "minute")
-        .agg(
-            F.lag(F.max("event_time")).over(by_minute).alias("last_request_time"),
-            F.min("event_time").alias("next_request_time"),
-        )
-        .withColumn("silent_sec", silent_sec)
+        .groupBy(server().alias("server"), time_slice(second, MINUTE).alias("minute"))
+        .agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
+    )
+    ended = minutes.select("server", F.lag("latest").over(by_minute), "earliest")
+    ongoing = minutes.groupBy("server").agg(F.max("latest"), F.lit(None))
+    start = F.coalesce("last_request_time", minutes.select(F.min("earliest")).scalar())
+    end = F.coalesce("next_request_time", minutes.select(F.max("latest")).scalar())
+    return (
+        ended.union(ongoing)
+        .toDF("server", "last_request_time", "next_request_time")
+        .withColumn("silent_sec", F.unix_seconds(end) - F.unix_seconds(start))
         .where(F.col("silent_sec") >= min_minutes * MINUTE)
-        .drop("minute")
     )

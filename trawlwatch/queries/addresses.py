@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trawlwatch.analytics import context, offenders
 from trawlwatch.plans.hostnames import HostnameTable
-from trawlwatch.queries.shared import lookup, requests, scored_archive, site_config
-from trawlwatch.sources.inputs import read_table
+from trawlwatch.queries.shared import lookup, requests, scored_archive
+from trawlwatch.sources.inputs import crawlers_by_name, read_table, setting_rows
 from trawlwatch.sources.scratch import scratch_folder
 from trawlwatch.streaming.playback import in_deliveries
 
@@ -36,8 +36,9 @@ def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose addresses to block, sparing shared gateways and verified crawlers."""
-    scored, bots = scored_archive(spark, data_dir), site_config(spark, data_dir).known_bots
-    return offenders.blocklist_candidates(scored, lookup(spark, data_dir), bots)
+    crawlers = crawlers_by_name(setting_rows(read_table(spark, data_dir, "bot_signatures")))
+    scored, hostnames = scored_archive(spark, data_dir), lookup(spark, data_dir)
+    return offenders.blocklist_candidates(scored, hostnames, crawlers)
 
 
 def reputation_matches(spark: SparkSession, data_dir: str) -> DataFrame:

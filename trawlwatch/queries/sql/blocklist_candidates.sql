@@ -10,8 +10,17 @@ WITH records AS (
 )
 FROM records
 WHERE high_risk_days >= 3 AND flagged_share >= 0.8 AND NOT EXISTS (
-    FROM bot_signatures
+    FROM bot_signatures owner
     WHERE kind = 'domain' AND ends_with('.' || regexp_replace(
         translate(hostname, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '\.$', ''
-    ), '.' || lower(pattern))
+    ), '.' || lower(pattern)) AND NOT EXISTS (
+        FROM distinct_sessions s
+        WHERE s.src_ip = records.src_ip AND rule_score >= 4 AND NOT EXISTS (
+            FROM bot_signatures agent
+            WHERE agent.kind = 'user_agent' AND agent.crawler_name = owner.crawler_name AND contains(
+                translate(user_agent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                lower(agent.pattern)
+            )
+        )
+    )
 )
