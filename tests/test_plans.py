@@ -4,11 +4,17 @@ import re
 
 import pytest
 
+from tests.rows import frame, request
+from trawlwatch.functions.clock import DAY
+from trawlwatch.operators.features import session_features
 from trawlwatch.operators.ingest import dated_lines
-from trawlwatch.operators.parse import parsed_events
+from trawlwatch.operators.parse import normalize_requests, parsed_events
 from trawlwatch.operators.sessions import sessionize_daily
 from trawlwatch.operators.summaries import daily_abuse_summary
-from trawlwatch.queries import reports, shared, traffic
+from trawlwatch.plans import stages
+from trawlwatch.plans.compaction import COMPACTED_LAYERS
+from trawlwatch.queries import estimates, reports, shared, traffic
+from trawlwatch.sources import layers
 
 
 @pytest.fixture
@@ -53,3 +59,36 @@ def test_a_query_reads_only_its_columns_and_pushes_its_filters_down(spark, table
     plan = plan_of(traffic.peak_request_rates(spark, tables))
     assert "ReadSchema: struct<event_id:bigint,event_time:timestamp,src_ip:string>" in plan
     assert "PushedFilters: [IsNotNull(event_time), IsNotNull(src_ip)]" in plan
+
+
+def test_features_scan_once_unless_a_session_is_large(finished_run, plan_of):
+    sessionized = finished_run.read(layers.SESSIONIZED_EVENTS)
+    found = operators(plan_of(session_features(sessionized)))
+    assert found.count("Scan") == found.count("Exchange") == 1
+    assert operators(plan_of(session_features(sessionized, max_gathered=0))).count("Scan") == 2
+
+
+def test_files_per_date_follow_the_size_of_the_date_and_not_the_tasks(spark, warehouse, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = [1_600, 100, 100]
+    requests = [request(day * DAY, src_ip=str(n)) for day in range(3) for n in range(sizes[day])]
+    normalized = normalize_requests(frame(spark, "request_events", requests))
+    warehouse = warehouse.with_external(layers.NORMALIZED_EVENTS, normalized)
+
+    def files_per_date(layer) -> list[int]:
+        days = warehouse.stored_dates(layer)
+        return [len(warehouse.read(layer, day).inputFiles()) for day in days]
+
+    stages.sessionize(warehouse)
+    stages.measure(warehouse)
+    stages.enrich(warehouse, frame(spark, "hostname_lookup", []))
+    stages.score(warehouse)
+    assert [files_per_date(layer) for layer in COMPACTED_LAYERS] == [[1, 1, 1]] * 4
+    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "80k"})
+    stages.sessionize(warehouse)
+    assert files_per_date(layers.SESSIONIZED_EVENTS) == [4, 1, 1]
+
+
+def test_requests_are_not_joined_to_the_filter_of_known_addresses(spark, tables, plan_of):
+    plan = plan_of(estimates.approx_new_ips(spark, tables))
+    assert "LeftSemi" in plan and "word_0" not in plan

@@ -26,7 +26,7 @@ _HELP = {
     "--data": "the folder of input tables",
     "--output": "a new Parquet folder for the whole result, instead of a preview",
     "--feeds": "the folder with a sub-folder of arriving files per input table",
-    "--folder": "the folder for the job's tables and checkpoints",
+    "--folder": "the folder for a streaming job's tables and checkpoints",
     "--every": "keep running at this interval, such as '1 minute'",
 }
 _ACTIONS = {"--config": "append", "--include-benign": "store_true"}
@@ -39,7 +39,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     args = parser.parse_args(argv)
     given = vars(args)
     dates = [given.get(name) for name in ("process_date", "start_date", "end_date")]
-    needs_dates = args.command in (commands.run, commands.stage)
+    needs_dates = args.command in (commands.run, commands.stage, commands.settle, commands.cases)
     try:
         args.dates = requested_dates(*dates) if needs_dates or any(dates) else None
         args.settings = load_config(*given.get("config") or [])
@@ -49,6 +49,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         parser.error("the enrich stage needs --hostnames")
     if args.command is commands.train and MODELS[args.name].needs_labels and not args.reviews:
         parser.error(f"the {args.name} model needs --reviews")
+    if args.command is commands.lineage and args.session_id and not args.process_date:
+        parser.error("a session id needs its --process-date")
     return args
 
 
@@ -73,6 +75,10 @@ def _parser() -> ArgumentParser:
     add(commands.run, ["--warehouse", "--hostnames"], [*_DATES, "--config"])
     add(commands.stage, ["--warehouse"], [*_DATES, "--config", "--hostnames"], commands.STAGES)
     add(commands.repair, ["--warehouse", "--hostnames", "--logs"], ["--config"])
+    add(commands.compact, ["--warehouse"], [*_DATES, "--config", "--output"])
+    add(commands.settle, ["--warehouse", "--folder"], _DATES)
+    add(commands.cases, ["--warehouse", "--data"], _DATES)
+    add(commands.lineage, ["--warehouse"], [*_DATES, "--session-id", "--output"])
     add(commands.inspect, ["--warehouse"], [*_DATES, "--include-benign"])
     add(commands.report, ["--warehouse"], [*_DATES, "--output"], list(commands.REPORTS))
     add(commands.trace, ["--warehouse"], [*_DATES, "--session-id", "--output"])

@@ -9,10 +9,12 @@ from trawlwatch.analytics import audits, offenders, reports, rule_tuning
 from trawlwatch.models.catalogue import MODELS
 from trawlwatch.operators.labels import session_labels
 from trawlwatch.operators.sessions import SESSION_KEY
-from trawlwatch.plans import daily_run, monitoring, replay, stages
+from trawlwatch.plans import compaction, daily_run, monitoring, replay, settlement, stages
+from trawlwatch.plans.cases import ANALYST_CASES, queue_cases
+from trawlwatch.plans.lineage import line_lineage, session_lines, untraceable_verdicts
 from trawlwatch.queries.catalogue import QUERIES
 from trawlwatch.sources import layers
-from trawlwatch.sources.inputs import SCHEMAS, read_hostname_csv, read_log_files
+from trawlwatch.sources.inputs import SCHEMAS, read_hostname_csv, read_log_files, read_table
 from trawlwatch.sources.warehouse import Warehouse
 from trawlwatch.streaming.catalogue import STREAM_JOBS
 from trawlwatch.streaming.feed import Feed
@@ -72,6 +74,42 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     daily_run.raise_failures(replay.replay_lines(warehouse, lookup, lines, args.settings))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the dates of the session layers that have too many or too large files."""
+    warehouse, limits = Warehouse(spark, args.warehouse), args.settings.file_limits
+    _deliver(compaction.compact_session_layers(warehouse, args.dates, limits), args.output)
+
+
+def settle(spark: SparkSession, args: Namespace) -> None:
+    """Replace the verdict stream's provisional verdicts by those of finished daily runs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    succeeded = warehouse.read(layers.MANIFESTS, args.dates).where("status = 'success'")
+    if unfinished := set(args.dates).difference(row.process_date for row in succeeded.collect()):
+        raise daily_run.RunFailed(dict.fromkeys(unfinished, "no successful run to settle by"))
+    daily = warehouse.read(layers.SUSPICIOUS_SESSIONS, args.dates)
+    outcomes = settlement.settle_verdicts(Warehouse(spark, args.folder), daily, args.dates)
+    _deliver(outcomes.groupBy("session_date", "outcome").count().sort("session_date"), None)
+
+
+def cases(spark: SparkSession, args: Namespace) -> None:
+    """Store and show the analysts' ranked queue of flagged addresses."""
+    warehouse = Warehouse(spark, args.warehouse)
+    context = [read_table(spark, args.data, name) for name in ("network_ranges", "ip_reputation")]
+    queue_cases(warehouse, *context, args.dates)
+    _deliver(warehouse.read(ANALYST_CASES, args.dates).sort("queue_rank", "session_date"), None)
+
+
+def lineage(spark: SparkSession, args: Namespace) -> None:
+    """Show the raw lines of one session, or what became of every line."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.session_id:
+        _deliver(session_lines(warehouse, args.process_date, args.session_id), args.output)
+        return
+    _deliver(line_lineage(warehouse, args.dates), args.output)
+    print("Verdicts that their lines do not account for")
+    _deliver(untraceable_verdicts(warehouse, args.dates), None)
+
+
 def inspect(spark: SparkSession, args: Namespace) -> None:
     """Print an overview of what is stored, for all dates or the given ones."""
     warehouse, dates = Warehouse(spark, args.warehouse), args.dates

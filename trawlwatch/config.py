@@ -62,6 +62,20 @@ class Sampling:
     rows_per_day: int = 100_000
 
 
+@dataclass(frozen=True)
+class FileLimits:
+    """When compaction rewrites a date, and into files of what size.
+
+    A date may have ``few_files``, or as many as have ``min_mean_bytes`` on average, and none of
+    more than ``max_bytes``.
+    """
+
+    few_files: int = 10
+    min_mean_bytes: int = 32 * 2**20
+    target_bytes: int = 128 * 2**20
+    max_bytes: int = 512 * 2**20
+
+
 @dataclass(frozen=True)
 class Config:
     """Everything that shapes a run, apart from where its data lies."""
@@ -73,6 +87,7 @@ class Config:
     risk_bands: RiskBands = RiskBands()
     known_bots: KnownBots = KnownBots()
     sampling: Sampling = Sampling()
+    file_limits: FileLimits = FileLimits()
 
     def __post_init__(self) -> None:
         if self.session_timeout_seconds < 1:

@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawlwatch.analytics import audits, offenders, reports, rule_tuning, traffic
+from trawlwatch.analytics import audits, blocking, offenders, reports, rule_tuning, traffic
 from trawlwatch.operators.features import session_features
 from trawlwatch.operators.parse import with_path_classes
 from trawlwatch.operators.scoring import score_sessions, with_risk
 from trawlwatch.operators.sessions import sessionize_daily
-from trawlwatch.queries.shared import archive, enriched_archive, requests, reviews, scored_archive
+from trawlwatch.plans.cases import ANALYST_CASES, queue_cases
+from trawlwatch.queries.shared import (
+    archive,
+    enriched_archive,
+    requests,
+    reviews,
+    scored_archive,
+    scratch_warehouse,
+)
 from trawlwatch.sources.inputs import read_table
+from trawlwatch.sources.layers import SUSPICIOUS_SESSIONS
 from trawlwatch.sources.scratch import materialize
 
 
@@ -126,6 +135,20 @@ def repeat_offender_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.repeat_offender_streaks(scored_archive(spark, data_dir))
 
 
+def analyst_case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each day's flagged addresses as cases, with reasons, network, listings and history."""
+    verdicts = score_sessions(enriched_archive(spark, data_dir))
+    warehouse = scratch_warehouse(spark).with_external(SUSPICIOUS_SESSIONS, verdicts)
+    context = [read_table(spark, data_dir, name) for name in ("network_ranges", "ip_reputation")]
+    queue_cases(warehouse, *context)
+    return warehouse.read(ANALYST_CASES)
+
+
+def blocking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive under six blocking policies, counting whom each would have stopped."""
+    return blocking.blocking_backtest(scored_archive(spark, data_dir), reviews(spark, data_dir))
+
+
 def _scored_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The requests in their daily sessions, stored to be read twice, and the scored sessions."""
     unused = ("method", "query_string", "protocol", "ingested_at", "source_file")

@@ -1,6 +1,6 @@
 """Queries that run whole dates from raw log lines, and look at what the run stored."""
 
-from datetime import date
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from trawlwatch.dates import requested_dates
 from trawlwatch.operators.ingest import with_line_date
 from trawlwatch.operators.validation import with_validation
-from trawlwatch.plans import monitoring, stages
-from trawlwatch.plans.daily_run import raise_failures, run_dates
-from trawlwatch.plans.manifests import STAGE_FAILURE
+from trawlwatch.plans import lineage, monitoring, stages
 from trawlwatch.plans.replay import arrived_late, replay_lines
-from trawlwatch.queries.shared import lines, lookup, scratch_warehouse, site_config
+from trawlwatch.queries.shared import (
+    completed_run,
+    finished_dates,
+    lines,
+    lookup,
+    require_finished,
+    scratch_warehouse,
+    site_config,
+)
 from trawlwatch.sources.layers import MANIFESTS, RAW_LOGS, RUN_METRICS, SUSPICIOUS_SESSIONS
 from trawlwatch.sources.scratch import materialize
-from trawlwatch.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 # Diagnostics that manifests hold beyond the standard metrics report.
 _MANIFEST_ONLY_METRICS = (
     "other_date_rows",
+    "beyond_calendar_lines",
     "invalid_requests_per_minute_rows",
     "invalid_session_duration_sec_rows",
     "invalid_mean_inter_request_gap_rows",
@@ -28,7 +36,7 @@ _MANIFEST_ONLY_METRICS = (
 
 def daily_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every logged date from raw lines to explained verdicts, storing each layer on the way."""
-    return _completed_run(spark, data_dir, lines(spark, data_dir)).read(SUSPICIOUS_SESSIONS)
+    return completed_run(spark, data_dir, lines(spark, data_dir)).read(SUSPICIOUS_SESSIONS)
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read back each date's manifest: status, timing, validation messages and the main counts."""
     manifests = _manifests(spark, data_dir)
     return manifests.select(
-        *manifests.drop("failure", *RUN_METRICS).columns,
+        *manifests.drop("failure", "dates_in_batch", "run_warnings", *RUN_METRICS).columns,
         "raw_partition_rows",
         "normalized_rows",
         "suspicious_session_rows",
@@ -61,7 +69,7 @@ def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.ingest(warehouse, lines(spark, data_dir))
     logged = warehouse.stored_dates(RAW_LOGS)
     calendar = requested_dates(start_date=logged[0], end_date=logged[-1]) if logged else []
-    return _run(warehouse, data_dir, calendar).selectExpr(
+    return finished_dates(warehouse, data_dir, calendar).selectExpr(
         "process_date",
         "status",
         "failure",
@@ -75,11 +83,11 @@ def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lines that came on time, replay the late ones, and compare each date's verdicts."""
     dated = with_line_date(lines(spark, data_dir))
-    warehouse = _completed_run(spark, data_dir, dated.where(~arrived_late()))
+    warehouse = completed_run(spark, data_dir, dated.where(~arrived_late()))
     before = materialize(warehouse.read(MANIFESTS))
     late = dated.where(arrived_late())
     hostnames, config = lookup(spark, data_dir), site_config(spark, data_dir)
-    _require_finished(replay_lines(warehouse, hostnames, late, config))
+    require_finished(replay_lines(warehouse, hostnames, late, config))
 
     def earlier(metric: str) -> Column:
         return F.zeroifnull(before[metric])
@@ -98,28 +106,18 @@ def replay_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each stored layer and date, and check the grain of the session layers."""
-    warehouse = _completed_run(spark, data_dir, lines(spark, data_dir))
+    warehouse = completed_run(spark, data_dir, lines(spark, data_dir))
     return monitoring.inspect_layers(warehouse).drop("is_stored")
 
 
-def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _completed_run(spark, data_dir, lines(spark, data_dir)).read(MANIFESTS)
+def line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every log line: the verdict that it fed, or where it left the run."""
+    warehouse = completed_run(spark, data_dir, lines(spark, data_dir))
+    if untraceable := lineage.untraceable_verdicts(warehouse).count():
+        log.warning("%d verdicts count other requests than their lines show", untraceable)
+    position = F.col("event_order_in_session").cast("int")
+    return lineage.line_lineage(warehouse).withColumn("event_order_in_session", position)
 
 
-def _completed_run(spark: SparkSession, data_dir: str, log_lines: DataFrame) -> Warehouse:
-    warehouse = scratch_warehouse(spark)
-    stages.ingest(warehouse, log_lines)
-    _run(warehouse, data_dir, warehouse.stored_dates(RAW_LOGS))
-    return warehouse
-
-
-def _run(warehouse: Warehouse, data_dir: str, dates: list[date]) -> DataFrame:
-    spark = warehouse.spark
-    manifests = run_dates(warehouse, lookup(spark, data_dir), dates, site_config(spark, data_dir))
-    _require_finished(manifests)
-    return manifests
-
-
-def _require_finished(manifests: DataFrame) -> None:
-    """A date that fails its checks is a finding, but a crashed stage leaves a partial result."""
-    raise_failures(manifests.where(F.col("failure") == STAGE_FAILURE))
+def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completed_run(spark, data_dir, lines(spark, data_dir)).read(MANIFESTS)

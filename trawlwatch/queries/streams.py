@@ -5,11 +5,15 @@ The job stops and resumes from its checkpoint between deliveries. The result is
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trawlwatch.operators.scoring import with_risk
+from trawlwatch.plans.settlement import settle_verdicts
+from trawlwatch.queries.sessions import session_features
 from trawlwatch.sources.inputs import SCHEMAS, read_table
 from trawlwatch.sources.scratch import scratch_folder
+from trawlwatch.sources.warehouse import Warehouse
 from trawlwatch.streaming.catalogue import ARRIVAL_COLUMNS, STREAM_JOBS
 from trawlwatch.streaming.feed import Feed
-from trawlwatch.streaming.playback import in_deliveries, play
+from trawlwatch.streaming.playback import play, with_delivery
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +56,24 @@ def stream_reputation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _played(spark, data_dir, "reputation_alerts")
 
 
-def _played(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
+def settle_stream_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stream's verdicts by the daily ones, and show what became of each."""
+    live = Warehouse(spark, scratch_folder(spark, "stream"))
+    _played(spark, data_dir, "session_verdicts", live.root)
+    return settle_verdicts(live, with_risk(session_features(spark, data_dir)))
+
+
+def _played(
+    spark: SparkSession, data_dir: str, job_name: str, folder: str | None = None
+) -> DataFrame:
     define_job, tables = STREAM_JOBS[job_name]
-    folder = scratch_folder(spark, "stream")
-    feeds = [Feed(spark, f"{folder}/feeds/{table}", SCHEMAS[table]) for table in tables]
+    folder = folder or scratch_folder(spark, "stream")
+    feeds = [
+        Feed(spark, f"{folder}/feeds/{table}", SCHEMAS[table], max_batch_bytes=None)
+        for table in tables
+    ]
     deliveries = [
-        in_deliveries(
+        with_delivery(
             read_table(spark, data_dir, table),
             ARRIVAL_COLUMNS[table],
             run_out_clock=table == "request_events",
