@@ -24,7 +24,8 @@ SYLLABLES = "ba co di fu ga he ji ko lu me na po qui ra se ti vo wa xe zu".split
 
 def prose(seed: int, words: int = 100) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spellings = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def edited(text: str, seed: int, changes: int) -> str:
@@ -40,7 +41,7 @@ ODD_DOCUMENTS = [
     (3, " \t\r\n\x0b\x0c", "web"),
     (4, "Word", "Web"),
     (5, "word", ""),
-    (6, "no break here \x1c\x85 é😀\x00 <|endoftext|> <|ENDOFTEXT|>", "é"),
+    (6, "no\u00a0break\u2003here \x1c\x85 é😀\x00 <|endoftext|> <|ENDOFTEXT|>", "é"),
     (7, prose(7), "web"),
     (7, prose(7), "web"),
     (8, prose(8), None),
@@ -59,7 +60,7 @@ def table(name: str, rows: list[tuple]) -> pa.Table:
     result = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     for extra in CLASHING_COLUMNS:
         if extra not in schema.names:
-            result = result.append_column(extra, pa.array([f"own {extra}"] * len(rows), pa.string()))
+            result = result.append_column(extra, pa.repeat(f"own {extra}", len(rows)))
     return result
 
 

@@ -64,11 +64,12 @@ def test_pieces_are_the_matches_of_the_pattern_in_every_short_text():
 def test_every_code_point_is_classed_as_the_library_classes_it(codec, library):
     points = [*range(0xD800), *range(0xE000, 0x34000), sys.maxunicode]
     text = "".join(f"{chr(point)}'s" for point in points)
-    assert codec.encode(pa.array([text]))[0].values.to_numpy().tolist() == library.encode_ordinary(text)
+    ids, _ = codec.encode(pa.array([text]))
+    assert ids.values.to_numpy().tolist() == library.encode_ordinary(text)
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text("'stmdrevl \t\n \x1c1²!你😀")))
+@given(st.lists(st.text() | st.text("'stmdrevl \t\n\u00a0\x1c1²!你😀")))
 def test_any_texts_round_trip(codec, library, texts):
     ids, _ = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
@@ -79,8 +80,8 @@ def test_offsets_lead_from_any_token_back_to_its_bytes(codec, library):
     texts = ["skipped", "Héllo  wörld 😀", "", "they're 42"]
     ids, offsets = codec.encode(pa.array(texts)[1:])
     for text, tokens, starts in zip(texts[1:], ids.to_pylist(), offsets.to_pylist()):
-        spans = pairwise([*starts, None])
-        assert [text.encode()[start:end] for start, end in spans] == library.decode_tokens_bytes(tokens)
+        spans = [text.encode()[start:end] for start, end in pairwise([*starts, None])]
+        assert spans == library.decode_tokens_bytes(tokens)
 
 
 def test_a_full_cache_starts_afresh_without_changing_ids(ranks_file, library, monkeypatch):

@@ -17,7 +17,7 @@ def test_query_matches_its_definition(spark, any_corpus):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
-    documents = frame(spark, [(1, "ab"), (3, "a\tb"), (2, "a b"), (4, "AB"), (5, "a b")])
+    documents = frame(spark, [(1, "ab"), (3, "a\tb"), (2, "a b"), (4, "AB"), (5, "a\u00a0b")])
     assert rows(exact_copies(documents).drop("digest")) == [
         (1, 2, 3, False),
         (2, 2, 3, True),

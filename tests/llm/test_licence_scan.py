@@ -45,7 +45,8 @@ def test_each_template_beats_its_relatives_inside_other_text(spark):
 
 def test_comment_marks_small_edits_and_several_licences(spark):
     wording = edited(TEMPLATES[0][1], seed=1, changes=5).replace(", ", ",\n * ")
-    (found,) = licences_in(spark, [f"All rights reserved. /* {wording} */ Licenced under CC BY 4.0"])
+    text = f"All rights reserved. /* {wording} */ Licenced under CC BY 4.0"
+    (found,) = licences_in(spark, [text])
     assert [match[0] for match in found] == ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-4.0"]
     assert 0.9 < found[1][1] < 1
 

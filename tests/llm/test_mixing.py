@@ -15,7 +15,7 @@ def size_of(text: str | None) -> int:
 
 
 def reshared_targets(sizes: Counter) -> dict:
-    """Share 150 percent by the weights 3, 1, 2, and share again while any source is over 2 passes."""
+    """Share 150 percent by the weights 3, 1, 2, and again while any source is over 2 passes."""
     order = sorted(sizes, key=lambda source: (source is None, source))
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(order)}
     targets = {}
@@ -32,7 +32,8 @@ def test_query_meets_every_target_to_the_word(spark, any_corpus):
     for _, text, source in documents:
         sizes[source] += size_of(text)
     targets, usage = reshared_targets(sizes), rows(queries.source_mix(spark, any_corpus))
-    assert Counter(row[:2] for row in usage) == Counter((row[0], size_of(row[1])) for row in documents)
+    sized = Counter((doc_id, size_of(text)) for doc_id, text, _ in documents)
+    assert Counter(row[:2] for row in usage) == sized
     for _, size, source_size, target, words, source in usage:
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert 0 <= words <= 2 * size
@@ -56,7 +57,8 @@ def test_slots_fill_the_shards_with_whole_blocks(spark):
     filled, uses = Counter(), Counter()
     for span in records(mix_sources(documents, recipe).spans):
         tokens = range(span["token_start"], span["token_end"])
-        filled.update((span["shard"], span["slot"], span["block_offset"] + n) for n in range(len(tokens)))
+        places = enumerate(tokens, span["block_offset"])
+        filled.update((span["shard"], span["slot"], place) for place, _ in places)
         uses.update((span["doc_id"], token) for token in tokens)
     assert filled == Counter((*divmod(slot, 50), n) for slot in range(120) for n in range(20))
     repeats = Counter((doc_id % 2, times) for (doc_id, _), times in uses.items())

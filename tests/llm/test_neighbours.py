@@ -65,8 +65,13 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
 
 def test_a_query_in_a_cluster_scores_few_of_the_vectors(monkeypatch):
     random, scored, best = np.random.default_rng(2), [], neighbours._best
-    vectors = np.repeat(random.normal(size=(500, 32)), 10, axis=0) + random.normal(0, 0.2, (5_000, 32))
-    monkeypatch.setattr(neighbours, "_best", lambda ids, *rest: scored.extend(ids) or best(ids, *rest))
+    vectors = random.normal(np.repeat(random.normal(size=(500, 32)), 10, axis=0), 0.2)
+
+    def recording(ids, *others):
+        scored.extend(ids)
+        return best(ids, *others)
+
+    monkeypatch.setattr(neighbours, "_best", recording)
     forest = Forest(np.arange(5_000), vectors, ForestSettings())
     ids, _ = forest.search(0, vectors[0], forest.keys_of(vectors[:1])[:, 0], k=5)
     assert max(ids) < 10 and len(set(scored)) < 50

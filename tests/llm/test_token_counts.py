@@ -17,7 +17,8 @@ def library_counts(name: str, documents: list[tuple]) -> list[tuple]:
         encoded = SentencePieceProcessor(model_file=path).encode(texts)
     else:
         encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    return [(row[0], len(text.encode()), len(ids)) for row, text, ids in zip(documents, texts, encoded)]
+    counted = zip(documents, texts, encoded)
+    return [(row[0], len(text.encode()), len(ids)) for row, text, ids in counted]
 
 
 @pytest.fixture
@@ -31,8 +32,9 @@ def test_query_counts_as_the_library_does(spark, any_corpus):
     assert Counter(found) == Counter((*row, row[2] > 2048) for row in expected)
 
 
-def test_counting_word_by_word_is_exact_around_marks_and_special_strings(spark, tmp_path, word_tokenizer):
-    texts = ["e ́é", "ΟΔΟΣ ΟΔΟΣ.", "a<|endoftext|>b <|endof text|>", "it 's it's", "İ\tJ̌"]
+def test_marks_and_special_strings_count_exactly(spark, tmp_path, word_tokenizer):
+    texts = ["e \u0301e\u0301", "ΟΔΟΣ ΟΔΟΣ.", "a<|endoftext|>b <|endof text|>"]
+    texts += ["it 's it's", "İ\tJ\u030c"]
     documents = list(enumerate(texts))
     counts = count_tokens(frame(spark, documents), word_tokenizer, str(tmp_path))
     assert rows(counts) == library_counts(COUNTING_TOKENIZER, documents)
@@ -58,7 +60,8 @@ def test_only_distinct_misses_are_appended(spark, tmp_path, word_tokenizer):
 def test_a_stored_count_is_used_instead_of_encoding(spark, tmp_path, word_tokenizer):
     entry = spark.sql("SELECT unhex(sha2('one two', 256)) AS content_digest, 99L AS n_tokens")
     entry.union(entry).write.parquet(f"{tmp_path}/tokenizer_digest={word_tokenizer.version_digest}")
-    counts = count_tokens(frame(spark, [(1, "one\ttwo"), (2, "two")]), word_tokenizer, str(tmp_path))
+    documents = frame(spark, [(1, "one\ttwo"), (2, "two")])
+    counts = count_tokens(documents, word_tokenizer, str(tmp_path))
     assert rows(counts) == [(1, 7, 99), (2, 3, 1)]
 
 

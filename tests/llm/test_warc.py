@@ -46,7 +46,8 @@ def test_pages_come_back_whole_however_the_files_are_cut(spark, tmp_path):
 
 
 def test_a_revisit_names_its_response_and_small_payloads_are_stored_again(spark, tmp_path):
-    pages = [(2, "u2", "long enough"), (1, "u1", "long enough"), (3, "u3", "tiny"), (4, "u4", "tiny")]
+    pages = [(2, "u2", "long enough"), (1, "u1", "long enough")]
+    pages += [(3, "u3", "tiny"), (4, "u4", "tiny")]
     write_archives(frame(spark, pages, "pages"), f"{tmp_path}/out", CAPTURED, min_revisit_bytes=5)
     records = read_archives(spark, f"{tmp_path}/out")
     assert rows(archived_pages(records).drop("payload_digest")) == [
@@ -68,7 +69,7 @@ def test_an_existing_folder_is_left_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [1, 2, 3, 7, 64, 1_000])
 def test_an_archive_inside_a_payload_is_not_taken_for_records(split_bytes):
-    blocks = [b"first", member(b"inner 1") + member(b"inner 2"), GZIP_MAGIC * 9, gzip.compress(b"x")]
+    blocks = [b"first", member(b"one") + member(b"two"), GZIP_MAGIC * 9, gzip.compress(b"x")]
     members = [member(block, level=0) for block in blocks]
     offsets = accumulate(map(len, members), initial=0)
     assert read_in_ranges(b"".join(members), split_bytes) == list(zip(offsets, blocks))

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from trawlwatch.llm.batches import flat_bytes, text_slices
 from trawlwatch.llm.columns import whole_text
 from trawlwatch.llm.pretokenize import Splitter
-from trawlwatch.llm.workers import share_library
+from trawlwatch.runtime import share_library
 
 CACHED_PIECES = 2**19
 LONGEST_CACHED_PIECE = 64
 
 
 def encode_texts(documents: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
-    """Per input row: ``doc_id``, ``ids`` and ``offsets``, where each token starts in the UTF-8 text.
+    """Per input row: ``doc_id``, ``ids`` and ``offsets``, the byte at which each token starts.
 
     ``ranks_path`` is a local file of lines "base64 token, rank". No special tokens are added or
     recognised. ``round_trip`` adds ``decoded``, the bytes that the ids decode to, in the same pass.

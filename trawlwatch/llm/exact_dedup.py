@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawlwatch.llm.columns import BLANKS, nulls_last, whole_row, whole_text
-from trawlwatch.llm.workers import share_library
 from trawlwatch.operators.ordering import throughout
+from trawlwatch.runtime import share_library
 from trawlwatch.sources.scratch import materialize
 
 COUNTERS = 10_000
@@ -32,9 +32,8 @@ def exact_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     No text is shuffled. At most ``counters`` digests are held by a task or broadcast. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    rows = materialize(
-        documents.select("doc_id", *_digest_and_rank(), F.monotonically_increasing_id().alias("serial"))
-    )
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(documents.select("doc_id", *_digest_and_rank(), serial))
     contender = F.struct("rank", "serial", "doc_id")
     split = rows.join(F.broadcast(heavy_groups(rows, contender, counters)), "digest", "left")
     group = throughout(Window.partitionBy("digest"))
@@ -59,9 +58,10 @@ def drop_exact_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFra
     rows = documents.select(whole_row(documents), *_digest_and_rank())
     heavy = heavy_groups(materialize(rows.drop("row")), F.col("rank"), counters)
     beaten = (F.col("document.digest") == F.col("heavy.digest")) & (F.col("rank") > F.col("winner"))
-    survivors = rows.alias("document").join(F.broadcast(heavy.alias("heavy")), beaten, "left")
+    judged = rows.alias("document").join(F.broadcast(heavy.alias("heavy")), beaten, "left")
     place = F.row_number().over(Window.partitionBy("document.digest").orderBy("rank"))
-    return survivors.where("winner IS NULL").withColumn("place", place).where("place = 1").select("row.*")
+    survivors = judged.where("winner IS NULL").withColumn("place", place)
+    return survivors.where("place = 1").select("row.*")
 
 
 def heavy_groups(rows: DataFrame, contender: Column, counters: int) -> DataFrame:

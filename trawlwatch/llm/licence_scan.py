@@ -1,8 +1,9 @@
 """Finding licence texts and notices, with built-in DataFrame functions only and without a shuffle.
 
 Texts and templates are reduced to lower-case words and compared by the Dice coefficient of their
-sets of word bigrams, ``2 * shared / (size + template size)``. A licence is usually a small part of a
-document, so a template is compared with passages of its own length, wherever lines happen to break.
+sets of word bigrams, ``2 * shared / (size + template size)``. A licence is usually a small part of
+a document, so a template is compared with passages of its own length, wherever lines happen to
+break.
 """
 
 from collections.abc import Sequence
@@ -119,7 +120,8 @@ def _passages(bigrams: Column, template: Column, min_dice: float) -> Column:
         length = F.array_max(hits(F.slice(bigrams, start + 1, template.length))) + 1
         return let(F.slice(bigrams, start + 1, length), lambda passage: scored(start, passage))
 
-    similar = F.filter(F.transform(hits(bigrams), starting_at), lambda found: found.dice >= min_dice)
+    passages = F.transform(hits(bigrams), starting_at)
+    similar = F.filter(passages, lambda found: found.dice >= min_dice)
     return F.array_compact(F.array(F.array_min(similar)))
 
 
@@ -130,7 +132,7 @@ def _unrivalled(passages: Column) -> Column:
 
     standing = F.filter(passages, lambda own: ~F.exists(passages, lambda rival: beats(rival, own)))
     return F.transform(
-        F.array_sort(F.array_distinct(standing), lambda one, other: one.first_word - other.first_word),
+        F.array_sort(F.array_distinct(standing), lambda a, b: a.first_word - b.first_word),
         lambda found: named(
             licence=found.licence,
             dice=found.dice,

@@ -19,8 +19,8 @@ class Similarity:
     with fewer words than a shingle is one shingle, and a text without words has none.
 
     A half key joins ``half_rows`` minhashes, and any two of the ``halves`` form the key of a table.
-    So the defaults fill 496 tables of 8 rows from 128 minhashes instead of 3,968, and miss about one
-    in a million pairs at 80 percent. A lower threshold needs fewer rows or more halves.
+    So the defaults fill 496 tables of 8 rows from 128 minhashes instead of 3,968, and miss about
+    one in a million pairs at 80 percent. A lower threshold needs fewer rows or more halves.
     """
 
     shingle_words: int = 5

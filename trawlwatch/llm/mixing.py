@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from trawlwatch.llm.columns import WORD, let, one_row_per_key, row_key, whole_row, whole_text
 from trawlwatch.operators.ordering import before_here, running_totals, throughout
-from trawlwatch.operators.skew import skew_join
+from trawlwatch.operators.skew import skew_join, with_each_between
+from trawlwatch.runtime import shuffle_tasks
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.scratch import materialize
 
@@ -32,9 +33,10 @@ _WORD_WITH_BLANKS = rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"
 class Recipe:
     """What to mix.
 
-    ``weights`` go by source name, where an unlisted source gets none, or are a sequence that repeats
-    over the sources in code-point order, null last. The sources share ``size_share`` times the
-    corpus by weight. None gives more than ``max_passes`` times its size: the others share the rest.
+    ``weights`` go by source name, where an unlisted source gets none, or are a sequence that
+    repeats over the sources in code-point order, null last. The sources share ``size_share`` times
+    the corpus by weight. None gives more than ``max_passes`` times its size: the others share the
+    rest.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -49,9 +51,9 @@ class Recipe:
 class Mix:
     """A planned mix.
 
-    ``packed`` has one row per document. ``spans`` says what fills each ``(shard, slot)``: the tokens
-    from ``token_start`` to before ``token_end`` of ``doc_id``, at ``block_offset`` in the block. A
-    source's last block is short, and its last slot is cut to meet the target to the token.
+    ``packed`` has one row per document. ``spans`` says what fills each ``(shard, slot)``: the
+    tokens from ``token_start`` to before ``token_end`` of ``doc_id``, at ``block_offset`` in the
+    block. A source's last block is short, and its last slot is cut to meet the target to the token.
     """
 
     documents: DataFrame
@@ -64,9 +66,8 @@ class Mix:
         tokens = F.sum(F.col("token_end") - F.col("token_start"))
         taken = self.spans.groupBy(_DOCUMENT).agg(tokens.alias("taken"))
         rows = skew_join(self.packed.join(taken, _DOCUMENT, "left"), self.sources, ["source_key"])
-        return rows.select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        usage = rows.select("doc_id", "size", "source_size", "target", "taken", "source")
+        return usage.fillna({"taken": 0})
 
     def passages(self) -> DataFrame:
         """The mix in the columns of the documents: a row per pass and unbroken run of tokens taken.
@@ -107,15 +108,16 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     )
     sources = materialize(_targets(_weighted_sources(sizes, recipe.weights), recipe))
     packed = materialize(_packed(sizes, recipe.seed))
-    slots = _slots(shard_counts(sources, recipe), recipe)
+    slots = _slots(materialize(shard_counts(sources, recipe)), recipe)
     return Mix(documents, sources, packed, _spans(packed, slots, recipe.block_tokens))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where the pseudorandom permutation of ``range(size)`` named by ``key`` sends an index.
 
-    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which suits any size and needs
-    no table. Each round pairs the indexes up, and each pair tosses one coin on whether to swap.
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which suits any size and
+    needs no table. Each round pairs the indexes up, and each pair tosses one coin on whether to
+    swap.
     """
 
     def swap_or_not(place: Column, round_number: Column) -> Column:
@@ -145,14 +147,10 @@ def shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
         ["source_key"],
         {"tickets_end": F.col("tickets")},
     )
-    # Tickets are listed in bundles, so that those of one large source spread over all tasks.
-    last, bundle = F.col("tickets_end") - 1, F.col("bundle")
-    bundles = F.sequence(last + 1 - F.col("tickets"), last, F.lit(recipe.shard_blocks))
-    ticket = F.explode(F.sequence(bundle, F.least(bundle + recipe.shard_blocks - 1, last)))
+    first, last = F.expr("tickets_end - tickets"), F.expr("tickets_end - 1")
     turn = permuted(F.col("ticket"), F.col("totals.tickets_end"), F.lit(recipe.seed))
     return (
-        _spread(urn.withColumn("bundle", F.explode(bundles)), "bundle")
-        .withColumn("ticket", ticket)
+        with_each_between(urn, "ticket", first, last)
         .withColumn("turn", turn)
         .withColumn("shard", F.expr(f"turn div {recipe.shard_blocks}"))
         .groupBy("shard", *giving.columns)
@@ -160,11 +158,6 @@ def shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that are about to multiply. Judged by their bytes, they would share a task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def _weighted_sources(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     name = F.when(F.col("source_key") != "null", F.substr("source_key", F.lit(2)))
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
@@ -197,7 +190,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     tokens_left = F.col("totals.sizes") * recipe.size_share - given
     weight_left = F.col("totals.weights") - F.col("weights") + weight
     per_weight = filling.where(weight > 0).agg(F.max(tokens_left / weight_left)).first()[0]
-    return sources.withColumn("target", F.least(size * recipe.max_passes, weight * (per_weight or 0)))
+    target = F.least(size * recipe.max_passes, weight * (per_weight or 0))
+    return sources.withColumn("target", target)
 
 
 def _packed(sizes: DataFrame, seed: int) -> DataFrame:
@@ -209,12 +203,13 @@ def _packed(sizes: DataFrame, seed: int) -> DataFrame:
 
 
 def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per ``(shard, slot)``: the source, the pass over it, the block and the tokens still wanted."""
+    """Per ``(shard, slot)``: the source, the pass over it, the block and the tokens wanted."""
     length, seed = recipe.block_tokens, F.lit(recipe.seed)
-    drawn = running_totals(materialize(counts), ["source_key"], ["shard"], {"drawn": F.col("slots")})
+    drawn = running_totals(counts, ["source_key"], ["shard"], {"drawn": F.col("slots")})
     in_shard = Window.partitionBy("shard").orderBy("source_key")
+    # These rows are about to multiply. Judged by their bytes alone, they would share one task.
     slots = (
-        _spread(drawn, "shard")
+        drawn.repartition(shuffle_tasks(counts.sparkSession), "shard")
         .withColumns(
             {
                 "earlier_slots": F.zeroifnull(F.sum("slots").over(before_here(in_shard))),

@@ -1,10 +1,11 @@
-"""Approximate nearest neighbours by cosine, in hash-prefix forests (Bawa, Condie and Ganesan, 2005).
+"""Approximate nearest neighbours by cosine, in hash-prefix forests (Bawa et al., 2005).
 
 A tree gives each vector a string of random-hyperplane bits and keeps the strings sorted, so all
 vectors under a prefix are one range of an array. A query descends to the longest prefix that it
 shares with any vector. All trees then ascend together, a bit at a time, and add the vectors under
-the shorter prefix. The ascent stops once a vector nearer than the k-th best would have been met with
-the wanted probability (Aumüller et al., "PUFFINN", 2019), so recall does not depend on the data.
+the shorter prefix. The ascent stops once a vector nearer than the k-th best would have been met
+with the wanted probability (Aumüller et al., "PUFFINN", 2019), so recall does not depend on the
+data.
 
 Vectors are dealt at random into shards of bounded size, each with its own forest. No cluster of
 similar vectors can overload a task. Queries visit the shards in blocks of bounded size.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trawlwatch.llm.batches import concatenated_ranges
-from trawlwatch.llm.workers import share_library
+from trawlwatch.runtime import share_library
 from trawlwatch.sources.scratch import materialize_counting
 
 HASH_BITS = 32
@@ -51,8 +52,8 @@ def nearest_neighbours(
     cosine in double precision, and ties go to the smaller id. A query's candidates are the vectors
     of its length with another id, and it gets all of them if there are at most ``k``. Rows without
     an id, and vectors that are null, zero or hold null or non-finite numbers, take no part. A
-    repeated row counts once, and queries that share an id share one ranking. An empty input gives an
-    empty result.
+    repeated row counts once, and queries that share an id share one ranking. An empty input gives
+    an empty result.
     """
     share_library(vectors.sparkSession)
     vectors, vector_count = materialize_counting(_usable(vectors))
@@ -112,7 +113,8 @@ class Forest:
         for depth in range(self._longest_match(keys, low), -1, -1):
             free_bits = HASH_BITS - depth
             prefixes = keys >> free_bits
-            first, end = np.searchsorted(self.sorted_keys, np.stack([prefixes, prefixes + 1]) << free_bits)
+            bounds = np.stack([prefixes, prefixes + 1]) << free_bits
+            first, end = np.searchsorted(self.sorted_keys, bounds)
             reached = concatenated_ranges(np.append(first, high), np.append(low, end))
             low, high = first, end
             is_new = np.zeros_like(unseen)
@@ -124,7 +126,7 @@ class Forest:
             best_ids, best_scores = _best(
                 np.append(best_ids, self.ids[rows]), np.append(best_scores, scores), k
             )
-            if len(best_ids) == k and self._chance_met(best_scores[-1], depth) >= self.settings.recall:
+            if len(best_ids) == k and self._surely_met(best_scores[-1], depth):
                 break
         return best_ids, best_scores
 
@@ -133,9 +135,10 @@ class Forest:
         beside = self.sorted_keys.take([places - 1, places], mode="clip")
         return HASH_BITS - int((beside ^ keys).min()).bit_length()
 
-    def _chance_met(self, cosine: float, depth: int) -> float:
+    def _surely_met(self, cosine: float, depth: int) -> bool:
+        """Whether a vector at that cosine is likely enough to share so many bits in some tree."""
         same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return 1 - (1 - same_bit**depth) ** self.settings.trees
+        return 1 - (1 - same_bit**depth) ** self.settings.trees >= self.settings.recall
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +153,8 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, settings: ForestSetti
     found = []
     if shard.num_rows and block.num_rows:
         forest = Forest(shard["vec_id"].to_numpy(), _matrix(shard), settings)
-        queries = _matrix(block)
-        for own_id, query, keys in zip(block["vec_id"].to_pylist(), queries, forest.keys_of(queries).T):
+        own_ids, queries = block["vec_id"].to_pylist(), _matrix(block)
+        for own_id, query, keys in zip(own_ids, queries, forest.keys_of(queries).T):
             for vec_id, score in zip(*forest.search(own_id, query, keys, k)):
                 found.append({"query_id": own_id, "vec_id": vec_id, "score": score})
     return pa.Table.from_pylist(found, _FOUND)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawlwatch.llm.byte_bpe import encode_texts
+from trawlwatch.llm.columns import named
 from trawlwatch.llm.exact_dedup import exact_copies
 from trawlwatch.llm.licence_scan import scan_licences
 from trawlwatch.llm.minhash import Similarity
@@ -52,7 +53,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licence that it matches best, if any, and all licences that it names."""
-    best = F.array_min(F.transform("licences", lambda found: F.struct(-found.dice, found.alias("found"))))
+    ranked = F.transform("licences", lambda found: named(order=-found.dice, found=found))
+    best = F.array_min(ranked)
     names = F.sort_array(F.array_distinct(F.col("licences.licence")))
     return (
         scan_licences(_documents(spark, data_dir))

@@ -27,7 +27,7 @@ class PatternRule:
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """A run of ``alphabet`` is a secret if ``window`` characters in a row reach ``min_bits`` each."""
+    """A run of ``alphabet`` is a secret if any ``window`` of it has ``min_bits`` per character."""
 
     kind: str
     alphabet: str
@@ -43,7 +43,8 @@ class EntropyRule:
 PATTERN_RULES = (
     PatternRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -80,8 +81,8 @@ def scan_secrets(
 
     Offsets count code points from 0, and the end is exclusive. Spans are ordered by start, then by
     rule. Those of one kind never overlap, but those of different kinds may. The allow list
-    suppresses only what entropy finds. Null and empty texts have no spans, repeated rows repeat, and
-    an empty table stays empty.
+    suppresses only what entropy finds. Null and empty texts have no spans, repeated rows repeat,
+    and an empty table stays empty.
     """
 
     def all_spans(text: Column) -> Column:
@@ -114,8 +115,9 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     def least_sum(symbols: Column) -> Column:
         def slide(state: Column, place: Column) -> Column:
-            entering, leaving = symbols[place], F.coalesce(F.get(symbols, place - window), F.lit(-1))
-            return let(named(entering=entering, leaving=leaving), lambda move: moved(state, move, place))
+            leaving = F.coalesce(F.get(symbols, place - window), F.lit(-1))
+            step = named(entering=symbols[place], leaving=leaving)
+            return let(step, lambda move: moved(state, move, place))
 
         def moved(state: Column, move: Column, place: Column) -> Column:
             entering, leaving = move.entering, move.leaving
@@ -140,8 +142,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 def _pattern_spans(text: Column, rule: PatternRule) -> Column:
     def secret_length(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match)
-        return F.when(length >= rule.min_length, length)
+        secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+        return F.when(F.length(secret) >= rule.min_length, F.length(secret))
 
     return _located(text, rule.pattern, secret_length)
 
@@ -172,10 +174,10 @@ def _located(text: Column, pattern: str, secret_length: Callable[[Column], Colum
         secrets = F.filter(found, lambda span: span.start.isNotNull())
         return F.when(F.array_max(lengths).isNotNull(), secrets).otherwise(F.array())
 
-    return let(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda matches: let(F.transform(matches, secret_length), lambda sizes: spans(matches, sizes)),
-    )
+    def judged(matches: Column) -> Column:
+        return let(F.transform(matches, secret_length), lambda lengths: spans(matches, lengths))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), judged)
 
 
 def _running_sums(values: Column) -> Column:

@@ -36,7 +36,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """One row of ``vectors`` per hash bucket in ``buckets``. All other subwords have zero vectors."""
+    """One row of ``vectors`` per hash bucket in ``buckets``. All other vectors are zero."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -86,7 +86,7 @@ def fit_subword_model(texts: pa.Array, labels: np.ndarray, training: Training) -
 
 
 def minimize(objective: Callable, point: np.ndarray, memory: int = 10) -> np.ndarray:
-    """L-BFGS on a positive ``objective``, until ``memory`` steps gain less than ``TOLERANCE`` of it."""
+    """L-BFGS on a positive loss, until ``memory`` steps gain less than ``TOLERANCE`` of it."""
     loss, gradient = objective(point)
     steps, losses = deque(maxlen=memory), deque([np.inf], maxlen=memory)
     while losses[0] - loss > TOLERANCE * loss:

@@ -29,7 +29,7 @@ class Bags:
 
 
 def word_bags(texts: pa.Array) -> tuple[Bags, pa.Array]:
-    """The words of each text, in lower case and without punctuation around, and the distinct words."""
+    """Each text's words, in lower case and trimmed of punctuation, and the distinct words."""
     tokens = pc.utf8_split_whitespace(pc.utf8_lower(texts))
     words = pc.ascii_trim(tokens.flatten(), punctuation)
     is_word = pc.not_equal(words, "")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trawlwatch.llm.columns import whole_text
 from trawlwatch.llm.subword_model import SubwordModel, Training, fit_subword_model
-from trawlwatch.llm.workers import share_library
 from trawlwatch.operators.ordering import up_to_here
+from trawlwatch.runtime import share_library
 from trawlwatch.sources.writing import save
 
 ROWS_PER_LABEL = 4_000
@@ -38,7 +38,7 @@ def train_toxicity(
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, rows_per_label: int, sample_bytes: int
 ) -> DataFrame:
-    """``(text, toxic)`` rows within both bounds. Ids are drawn first, so no corpus text is shuffled."""
+    """``(text, toxic)`` rows within both bounds. Ids are drawn first, so few texts move."""
     agreed = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")

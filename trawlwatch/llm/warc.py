@@ -29,8 +29,8 @@ from trawlwatch.llm.warc_records import (
     payload_digest,
     split_header,
 )
-from trawlwatch.llm.workers import share_library
 from trawlwatch.operators.skew import skew_join
+from trawlwatch.runtime import share_library
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.scratch import materialize
 
@@ -89,15 +89,18 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     Files are cut into ranges of ``split_bytes`` without an index. A task scans its range for the
     gzip magic, proves a candidate by decoding it, and owns the records that start inside the range.
     Header names are in lower case. ``payload`` is the block without any HTTP header, and
-    ``payload_digest`` is its SHA-1 in base32. A place that cannot be decoded gives a row of the type
-    ``damaged``, and reading resumes where 64 KiB of records, or all the remaining ones, are sound.
+    ``payload_digest`` is its SHA-1 in base32. A place that cannot be decoded gives a row of the
+    type ``damaged``, and reading resumes where 64 KiB of records, or all the remaining ones, are
+    sound.
     """
     share_library(spark)
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
+    listing = spark.read.load(path, "binaryFile", **options)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     ranges = listing.where("length > 0").select("path", F.explode(starts).alias("start"))
     read = partial(_read_ranges, split_bytes=split_bytes)
-    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    tasks = ranges.repartition(max(1, ranges.count()))
+    return tasks.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -105,10 +108,11 @@ def archived_pages(records: DataFrame) -> DataFrame:
     warc, is_revisit = F.col("warc_headers"), F.col("record_type") == "revisit"
     stated_size = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index(warc["warc-payload-digest"], ":", -1)
+    digest = F.when(is_revisit, stated_digest).otherwise(F.col("payload_digest"))
     return records.select(
         warc["page-id"].cast("long").alias("page_id"),
         F.when(is_revisit, stated_size).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(is_revisit, stated_digest).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        digest.alias("payload_digest"),
         "record_type",
         warc["refers-to-page-id"].cast("long").alias("refers_to"),
     )
@@ -147,11 +151,12 @@ def _page_record(
     def record_id(of_page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{of_page}:{sha1}').urn}>"
 
+    target = re.sub(r"[\x00-\x20\x7f]", lambda odd: quote(odd[0]), url or "about:blank")
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": record_id(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda odd: quote(odd[0]), url or "about:blank"),
+        "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
@@ -176,7 +181,8 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterato
         file_system, place = _locate(path)
         rows, held_bytes = [], 0
         with file_system.open_input_file(place) as file:
-            for offset, member in Archive(file).members(start, min(start + split_bytes, file.size())):
+            end = min(start + split_bytes, file.size())
+            for offset, member in Archive(file).members(start, end):
                 rows.append({"path": path, "offset": offset, **_record_columns(member)})
                 held_bytes += len(member.block) + member.end - offset if member else 0
                 if held_bytes >= SLICE_BYTES:

@@ -66,7 +66,8 @@ class Archive:
         """The members that start in a byte range, with their offsets. ``None`` marks damage.
 
         Ranges that tile the file give each member once, wherever they are cut. For that, members
-        just before a damaged place, where no range can begin, stay with the range that reaches them.
+        just before a damaged place, where no range can begin, stay with the range that reaches
+        them.
         """
         offset = self._first_anchor(start, end) if start else 0
         while offset is not None and offset < self.size:
