@@ -21,6 +21,8 @@ SUBWORDS_PER_HUNDRED_WORDS = 2_000
 PADDING_SUBWORDS = 200
 MIN_Z_SCORE, MIN_RATE_RATIO = 3.0, 2.0
 TOLERANCE = 1e-5
+# The n-grams of a text take about fifty times its memory.
+_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ class _SubwordShares:
         column_of = np.full(2**BUCKET_BITS, -1, np.int32)
         column_of[buckets] = np.arange(len(buckets))
         cells, sizes = [np.empty(0, np.int64)], np.zeros(len(texts))
-        for rows in text_slices(texts):
+        for rows in text_slices(texts, _SLICE_BYTES):
             words, spellings = word_bags(texts[rows])
             grams = subword_bags(spellings)
             sizes[rows] = words.sums(grams.sizes())
@@ -155,7 +157,7 @@ def _telling_subwords(texts: pa.Array, labels: np.ndarray, most: int) -> np.ndar
     if not sizes.all():
         return np.empty(0, np.int64)
     rate_0, rate_1, squares = totals = np.zeros((3, 2**BUCKET_BITS), np.float32)
-    for rows in text_slices(texts):
+    for rows in text_slices(texts, _SLICE_BYTES):
         words, spellings = word_bags(texts[rows])
         grams = subword_bags(spellings)
         share = 1 / (words.sums(grams.sizes()) + SUBWORDS_PER_HUNDRED_WORDS)
