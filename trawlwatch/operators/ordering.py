@@ -95,8 +95,8 @@ def order_within_slices(
     slices: DataFrame,
     key: list[str],
     tiebreak: str,
-    day: Column,
     max_slice_rows: int = MAX_SLICE_ROWS,
+    day: Column | None = None,
 ) -> DataFrame:
     """Join rows to their time slices and order each slice by ``second``, then ``tiebreak``.
 
@@ -105,14 +105,16 @@ def order_within_slices(
     ``max_slice_rows`` is cut into seconds, and a second with more than that, such as one row
     delivered millions of times, into ranges.
 
-    ``day`` follows from the key. Each day gets tasks of its own, in proportion to its rows, so the
-    result can be stored by date in few files without another shuffle.
+    Given the ``day`` that follows from the key, each day gets tasks of its own, in proportion to
+    its rows, so the result can be stored by date in few files without another shuffle.
     """
     slices, ordinary, crowded = _set_apart(rows, slices, key, F.col("slice_rows") > max_slice_rows)
-    lanes = _lanes_per_day(slices, day)
-    ordinary, slices = (in_lanes(side, day, lanes, key) for side in (ordinary, slices))
-    in_slice = Window.partitionBy(*key, "lane").orderBy("second", tiebreak)
-    ordered = ordinary.join(slices, [*key, "lane"]).withColumns(
+    place = key
+    if day is not None:
+        lanes, place = _lanes_per_day(slices, day), [*key, "lane"]
+        ordinary, slices = (in_lanes(side, day, lanes, key) for side in (ordinary, slices))
+    in_slice = Window.partitionBy(place).orderBy("second", tiebreak)
+    ordered = ordinary.join(slices, place).withColumns(
         {
             "slice_position": F.row_number().over(in_slice).cast("bigint"),
             "second_before": F.lag("second").over(in_slice),

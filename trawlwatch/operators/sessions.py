@@ -126,7 +126,7 @@ def _with_sessions(
     previous = F.coalesce("second_before", "previous_second")
     position = F.col("rows_before") + F.col("slice_position")
     day = time_slice(F.col("slice") * slice_width(timeout), DAY)
-    ordered = order_within_slices(sliced, slices, VISITOR_SLICE, "event_id", day, max_slice_rows)
+    ordered = order_within_slices(sliced, slices, VISITOR_SLICE, "event_id", max_slice_rows, day)
     return ordered.select(
         date_of_second(start).alias("session_date"),
         "session_id",

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,12 +96,12 @@ class _Batch:
         self.started = datetime.now(UTC)
         self.incomplete_look_backs: set[date] = set()
         self.stages: list[Callable[[list[date]], None]] = [
-            partial(stages.parse, warehouse),
+            lambda days: stages.parse(warehouse, days),
             self._sessionize,
-            partial(stages.measure, warehouse, config=config),
-            partial(stages.enrich, warehouse, lookup, config=config),
-            partial(stages.score, warehouse, config=config),
-            partial(stages.summarize_abuse, warehouse),
+            lambda days: stages.measure(warehouse, days, config),
+            lambda days: stages.enrich(warehouse, lookup, days, config),
+            lambda days: stages.score(warehouse, days, config),
+            lambda days: stages.summarize_abuse(warehouse, days),
         ]
 
     def run(self, days: list[date], stages_done: int = 0) -> None:
