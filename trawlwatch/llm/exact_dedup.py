@@ -67,8 +67,9 @@ def drop_exact_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFra
 def heavy_groups(rows: DataFrame, contender: Column, counters: int) -> DataFrame:
     """``digest``, exact ``group_size`` and least contender (``winner``) of the frequent digests.
 
-    There are at most ``counters`` of them. The summaries undercount a digest by less than
-    ``1 / counters`` of the rows, so each digest with twice that share is among the largest.
+    A nominee has over ``1 / counters`` of the rows, so there are fewer than ``counters`` of them.
+    The summaries undercount a digest by less than ``1 / counters`` of the rows, so each digest with
+    twice that share is among them.
     """
     share_library(rows.sparkSession)
     summarize = partial(_summarize_partition, counters=counters)
@@ -77,14 +78,12 @@ def heavy_groups(rows: DataFrame, contender: Column, counters: int) -> DataFrame
         .mapInArrow(summarize, "digest binary, at_least long")
         .groupBy("digest")
         .agg(F.sum("at_least").alias("at_least"))
-        .orderBy(F.desc("at_least"), "digest")
-        .limit(counters)
+        .where(F.col("at_least") > max(1, rows.count() / counters))
     )
     return (
         rows.join(F.broadcast(nominees), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.count("*").alias("group_size"), F.min(contender).alias("winner"))
-        .where("group_size > 1")
     )
 
 

@@ -27,10 +27,10 @@ def scan_licences(
 
     It is an array of ``(licence, dice, first_word, end_word)`` in the order of the text, with words
     counted from 0 and the end exclusive. ``templates`` are ``(licence, wording)`` pairs. A passage
-    starts at any bigram of the template, and ends at the last one within the template's length.
-    Of passages that overlap, the one that agrees on most bigrams, net of those it disagrees on,
-    stands; ties go to the first licence by name. Null and empty texts have no licences, repeated
-    rows repeat, and an empty table stays empty.
+    starts at any bigram of the template, and ends at the last one within the template's length. Of
+    one template's passages, and then of passages that overlap, the one stands that agrees on most
+    bigrams, net of those it disagrees on. Ties go to the first licence by name. Null and empty
+    texts have no licences, repeated rows repeat, and an empty table stays empty.
     """
     compiled = _compile(documents.sparkSession, templates)
     vocabulary = sorted({bigram for _, bigrams in compiled for bigram in bigrams})
