@@ -17,7 +17,7 @@ from trawlwatch.llm.columns import let, named, whole_text
 
 @dataclass(frozen=True)
 class PatternRule:
-    """The secret is ``group``, which must end the match. Shorter ones are matched, then dropped."""
+    """A match is a secret if its ``group`` is long enough. Others are matched, then dropped."""
 
     kind: str
     pattern: str
@@ -141,41 +141,40 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 
 def _pattern_spans(text: Column, rule: PatternRule) -> Column:
-    def secret_length(match: Column) -> Column:
-        secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        return F.when(F.length(secret) >= rule.min_length, F.length(secret))
+    def is_secret(match: Column) -> Column:
+        return F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.min_length
 
-    return _located(text, rule.pattern, secret_length)
+    return _located(text, rule.pattern, is_secret)
 
 
 def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
-    def secret_length(run: Column) -> Column:
+    allowed = "|".join(f"(?:{entry})" for entry in allow_list)
+
+    def is_secret(run: Column) -> Column:
         is_random = F.round(peak_entropy(run, rule.alphabet, rule.window), 6) >= rule.min_bits
-        if allow_list:
-            is_random = ~run.rlike("|".join(f"(?:{entry})" for entry in allow_list)) & is_random
-        return F.when(is_random, F.length(run))
+        return ~run.rlike(allowed) & is_random if allowed else is_random
 
-    return _located(text, rule.pattern, secret_length)
+    return _located(text, rule.pattern, is_secret)
 
 
-def _located(text: Column, pattern: str, secret_length: Callable[[Column], Column]) -> Column:
-    """``(start, end)`` of the secrets that end the pattern's matches. A null length means none.
+def _located(text: Column, pattern: str, is_secret: Callable[[Column], Column]) -> Column:
+    """``(start, end)`` of those matches of the pattern that are secrets.
 
     Spark does not tell where a match lies, so the ends are running sums over the matches and the
     gaps between them. Texts without a secret are spared that second pass.
     """
 
-    def spans(matches: Column, lengths: Column) -> Column:
+    def spans(matches: Column, verdicts: Column) -> Column:
+        def span(end: Column, place: Column) -> Column:
+            return F.when(verdicts[place], named(start=end - F.length(matches[place]), end=end))
+
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        found = F.zip_with(
-            let(steps, _running_sums), lengths, lambda end, size: named(start=end - size, end=end)
-        )
-        secrets = F.filter(found, lambda span: span.start.isNotNull())
-        return F.when(F.array_max(lengths).isNotNull(), secrets).otherwise(F.array())
+        secrets = F.array_compact(F.transform(let(steps, _running_sums), span))
+        return F.when(F.array_contains(verdicts, True), secrets).otherwise(F.array())
 
     def judged(matches: Column) -> Column:
-        return let(F.transform(matches, secret_length), lambda lengths: spans(matches, lengths))
+        return let(F.transform(matches, is_secret), lambda verdicts: spans(matches, verdicts))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), judged)
 
