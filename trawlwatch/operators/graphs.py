@@ -32,19 +32,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ("node", "neighbour")
     current = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    current, digest = _materialize_edges(current)
-    previous_digest = None
+    current, edge_count = materialize_counting(current)
+    # No step adds an edge, so this many tasks suffice throughout, however many the session has.
+    tasks = max(1, math.ceil(edge_count / BLOCK_LINKS))
+    digest, previous_digest = {"edges": edge_count}, None
     while digest["edges"] and digest != previous_digest:
-        previous_digest = digest
-        current, digest = _materialize_edges(_small_star(_large_star(current)))
+        previous, previous_digest = current, digest
+        folded = _small_star(_large_star(previous.coalesce(tasks)))
+        current, digest = _materialize_edges(folded.distinct().coalesce(tasks))
+        release(previous)
     members = F.explode(F.array("high", "low")).alias("node")
-    return current.select(members, F.col("low").alias("component")).distinct()
+    return current.coalesce(tasks).select(members, F.col("low").alias("component")).distinct()
 
 
 def _materialize_edges(edges: DataFrame) -> tuple[DataFrame, dict]:
     digest = Observation()
     measures = F.count("*").alias("edges"), F.bit_xor(F.xxhash64("high", "low")).alias("checksum")
-    return materialize(edges.distinct().observe(digest, *measures)), digest.get
+    return materialize(edges.observe(digest, *measures)), digest.get
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
