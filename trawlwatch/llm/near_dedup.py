@@ -10,24 +10,27 @@ passes, each of which skips the pairs that are connected already:
    likeliest one is tried, and then all that are left, so no link between components is lost.
 """
 
-from functools import lru_cache, reduce
-from operator import add
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trawlwatch.llm.columns import named, nulls_last, one_row_per_key, row_key, whole_row, whole_text
+from trawlwatch.llm.columns import nulls_last, one_row_per_key, row_key, whole_row, whole_text
 from trawlwatch.llm.minhash import PARITY_WORDS, Similarity
-from trawlwatch.llm.workers import share_library
 from trawlwatch.operators.graphs import connected_components
 from trawlwatch.operators.skew import skew_join
+from trawlwatch.runtime import share_library
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.scratch import materialize, materialize_counting
 
 MAX_MISS_CHANCE = 1e-4
 TILE_NODES = 128
+WITNESSES = 8
+# Plain columns, because generated code compares those many times faster than array elements.
+_PARITY = [f"parity_{word}" for word in range(PARITY_WORDS)]
+_OUTLINE = ["node", "n_shingles", *_PARITY]
 _SKETCH = pa.struct(
     {
         "n_shingles": pa.int64(),
@@ -73,24 +76,24 @@ def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = materialize(
         texts.withColumn("sketch", sketch("text")).select(
-            "doc_id", "row_key", "sketch.*", F.monotonically_increasing_id().alias("serial")
+            "doc_id", "row_key", "sketch.*", F.monotonically_increasing_id().alias("node")
         )
     )
     rows = rows.withColumn("set_digest", F.coalesce("set_digest", "row_key"))
-    sets = materialize(rows.groupBy("set_digest").agg(F.min("serial").alias("node")))
-    nodes = rows.withColumnRenamed("serial", "node").join(sets, "node", "left_semi")
+    first = F.min_by(F.struct("node", "row_key", "n_shingles", "halves", "parity"), "node")
+    nodes = materialize(rows.groupBy("set_digest").agg(F.inline(F.array(first))))
     components = _components(nodes, texts.drop("doc_id"), similarity)
-    members = rows.select("doc_id", "row_key", "n_shingles", "set_digest")
-    return skew_join(members, _labelled(sets, components), ["set_digest"])
+    sets = _labelled(nodes.select("node", "set_digest"), components)
+    return skew_join(rows.drop("node", "halves", "parity"), sets, ["set_digest"])
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for every node that has a link."""
     shared = _contested_halves(nodes.withColumn("component", F.col("node")))
-    nodes = materialize(nodes.select("node", "row_key", "n_shingles", "parity").join(shared, "node"))
-    texts = materialize(
-        one_row_per_key(texts).join(nodes.select("node", "row_key"), "row_key").select("node", "text")
-    )
+    words = {name: F.col("parity")[word] for word, name in enumerate(_PARITY)}
+    nodes = materialize(nodes.withColumns(words).select("row_key", *_OUTLINE).join(shared, "node"))
+    texts = one_row_per_key(texts).join(nodes.select("node", "row_key"), "row_key")
+    texts = materialize(texts.select("node", "text"))
 
     def extended(components: DataFrame, pairs: DataFrame) -> DataFrame:
         links, found = materialize_counting(_confirmed(pairs, texts, similarity))
@@ -106,8 +109,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         tried = materialize(_likeliest(pairs))
         components = extended(components, tried)
         untried = pairs.join(tried, ["node", "neighbour"], "left_anti")
-        components = extended(components, _unconnected(untried, components))
-    return components
+        pairs, left = materialize_counting(_unconnected(untried, components))
+    return extended(components, pairs) if left else components
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -116,7 +119,8 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    both = _labelled(pairs, components).join(components.toDF("neighbour", "other"), "neighbour", "left")
+    others = components.toDF("neighbour", "other")
+    both = _labelled(pairs, components).join(others, "neighbour", "left")
     return both.where(F.col("component") != F.coalesce("other", "neighbour"))
 
 
@@ -144,33 +148,33 @@ def _leader_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node with a random member of each of its buckets, in the tables that share no half."""
     halves = F.col("halves")
     keys = [halves[even].bitwiseXOR(halves[even + 1]) for even in range(0, similarity.halves, 2)]
-    members = nodes.select("node", F.explode(F.array_compact(F.array(*keys))).alias("key"))
-    leaders = members.groupBy("key").agg(F.min_by("node", F.xxhash64("key", "node")).alias("neighbour"))
-    pairs = skew_join(members, leaders, ["key"]).where("node != neighbour").drop("key").distinct()
-    outlines = nodes.select("node", _outline().alias("one"))
-    compared = pairs.join(outlines, "node").join(outlines.toDF("neighbour", "other"), "neighbour")
-    return compared.where(_may_link(similarity)).select("node", "neighbour", _distance())
+    members = nodes.select(F.explode(F.array_compact(F.array(*keys))).alias("key"), *_OUTLINE)
+    leader = F.min_by(F.struct(_as_other(_OUTLINE)), F.xxhash64("key", "node"))
+    leaders = members.groupBy("key").agg(F.inline(F.array(leader)))
+    return _plausible(skew_join(members, leaders, ["key"]).where("node != other_node"), similarity)
 
 
 def _remaining_pairs(nodes: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """All candidates from different components that their sizes and bitmaps do not rule out.
 
     In a bucket, only the nodes outside its largest component look for partners. They are dealt into
-    tiles of about ``TILE_NODES``, so a crowded bucket is searched by many tasks.
+    tiles of about ``TILE_NODES``, so a crowded bucket is searched by many tasks. A close pair meets
+    in many tables, but goes on only from that of its two least halves, as far as the few least
+    halves that each node carries as witnesses can tell.
     """
     nodes = _labelled(nodes, components)
     contested = _contested_halves(nodes.withColumn("halves", F.map_values("halves")))
-    nodes = materialize(
-        nodes.select("node", "component", _outline().alias("one")).join(contested, "node")
-    )
+    nodes = materialize(nodes.select("component", *_OUTLINE).join(contested, "node"))
+    first, second, size = F.col("first"), F.col("second"), F.col("count")
+    key, least = first.bitwiseXOR(second), F.slice("halves", 1, WITNESSES)
+    witnesses = F.filter(least, lambda half: (half < second) & (half != first))
     members = (
-        nodes.withColumn("halves", F.map_values("halves"))
+        nodes.withColumn("halves", F.sort_array(F.map_values("halves")))
         .withColumn("first", F.explode("halves"))
         .withColumn("second", F.explode("halves"))
-        .where("first < second")
-        .select(F.expr("first ^ second").alias("key"), "node", "component")
+        .where(first < second)
+        .select(key.alias("key"), witnesses.alias("witnesses"), "component", *_OUTLINE)
     )
-    size = F.col("count")
     buckets = (
         members.groupBy("key", "component")
         .count()
@@ -181,61 +185,46 @@ def _remaining_pairs(nodes: DataFrame, components: DataFrame, similarity: Simila
         )
         .where("tiles > 0")
     )
-    members = skew_join(members, buckets, ["key"]).join(nodes.select("node", "one"), "node")
+    members = materialize(skew_join(members, buckets, ["key"]))
     is_seeker = F.col("component") != F.col("largest")
-    seekers = members.where(is_seeker).select(
-        "key", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), "node", "component", "one"
-    )
+    seekers = members.where(is_seeker).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     partners = members.select(
         "key",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("node").alias("neighbour"),
         # Two seekers meet twice, and only the one from the higher component goes on.
         F.when(is_seeker, F.col("component")).otherwise(-1).alias("lower_component"),
-        F.col("one").alias("other"),
-    )
-    return (
-        seekers.join(partners, ["key", "tile"])
-        .where((F.col("lower_component") < F.col("component")) & _may_link(similarity))
-        .select("node", "neighbour", _distance())
-        .distinct()
+        *_as_other(["witnesses", *_OUTLINE]),
     )
+    met = seekers.join(partners, ["key", "tile"]).where("lower_component < component")
+    is_first_meeting = ~F.arrays_overlap("witnesses", "other_witnesses")
+    return _plausible(met, similarity, is_first_meeting).distinct()
 
 
-def _outline() -> Column:
-    return named(size=F.col("n_shingles"), parity=F.col("parity"))
+def _as_other(names: list[str]) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
 
 
-def _distance() -> Column:
-    """A lower bound on the shingles that only one of the outlines ``one`` and ``other`` has."""
-    words = (f"bit_count(one.parity[{word}] ^ other.parity[{word}])" for word in range(PARITY_WORDS))
-    return reduce(add, map(F.expr, words)).alias("distance")
-
-
-def _may_link(similarity: Similarity) -> Column:
-    one, other, percent = F.col("one.size"), F.col("other.size"), similarity.min_percent
-    distance = F.greatest(_distance(), F.abs(one - other))
-    return distance * (100 + percent) <= (one + other) * (100 - percent)
+def _plausible(met: DataFrame, similarity: Similarity, also: Column | bool = True) -> DataFrame:
+    """The pairs that could be links, with ``distance``, a lower bound on unshared shingles."""
+    differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in _PARITY)
+    distance = F.greatest(F.expr(differing_bits), F.expr("abs(n_shingles - other_n_shingles)"))
+    sizes, percent = F.expr("n_shingles + other_n_shingles"), similarity.min_percent
+    close = met.where((distance * (100 + percent) <= sizes * (100 - percent)) & also)
+    return close.select("node", F.col("other_node").alias("neighbour"), distance.alias("distance"))
 
 
 def _likeliest(pairs: DataFrame) -> DataFrame:
-    """Two pairs per node: the closest, which is likely to hold, and one that many have in common."""
+    """Two neighbours per node: the closest, which is likely to link, and one that many share."""
     chosen = F.array(F.min_by("neighbour", F.struct("distance", "neighbour")), F.min("neighbour"))
-    ends = ("node", "neighbour")
-    return (
-        pairs.groupBy("node")
-        .agg(F.explode(chosen).alias("neighbour"))
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-        .distinct()
-    )
+    return pairs.groupBy("node").agg(F.explode(F.array_distinct(chosen)).alias("neighbour"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
         shingles = lru_cache(maxsize=2)(similarity.shingles)
-        both = ((shingles(one.as_py()), shingles(other.as_py())) for one, other in zip(ones, others))
-        return pa.array((similarity.links(*sets) for sets in both), pa.bool_())
+        sets = [(shingles(text.as_py()) for text in side) for side in (ones, others)]
+        return pa.array(map(similarity.links, *sets), pa.bool_())
 
     with_texts = pairs.join(texts, "node").join(texts.toDF("neighbour", "other_text"), "neighbour")
     return with_texts.where(are_linked("text", "other_text")).select("node", "neighbour")
