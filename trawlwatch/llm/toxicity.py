@@ -1,21 +1,24 @@
 """Learning a toxicity classifier from labelled documents, and scoring a whole corpus with it."""
 
-from dataclasses import fields
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trawlwatch.llm.columns import whole_text
 from trawlwatch.llm.subword_model import SubwordModel, Training, fit_subword_model
 from trawlwatch.operators.ordering import up_to_here
 from trawlwatch.runtime import share_library
+from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.writing import save
 
 ROWS_PER_LABEL = 4_000
 SAMPLE_BYTES = 2**26
 REJECTION_SCORE = 0.5
+_MODEL = "buckets array<bigint>, vectors array<double>, output array<double>, bias array<double>"
 
 
 def train_toxicity(
@@ -27,12 +30,22 @@ def train_toxicity(
 ) -> SubwordModel:
     """Fit a model to the texts of documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    It learns from a repeatable sample of whole texts: at most ``rows_per_label`` with each label,
-    and at most ``sample_bytes`` in all. Null and contradicting labels, and labels of unknown
+    One task learns from a repeatable sample of whole texts: at most ``rows_per_label`` with each
+    label, and at most ``sample_bytes`` in all. Null and contradicting labels, and labels of unknown
     documents, are ignored. Equal texts count once. Without labels, every text scores as clean.
     """
-    sample = labelled_sample(documents, labels, rows_per_label, sample_bytes).toArrow()
-    return fit_subword_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        texts = pa.array([row["text"] for row in rows], pa.string())
+        toxic = np.array([row["toxic"] for row in rows], int)
+        yield _as_row(fit_subword_model(texts, toxic, training))
+
+    share_library(documents.sparkSession)
+    sample = labelled_sample(documents, labels, rows_per_label, sample_bytes)
+    # Spark starts no Python worker for an empty sample.
+    fitted = sample.coalesce(1).mapInArrow(fit, _MODEL).collect() or next(fit([])).to_pylist()
+    return _from_row(fitted[0])
 
 
 def labelled_sample(
@@ -84,15 +97,21 @@ def drop_toxic(
 
 def save_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
     """Store a model as a new Parquet table of one row."""
-    parts = {part.name: [getattr(model, part.name).ravel()] for part in fields(model)}
-    save(spark.createDataFrame(pa.table(parts)), path)
+    save(small_frame(spark, _MODEL, _as_row(model).to_pylist()), path)
 
 
 def load_model(spark: SparkSession, path: str) -> SubwordModel:
-    parts = spark.read.parquet(path).first()
-    output = np.reshape(parts.output, (-1, 2))
-    vectors = np.reshape(parts.vectors, (len(parts.buckets), len(output)))
-    return SubwordModel(np.array(parts.buckets, np.int64), vectors, output, np.array(parts.bias))
+    return _from_row(spark.read.parquet(path).first())
+
+
+def _as_row(model: SubwordModel) -> pa.RecordBatch:
+    return pa.record_batch({name: [part.ravel()] for name, part in asdict(model).items()})
+
+
+def _from_row(row: Row | dict) -> SubwordModel:
+    buckets, output = np.array(row["buckets"], np.int64), np.reshape(row["output"], (-1, 2))
+    vectors = np.reshape(row["vectors"], (len(buckets), len(output)))
+    return SubwordModel(buckets, vectors, output, np.array(row["bias"]))
 
 
 def _score(spark: SparkSession, model: SubwordModel) -> Column:
