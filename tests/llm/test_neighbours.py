@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparison import rows
 from tests.llm.corpus import frame, stored_rows
-from trawlwatch.llm import neighbours, queries
+from trawlwatch.llm import queries
 from trawlwatch.llm.neighbours import Forest, ForestSettings, nearest_neighbours
 
 
@@ -64,14 +64,14 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
 
 
 def test_a_query_in_a_cluster_scores_few_of_the_vectors(monkeypatch):
-    random, scored, best = np.random.default_rng(2), [], neighbours._best
+    random, scored, contenders = np.random.default_rng(2), [], Forest._contenders
     vectors = random.normal(np.repeat(random.normal(size=(500, 32)), 10, axis=0), 0.2)
 
-    def recording(ids, *others):
-        scored.extend(ids)
-        return best(ids, *others)
+    def recording(forest, candidates, *others):
+        scored.extend(candidates)
+        return contenders(forest, candidates, *others)
 
-    monkeypatch.setattr(neighbours, "_best", recording)
+    monkeypatch.setattr(Forest, "_contenders", recording)
     forest = Forest(np.arange(5_000), vectors, ForestSettings())
     ids, _ = forest.search(0, vectors[0], forest.keys_of(vectors[:1])[:, 0], k=5)
     assert max(ids) < 10 and len(set(scored)) < 50

@@ -88,6 +88,7 @@ class Forest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self.ids, self.vectors, self.settings = ids, vectors, settings
         self.norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self.directions = (vectors / self.norms[:, None]).astype(np.float32)
         shape = (settings.trees, vectors.shape[1], HASH_BITS)
         self.planes = np.random.default_rng(settings.seed).standard_normal(shape)
         keys = self.keys_of(vectors)
@@ -121,6 +122,7 @@ class Forest:
             is_new[self.rows[reached]] = True
             rows = np.flatnonzero(is_new & unseen)
             unseen[rows] = False
+            rows = self._contenders(rows, query / norm, k)
             # Unlike a matrix product, einsum gives equal vectors equal scores wherever they lie.
             scores = np.einsum("ij,j->i", self.vectors[rows], query) / (self.norms[rows] * norm)
             best_ids, best_scores = _best(
@@ -130,6 +132,14 @@ class Forest:
                 break
         return best_ids, best_scores
 
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """The rows that could be among their ``k`` best, judged cheaply in single precision."""
+        if len(rows) <= k:
+            return rows
+        rough = self.directions.take(rows, axis=0) @ direction.astype(np.float32)
+        rounding = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -k)[-k] - rounding]
+
     def _longest_match(self, keys: np.ndarray, places: np.ndarray) -> int:
         """The longest prefix shared in any tree, which is one with a neighbour in sorted order."""
         beside = self.sorted_keys.take([places - 1, places], mode="clip")
@@ -142,9 +152,6 @@ class Forest:
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(ids) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[contenders], scores[contenders]
     order = np.lexsort((ids, -scores))[:k]
     return ids[order], scores[order]
 
