@@ -102,11 +102,12 @@ class Warehouse:
         The batch is written aside and its files are then moved in. A repeat of a batch that was
         written completely only moves what is left. A column ``batch_id`` of the layer is filled in.
         """
-        staged = Folder(self.spark, self.root) / f"_batches/{layer.name}/{batch_id}"
-        if not (staged / "_SUCCESS").exists():
+        attempts = Folder(self.spark, self.root) / f"_batches/{layer.name}/{batch_id}"
+        complete = [name for name in attempts.names() if (attempts / name / "_SUCCESS").exists()]
+        staged = attempts / complete[0] if complete else attempts.new_folder("attempt-")
+        if not complete:
             batch = _laid_out(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), layer)
-            whole = {"partitionOverwriteMode": "static", MARK_COMPLETION: True}
-            _save(layer, batch, staged, mode="overwrite", **whole)
+            _save(layer, batch, staged, mode="append", **{MARK_COMPLETION: True})
         _move_files(staged, self.folder(layer))
 
     def register_views(self) -> None:
