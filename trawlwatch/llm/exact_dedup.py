@@ -80,7 +80,7 @@ def heavy_groups(rows: DataFrame, contender: Column, counters: int) -> DataFrame
         .agg(F.sum("at_least").alias("at_least"))
         .where(F.col("at_least") > max(1, rows.count() / counters))
     )
-    return (
+    return materialize(
         rows.join(F.broadcast(nominees), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.count("*").alias("group_size"), F.min(contender).alias("winner"))
