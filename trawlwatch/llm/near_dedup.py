@@ -185,7 +185,8 @@ def _remaining_pairs(nodes: DataFrame, components: DataFrame, similarity: Simila
         )
         .where("tiles > 0")
     )
-    members = materialize(skew_join(members, buckets, ["key"]))
+    # Spark would size both sides by their nodes, which are hundreds of times fewer.
+    members = materialize(skew_join(members, buckets.hint("merge"), ["key"]))
     is_seeker = F.col("component") != F.col("largest")
     seekers = members.where(is_seeker).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     partners = members.select(
