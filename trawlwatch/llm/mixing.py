@@ -240,8 +240,9 @@ def _spans(packed: DataFrame, slots: DataFrame, length: int) -> DataFrame:
     blocks = f"explode(sequence(first_token div {length}, (first_token + size - 1) div {length}))"
     pieces = packed.where("size > 0").withColumn("block", F.expr(blocks))
     block_start = F.col("block") * length - F.col("first_token")
+    # Spark would size the slots by the few counts that they come from, and broadcast them.
     return (
-        pieces.join(slots, ["source_key", "block"])
+        pieces.join(slots.hint("merge"), ["source_key", "block"])
         .withColumns(
             {
                 "block_offset": F.greatest(-block_start, F.lit(0)),
