@@ -74,3 +74,10 @@ def test_pruning_loses_no_passage_that_brute_force_finds(spark, min_dice):
     expected = [best_passage(text) for text in texts]
     assert 10 < sum(map(len, expected)) < 290
     assert licences_in(spark, texts, templates=[("T", wording)], min_dice=min_dice) == expected
+
+
+def test_the_one_intact_copy_is_found_among_a_thousand_worn_ones(spark):
+    wording = TEMPLATES[0][1]
+    worn = " ".join(edited(wording, seed, changes=5) for seed in range(500))
+    ((found,),) = licences_in(spark, [f"{worn} {wording} {worn}"])
+    assert found[:2] == ("MIT", 1.0)

@@ -16,6 +16,7 @@ from trawlwatch.llm.licence_templates import TEMPLATES
 from trawlwatch.sources.frames import small_frame
 
 MIN_DICE = 0.8
+_PASSAGE = "struct<weakness int, licence string, first_word int, end_word int, dice double>"
 
 
 def scan_licences(
@@ -42,10 +43,17 @@ def scan_licences(
     )
 
     def matches(bigrams: Column) -> Column:
-        known = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+        places = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place))
+        return let(F.array_compact(places), lambda familiar: matches_at(bigrams, familiar))
+
+    def matches_at(bigrams: Column, places: Column) -> Column:
+        def best_for(template: Column) -> Column:
+            hits = F.filter(places, lambda at: F.array_contains(template.bigrams, bigrams[at]))
+            return let(hits, lambda starts: _best_passage(bigrams, starts, template, min_dice))
+
+        known = F.array_distinct(F.transform(places, lambda place: bigrams[place]))
         candidates = let(known, lambda shared: _candidates(table, shared, min_dice))
-        found = F.transform(candidates, lambda template: _passages(bigrams, template, min_dice))
-        return let(F.flatten(found), _unrivalled)
+        return let(F.array_compact(F.transform(candidates, best_for)), _unrivalled)
 
     return documents.withColumn("licences", let(word_bigrams(whole_text()), matches))
 
@@ -74,15 +82,19 @@ def _longs(values: set[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in sorted(values))})")
 
 
+def _least_shared(template: Column, min_dice: float) -> Column:
+    """The bigrams that a match needs: sharing n scores at most ``2n / (n + template size)``."""
+    return F.ceil(F.size(template.bigrams) * min_dice / (2 - min_dice) - 1e-9).cast("int")
+
+
 def _candidates(templates: Column, known: Column, min_dice: float) -> Column:
     """The templates that some passage of a text with these bigrams could match.
 
-    A passage that shares n bigrams scores at most ``2n / (n + template size)``. Sizes alone rule
-    out the large templates for most texts, before any sets are compared.
+    Sizes alone rule out the large templates for most texts, before any sets are compared.
     """
 
     def could_match(template: Column, shared: Column) -> Column:
-        return shared >= F.size(template.bigrams) * min_dice / (2 - min_dice) - 1e-9
+        return shared >= _least_shared(template, min_dice)
 
     small_enough = F.filter(templates, lambda template: could_match(template, F.size(known)))
     return F.filter(
@@ -91,19 +103,19 @@ def _candidates(templates: Column, known: Column, min_dice: float) -> Column:
     )
 
 
-def _passages(bigrams: Column, template: Column, min_dice: float) -> Column:
-    """The best passage for a template, in an array that is empty if none is similar enough."""
+def _best_passage(bigrams: Column, hits: Column, template: Column, min_dice: float) -> Column:
+    """The best passage for a template whose bigrams lie at ``hits``, if any is similar enough.
 
-    def hits(within: Column) -> Column:
-        places = F.transform(
-            within, lambda bigram, place: F.when(F.array_contains(template.bigrams, bigram), place)
-        )
-        return F.array_compact(places)
+    A passage that shares n bigrams has a weakness of at least ``template size - 2n``. So sets are
+    compared only where hits lie densely enough to beat the best passage so far, and a file of a
+    thousand notices takes hardly more comparisons than a file of one.
+    """
+    size = F.size(template.bigrams)
 
     def scored(start: Column, passage: Column) -> Column:
         counts = named(
             shared=F.size(F.array_intersect(passage, template.bigrams)),
-            sizes=F.size(F.array_distinct(passage)) + F.size(template.bigrams),
+            sizes=F.size(F.array_distinct(passage)) + size,
         )
         return let(
             counts,
@@ -116,13 +128,18 @@ def _passages(bigrams: Column, template: Column, min_dice: float) -> Column:
             ),
         )
 
-    def starting_at(start: Column) -> Column:
-        length = F.array_max(hits(F.slice(bigrams, start + 1, template.length))) + 1
-        return let(F.slice(bigrams, start + 1, length), lambda passage: scored(start, passage))
-
-    passages = F.transform(hits(bigrams), starting_at)
-    similar = F.filter(passages, lambda found: found.dice >= min_dice)
-    return F.array_compact(F.array(F.array_min(similar)))
+    def better(best: Column, nth: Column) -> Column:
+        start, limit = hits[nth], hits[nth] + template.length
+        to_beat = F.shiftright(size - best.weakness, 1) + 1
+        needed = F.greatest(_least_shared(template, min_dice), to_beat, F.lit(1))
+        could_win = (needed <= size) & (F.get(hits, nth + needed - 1) < limit)
+        reached = F.filter(F.slice(hits, nth + 1, template.length), lambda hit: hit < limit)
+        passage = F.slice(bigrams, start + 1, F.array_max(reached) - start + 1)
+        found = let(passage, lambda bound: scored(start, bound))
+        similar = let(found, lambda bound: F.when(bound.dice >= min_dice, bound))
+        return F.when(could_win, F.least(best, similar)).otherwise(best)
+
+    return F.aggregate(F.transform(hits, lambda _, nth: nth), F.lit(None).cast(_PASSAGE), better)
 
 
 def _unrivalled(passages: Column) -> Column:
