@@ -103,13 +103,15 @@ def scan_secrets(
     return documents.withColumn("secrets", let(whole_text(), all_spans))
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any ``window`` characters in a row of a run.
 
     The entropy is ``log2(window) - sum(c * log2(c)) / window`` over the counts c of the symbols. A
     step changes two counts, so the sum is corrected by two table entries and never added up again.
-    The run must be at least as long as the window.
+    The run must be at least as long as the window. Counting stops at the first window that has
+    ``enough`` bits, for a caller who asks only whether there is one.
     """
+    low_enough = (math.log2(window) - enough) * window
     terms = [0.0] + [count * math.log2(count) for count in range(1, window + 1)]
     growth = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
@@ -117,7 +119,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         def slide(state: Column, place: Column) -> Column:
             leaving = F.coalesce(F.get(symbols, place - window), F.lit(-1))
             step = named(entering=symbols[place], leaving=leaving)
-            return let(step, lambda move: moved(state, move, place))
+            slid = let(step, lambda move: moved(state, move, place))
+            return F.when((place >= window) & (state.least <= low_enough), state).otherwise(slid)
 
         def moved(state: Column, move: Column, place: Column) -> Column:
             entering, leaving = move.entering, move.leaving
@@ -151,7 +154,8 @@ def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -
     allowed = "|".join(f"(?:{entry})" for entry in allow_list)
 
     def is_secret(run: Column) -> Column:
-        is_random = F.round(peak_entropy(run, rule.alphabet, rule.window), 6) >= rule.min_bits
+        bits = peak_entropy(run, rule.alphabet, rule.window, enough=rule.min_bits)
+        is_random = F.round(bits, 6) >= rule.min_bits
         return ~run.rlike(allowed) & is_random if allowed else is_random
 
     return _located(text, rule.pattern, is_secret)
