@@ -68,3 +68,13 @@ def test_a_stored_count_is_used_instead_of_encoding(spark, tmp_path, word_tokeni
 def test_a_false_promise_about_white_space_is_refused():
     with pytest.raises(ValueError, match="depend on white space"):
         TokenizerFile.load(tokenizer_path("byte_bpe_50k.json"), drops_whitespace=True)
+
+
+def test_a_few_new_texts_among_known_ones_count_as_with_an_empty_cache(spark, tmp_path):
+    tokenizer = TokenizerFile.load(tokenizer_path("piece_bpe_32k.model"))
+    known = [(n, "word " * n) for n in range(20)]
+    grown = frame(spark, [*known, (20, "a new text"), (20, "a new text"), (None, "one more")])
+    count_tokens(frame(spark, known), tokenizer, f"{tmp_path}/warm")
+    warm, cold = (count_tokens(grown, tokenizer, f"{tmp_path}/{name}") for name in ("warm", "cold"))
+    assert rows(warm) == rows(cold)
+    assert spark.read.parquet(f"{tmp_path}/warm").count() == len(known) + 2

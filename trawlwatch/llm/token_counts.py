@@ -14,10 +14,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trawlwatch.llm.columns import row_key, whole_text
+from trawlwatch.llm.sieve import sieved
 from trawlwatch.operators.skew import skew_join
 from trawlwatch.runtime import share_library
 from trawlwatch.sources.folders import Folder
-from trawlwatch.sources.scratch import materialize, materialize_counting
+from trawlwatch.sources.scratch import materialize_counting
 from trawlwatch.sources.writing import save
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
@@ -80,9 +81,10 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache_path: str
     """Per input row: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``. Null texts count as empty.
 
     Texts that the cache under ``cache_path`` lacks are encoded, one per distinct content, and
-    appended to it before this returns. With a warm cache no text is shuffled or encoded. Runs that
-    race may append an entry twice, which is harmless. Repeated rows repeat, other columns are
-    ignored, and an empty table gives an empty result.
+    appended to it before this returns. With a warm cache no text is shuffled or encoded, and where
+    most are known, a sieve keeps those out of the shuffle. Runs that race may append an entry
+    twice, which is harmless. Repeated rows repeat, other columns are ignored, and an empty table
+    gives an empty result.
     """
     spark = documents.sparkSession
     cache = Folder(spark, cache_path) / f"tokenizer_digest={tokenizer.version_digest}"
@@ -92,7 +94,7 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache_path: str
         return spark.read.schema(CACHE_SCHEMA).parquet(cache.path)
 
     content = tokenizer.normalised(whole_text())
-    rows = materialize(
+    rows, row_count = materialize_counting(
         documents.select(
             "doc_id",
             row_key().alias("row_key"),
@@ -107,6 +109,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache_path: str
     )
     if miss_count:
         texts = documents.select(row_key().alias("row_key"), content.alias("content"))
+        if 2 * miss_count < row_count:
+            texts = sieved(texts, misses, "row_key")
         missing = texts.join(misses, "row_key").dropDuplicates(["row_key"])
         save(_encoded(missing.drop("row_key"), tokenizer), cache.path, mode="append")
     counts = stored_counts().groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
