@@ -153,6 +153,27 @@ def test_grown_rotated_and_repeated_text_files_are_stored_as_by_a_new_ingest(
     assert stored_after("other.log", other, again) == sorted([*grown, first, other, again])
 
 
+def test_another_servers_file_with_the_same_first_line_is_not_taken_for_a_rotated_one(
+    spark, warehouse, lookup, tmp_path, monkeypatch
+):
+    def replay_file(name: str, texts: list[str]) -> None:
+        (tmp_path / name).write_text("\n".join(texts))
+        replay_lines(warehouse, lookup, read_log_files(spark, str(tmp_path / name)))
+
+    monkeypatch.setattr(replay, "run_dates", lambda *_: None)
+    one, other = (
+        [log_text(0, "/health"), *(log_text(second, path) for second in (1, 2, 3))]
+        for path in ("/one", "/other")
+    )
+    after_rotation = [log_text(second, "/later") for second in range(3, 12)]
+    (tmp_path / "web1.log").write_text("\n".join(one + after_rotation))
+    stages.ingest(warehouse, read_log_files(spark, str(tmp_path / "web1.log")))
+    for name, texts in [("web2.log", other), ("web2.log.1", other), ("web1.log.1", one)]:
+        replay_file(name, texts)
+        stored = rows(warehouse.read(layers.RAW_LOGS).select("raw_line"))
+        assert sorted(text for (text,) in stored) == sorted(one + after_rotation + other)
+
+
 def test_a_run_that_was_stopped_is_repaired_by_starting_it_again(
     finished_run, warehouse, lookup, monkeypatch
 ):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trawlwatch.config import DEFAULTS, Config
 from trawlwatch.dates import shifted
 from trawlwatch.functions.clock import near_midnight, utc_date
+from trawlwatch.functions.log_format import first_bracket_token, log_timestamp
 from trawlwatch.operators.ingest import dated_lines, undated_lines, with_line_date
 from trawlwatch.operators.parse import PARSED, check_lines
 from trawlwatch.operators.skew import skew_join, with_each_between
@@ -19,6 +20,8 @@ from trawlwatch.sources.layers import QUARANTINED_RAW_LINES, RAW_LOGS, Layer
 from trawlwatch.sources.scratch import materialize
 from trawlwatch.sources.warehouse import Warehouse
 
+_FILE_PAIR = ["source_file", "stored_file"]
+
 
 def arrived_late() -> Column:
     """Whether a line was received after its date ``dt`` had ended. An undated line never is."""
@@ -57,6 +60,7 @@ def _under_stored_names(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Give each text file the name that it was first stored under, if it has been stored before.
 
     Rotation renames a file and writing makes it longer, but its first dated line stays the same.
+    Another server's file may open with that line too, so the lines after it must agree as well.
     """
     start = F.struct(F.col("dt").isNull(), "file_position")
     openings = materialize(
@@ -70,9 +74,12 @@ def _under_stored_names(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         rows.selectExpr("raw_line", "source_file AS stored_file")
         for rows in (warehouse.read(RAW_LOGS, dates), warehouse.read(QUARANTINED_RAW_LINES))
     )
+    pairs = materialize(
+        skew_join(dated.union(undated), openings, ["raw_line"]).select(_FILE_PAIR).distinct()
+    )
     own_name_first = F.struct(F.col("stored_file") != F.col("source_file"), "stored_file")
     names = materialize(
-        skew_join(dated.union(undated), openings, ["raw_line"])
+        pairs.join(_different_files(pairs, lines, dated), _FILE_PAIR, "left_anti")
         .groupBy("source_file")
         .agg(F.min_by("stored_file", own_name_first).alias("stored_file"))
     )
@@ -83,6 +90,30 @@ def _under_stored_names(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
+def _different_files(pairs: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs whose given file lacks at least half of what is stored for the time that it covers.
+
+    A few lines may be lacking in the same file: a name is used again after rotation, and requests
+    that were under way at that moment are logged out of order.
+    """
+    at = log_timestamp(first_bracket_token(F.col("raw_line")))
+    renamed = pairs.where("source_file != stored_file")
+    given = skew_join(lines, renamed, ["source_file"], "left_semi")
+    spans = given.groupBy("source_file").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    meanwhile = skew_join(stored, renamed.join(spans, "source_file"), ["stored_file"])
+    line = ["source_file", F.xxhash64("raw_line").alias("text_hash")]
+    held = given.select(line).distinct().withColumn("is_held", F.lit(True))
+    return (
+        meanwhile.where(at.between(F.col("first"), F.col("last")))
+        .select("stored_file", *line)
+        .distinct()
+        .join(held, ["source_file", "text_hash"], "left")
+        .groupBy(_FILE_PAIR)
+        .agg((2 * F.count("is_held") <= F.count("*")).alias("differs"))
+        .where("differs")
+    )
+
+
 def _append_new(
     warehouse: Warehouse, layer: Layer, rows: DataFrame, dates: list[date] | None
 ) -> None:
