@@ -107,3 +107,10 @@ def test_minimizing_runs_to_the_bottom_of_a_curved_valley():
         return 1 + (1 - x) ** 2 + 100 * (y - x * x) ** 2, gradient
 
     assert minimize(valley, np.array([-1.2, 1.0])) == pytest.approx([1, 1], abs=1e-4)
+
+
+def test_huge_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    huge = [(n, prose(n, 5_000)) for n in range(10, 30)]
+    documents, labels = frame(spark, DOCUMENTS[:10] + huge), frame(spark, LABELS, "labels")
+    sample = labelled_sample(documents, labels, 30, 20_000)
+    assert rows(sample.select("text")) == sorted((text,) for _, text in DOCUMENTS[:10])

@@ -13,6 +13,7 @@ from trawlwatch.llm.subword_model import SubwordModel, Training, fit_subword_mod
 from trawlwatch.operators.ordering import up_to_here
 from trawlwatch.runtime import share_library
 from trawlwatch.sources.frames import small_frame
+from trawlwatch.sources.scratch import materialize
 from trawlwatch.sources.writing import save
 
 ROWS_PER_LABEL = 4_000
@@ -44,14 +45,18 @@ def train_toxicity(
     share_library(documents.sparkSession)
     sample = labelled_sample(documents, labels, rows_per_label, sample_bytes)
     # Spark starts no Python worker for an empty sample.
-    fitted = sample.coalesce(1).mapInArrow(fit, _MODEL).collect() or next(fit([])).to_pylist()
+    fitted = sample.mapInArrow(fit, _MODEL).collect() or next(fit([])).to_pylist()
     return _from_row(fitted[0])
 
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, rows_per_label: int, sample_bytes: int
 ) -> DataFrame:
-    """``(text, toxic)`` rows within both bounds. Ids are drawn first, so few texts move."""
+    """``(text, toxic)`` rows within both bounds, as one partition in a repeatable order.
+
+    Ids are drawn first, so few texts move. The bound on bytes is then met by sizes alone, before
+    texts come together. A text of over half that bound would crowd out the rest and is not drawn.
+    """
     agreed = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")
@@ -64,19 +69,24 @@ def labelled_sample(
         agreed.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
         for label in (0, 1)
     )
-    order = [F.xxhash64("text"), "toxic"]
-    bytes_so_far = F.sum(F.octet_length("text")).over(up_to_here(Window.orderBy(*order)))
-    return (
+    texts = materialize(
         documents.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .select("text", "toxic")
         .distinct()
-        .orderBy(*order)
+        .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
+    )
+    order = ["draw", "toxic"]
+    drawn = (
+        texts.select(*order, "size")
+        .where(F.col("size") <= sample_bytes // 2)
+        .orderBy(order)
         .limit(2 * rows_per_label)
-        .withColumn("bytes_so_far", bytes_so_far)
+        .withColumn("bytes_so_far", F.sum("size").over(up_to_here(Window.orderBy(*order))))
         .where(F.col("bytes_so_far") <= sample_bytes)
-        .drop("bytes_so_far")
     )
+    sample = texts.join(F.broadcast(drawn), order, "left_semi")
+    return sample.repartition(1).sortWithinPartitions(order).select("text", "toxic")
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
