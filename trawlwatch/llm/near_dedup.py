@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from trawlwatch.llm.columns import nulls_last, one_row_per_key, row_key, whole_row, whole_text
 from trawlwatch.llm.minhash import PARITY_WORDS, Similarity
+from trawlwatch.llm.sieve import sieved
 from trawlwatch.operators.graphs import connected_components
 from trawlwatch.operators.skew import skew_join
 from trawlwatch.runtime import share_library
@@ -92,7 +93,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     shared = _contested_halves(nodes.withColumn("component", F.col("node")))
     words = {name: F.col("parity")[word] for word, name in enumerate(_PARITY)}
     nodes = materialize(nodes.withColumns(words).select("row_key", *_OUTLINE).join(shared, "node"))
-    texts = one_row_per_key(texts).join(nodes.select("node", "row_key"), "row_key")
+    keys = nodes.select("node", "row_key")
+    texts = one_row_per_key(sieved(texts, keys, "row_key")).join(keys, "row_key")
     texts = materialize(texts.select("node", "text"))
 
     def extended(components: DataFrame, pairs: DataFrame) -> DataFrame:
