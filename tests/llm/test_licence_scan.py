@@ -25,6 +25,31 @@ def licences_in(spark, texts: list[str], **settings) -> list[list[tuple]]:
     return [list(map(tuple, row.licences)) for row in scanned.orderBy("doc_id").collect()]
 
 
+def brute_force(text: str, templates: list[tuple[str, str]], min_dice: float) -> list[tuple]:
+    bigrams, taken, found = list(pairwise(text.split())), set(), []
+
+    def passages():
+        for licence, wording in templates:
+            template = list(pairwise(wording.split()))
+            hits = [place for place, bigram in enumerate(bigrams) if bigram in template]
+            for start in hits:
+                ends = [place + 2 for place in hits if start <= place < start + len(template)]
+                end = max((end for end in ends if taken.isdisjoint(range(start, end))), default=1)
+                passage = set(bigrams[start : end - 1])
+                shared = len(passage & set(template))
+                dice = 2 * shared / (len(passage) + len(template))
+                if dice >= min_dice:
+                    yield len(passage ^ set(template)) - shared, licence, start, end, dice
+
+    while scored := sorted(passages()):
+        for weakness, licence, start, end, dice in scored:
+            best = min(rival for rival in scored if rival[2] < end and start < rival[3])
+            if best[:2] == (weakness, licence) and taken.isdisjoint(range(start, end)):
+                found.append((licence, dice, start, end))
+                taken.update(range(start, end))
+    return sorted(found, key=lambda match: match[2])
+
+
 def test_query_names_every_notice_and_leaves_other_documents_alone(spark, any_corpus):
     documents, result = stored_rows(any_corpus), queries.licence_scan(spark, any_corpus)
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
@@ -54,30 +79,51 @@ def test_comment_marks_small_edits_and_several_licences(spark):
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_loses_no_passage_that_brute_force_finds(spark, min_dice):
     wording = "a b c d e f g a c"
-    template = list(pairwise(wording.split()))
-
-    def best_passage(text: str) -> list[tuple]:
-        bigrams, scored = list(pairwise(text.split())), []
-        hits = [place for place, bigram in enumerate(bigrams) if bigram in template]
-        for start in hits:
-            last = max(place for place in hits if place < start + len(template))
-            passage = set(bigrams[start : last + 1])
-            shared = len(passage & set(template))
-            dice = 2 * shared / (len(passage) + len(template))
-            if dice >= min_dice:
-                scored.append((len(passage ^ set(template)) - shared, start, last + 2, dice))
-        return [("T", dice, start, end) for _, start, end, dice in sorted(scored)[:1]]
-
     chance = random.Random(3)
     parts = ["a b c d", "c d e f g", "g a c", "e f", "x", "b"]
     texts = [" ".join(chance.choices(parts, k=chance.randint(0, 8))) for _ in range(300)]
-    expected = [best_passage(text) for text in texts]
-    assert 10 < sum(map(len, expected)) < 290
+    expected = [brute_force(text, [("T", wording)], min_dice) for text in texts]
+    assert 10 < sum(map(bool, expected)) < 290
     assert licences_in(spark, texts, templates=[("T", wording)], min_dice=min_dice) == expected
 
 
 def test_the_one_intact_copy_is_found_among_a_thousand_worn_ones(spark):
     wording = TEMPLATES[0][1]
     worn = " ".join(edited(wording, seed, changes=5) for seed in range(500))
-    ((found,),) = licences_in(spark, [f"{worn} {wording} {worn}"])
-    assert found[:2] == ("MIT", 1.0)
+    (found,) = licences_in(spark, [f"{worn} {wording} {worn}"])
+    before = len(re.findall(r"[^\W_]+", worn))
+    assert [match[:3] for match in found if match[1] == 1] == [("MIT", 1.0, before)]
+    assert {match[0] for match in found} == {"MIT"}
+    gaps = [later[2] - earlier[3] for earlier, later in pairwise(found)]
+    assert 0 <= min(gaps) and max(gaps) < len(wording.split())
+
+
+def test_a_reworded_notice_is_named_beside_the_exact_notice_of_a_relative(spark):
+    # The notices are made up for the test.
+    exact = "Licensed under the GNU General Public License, version 3."
+    reworded = "Released under the GNU General Public License, version 2."
+    shortened = "See the GNU General Public License, version 2."
+    assert licences_in(spark, [f"{exact} Other part. {reworded}", f"{shortened} {exact}"]) == [
+        [("GPL-3.0", 1.0, 0, 9), ("GPL-2.0", 14 / 15, 12, 20)],
+        [("GPL-2.0", 12 / 14, 1, 8), ("GPL-3.0", 1.0, 8, 17)],
+    ]
+
+
+def test_every_one_of_many_equally_worn_copies_is_found(spark):
+    (found,) = licences_in(spark, [f"{edited(TEMPLATES[0][1], seed=1, changes=5)} " * 125])
+    assert [match[0] for match in found] == ["MIT"] * 125
+
+
+def test_a_repeated_notice_is_found_every_time(spark):
+    (found,) = licences_in(spark, ["All rights reserved. " * 5_000])
+    assert [match[2] for match in found] == list(range(0, 15_000, 3))
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8])
+def test_overlaps_among_relatives_are_settled_as_by_brute_force(spark, min_dice):
+    templates = [("T", "a b c d e f"), ("T", "x b c d e f"), ("U", "a b c d e g"), ("V", "f a b")]
+    chance = random.Random(4)
+    parts = ["a b c d e", "b c d e", "c d e f", "a b", "f", "g", "x"]
+    texts = [" ".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(300)]
+    expected = [brute_force(text, templates, min_dice) for text in texts]
+    assert licences_in(spark, texts, templates=templates, min_dice=min_dice) == expected

@@ -16,7 +16,9 @@ from trawlwatch.llm.licence_templates import TEMPLATES
 from trawlwatch.sources.frames import small_frame
 
 MIN_DICE = 0.8
-_PASSAGE = "struct<weakness int, licence string, first_word int, end_word int, dice double>"
+_PASSAGES = """array<struct<
+    weakness int, licence string, first_word int, end_word int, dice double, template int, nth int
+>>"""
 
 
 def scan_licences(
@@ -29,9 +31,10 @@ def scan_licences(
     It is an array of ``(licence, dice, first_word, end_word)`` in the order of the text, with words
     counted from 0 and the end exclusive. ``templates`` are ``(licence, wording)`` pairs. A passage
     starts at any bigram of the template, and ends at the last one within the template's length. Of
-    one template's passages, and then of passages that overlap, the one stands that agrees on most
-    bigrams, net of those it disagrees on. Ties go to the first licence by name. Null and empty
-    texts have no licences, repeated rows repeat, and an empty table stays empty.
+    passages that overlap, the one stands that agrees on most bigrams, net of those it disagrees on.
+    Ties go to the first licence by name, then to the earlier passage. The words that are left are
+    searched in the same way until nothing matches, so a template may be found any number of times.
+    Null and empty texts have no licences, repeated rows repeat, and an empty table stays empty.
     """
     compiled = _compile(documents.sparkSession, templates)
     vocabulary = sorted({bigram for _, bigrams in compiled for bigram in bigrams})
@@ -47,13 +50,14 @@ def scan_licences(
         return let(F.array_compact(places), lambda familiar: matches_at(bigrams, familiar))
 
     def matches_at(bigrams: Column, places: Column) -> Column:
-        def best_for(template: Column) -> Column:
+        def with_hits(template: Column) -> Column:
             hits = F.filter(places, lambda at: F.array_contains(template.bigrams, bigrams[at]))
-            return let(hits, lambda starts: _best_passage(bigrams, starts, template, min_dice))
+            return template.withField("hits", hits)
 
         known = F.array_distinct(F.transform(places, lambda place: bigrams[place]))
         candidates = let(known, lambda shared: _candidates(table, shared, min_dice))
-        return let(F.array_compact(F.transform(candidates, best_for)), _unrivalled)
+        located = F.transform(candidates, with_hits)
+        return _in_text_order(let(located, lambda bound: _standing(bigrams, bound, min_dice)))
 
     return documents.withColumn("licences", let(word_bigrams(whole_text()), matches))
 
@@ -103,19 +107,68 @@ def _candidates(templates: Column, known: Column, min_dice: float) -> Column:
     )
 
 
-def _best_passage(bigrams: Column, hits: Column, template: Column, min_dice: float) -> Column:
-    """The best passage for a template whose bigrams lie at ``hits``, if any is similar enough.
+def _standing(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The passages that stand, for templates that carry the places of their bigrams as ``hits``.
 
-    A passage that shares n bigrams has a weakness of at least ``template size - 2n``. So sets are
-    compared only where hits lie densely enough to beat the best passage so far, and a file of a
-    thousand notices takes hardly more comparisons than a file of one.
+    A step accepts the passages that no overlapping one beats, and shortens the others to the words
+    left free. So a passage is given up only for one that stands.
     """
-    size = F.size(template.bigrams)
 
-    def scored(start: Column, passage: Column) -> Column:
+    def passages_of(template: Column, which: Column) -> Column:
+        return F.transform(
+            template.hits,
+            lambda _, nth: _passage(bigrams, templates, which, nth, F.size(bigrams) + 1, min_dice),
+        )
+
+    def left_between(passages: Column, before: Column, after: Column) -> Column:
+        free_from = F.zeroifnull(F.get(passages, before).end_word)
+        free_to = F.get(passages, after).first_word
+
+        def fitted(own: Column) -> Column:
+            shortened = _passage(bigrams, templates, own.template, own.nth, free_to, min_dice)
+            return F.when(own.end_word > free_to, shortened).otherwise(own)
+
+        free = F.filter(_part(passages, before + 1, after), lambda own: own.first_word >= free_from)
+        return F.array_compact(F.transform(free, fitted))
+
+    def step(state: Column, _: Column) -> Column:
+        def accept(winners: Column) -> Column:
+            left = F.zip_with(
+                F.concat(F.array(F.lit(-1)), winners),
+                F.concat(winners, F.array(F.size(state.open))),
+                lambda before, after: left_between(state.open, before, after),
+            )
+            return named(
+                standing=F.concat(state.standing, F.transform(winners, lambda at: state.open[at])),
+                open=F.when(F.size(winners) > 0, F.flatten(left)).otherwise(F.array()),
+            )
+
+        unrivalled = _unrivalled(state.open, templates, min_dice)
+        settled = let(let(unrivalled, lambda best: _disjoint(state.open, best)), accept)
+        return F.when(F.size(state.open) > 0, settled).otherwise(state)
+
+    def settle(passages: Column) -> Column:
+        start = named(standing=F.array().cast(_PASSAGES), open=passages)
+        return F.aggregate(passages, start, step).standing
+
+    every = F.array_compact(F.flatten(F.transform(templates, passages_of)))
+    return let(F.array_sort(every, lambda a, b: a.first_word - b.first_word), settle)
+
+
+def _passage(
+    bigrams: Column, templates: Column, which: Column, nth: Column, free_to: Column, min_dice: float
+) -> Column:
+    """The passage from a template's ``nth`` hit on that ends before the word ``free_to``.
+
+    It is null where hits lie too thinly for a match, which is known before any sets are compared.
+    """
+    template = templates[which]
+    hits, start = template.hits, template.hits[nth]
+
+    def scored(passage: Column) -> Column:
         counts = named(
             shared=F.size(F.array_intersect(passage, template.bigrams)),
-            sizes=F.size(F.array_distinct(passage)) + size,
+            sizes=F.size(F.array_distinct(passage)) + F.size(template.bigrams),
         )
         return let(
             counts,
@@ -125,31 +178,76 @@ def _best_passage(bigrams: Column, hits: Column, template: Column, min_dice: flo
                 first_word=start,
                 end_word=start + F.size(passage) + 1,
                 dice=2 * count.shared / count.sizes,
+                template=which,
+                nth=nth,
             ),
         )
 
-    def better(best: Column, nth: Column) -> Column:
-        start, limit = hits[nth], hits[nth] + template.length
-        to_beat = F.shiftright(size - best.weakness, 1) + 1
-        needed = F.greatest(_least_shared(template, min_dice), to_beat, F.lit(1))
-        could_win = (needed <= size) & (F.get(hits, nth + needed - 1) < limit)
-        reached = F.filter(F.slice(hits, nth + 1, template.length), lambda hit: hit < limit)
-        passage = F.slice(bigrams, start + 1, F.array_max(reached) - start + 1)
-        found = let(passage, lambda bound: scored(start, bound))
-        similar = let(found, lambda bound: F.when(bound.dice >= min_dice, bound))
-        return F.when(could_win, F.least(best, similar)).otherwise(best)
+    limit = F.least(start + template.length, free_to - 1)
+    needed = F.greatest(_least_shared(template, min_dice), F.lit(1))
+    nearby = _part(hits, nth + needed - 1, nth + template.length)
+    last = F.array_max(F.filter(nearby, lambda hit: hit < limit))
+    could_match = F.get(hits, nth + needed - 1) < limit
+    return F.when(could_match, let(_part(bigrams, start, last + 1), scored))
+
+
+def _unrivalled(passages: Column, templates: Column, min_dice: float) -> Column:
+    """The indexes of the matches that no overlapping match beats, among passages in text order.
+
+    A word starts at most one passage per template, which bounds how far off a rival can lie. Most
+    passages lose to one that starts a word away, so those are tried first. Equally good passages of
+    one licence that start at different words do not beat each other.
+    """
+
+    def stands(own: Column, at: Column) -> Column:
+        def beats(rival: Column) -> Column:
+            overlaps = (rival.first_word < own.end_word) & (own.first_word < rival.end_word)
+            tied = (rival.weakness == own.weakness) & (rival.licence == own.licence)
+            only_earlier = tied & (rival.first_word < own.first_word)
+            return overlaps & (rival.dice >= min_dice) & (rival < own) & ~only_earlier
+
+        def beaten_within(words: Column) -> Column:
+            reach = (words + 1) * F.size(templates)
+            return F.exists(_part(passages, at - reach, at + reach), beats)
+
+        longest = F.array_max(templates.length)
+        return (own.dice >= min_dice) & ~beaten_within(F.lit(1)) & ~beaten_within(longest)
+
+    return F.array_compact(F.transform(passages, lambda own, at: F.when(stands(own, at), at)))
+
+
+def _disjoint(passages: Column, indexes: Column) -> Column:
+    """The ``indexes``, less those whose passage overlaps an earlier one that is kept.
+
+    Many copies of one text make a chain of ties. One sweep settles it, and not a step per copy.
+    """
+
+    def collide(earlier: Column, later: Column) -> Column:
+        return F.get(passages, earlier).end_word > passages[later].first_word
+
+    def add(kept: Column, at: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return F.when(collide(last, at), kept).otherwise(F.concat(kept, F.array(at)))
+
+    collisions = F.filter(indexes, lambda at, nth: collide(F.get(indexes, nth - 1), at))
+    swept = F.aggregate(indexes, F.array().cast("array<int>"), add)
+    return F.when(F.size(collisions) > 0, swept).otherwise(indexes)
+
+
+def _part(values: Column, start: Column, end: Column) -> Column:
+    """The elements from ``start`` up to ``end``. Inside a lambda, ``slice`` would copy them all."""
 
-    return F.aggregate(F.transform(hits, lambda _, nth: nth), F.lit(None).cast(_PASSAGE), better)
+    def taken(span: Column) -> Column:
+        elements = F.transform(F.sequence(span.first, span.last), lambda at: values[at])
+        return F.when(span.first <= span.last, elements).otherwise(F.array())
 
+    span = named(first=F.greatest(start, F.lit(0)), last=F.least(end, F.size(values)) - 1)
+    return let(span, taken)
 
-def _unrivalled(passages: Column) -> Column:
-    def beats(rival: Column, passage: Column) -> Column:
-        overlaps = (rival.first_word < passage.end_word) & (passage.first_word < rival.end_word)
-        return overlaps & (rival < passage)
 
-    standing = F.filter(passages, lambda own: ~F.exists(passages, lambda rival: beats(rival, own)))
+def _in_text_order(passages: Column) -> Column:
     return F.transform(
-        F.array_sort(F.array_distinct(standing), lambda a, b: a.first_word - b.first_word),
+        F.array_sort(passages, lambda a, b: a.first_word - b.first_word),
         lambda found: named(
             licence=found.licence,
             dice=found.dice,
