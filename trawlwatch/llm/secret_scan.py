@@ -53,11 +53,13 @@ PATTERN_RULES = (
 )
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Each limit lies about two standard deviations below the entropy of a random window.
+# Each limit lies about two standard deviations below the entropy of a random window. That of base64
+# lies three below, because 24 characters with 4 bits each may have no 20 with much more than 3.6.
 ENTROPY_RULES = (
     EntropyRule("entropy_hex", _DIGITS + "ABCDEFabcdef", window=20, min_bits=3.0),
     EntropyRule("entropy_base32", _DIGITS + _UPPER, window=20, min_bits=3.5),
-    EntropyRule("entropy_base64", _DIGITS + _UPPER + _LOWER + "+/_-", window=24, min_bits=4.0),
+    EntropyRule("entropy_base36", _DIGITS + _LOWER, window=20, min_bits=3.5),
+    EntropyRule("entropy_base64", _DIGITS + _UPPER + _LOWER + "+/_-", window=20, min_bits=3.6),
 )
 
 # Strings that vary a lot and yet are no secrets. Each pattern is searched for in the whole run.
