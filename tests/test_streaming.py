@@ -170,3 +170,24 @@ def test_a_job_runs_continuously_and_resumes_from_the_command_line(spark, tmp_pa
     assert rows(profiles.job().result()) == [
         ("192.0.2.1", at(7), at(50), 2, 0, 200, "Browser/1", "/newest")
     ]
+
+
+def test_listings_meet_their_requests_without_a_broadcast(spark, tmp_path, monkeypatch, capsys):
+    upsert = MergedTable.upsert
+
+    def explain_and_upsert(table, matches, batch_id):
+        matches.explain()
+        upsert(table, matches, batch_id)
+
+    monkeypatch.setattr(MergedTable, "upsert", explain_and_upsert)
+    alerts = Deployment(spark, tmp_path, "reputation_alerts")
+    edges = [-1, 0, DAY - 1, DAY, DAY + HOUR, DAY + HOUR + 1]
+    seconds = {"busy": edges, "once": [DAY], "early": [-1], "silent": []}
+    alerts.deliver([request(second, src_ip=ip) for ip in seconds for second in seconds[ip]])
+    alerts.deliver([{"src_ip": ip, "listed_at": at(DAY)} for ip in seconds], "ip_reputation")
+    assert rows(alerts.run()) == [
+        (1, "busy", at(DAY), 2, 2, at(0), at(DAY + HOUR)),
+        (2, "once", at(DAY), 0, 1, at(DAY), at(DAY)),
+    ]
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

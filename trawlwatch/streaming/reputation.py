@@ -66,22 +66,22 @@ def reputation_alerts_job(requests: DataFrame, reports: DataFrame, folder: str)
 
 
 def _matches(reports: DataFrame, request_counts: DataFrame) -> DataFrame:
-    """Partial findings. A report meets sums over a few blocks of time, never single requests."""
+    """Partial findings. A report meets sums over a few blocks of time, never single requests.
+
+    All joins shuffle. Spark sizes a table by its files, whatever it is exploded into, and would
+    broadcast the dozens of tiles that each report has.
+    """
     second = F.col("second")
-    listed = skew_join(request_counts, reports.select("src_ip").distinct(), ["src_ip"], "left_semi")
-    timed = listed.withColumn("second", F.unix_seconds("at"))
-    in_blocks = with_enclosing_blocks(timed, "second", F.lit(DAY))
+    timed = request_counts.withColumn("second", F.unix_seconds("at"))
+    addresses = reports.select("src_ip").distinct()
+    listed = skew_join(timed, addresses.hint("merge"), ["src_ip"], "left_semi")
+    in_blocks = with_enclosing_blocks(listed, "second", F.lit(DAY))
     blocks = in_blocks.groupBy("src_ip", *BLOCK).agg(
         F.sum("count").alias("count"), F.min(second).alias("first"), F.max(second).alias("last")
     )
-    periods = reports.withColumn("listing", second_at_or_after("at")).selectExpr(
-        "*",
-        f"""stack(2, true, listing - {DAY}, listing, false, listing, unix_seconds(at) + {HOUR} + 1)
-            AS (is_before, period_start, period_end)""",
-    )
     is_before = F.col("is_before")
-    tiles = with_tiles(periods, "period_start", "period_end")
-    return skew_join(tiles, blocks, ["src_ip", *BLOCK]).select(
+    tiles = with_tiles(_active_periods(reports, timed), "period_start", "period_end")
+    return skew_join(tiles, blocks.hint("merge"), ["src_ip", *BLOCK]).select(
         "report_id",
         "src_ip",
         F.col("at").alias("listed_at"),
@@ -92,6 +92,24 @@ def _matches(reports: DataFrame, request_counts: DataFrame) -> DataFrame:
     )
 
 
+def _active_periods(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """The periods before and after each report, within its address's first and last request."""
+    periods = reports.withColumn("listing", second_at_or_after("at")).selectExpr(
+        "*",
+        f"""stack(2, true, listing - {DAY}, listing, false, listing, unix_seconds(at) + {HOUR} + 1)
+            AS (is_before, period_start, period_end)""",
+    )
+    active = requests.groupBy("src_ip").agg(
+        F.min("second").alias("active_start"), (F.max("second") + 1).alias("active_end")
+    )
+    return skew_join(periods, active.hint("merge"), ["src_ip"]).withColumns(
+        {
+            "period_start": F.greatest("period_start", "active_start"),
+            "period_end": F.least("period_end", "active_end"),
+        }
+    )
+
+
 def _merge_findings(findings: DataFrame) -> DataFrame:
     return findings.groupBy("report_id", "src_ip", "listed_at").agg(
         F.sum("requests_before").alias("requests_before"),
