@@ -1,6 +1,7 @@
 """Models are judged on labels that they were not trained on."""
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -171,6 +172,28 @@ def test_deep_paths_take_few_jobs_wherever_they_part(spark, job_count):
     assert job_count() < 36
 
 
+@pytest.mark.parametrize("options", [{}, {"max_branch_bytes": 0}], ids=["small", "large"])
+def test_paths_that_vary_at_every_depth_take_few_jobs(spark, job_count, options):
+    paths = ["/trap" + f"/a{n:02}" * 30 for n in range(20)]
+    paths += ["/trap" + f"/a{depth % 20:02}" * depth + "/index.html" for depth in range(1, 30)]
+    requests = frame(spark, "request_events", [request(0, path=path) for path in paths])
+    learned = learn_path_templates(requests, **options)
+    assert rows(learned) == [("/trap" + "/{token}" * 30, 20, 20, paths[0])]
+    assert job_count() < 36
+
+
+def test_templates_do_not_depend_on_the_size_of_branch_that_a_task_takes(spark):
+    draw = random.Random(1)
+    values = ["a", "b", "c", "x1", "y2", "f.js", "7", "", "{slug}", *["top"] * 4]
+    paths = ["/s/" + "/".join(draw.choices(values, k=draw.randint(1, 4))) for _ in range(400)]
+    requests = frame(spark, "request_events", [request(0, path=path) for path in paths])
+    spread, mixed, gathered = (
+        rows(learn_path_templates(requests, 5, max_branch_bytes=size)) for size in (0, 500, 10**6)
+    )
+    assert len(spread) > 20
+    assert spread == mixed == gathered
+
+
 @pytest.mark.parametrize("query", [learning.automation_classifier, learning.session_clusters])
 def test_a_fit_that_reaches_its_step_limit_is_refused(spark, tables, monkeypatch, query):
     monkeypatch.setattr(training, "STEP_LIMIT", 3)

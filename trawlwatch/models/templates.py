@@ -1,7 +1,9 @@
 """Learning which path segments are variable, beyond the ids that the fixed rules mask."""
 
+from collections import Counter, defaultdict
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,25 @@ from trawlwatch.functions.paths import path_template
 from trawlwatch.operators.skew import skew_join
 from trawlwatch.sources.scratch import materialize, materialize_counting, release
 
+MAX_BRANCH_BYTES = 4 * 2**20
+
 
 def learn_path_templates(
-    requests: DataFrame, min_values: int = 20, literal_share: float = 0.2
+    requests: DataFrame,
+    min_values: int = 20,
+    literal_share: float = 0.2,
+    max_branch_bytes: int = MAX_BRANCH_BYTES,
 ) -> DataFrame:
     """Proposed templates, each with how many of today's templates and requests it would merge.
 
     The tree of paths is walked from the top, all branches at once. A position is variable if it
     takes at least ``min_values`` values under its parent. A value that draws ``literal_share`` of
     the parent's requests, like ``/account/login``, stays itself, and so does the first segment.
-    Masked values merge their branches, so the positions below them are judged together. Each step
-    goes straight to a branch's next position that could be variable, so mere depth costs no steps.
+    Masked values merge their branches, so the positions below them are judged together.
+
+    Each step goes straight to a branch's next position that could be variable, and on to where its
+    paths part, so mere depth costs no steps. Once a branch's distinct paths take no more than
+    ``max_branch_bytes``, one task walks it to its end. The result does not depend on that size.
     """
     segments = F.split("fixed_template", "/", 3)
     branches = (
@@ -32,15 +42,18 @@ def learn_path_templates(
             F.get(segments, 2).alias("rest"),
         )
     )
-    is_open, finished, remaining = F.col("rest").isNotNull(), [], True
+    is_open, set_aside, remaining = F.col("rest").isNotNull(), [], True
+    is_large = is_open & (F.col("branch_bytes") > max_branch_bytes)
     while remaining:
         descended = materialize(branches)
-        branches, remaining = materialize_counting(_skip_fixed(descended, min_values), is_open)
+        branches, remaining = materialize_counting(_skip_fixed(descended, min_values), is_large)
         release(descended)
-        finished.append(branches.where(~is_open))
-        branches = _descend(branches.where(is_open), min_values, literal_share)
+        set_aside.append(branches.where(~is_large))
+        branches = _descend(branches.where(is_large), min_values, literal_share)
+    paths = reduce(DataFrame.union, set_aside)
+    walked = _walk_in_tasks(paths.where(is_open), min_values, literal_share)
     return (
-        reduce(DataFrame.union, finished)
+        walked.union(paths.where(~is_open).select(walked.columns))
         .groupBy(F.col("template").alias("learned_template"))
         .agg(
             F.count("*").alias("merged_templates"),
@@ -52,15 +65,22 @@ def learn_path_templates(
 
 
 def _skip_fixed(branches: DataFrame, min_values: int) -> DataFrame:
-    """Move segments from ``rest`` to ``template`` while the whole branch has too few values."""
-    segments = F.split("rest", "/")
+    """Move segments from ``rest`` to ``template`` while the whole branch has too few values.
+
+    A path that has a rest left also gets ``branch_bytes``, the size of all paths of its branch.
+    """
+    segments, pos = F.split("rest", "/"), F.col("pos")
     varied = (
-        branches.select("template", F.posexplode(segments))
+        branches.withColumn("bytes", F.octet_length("fixed_template"))
+        .select("template", "bytes", F.posexplode(segments))
         .groupBy("template", "pos")
-        .agg(F.count_distinct("col").alias("values"))
-        .where(F.col("values") >= min_values)
+        .agg(F.count_distinct("col").alias("values"), F.sum("bytes").alias("bytes"))
         .groupBy("template")
-        .agg(F.min("pos").alias("fixed"))
+        .agg(
+            F.min(F.when(F.col("values") >= min_values, pos)).alias("fixed"),
+            F.max("bytes").alias("branch_bytes"),
+        )
+        .dropna(subset="fixed")
     )
     fixed, size = F.col("fixed"), F.size(segments)
     skipped = F.slice(segments, 1, F.coalesce(fixed, size))
@@ -70,26 +90,96 @@ def _skip_fixed(branches: DataFrame, min_values: int) -> DataFrame:
         "requests",
         F.concat_ws("/", "template", skipped).alias("template"),
         left.alias("rest"),
+        "branch_bytes",
     )
 
 
 def _descend(branches: DataFrame, min_values: int, literal_share: float) -> DataFrame:
-    """Move the next segment of each path from its ``rest`` to its ``template``."""
-    parts = F.split("rest", "/", 2)
-    steps = branches.withColumns({"segment": F.get(parts, 0), "deeper": F.get(parts, 1)})
-    values = steps.groupBy("template", "segment").agg(F.sum("requests").alias("value_requests"))
-    parents = values.groupBy("template").agg(
+    """Move segments from ``rest`` to ``template``, up to and including the branch's next fork.
+
+    Before the fork, all paths that go deeper show the same segments, which are the branch's trunk.
+    """
+    judged = _judge_positions(branches, min_values, literal_share)
+    onward = F.when(F.col("goes_deeper"), F.col("shown"))
+    trunks = (
+        judged.groupBy("template", "pos")
+        .agg(F.when(F.min(onward) == F.max(onward), F.min(onward)).alias("shared"))
+        .groupBy("template")
+        .agg(
+            F.min(F.when(F.col("shared").isNull(), F.col("pos"))).alias("fork"),
+            F.sort_array(F.collect_list(F.struct("pos", "shared")))["shared"].alias("trunk"),
+        )
+    )
+    segments, size = F.col("segments"), F.size("segments")
+    pos = F.least("fork", size - 1)
+    paths = skew_join(branches, trunks, ["template"]).withColumn("segments", F.split("rest", "/"))
+    steps = paths.select(
+        "fixed_template",
+        "requests",
+        "template",
+        F.slice("trunk", 1, pos).alias("passed"),
+        pos.alias("pos"),
+        F.get(segments, pos).alias("segment"),
+        F.when(pos + 1 < size, F.array_join(F.slice(segments, pos + 2, size), "/")).alias("rest"),
+    )
+    # Spark would take the exploded segments for as small as the stored paths, and broadcast them.
+    return skew_join(steps, judged.hint("merge"), ["template", "pos", "segment"]).select(
+        "fixed_template",
+        "requests",
+        F.concat_ws("/", "template", "passed", "shown").alias("template"),
+        "rest",
+    )
+
+
+def _judge_positions(branches: DataFrame, min_values: int, literal_share: float) -> DataFrame:
+    """How each value of each position is ``shown``, if its branch does not fork before it."""
+    segments = F.split("rest", "/")
+    values = (
+        branches.withColumn("size", F.size(segments))
+        .select("template", "requests", "size", F.posexplode(segments).alias("pos", "segment"))
+        .groupBy("template", "pos", "segment")
+        .agg(
+            F.sum("requests").alias("value_requests"),
+            F.bool_or(F.col("pos") + 1 < F.col("size")).alias("goes_deeper"),
+        )
+    )
+    parents = values.groupBy("template", "pos").agg(
         (F.count("*") >= min_values).alias("varies"),
         (F.sum("value_requests") * literal_share).alias("literal_from"),
     )
     is_masked = F.col("varies") & (F.col("value_requests") < F.col("literal_from"))
     shown = F.when(is_masked, _placeholder(F.col("segment"))).otherwise(F.col("segment"))
-    judged = skew_join(values, parents, ["template"])
-    return skew_join(steps, judged, ["template", "segment"]).select(
-        "fixed_template",
-        "requests",
-        F.concat_ws("/", "template", shown).alias("template"),
-        F.col("deeper").alias("rest"),
+    return skew_join(values, parents, ["template", "pos"]).withColumn("shown", shown)
+
+
+def _walk_in_tasks(branches: DataFrame, min_values: int, literal_share: float) -> DataFrame:
+    """The paths of small branches with their final ``template``."""
+
+    def walk(branch: pd.DataFrame) -> pd.DataFrame:
+        requests, masks = branch["requests"].tolist(), branch["masks"].tolist()
+        shown = [rest.split("/") for rest in branch["rest"]]
+        parents = [(0, range(len(branch)))]
+        while parents:
+            pos, paths = parents.pop()
+            values, children = Counter(), defaultdict(list)
+            for path in paths:
+                values[shown[path][pos]] += requests[path]
+            literal_from = values.total() * literal_share if len(values) >= min_values else 0
+            for path in paths:
+                if values[shown[path][pos]] < literal_from:
+                    shown[path][pos] = masks[path][pos]
+                if pos + 1 < len(shown[path]):
+                    children[shown[path][pos]].append(path)
+            parents += [(pos + 1, child) for child in children.values() if len(child) >= min_values]
+        templates = ["/".join([start, *rest]) for start, rest in zip(branch["template"], shown)]
+        return branch[["fixed_template", "requests"]].assign(template=templates)
+
+    placeholders = F.transform(F.split("rest", "/"), _placeholder)
+    return (
+        branches.select("fixed_template", "requests", "template", "rest")
+        .withColumn("masks", placeholders)
+        .groupBy("template")
+        .applyInPandas(walk, "fixed_template string, requests bigint, template string")
     )
 
 
