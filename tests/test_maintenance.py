@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, rows
@@ -45,6 +46,34 @@ def test_a_large_date_is_compacted_into_several_files(warehouse, fragments):
     assert 1 < len(files_of(warehouse, DAY_1)) < 6
 
 
+def test_fragments_are_merged_without_a_shuffle_in_a_task_per_date(
+    warehouse, fragments, monkeypatch, capsys
+):
+    write = Warehouse.write
+
+    def explain_and_write(target, layer, written, *arguments, **options):
+        written.explain()
+        return write(target, layer, written, *arguments, **options)
+
+    monkeypatch.setattr(Warehouse, "write", explain_and_write)
+    compact_session_layers(warehouse)
+    plans = capsys.readouterr().out
+    assert "Scan" in plans and "Exchange" not in plans
+    (first,), (second,) = files_of(warehouse, DAY_1), files_of(warehouse, DAY_2)
+    assert {first.name[:10], second.name[:10]} == {"part-00000", "part-00001"}
+    assert pq.read_metadata(first).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_file_that_is_too_large_is_split(warehouse, fragments):
+    warehouse.write(SESSION_FEATURES, fragments)
+    (file,) = files_of(warehouse, DAY_1)
+    size = file.stat().st_size
+    compact_session_layers(warehouse, DAY_1, FileLimits(target_bytes=size // 3, max_bytes=size - 1))
+    sizes = [file.stat().st_size for file in files_of(warehouse, DAY_1)]
+    assert len(sizes) > 1 and max(sizes) < size
+    assert_same_rows(warehouse.read(SESSION_FEATURES), fragments)
+
+
 def test_a_date_lost_to_a_stop_during_compaction_is_restored(warehouse, fragments, monkeypatch):
     write = Warehouse.write
 

@@ -2,7 +2,7 @@
 
 import math
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from trawlwatch.config import DEFAULTS, FileLimits
 from trawlwatch.dates import ProcessDates, as_dates
 from trawlwatch.operators.skew import in_lanes
 from trawlwatch.plans.monitoring import SESSION_LAYERS
-from trawlwatch.runtime import run_together
+from trawlwatch.runtime import run_together, session_defaults
 from trawlwatch.sources.folders import Folder
 from trawlwatch.sources.frames import small_frame
 from trawlwatch.sources.layers import SESSIONIZED_EVENTS, Layer
@@ -20,6 +20,8 @@ from trawlwatch.sources.warehouse import Warehouse
 COMPACTED_LAYERS = (SESSIONIZED_EVENTS, *SESSION_LAYERS)
 # A session's requests compress best together, but a huge session must not fill a file alone.
 REQUESTS_KEPT_TOGETHER = 10_000
+# Otherwise a union of dates that have one partition each would run as a single task.
+_DATES_APART = {"spark.sql.unionOutputPartitioning": "false"}
 _REPORT = """
     layer string, session_date date, row_count bigint, distinct_sessions bigint,
     files_before bigint, files_after bigint, bytes_after bigint"""
@@ -31,7 +33,8 @@ def compact_session_layers(
     """Rewrite the dates whose files break the limits, and report on every date that has rows.
 
     A date is first copied aside and the copy is checked, and only then is it replaced. If a run
-    stops while a date is being replaced, the next one restores it from that copy.
+    stops while a date is being replaced, the next one restores it from that copy. Files are merged
+    without a shuffle; only a date that still breaks the limits after that is dealt out anew.
     """
     jobs = [partial(_compact, warehouse, layer, dates, limits) for layer in COMPACTED_LAYERS]
     return small_frame(warehouse.spark, _REPORT, sum(run_together(warehouse.spark, *jobs), []))
@@ -45,19 +48,22 @@ def _compact(
     days = set(warehouse.stored_dates(layer))
     days = sorted(days if dates is None else days.intersection(as_dates(dates)))
     before = after = _file_sizes(warehouse, layer, days)
-    contents = _contents(warehouse, layer, days)
-    if broken := {day: contents[day] for day in contents if not _keeps(limits, before[day])}:
-        _rewrite(warehouse, layer, broken, copies, limits)
-        after = _file_sizes(warehouse, layer, days)
+    broken = [day for day in before if not _keeps(limits, before[day])]
+    if contents := _contents(warehouse, layer, broken):
+        after = before | _rewrite(warehouse, layer, contents, copies, limits)
+    counts = F.count("*").alias("rows"), F.count_distinct("session_id").alias("sessions")
+    stored = warehouse.read(layer, days).groupBy("session_date").agg(*counts)
     return [
         {
             "layer": layer.name,
-            **content.asDict(),
+            "session_date": day,
+            "row_count": rows,
+            "distinct_sessions": sessions,
             "files_before": before[day].files,
             "files_after": after[day].files,
             "bytes_after": after[day].bytes,
         }
-        for day, content in contents.items()
+        for day, rows, sessions in stored.collect()
     ]
 
 
@@ -72,7 +78,9 @@ def _rewrite(
     contents: dict[date, Row],
     copies: Folder,
     limits: FileLimits,
-) -> None:
+) -> dict[date, Row]:
+    """Replace the files of the dates in ``contents``, and return their new sizes."""
+
     def require_unchanged(holder: Warehouse) -> None:
         if _contents(holder, layer, days) != contents:
             raise RuntimeError(f"the rows of {holder.folder(layer).path} changed during compaction")
@@ -83,18 +91,37 @@ def _rewrite(
     require_unchanged(copy)
     (folder / "_checked").create()
 
-    lanes = {
-        (day - date(1970, 1, 1)).days: math.ceil(stored.bytes / limits.target_bytes)
+    copied = copy.read(layer, days)
+    files = {
+        day: math.ceil(stored.bytes / limits.target_bytes)
         for day, stored in _file_sizes(copy, layer, days).items()
     }
+    with session_defaults(warehouse.spark, _DATES_APART):
+        warehouse.write(layer, _merged(copied, files), days, keep_tasks=True)
+    sizes = _file_sizes(warehouse, layer, days)
+    if uneven := {day: files[day] for day in days if not _keeps(limits, sizes[day])}:
+        rows = _dealt_out(layer, copy.read(layer, list(uneven)), uneven)
+        warehouse.write(layer, rows, list(uneven), keep_tasks=True)
+        sizes |= _file_sizes(warehouse, layer, list(uneven))
+    require_unchanged(warehouse)
+    folder.remove()
+    return sizes
+
+
+def _merged(rows: DataFrame, files: dict[date, int]) -> DataFrame:
+    """Each date's stored files, read by at most as many tasks as it is to have files."""
+    dates = [rows.where(f"session_date = DATE '{day}'").coalesce(files[day]) for day in files]
+    return reduce(DataFrame.union, dates)
+
+
+def _dealt_out(layer: Layer, rows: DataFrame, files: dict[date, int]) -> DataFrame:
+    """Each date's rows, shuffled evenly over as many tasks as it is to have files."""
+    lanes = {(day - date(1970, 1, 1)).days: count for day, count in files.items()}
     together, order = ["session_id"], ["session_date", "session_start_ts", "session_id"]
     if layer == SESSIONIZED_EVENTS:
         together.append(F.expr(f"event_order_in_session div {REQUESTS_KEPT_TOGETHER}"))
         order.append("event_order_in_session")
-    rows = in_lanes(copy.read(layer, days), F.unix_date("session_date"), lanes, together)
-    warehouse.write(layer, rows.sortWithinPartitions(order), days, keep_tasks=True)
-    require_unchanged(warehouse)
-    folder.remove()
+    return in_lanes(rows, F.unix_date("session_date"), lanes, together).sortWithinPartitions(order)
 
 
 def _restore_lost_dates(warehouse: Warehouse, layer: Layer, copies: Folder) -> None:
@@ -116,7 +143,6 @@ def _contents(warehouse: Warehouse, layer: Layer, days: list[date]) -> dict[date
         .groupBy("session_date")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("session_id").alias("distinct_sessions"),
             F.sum(row_hash.cast("decimal(28, 0)")).alias("checksum"),
         )
     )

@@ -15,6 +15,8 @@ from trawlwatch.sources.writing import MARK_COMPLETION, save
 
 # The folder name that Spark gives a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Used unless the session names a codec. Snappy cannot shrink the hexadecimal hashes of the layers.
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -155,6 +157,9 @@ def _laid_out(rows: DataFrame, layer: Layer) -> DataFrame:
 
 
 def _save(layer: Layer, rows: DataFrame, folder: Folder, **options) -> None:
+    if layer.file_format == "parquet":
+        settings = rows.sparkSession.conf
+        options["compression"] = settings.get("spark.sql.parquet.compression.codec", _CODEC)
     save(rows, folder.path, layer.file_format, partitionBy=_date_columns(layer), **options)
 
 

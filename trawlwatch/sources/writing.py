@@ -6,6 +6,8 @@ from trawlwatch.runtime import session_defaults
 
 # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# With one open file, a task would first sort all its rows by their folder, and spill them.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # A row group cannot be split between tasks. Logs compress so well that one of the default size
 # would hold millions of lines.
 ROW_GROUP_ROWS = 125_000
@@ -16,5 +18,5 @@ MARK_COMPLETION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 def save(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
     """``rows.write.save``, which refuses an existing path unless ``options`` give a mode."""
     writer = rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-    with session_defaults(rows.sparkSession, STANDARD_TIMESTAMPS):
+    with session_defaults(rows.sparkSession, {**STANDARD_TIMESTAMPS, **OPEN_FILES}):
         writer.save(path, file_format, **options)
