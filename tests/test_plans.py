@@ -7,7 +7,7 @@ import pytest
 from tests.rows import frame, request
 from trawlwatch.functions.clock import DAY
 from trawlwatch.operators.features import session_features
-from trawlwatch.operators.ingest import dated_lines
+from trawlwatch.operators.ingest import dated_lines, undated_lines, with_line_date
 from trawlwatch.operators.parse import normalize_requests, parsed_events
 from trawlwatch.operators.sessions import sessionize_daily
 from trawlwatch.operators.summaries import daily_abuse_summary
@@ -49,6 +49,17 @@ def test_sessionization_joins_and_orders_requests_in_one_shuffle(spark, tables,
     assert found.count("Window") == 1
 
 
+def test_sessionization_sorts_requests_and_slices_once_each(spark, tables, plan_of):
+    found = operators(plan_of(sessionize_daily(shared.requests(spark, tables))))
+    assert found.count("Sort") == 2
+
+
+@pytest.mark.parametrize("split", [dated_lines, undated_lines])
+def test_lines_are_dated_only_once(spark, tables, plan_of, split):
+    plan = plan_of(split(with_line_date(shared.lines(spark, tables))))
+    assert operators(plan).count("Generate") == 1
+
+
 def test_rankings_are_cut_within_each_task_before_the_shuffle(spark, tables, plan_of):
     summary = daily_abuse_summary(shared.scored_archive(spark, tables))
     for ranking in (summary, reports.top_suspicious_sessions(spark, tables)):

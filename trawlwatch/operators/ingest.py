@@ -16,7 +16,12 @@ UNDATED_MESSAGES = {
 
 
 def with_line_date(lines: DataFrame) -> DataFrame:
-    """Add each line's first bracketed token and its UTC date ``dt``, null if it is no timestamp."""
+    """Add each line's first bracketed token and its UTC date ``dt``, null if it is no timestamp.
+
+    Lines that already have both are not dated again.
+    """
+    if {"raw_timestamp", "dt"}.issubset(lines.columns):
+        return lines
     return lines.withColumn("raw_timestamp", first_bracket_token(F.col("raw_line"))).withColumn(
         "dt", evaluated_once(utc_date(log_timestamp(F.col("raw_timestamp"))))
     )

@@ -114,13 +114,14 @@ def order_within_slices(
         lanes, place = _lanes_per_day(slices, day), [*key, "lane"]
         ordinary, slices = (in_lanes(side, day, lanes, key) for side in (ordinary, slices))
     in_slice = Window.partitionBy(place).orderBy("second", tiebreak)
-    ordered = ordinary.join(slices, place).withColumns(
+    # The join can use the window's order but not the reverse, so the rows are sorted only once.
+    numbered = ordinary.withColumns(
         {
             "slice_position": F.row_number().over(in_slice).cast("bigint"),
             "second_before": F.lag("second").over(in_slice),
         }
     )
-    ordered = ordered.drop("lane")
+    ordered = numbered.join(slices, place).drop("lane")
     if crowded is None:
         return ordered
     by_second = _order_second_by_second(crowded, key, tiebreak, max_slice_rows)

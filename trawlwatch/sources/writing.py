@@ -8,6 +8,9 @@ from trawlwatch.runtime import session_defaults
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # With one open file, a task would first sort all its rows by their folder, and spill them.
 OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Stray lines leave many tiny files beside a date's few large ones. Spark would weigh each as 4 MB,
+# fill most tasks with them, and leave the large files to the rest.
+EVEN_TASKS = {"spark.sql.files.openCostInBytes": "256k"}
 # A row group cannot be split between tasks. Logs compress so well that one of the default size
 # would hold millions of lines.
 ROW_GROUP_ROWS = 125_000
@@ -18,5 +21,5 @@ MARK_COMPLETION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 def save(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
     """``rows.write.save``, which refuses an existing path unless ``options`` give a mode."""
     writer = rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-    with session_defaults(rows.sparkSession, {**STANDARD_TIMESTAMPS, **OPEN_FILES}):
+    with session_defaults(rows.sparkSession, {**STANDARD_TIMESTAMPS, **OPEN_FILES, **EVEN_TASKS}):
         writer.save(path, file_format, **options)
